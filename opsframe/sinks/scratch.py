@@ -1,0 +1,33 @@
+"""Intermediate results in shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="opsframe-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage with a reliable checkpoint."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder a job writes to: the one asked for, or a fresh one in shared scratch space."""
+    return f"{scratch_root(spark)}/run-{uuid.uuid4().hex}" if output_dir is None else str(output_dir)

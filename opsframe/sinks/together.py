@@ -1,0 +1,17 @@
+"""Submitting independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_MAX_AT_ONCE = 8
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions concurrently and return their results in order. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(max_workers=_MAX_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
