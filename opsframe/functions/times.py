@@ -14,16 +14,19 @@ DAY = 86400
 _YEAR_ONE_TO_EPOCH = 719162 * DAY
 
 
+def as_utc(value: datetime) -> datetime:
+    """A time in the form that the tables use: UTC without a zone. One without a zone is taken as UTC."""
+    return value if value.tzinfo is None else value.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def utc_now() -> datetime:
-    """The present moment in the form that the tables use: UTC without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The present moment."""
+    return as_utc(datetime.now(timezone.utc))
 
 
 def moment(value: datetime | None) -> Column:
-    """A literal time; one without a zone is taken as UTC."""
-    if value is not None and value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(None if value is None else value.isoformat()).cast("timestamp_ntz")
+    """A literal time."""
+    return F.lit(None if value is None else as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def seconds(count: Column | int) -> Column:

@@ -81,9 +81,11 @@ CREDENTIAL_FINDINGS = r"""
            min(doc_id) FILTER (len(hits) > 0) AS first_doc_id
     FROM (
         SELECT doc_id, source, [n FOR n IN [
-            len(regexp_extract_all(line, '(?i:password|api_key|secret|token)[ \t]*[=:][ \t]*"[!#-~]{8,}"'))
-            FOR line IN string_split(text, chr(10))] IF n > 0] AS hits
-        FROM documents)
+            len(regexp_extract_all(line, '(?:password|api_key|secret|token)[ \t]*[=:][ \t]*"[!#-~]{8,}"'))
+            FOR line IN string_split(lowered, chr(10))] IF n > 0] AS hits
+        FROM (
+            SELECT *, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+            FROM documents))
     GROUP BY source"""
 
 LOG_LEAKS = """
