@@ -59,8 +59,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     if typing.get_origin(kind) is Sequence:
         kind, option = typing.get_args(kind)[0], {"nargs": "+"}
     option["type"] = _utc_time if kind is datetime else kind
-    # In code the output folder may be left out for a trial run; a command whose output is lost would be a mistake.
-    if parameter.default is parameter.empty or parameter.name == "output_dir":
+    # The defaults for the output folder and for times suit a trial run; a scheduled one must state its own.
+    if parameter.default is parameter.empty or parameter.name == "output_dir" or kind is datetime:
         return {**option, "required": True}
     return {**option, "default": parameter.default, "help": "default: %(default)s"}
 

@@ -1,6 +1,6 @@
 """Small expressions that many plans share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,12 +11,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly expression once per row.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
 
-    Catalyst copies a projected expression into every filter that mentions it, but never a generator's output.
+    Catalyst copies a projected expression into every filter that mentions it, but cannot see through a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def only_if(condition: Column, value: Column) -> Column:
+    """The value where the condition holds, else null.
+
+    Unlike `when`, this evaluates both for every row, which lets Spark compute what they have in common only once.
+    """
+    return F.get(F.array(value), F.when(condition, 0))
 
 
 def zero_sum(value: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opsframe.functions.columns import ColumnOrName
+from opsframe.functions.columns import ColumnOrName, only_if
 
 
 def parse(text: ColumnOrName) -> Column:
@@ -15,7 +15,7 @@ def parse(text: ColumnOrName) -> Column:
     # entry of a list whose second entry must come out as the text's own hash.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+    return only_if(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def members(document: ColumnOrName) -> Column:

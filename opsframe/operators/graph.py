@@ -36,7 +36,7 @@ def follow_chains(links: DataFrame, starts: DataFrame, chain: Sequence[str]) ->
     visited = materialize(starts.select(*node))
     links = materialize(links.where(F.col("next").isNotNull()).select(*node, "next"))
     while not links.isEmpty():
-        reached = links.join(visited, node, "left_semi").select(*chain, F.col("next").alias("node"))
+        reached = lookup(links, visited, node, "left_semi").select(*chain, F.col("next").alias("node"))
         visited = materialize(visited.unionByName(reached).hint("rebalance"))
         second_leg = links.select(*chain, F.col("node").alias("via"), "next")
         links = materialize(lookup(links.withColumnRenamed("next", "via"), second_leg, [*chain, "via"]).drop("via"))

@@ -1,14 +1,17 @@
-"""Joins of a large, possibly skewed side with a side that has few rows per key."""
+"""Equi-joins that keep a hot key out of any single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.functions.columns import ceil_div
 from opsframe.sinks.scratch import materialize
 
 BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+TILE_ROWS = 256
+
+_DEFAULT_BROADCAST_BYTES = 128 * 1024**2
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,3 +35,30 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return table.hint("broadcast" if size <= limit else "merge")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys with many rows on both sides, where the matches themselves are the wanted result.
+
+    Adaptive execution goes by the size of a join's input and would leave such a key in one task. Here its matches
+    are cut into tiles of about `tile_rows` by `tile_rows`, and the tiles are spread over all shuffle partitions.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        ceil_div(F.count_if("_is_left"), tile_rows).alias("_left_tiles"),
+        ceil_div(F.count_if(~F.col("_is_left")), tile_rows).alias("_right_tiles"),
+    )
+    tile = [*keys, "_left_tile", "_right_tile"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids.where("_left_tiles > 0 AND _right_tiles > 0"), keys)
+            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*rows.columns), f"{own}_tiles"))
+            .withColumn(f"{other}_tile", F.explode(F.sequence(F.expr("0L"), F.col(f"{other}_tiles") - 1)))
+            .drop("_left_tiles", "_right_tiles")
+            .repartition(tasks, *tile)
+        )
+
+    matches = spread(left, "_left", "_right").join(spread(right, "_right", "_left").hint("merge"), tile)
+    return matches.drop("_left_tile", "_right_tile")

@@ -3,6 +3,8 @@
 A window function sends each group to one task. Here the rows are range-partitioned by group *and* order instead,
 which cuts a large group into slices of even size. Each slice is processed alone, starting from a one-row summary
 of the slices before it. The order must be total, so that a retried task gives the same answer.
+
+Range partitioning reads its input twice, once for a sample. Materialize an input that is costly to compute.
 """
 
 from collections.abc import Mapping, Sequence

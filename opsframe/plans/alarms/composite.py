@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.jobs import job
+from opsframe.operators.joins import broadcast_if_small
 from opsframe.operators.periods import state_changes
 from opsframe.operators.summary import union_all
 from opsframe.plans.alarms.history import ALARM, HISTORY_COLUMNS, INSUFFICIENT_DATA, OK, STATES, state_history
@@ -19,6 +20,7 @@ from opsframe.sinks.table import publish
 from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
+_TIMELINE = ["alarm_name", "changed_at", "new_state"]
 _TOKEN = rf"({'|'.join(STATES)}) *\( *([^ ()]*) *\)|NOT|AND|OR|[()]"
 
 # One frame per open bracket, the innermost first: `any` is the OR of its finished terms, `all` the AND of the term
@@ -55,7 +57,7 @@ def composite_rules(rules: DataFrame) -> DataFrame:
 
     tokens = F.arrays_zip(parts(0).alias("text"), parts(1).alias("state"), parts(2).alias("input"))
     return (
-        rules.where((F.col("kind") == "composite") & F.isnotnull("rule_text"))
+        rules.where(_has_rule())
         .select("alarm_name", tokens.alias("tokens"))
         .withColumn("inputs", F.expr("array_distinct(filter(tokens, token -> token.state != '').input)"))
     )
@@ -67,66 +69,71 @@ def composite_history(rules: DataFrame, metric_history: DataFrame) -> tuple[Data
     A composite is first judged when the first metric alarm beneath it changes state.
     """
     composites = composite_rules(rules)
-    waves = _assign_waves(composites)
-    timelines = [materialize(metric_history.select("alarm_name", "changed_at", "new_state"))]
-    for wave in range(waves.agg(F.max("wave")).first()[0] or 0):
-        timelines.append(materialize(_evaluate(waves.where(F.col("wave") == wave + 1), union_all(timelines))))
-
-    judgements = union_all([timelines[0].limit(0), *timelines[1:]]).where(F.isnotnull("changed_at"))
+    named = rules.select(F.col("alarm_name").alias("input"), _has_rule().alias("is_composite"))
+    links = broadcast_if_small(
+        composites.select("alarm_name", F.explode("inputs").alias("input")).join(named, "input", "left")
+    )
+    awaited = links.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaited"))
+    waiting = composites.join(awaited, "alarm_name").select(
+        "alarm_name", F.struct("tokens", "inputs", "awaited").alias("rule")
+    )
+    timelines = metric_history.select(*_TIMELINE)
+    waves = []
+    while not waves or not timelines.isEmpty():
+        news = timelines.withColumnRenamed("alarm_name", "input").join(links.drop("is_composite"), "input")
+        wave = materialize(_run_wave(waiting.unionByName(news, allowMissingColumns=True)))
+        waiting, timelines = wave.where("NOT ready").drop("ready"), wave.where("ready").select(*_TIMELINE)
+        waves.append(timelines)
+
+    judgements = union_all(waves).where(F.isnotnull("changed_at"))
     changes = state_changes(judgements, ["alarm_name"], "changed_at", INSUFFICIENT_DATA)
-    return changes.select(*HISTORY_COLUMNS), _problems(rules, waves)
+    cyclic = waiting.where(F.isnotnull("rule")).select("alarm_name", F.lit("cycle").alias("problem"))
+    unknown = links.where(F.isnull("is_composite")).select("alarm_name", F.lit("unknown").alias("problem"), "input")
+    return changes.select(*HISTORY_COLUMNS), cyclic.unionByName(unknown, allowMissingColumns=True)
 
 
-def _assign_waves(composites: DataFrame) -> DataFrame:
-    """Add the `wave` of each composite, from 1; null if it can never be evaluated."""
-    finished, pending = [], materialize(composites)
-    while True:
-        needs = pending.select("alarm_name", F.explode("inputs").alias("input"))
-        blocked = needs.join(pending.select(F.col("alarm_name").alias("input")), "input", "left_semi")
-        marked = materialize(pending.join(blocked.groupBy("alarm_name").count(), "alarm_name", "left"))
-        ready = marked.where(F.isnull("count")).drop("count")
-        if ready.isEmpty():
-            return materialize(union_all([*finished, pending.withColumn("wave", F.lit(None).cast("int"))]))
-        finished.append(ready.withColumn("wave", F.lit(len(finished) + 1)))
-        pending = marked.where(F.isnotnull("count")).drop("count")
+def _has_rule() -> Column:
+    return (F.col("kind") == "composite") & F.isnotnull("rule_text")
 
 
-def _evaluate(composites: DataFrame, timelines: DataFrame) -> DataFrame:
-    """The timelines of composites whose inputs are all in `timelines`, or have none.
+def _run_wave(inbox: DataFrame) -> DataFrame:
+    """Replace the rows of every `ready` composite by its timeline, with one shuffle, and pass the others on.
 
-    A null `changed_at` stands for the time before any change: a rule has a value even then, which outer rules need.
-    After it comes the first judgement, and then only changes.
+    The inbox has one row with each composite's `rule`, and the timelines of those of its inputs that are known.
     """
-    changes = timelines.select(F.col("alarm_name").alias("input"), "changed_at", "new_state")
-    needs = composites.select("alarm_name", F.explode("inputs").alias("input"))
-    before_all = composites.select("alarm_name")
-    events = needs.join(changes, "input").unionByName(before_all, allowMissingColumns=True).repartition("alarm_name")
-
-    change = F.when(F.isnotnull("input"), F.struct("input", "new_state"))
-    moments = events.groupBy("alarm_name", "changed_at").agg(F.map_from_entries(F.collect_list(change)).alias("news"))
-    so_far = Window.partitionBy("alarm_name", "input").orderBy("changed_at").rowsBetween(Window.unboundedPreceding, 0)
-    known = F.last(F.col("news")[F.col("input")], ignorenulls=True).over(so_far)
-    judged = (
-        moments.join(composites.select("alarm_name", "inputs"), "alarm_name")
-        .withColumn("input", F.explode("inputs"))
+    whole = Window.partitionBy("alarm_name")
+    arrived = F.count_if(F.isnotnull("input") & F.isnull("changed_at")).over(whole)
+    marked = inbox.withColumn("ready", arrived == F.max("rule.awaited").over(whole))
+    evaluated = _timelines(marked.where("ready")).withColumn("ready", F.lit(True))
+    return marked.where("NOT ready").unionByName(evaluated, allowMissingColumns=True)
+
+
+def _timelines(inbox: DataFrame) -> DataFrame:
+    """The state of each composite before any change (null `changed_at`), at its first judgement, and at changes.
+
+    A rule has a value even before anything has changed, and outer rules need it.
+    """
+    by_time = Window.partitionBy("alarm_name").orderBy("changed_at")
+    by_input = Window.partitionBy("alarm_name", "input").orderBy("changed_at")
+    news = F.expr("map_from_entries(collect_list(if(input IS NULL, NULL, struct(input, new_state))))")
+    known = F.last(F.expr("news[input]"), ignorenulls=True).over(by_input)
+    judged_before = F.lag(F.when(F.isnotnull("changed_at"), F.col("new_state"))).over(by_time)
+    return (
+        inbox.groupBy("alarm_name", "changed_at")
+        .agg(news.alias("news"), F.first("rule", ignorenulls=True).alias("rule"))
+        .withColumn("rule", F.first("rule").over(by_time))
+        .withColumn("input", F.explode("rule.inputs"))
         .withColumn("state", F.coalesce(known, F.lit(INSUFFICIENT_DATA)))
         .groupBy("alarm_name", "changed_at")
-        .agg(F.map_from_entries(F.collect_list(F.struct("input", "state"))).alias("states"))
-        .join(composites.select("alarm_name", "tokens"), "alarm_name")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(input, state))) AS states"),
+            F.expr("first(rule.tokens) AS tokens"),
+        )
         .select("alarm_name", "changed_at", F.when(F.expr(_RULE_HOLDS), ALARM).otherwise(OK).alias("new_state"))
+        .withColumn("repeats", judged_before.eqNullSafe(F.col("new_state")))
+        .where("NOT repeats")
+        .select(*_TIMELINE)
     )
-    ordered = Window.partitionBy("alarm_name").orderBy("changed_at")
-    judged_before = F.lag(F.when(F.isnotnull("changed_at"), F.col("new_state"))).over(ordered)
-    return judged.withColumn("repeats", judged_before.eqNullSafe(F.col("new_state"))).where("NOT repeats").drop("repeats")
-
-
-def _problems(rules: DataFrame, waves: DataFrame) -> DataFrame:
-    cyclic = waves.where(F.isnull("wave")).select("alarm_name", F.lit("cycle").alias("problem"))
-    unknown = (
-        waves.select("alarm_name", F.lit("unknown_input").alias("problem"), F.explode("inputs").alias("input"))
-        .join(rules.select(F.col("alarm_name").alias("input")), "input", "left_anti")
-    )
-    return cyclic.unionByName(unknown, allowMissingColumns=True)
 
 
 @job

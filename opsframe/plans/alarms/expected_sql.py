@@ -5,9 +5,9 @@ _FEEDS = """
     AND list_has_all(coalesce(p.dims, []), coalesce(a.dims, []))"""
 
 # Every period is judged, up to N periods after an alarm's last point; from then on its state stays as it is.
-STATE_HISTORY = f"""
+_HISTORY = """
     WITH alarms AS (
-        SELECT * FROM alarm_rules
+        SELECT * FROM {rules}
         WHERE kind = 'metric' AND statistic IS NOT NULL AND period_s IS NOT NULL AND comparison IS NOT NULL
           AND threshold IS NOT NULL AND evaluation_periods IS NOT NULL),
     periods AS (
@@ -15,7 +15,7 @@ STATE_HISTORY = f"""
                    WHEN 'Sum' THEN sum(metric_value) WHEN 'Average' THEN avg(metric_value)
                    WHEN 'Minimum' THEN min(metric_value) WHEN 'Maximum' THEN max(metric_value)
                    ELSE count(*) END, 6) AS value
-        FROM alarms a JOIN metric_points p ON {_FEEDS}
+        FROM alarms a JOIN metric_points p ON {feeds}
         GROUP BY alarm_name, statistic, period),
     calendar AS (
         SELECT alarm_name, unnest(generate_series(min(period), max(period) + max(evaluation_periods))) AS period
@@ -40,6 +40,22 @@ STATE_HISTORY = f"""
            new_state
     FROM states QUALIFY old_state != new_state"""
 
+STATE_HISTORY = _HISTORY.format(rules="alarm_rules", feeds=_FEEDS)
+
+EXACT_MATCH_HISTORY = _HISTORY.format(
+    rules="alarm_rules", feeds=f"{_FEEDS} AND len(coalesce(p.dims, [])) = len(coalesce(a.dims, []))"
+)
+
+_TIMEOUT_RULES = """(
+    SELECT resource_id || '-near-timeout' AS alarm_name, 'metric' AS kind, 'Cloud/Function' AS metric_namespace,
+           'Duration' AS metric_name, [{'name': 'FunctionName', 'value': resource_id}] AS dims, 'Maximum' AS statistic,
+           300 AS period_s, '>' AS comparison, 1 AS evaluation_periods, 'notBreaching' AS treat_missing,
+           800 * coalesce(TRY_CAST(regexp_extract(map_from_entries(attrs)['timeout'], '^[0-9]{1,5}$') AS INT), 60)
+               AS threshold
+    FROM resource_states WHERE side = 'actual' AND resource_type = 'function')"""
+
+TIMEOUT_ALARM_HISTORY = _HISTORY.format(rules=_TIMEOUT_RULES, feeds=_FEEDS)
+
 NOTIFICATIONS = f"""
     SELECT DISTINCT alarm_name, changed_at, target, old_state, new_state, severity
     FROM ({STATE_HISTORY}) JOIN alarm_rules USING (alarm_name),

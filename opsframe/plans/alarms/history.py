@@ -16,7 +16,7 @@ from opsframe.functions.times import period_end, period_index
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.periods import state_changes, streak
-from opsframe.plans.alarms.matching import SELECTOR, metric_alarms, with_selectors
+from opsframe.plans.alarms.matching import SELECTOR, is_exact_match, metric_alarms, with_selectors
 from opsframe.plans.metrics.statistics import summarize_points
 from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import publish
@@ -29,7 +29,7 @@ HISTORY_COLUMNS = ["alarm_name", "changed_at", "old_state", "new_state"]
 
 # Rounding keeps the order in which values were added from deciding a comparison.
 _STATISTIC = """round(CASE statistic
-    WHEN 'Sum' THEN sum_value WHEN 'Average' THEN sum_value / sample_count WHEN 'Minimum' THEN min_value
+    WHEN 'Sum' THEN sum_value WHEN 'Average' THEN avg_value WHEN 'Minimum' THEN min_value
     WHEN 'Maximum' THEN max_value WHEN 'SampleCount' THEN sample_count END, 6)"""
 _BREACHES = """CASE comparison
     WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold
@@ -47,29 +47,24 @@ def incomplete_alarms(rules: DataFrame) -> DataFrame:
     return metric_alarms(rules).select("alarm_name", missing).where(F.col("missing_settings") != "")
 
 
-def alarm_periods(alarms: DataFrame, points: DataFrame) -> DataFrame:
-    """The summary of the points of every alarm and numbered `period` that has any."""
-    summaries = (
-        with_selectors(points, alarms, ["period_s"])
-        .groupBy(*SELECTOR, "period_s", period_index("ts", F.col("period_s")).alias("period"))
-        .agg(*summarize_points())
-    )
-    return lookup(summaries, alarms.select("alarm_name", *SELECTOR, "period_s"), [*SELECTOR, "period_s"]).drop(*SELECTOR)
+def alarm_periods(alarms: DataFrame, points: DataFrame, exact_dimensions: bool = False) -> DataFrame:
+    """The summary of the points of every alarm and numbered `period` that has any.
 
+    Points with further dimensions are rolled up into an alarm unless `exact_dimensions` is set.
+    """
+    feed = [*SELECTOR, "period_s"]
+    selected = with_selectors(points, alarms, ["period_s"])
+    if exact_dimensions:
+        selected = selected.where(is_exact_match())
+    summaries = selected.groupBy(*feed, period_index("ts", F.col("period_s")).alias("period")).agg(*summarize_points())
+    return lookup(summaries, alarms.select("alarm_name", *feed), feed).drop(*SELECTOR)
 
-def evaluate(alarms: DataFrame, periods: DataFrame, now: Column, beginnings: DataFrame | None = None) -> DataFrame:
-    """The state changes of alarms, from their Nth period through the one that holds `now`.
 
-    If `periods` holds only the recent ones, `beginnings` gives each alarm's `first_period` with points. The changes
-    are then right wherever the N periods before them are included.
-    """
+def evaluate(alarms: DataFrame, periods: DataFrame, now: Column) -> DataFrame:
+    """The state changes of alarms, from their Nth period through the one that holds `now`."""
     period, span = F.col("period"), F.col("evaluation_periods")
     ordered = Window.partitionBy("alarm_name").orderBy("period")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    if beginnings is None:
-        periods = periods.withColumn("first_period", F.min(period).over(so_far))
-    else:
-        periods = periods.join(beginnings, "alarm_name")
     judged = (
         periods.drop("period_s")
         .join(alarms.select("alarm_name", *REQUIRED_SETTINGS, "treat_missing"), "alarm_name")
@@ -79,7 +74,7 @@ def evaluate(alarms: DataFrame, periods: DataFrame, now: Column, beginnings: Dat
     # Each period with points speaks for itself and for the silence after it, as far as that is judged at all.
     stretches = judged.withColumns(
         {
-            "first": F.greatest(period, F.col("first_period") + span - 1),
+            "first": F.greatest(period, F.min(period).over(so_far) + span - 1),
             "last": F.coalesce(F.lead(period).over(ordered) - 1, period_index(now, F.col("period_s"))),
             "good_until": F.max(F.when(~F.col("breaching"), period)).over(so_far) + span,
             "breaches_in_a_row": streak(F.col("breaching"), ["alarm_name"], "period"),
@@ -104,10 +99,10 @@ def evaluate(alarms: DataFrame, periods: DataFrame, now: Column, beginnings: Dat
     return state_changes(states, ["alarm_name"], "changed_at", INSUFFICIENT_DATA).select(*HISTORY_COLUMNS)
 
 
-def state_history(rules: DataFrame, points: DataFrame) -> DataFrame:
+def state_history(rules: DataFrame, points: DataFrame, exact_dimensions: bool = False) -> DataFrame:
     """Every state change of the complete metric alarms, up to the latest point of any series."""
     alarms = complete_alarms(rules)
-    return evaluate(alarms, alarm_periods(alarms, points), points.agg(F.max("ts")).scalar())
+    return evaluate(alarms, alarm_periods(alarms, points, exact_dimensions), points.agg(F.max("ts")).scalar())
 
 
 @job
@@ -121,3 +116,10 @@ def alarm_state_history(spark: SparkSession, data_dir: str, output_dir: str | No
         partial(publish, incomplete_alarms(rules), f"{folder}/skipped_alarms"),
     )
     return history
+
+
+@job
+def alarm_exact_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the state changes that a monitor would see if it took only points with exactly an alarm's dimensions."""
+    rules, points = read_table(spark, data_dir, "alarm_rules"), read_table(spark, data_dir, "metric_points")
+    return state_history(rules, points, exact_dimensions=True)

@@ -7,7 +7,7 @@ its metric, and what is left of its dimensions is an equi-join key to the alarms
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import pairs
@@ -36,22 +36,26 @@ def with_selectors(points: DataFrame, alarms: DataFrame, settings: Sequence[str]
     )
 
 
+def is_exact_match() -> Column:
+    """Whether a row of `with_selectors` has no dimensions beyond its selector."""
+    return F.size("selector") == F.size("dims")
+
+
 def dimension_audit(rules: DataFrame, points: DataFrame) -> DataFrame:
     """Per metric alarm, the points it sees if further dimensions are rolled up and if they must match exactly."""
     alarms = metric_alarms(rules)
     series = points.groupBy(*METRIC, pairs.canonical("dims").alias("dims")).agg(
         F.count("*").alias("samples"), F.sum("metric_value").alias("total")
     )
-    is_exact = F.size("selector") == F.size("dims")
     seen = (
         with_selectors(series, alarms)
         .groupBy(*SELECTOR)
         .agg(
             F.sum("samples").alias("rollup_samples"),
-            F.sum(F.when(is_exact, F.col("samples"))).alias("exact_samples"),
+            F.sum(F.when(is_exact_match(), F.col("samples"))).alias("exact_samples"),
             F.count("*").alias("rollup_series"),
             F.sum("total").alias("rollup_sum"),
-            F.sum(F.when(is_exact, F.col("total"))).alias("exact_sum"),
+            F.sum(F.when(is_exact_match(), F.col("total"))).alias("exact_sum"),
         )
     )
     verdict = (

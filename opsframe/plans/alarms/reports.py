@@ -66,7 +66,9 @@ def override_spans(rules: DataFrame, history: DataFrame, audit_events: DataFrame
         .withColumn("next_evaluation", F.col("last_evaluation") + seconds(F.col("period_s")))
     )
     newest_first = [F.desc("forced_at"), F.desc("event_id")]
-    forced = scan_groups(forced, ["alarm_name"], newest_first, {"later": Earlier(F.struct("forced_at", "forced_state"))})
+    forced = scan_groups(
+        forced, ["alarm_name"], newest_first, {"later": Earlier(F.struct("forced_at", "forced_state"))}
+    )
     is_cut_short = F.col("later.forced_at") < F.col("next_evaluation")
     return lookup(forced, _computed_states(forced, history), ["alarm_name", "last_evaluation"]).select(
         "event_id",

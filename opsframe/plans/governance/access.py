@@ -10,7 +10,7 @@ from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import by_day, publish
+from opsframe.sinks.table import EVENT_LOG, publish
 from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
@@ -39,11 +39,12 @@ def policy_statements(policy: Column) -> Column:
 
 
 def access_decisions(audit_events: DataFrame, resources: DataFrame) -> DataFrame:
-    """Every distinct attempt on a secret with its decision: an explicit deny beats an allow, and the default is deny."""
+    """Every distinct attempt on a secret with its decision: a deny beats an allow, and the default is deny."""
 
     def policies(resource_type: str, id_column: str) -> DataFrame:
         statements = policy_statements(attribute("policy")).alias(f"{resource_type}_policy")
-        return broadcast_if_small(observed(resources, resource_type).select(F.col("resource_id").alias(id_column), statements))
+        owners = observed(resources, resource_type)
+        return broadcast_if_small(owners.select(F.col("resource_id").alias(id_column), statements))
 
     def count(effect: str) -> Column:
         return F.size("effects") - F.size(F.array_remove("effects", effect))
@@ -87,5 +88,5 @@ def secret_access_decisions(spark: SparkSession, data_dir: str, output_dir: str
     """Decide every attempt on a secret and store the decisions, with who tried what, in an audit table."""
     events, resources = read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "resource_states")
     path = f"{output_folder(spark, output_dir)}/access_decisions"
-    audit = publish(access_decisions(events, resources), path, by_day("ts"))
+    audit = publish(access_decisions(events, resources), path, EVENT_LOG)
     return audit.select("event_id", "decision", "allow_statements", "deny_statements")

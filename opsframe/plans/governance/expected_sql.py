@@ -97,6 +97,7 @@ LOG_LEAKS = """
         SELECT secret_id, j ->> path AS value, bool_or(is_latest) AS still_current
         FROM version, unnest(['$.password', '$.api_key', '$.jwt_secret', '$.session_secret']) paths(path)
         WHERE json_type(j, path) = 'VARCHAR' GROUP BY ALL)
-    SELECT DISTINCT event_id, secret_id, 'sha256-' || left(sha256(value), 8) AS fingerprint, log_group, ts, still_current
+    SELECT DISTINCT event_id, secret_id, 'sha256-' || left(sha256(value), 8) AS fingerprint,
+           log_group, ts, still_current
     FROM (SELECT *, unnest(regexp_extract_all(message, '[A-Za-z0-9_-]+')) AS value FROM function_logs)
     JOIN held USING (value)"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import documents
-from opsframe.functions.columns import once, zero_sum
+from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small, lookup
 from opsframe.plans.governance.versions import VERSION_ORDER
@@ -47,7 +47,7 @@ def secret_digests(versions: DataFrame) -> DataFrame:
     values = F.array(*(documents.string_at("document", f"$.{member}") for member in SECRET_MEMBERS))
     version = F.struct(*VERSION_ORDER)
     held = (
-        versions.withColumn("document", once(documents.parse("payload")))
+        versions.withColumn("document", documents.parse("payload"))
         .withColumn("value", F.explode(values))
         .where(F.col("value") != "")
         .groupBy("secret_id", F.sha2("value", 256).alias("digest"), F.length("value").alias("length"))

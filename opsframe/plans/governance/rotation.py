@@ -53,7 +53,7 @@ def rotate(history: Table, rotation_id: str) -> DataFrame:
 
 
 def verify_rotation(before: DataFrame, rotated: DataFrame) -> None:
-    """Fail unless each new version changed its password, to one of its own, and nothing else. Errors hold only counts."""
+    """Fail unless each new version has a new password of its own and no other change. Errors hold only counts."""
     old = before.select("secret_id", F.col("version_id").alias("previous_version_id"), F.col("payload").alias("old"))
     compared = (
         rotated.select("secret_id", "rotation.previous_version_id", member_digests("payload").alias("digests"))
@@ -78,7 +78,9 @@ def _new_versions(versions: DataFrame, rotation_id: str) -> DataFrame:
     due = current.where(has_password).select(*version, "version_count")
 
     last_id = versions.agg(F.max("version_id")).first()[0] or 0
-    rotation = F.struct(F.lit(rotation_id).alias("id"), F.col("version_id").alias("previous_version_id"), "version_count")
+    rotation = F.struct(
+        F.lit(rotation_id).alias("id"), F.col("version_id").alias("previous_version_id"), "version_count"
+    )
     return (
         number_rows(due, ["secret_id"], "new_id", start=last_id + 1)
         .join(versions, version)

@@ -12,7 +12,7 @@ from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
 from opsframe.plans.governance.resources import attribute, observed
-from opsframe.sinks.scratch import output_folder
+from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def changed_members(old_digests: Column, new_digests: Column) -> Column:
 
 def version_history(versions: DataFrame) -> DataFrame:
     """Each version's number and stage and the members it changed. Only hashes of the values leave the scan."""
-    hashed = versions.select("secret_id", *VERSION_ORDER, member_digests("payload").alias("digests"))
+    hashed = materialize(versions.select("secret_id", *VERSION_ORDER, member_digests("payload").alias("digests")))
     numbered = scan_groups(
         hashed, ["secret_id"], VERSION_ORDER, {"version_no": Total(F.lit(1)), "before": Earlier(F.struct("digests"))}
     )

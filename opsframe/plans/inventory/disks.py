@@ -3,8 +3,9 @@
 import json
 import logging
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.columns import zero_sum
@@ -25,16 +26,23 @@ _UNATTACHED = "filter(volumes, volume -> volume.state IS DISTINCT FROM 'in-use')
 _UNENCRYPTED = "filter(volumes, volume -> volume.encrypted IS NOT TRUE)"
 _OWN_UNENCRYPTED = "filter(snapshots, snapshot -> snapshot.owner_id = account_id AND snapshot.encrypted IS NOT TRUE)"
 
-# The published metrics with their unit and what one page adds to them.
-METRICS = {
-    "UnattachedVolumes": ("Count", f"array_size({_UNATTACHED})"),
-    "UnattachedVolumesTotalSizeGiB": (
-        "Gigabytes",
-        f"aggregate({_UNATTACHED}, 0L, (total, volume) -> total + coalesce(volume.size_gib, 0))",
-    ),
-    "UnencryptedVolumes": ("Count", f"array_size({_UNENCRYPTED})"),
-    "UnencryptedSnapshots": ("Count", f"array_size({_OWN_UNENCRYPTED})"),
-}
+
+class Metric(NamedTuple):
+    """A published metric, its column in wide results, and SQL for what one page adds to it."""
+
+    name: str
+    unit: str
+    column: str
+    per_page: str
+
+
+_UNATTACHED_GIB = f"aggregate({_UNATTACHED}, 0L, (total, volume) -> total + coalesce(volume.size_gib, 0))"
+METRICS = (
+    Metric("UnattachedVolumes", "Count", "unattached_volumes", f"array_size({_UNATTACHED})"),
+    Metric("UnattachedVolumesTotalSizeGiB", "Gigabytes", "unattached_gib", _UNATTACHED_GIB),
+    Metric("UnencryptedVolumes", "Count", "unencrypted_volumes", f"array_size({_UNENCRYPTED})"),
+    Metric("UnencryptedSnapshots", "Count", "unencrypted_snapshots", f"array_size({_OWN_UNENCRYPTED})"),
+)
 _FINDINGS = {
     "unattached_volume": (_UNATTACHED, "volume_id"),
     "unencrypted_volume": (_UNENCRYPTED, "volume_id"),
@@ -42,14 +50,25 @@ _FINDINGS = {
 }
 
 
+def scan_figures(pages: DataFrame) -> DataFrame:
+    """One row per scan with a column per metric. Pages are reduced to figures first, so no listing is shuffled."""
+    per_page = pages.select("page_id", *SCAN, *(F.expr(metric.per_page).alias(metric.column) for metric in METRICS))
+    return per_page.distinct().groupBy(*SCAN).agg(*(zero_sum(metric.column).alias(metric.column) for metric in METRICS))
+
+
 def scan_metrics(pages: DataFrame) -> DataFrame:
-    """Four metric points per scan. Pages are reduced to their figures first, so no listing is shuffled."""
-    per_page = pages.selectExpr("page_id", *SCAN, *(f"{sql} AS {name}" for name, (_, sql) in METRICS.items()))
-    points = (
-        F.struct(F.lit(name).alias("metric_name"), F.lit(unit).alias("unit"), zero_sum(name).alias("metric_value"))
-        for name, (unit, _) in METRICS.items()
-    )
-    return per_page.distinct().groupBy(*SCAN).agg(F.array(*points).alias("points")).select(*SCAN, F.inline("points"))
+    """The four metric points of every scan."""
+    cells = (cell for metric in METRICS for cell in (F.lit(metric.name), F.lit(metric.unit), metric.column))
+    points = F.stack(F.lit(len(METRICS)), *cells).alias("metric_name", "unit", "metric_value")
+    return scan_figures(pages).select(*SCAN, points)
+
+
+def scan_trend(pages: DataFrame) -> DataFrame:
+    """The figures of every scan beside their change since the scan before; null for a location's first scan."""
+    by_time = Window.partitionBy(*LOCATION).orderBy("scanned_at")
+    columns = (metric.column for metric in METRICS)
+    changes = {f"{name}_change": F.col(name) - F.lag(name).over(by_time) for name in columns}
+    return scan_figures(pages).withColumns(changes)
 
 
 def findings(pages: DataFrame) -> DataFrame:
@@ -108,3 +127,9 @@ def inventory_scan_metrics(
 def inventory_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the unattached and unencrypted volumes and snapshots behind the latest scan metrics."""
     return findings(read_table(spark, data_dir, "inventory_pages"))
+
+
+@job
+def inventory_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the four figures of every scan side by side, each with its change since the scan before."""
+    return scan_trend(read_table(spark, data_dir, "inventory_pages"))

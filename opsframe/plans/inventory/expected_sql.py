@@ -24,6 +24,20 @@ SCAN_METRICS = f"""
     LEFT JOIN ({_SIGHTINGS}) USING (account_id, region_name, scanned_at, finding)
     GROUP BY account_id, region_name, scanned_at, metric_name, unit"""
 
+SCAN_TREND = f"""
+    SELECT *, unattached_volumes - lag(unattached_volumes) OVER w AS unattached_volumes_change,
+           unattached_gib - lag(unattached_gib) OVER w AS unattached_gib_change,
+           unencrypted_volumes - lag(unencrypted_volumes) OVER w AS unencrypted_volumes_change,
+           unencrypted_snapshots - lag(unencrypted_snapshots) OVER w AS unencrypted_snapshots_change
+    FROM (
+        SELECT account_id, region_name, scanned_at,
+               max(metric_value) FILTER (metric_name = 'UnattachedVolumes') AS unattached_volumes,
+               max(metric_value) FILTER (unit = 'Gigabytes') AS unattached_gib,
+               max(metric_value) FILTER (metric_name = 'UnencryptedVolumes') AS unencrypted_volumes,
+               max(metric_value) FILTER (metric_name = 'UnencryptedSnapshots') AS unencrypted_snapshots
+        FROM ({SCAN_METRICS}) GROUP BY ALL)
+    WINDOW w AS (PARTITION BY account_id, region_name ORDER BY scanned_at)"""
+
 FINDINGS = f"""
     SELECT account_id, region_name, resource_id, finding,
            (max(coalesce(size_gib, 0)) FILTER (scanned_at = latest))::BIGINT AS size_gib,

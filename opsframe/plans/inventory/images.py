@@ -67,7 +67,9 @@ def cleanup_plan(images: DataFrame) -> DataFrame:
     dated = devices.groupBy(*image).agg(F.min("created_at").alias("created_at"))
     numbered = number_in_groups(dated, project, [F.asc_nulls_first("created_at"), "image_id"], "position")
     snapshots = devices.select(*image, "snapshot_id").where(F.isnotnull("snapshot_id")).distinct()
-    return lookup(numbered, snapshots, image, "left").select(*project, "position", "image_id", "created_at", "snapshot_id")
+    return lookup(numbered, snapshots, image, "left").select(
+        *project, "position", "image_id", "created_at", "snapshot_id"
+    )
 
 
 def build_results(resources: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The function dashboard: calls, errors, and duration against the function's timeout."""
+"""Function metrics: calls, errors, and duration against the function's timeout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,20 +6,30 @@ from pyspark.sql import functions as F
 from opsframe.functions.text import digits_value
 from opsframe.functions.times import period_start
 from opsframe.jobs import job
+from opsframe.plans.alarms.history import state_history
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.plans.invocations.attempts import DEFAULT_TIMEOUT_S
 from opsframe.plans.metrics.statistics import points_by_dimension, value_of_metric
 from opsframe.sources.tables import read_table
 
+NAMESPACE = "Cloud/Function"
 PERIOD_S = 300
 # A call is near its timeout above 80% of it.
 WARNING_MS_PER_TIMEOUT_S = 800
 
 
+def duration_thresholds(resources: DataFrame) -> DataFrame:
+    """The duration above which each function is near its timeout, or near the default one if its own is unusable."""
+    timeout_s = F.coalesce(digits_value(attribute("timeout"), 5), F.lit(DEFAULT_TIMEOUT_S))
+    return observed(resources, "function").select(
+        F.col("resource_id").alias("function_name"), (timeout_s * WARNING_MS_PER_TIMEOUT_S).alias("threshold_ms")
+    )
+
+
 def function_figures(points: DataFrame, resources: DataFrame) -> DataFrame:
     """Per function and period, its metrics side by side and whether a call came near the timeout."""
     periods = (
-        points_by_dimension(points, "Cloud/Function", None, function_name="FunctionName")
+        points_by_dimension(points, NAMESPACE, None, function_name="FunctionName")
         .groupBy("function_name", period_start("ts", PERIOD_S).alias("period_start"))
         .agg(
             F.sum(value_of_metric("Invocations")).alias("invocations"),
@@ -30,18 +40,44 @@ def function_figures(points: DataFrame, resources: DataFrame) -> DataFrame:
             F.max(value_of_metric("ConcurrentExecutions")).alias("max_concurrency"),
         )
     )
-    timeouts = observed(resources, "function").select(
-        F.col("resource_id").alias("function_name"), digits_value(attribute("timeout"), 5).alias("timeout_s")
-    )
+    default_ms = F.lit(DEFAULT_TIMEOUT_S * WARNING_MS_PER_TIMEOUT_S)
     return (
-        periods.join(timeouts, "function_name", "left")
-        .withColumn("threshold_ms", F.coalesce("timeout_s", F.lit(DEFAULT_TIMEOUT_S)) * WARNING_MS_PER_TIMEOUT_S)
+        periods.join(duration_thresholds(resources), "function_name", "left")
+        .withColumn("threshold_ms", F.coalesce("threshold_ms", default_ms))
         .withColumn("near_timeout", F.expr("(max_duration_ms > threshold_ms) IS TRUE"))
-        .drop("timeout_s")
+    )
+
+
+def timeout_rules(resources: DataFrame) -> DataFrame:
+    """An alarm rule for every function, with a threshold that follows the function's present timeout."""
+    settings = {
+        "kind": "metric",
+        "metric_namespace": NAMESPACE,
+        "metric_name": "Duration",
+        "statistic": "Maximum",
+        "period_s": PERIOD_S,
+        "comparison": ">",
+        "evaluation_periods": 1,
+        "treat_missing": "notBreaching",
+    }
+    return duration_thresholds(resources).select(
+        F.concat("function_name", F.lit("-near-timeout")).alias("alarm_name"),
+        F.array(F.struct(F.lit("FunctionName").alias("name"), F.col("function_name").alias("value"))).alias("dims"),
+        F.col("threshold_ms").cast("double").alias("threshold"),
+        *(F.lit(value).alias(name) for name, value in settings.items()),
     )
 
 
 @job
 def function_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show calls, errors and duration per function and five minutes, against 80% of its timeout."""
-    return function_figures(read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "resource_states"))
+    return function_figures(
+        read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "resource_states")
+    )
+
+
+@job
+def function_timeout_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a duration alarm from every function's timeout, and list the state changes of those alarms."""
+    rules = timeout_rules(read_table(spark, data_dir, "resource_states"))
+    return state_history(rules, read_table(spark, data_dir, "metric_points"))

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsframe.functions.times import DAY, HOUR, seconds
+from opsframe.functions.times import DAY, HOUR, period_start, seconds
 from opsframe.jobs import job
 from opsframe.plans.invocations.attempts import REQUEST
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
@@ -17,6 +17,7 @@ from opsframe.sources.tables import read_table
 MAX_ATTEMPTS = 3
 MAX_AGE_S = HOUR
 QUEUE_RETENTION_S = 14 * DAY
+DEPTH_PERIOD_S = 300
 
 
 def judge_requests(lines: DataFrame, now: Column) -> DataFrame:
@@ -54,6 +55,23 @@ def living_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("status") != "dead").drop("reason", "in_queue")
 
 
+def queue_depth(letters: DataFrame) -> DataFrame:
+    """Per function, the periods in which its dead-letter queue changed, with the letters in it afterwards.
+
+    A letter counts from its request's last line until it expires.
+    """
+    expiry = F.when(~F.col("in_queue"), F.col("last_ts") + seconds(QUEUE_RETENTION_S))
+    moves = F.stack(F.lit(2), "last_ts", F.lit(True), expiry, F.lit(False)).alias("at", "enters")
+    periods = (
+        letters.select("log_group", moves)
+        .where(F.isnotnull("at"))
+        .groupBy("log_group", period_start("at", DEPTH_PERIOD_S).alias("period_start"))
+        .agg(F.count_if("enters").alias("arrived"), F.count_if(~F.col("enters")).alias("expired"))
+    )
+    depth = F.sum(F.col("arrived") - F.col("expired")).over(Window.partitionBy("log_group").orderBy("period_start"))
+    return periods.withColumn("depth", depth)
+
+
 @job
 def function_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the unexpired dead letters apart from the other requests, and return all dead ones."""
@@ -66,3 +84,10 @@ def function_dead_letters(spark: SparkSession, data_dir: str, output_dir: str |
         partial(publish, living_requests(requests), f"{folder}/living_requests"),
     )
     return dead_letters(requests)
+
+
+@job
+def function_dead_letter_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how many dead letters each function's queue holds over time, the figure that its queue alarm watches."""
+    logs = read_table(spark, data_dir, "function_logs")
+    return queue_depth(dead_letters(judge_requests(structured_lines(logs), logs.agg(F.max("ts")).scalar())))

@@ -55,6 +55,16 @@ DEAD_LETTERS = f"""
         GROUP BY log_group, request_id, latest HAVING NOT bool_or(event = 'metrics_published'))
     WHERE reason IS NOT NULL"""
 
+QUEUE_DEPTH = f"""
+    WITH letters AS ({DEAD_LETTERS})
+    SELECT log_group, time_bucket(INTERVAL 5 MINUTE, ts) AS period_start, count(*) FILTER (change > 0) AS arrived,
+           count(*) FILTER (change < 0) AS expired,
+           (sum(sum(change)) OVER (PARTITION BY log_group ORDER BY period_start))::BIGINT AS depth
+    FROM (
+        SELECT log_group, last_ts AS ts, 1 AS change FROM letters
+        UNION ALL SELECT log_group, last_ts + INTERVAL 14 DAY, -1 FROM letters WHERE NOT in_queue)
+    GROUP BY log_group, period_start"""
+
 START_END_PAIRS = f"""
     WITH lines AS ({STRUCTURED_LINES})
     SELECT s.event_id AS start_event_id, e.event_id AS end_event_id, s.log_group, s.request_id,

@@ -34,8 +34,8 @@ def sweep(logs: DataFrame, periods: DataFrame, now: datetime | None, path: str)
     judged = logs.join(periods, "log_group", "left").withColumn("expired", F.coalesce(is_expired, F.lit(False)))
     kept = publish(judged.where("NOT expired").select(*logs.columns).distinct(), path)
 
-    expired = judged.where("expired").select("event_id", "log_group", F.octet_length("message").alias("bytes")).distinct()
-    lines = kept.select("log_group", "ts").unionByName(expired, allowMissingColumns=True)
+    expired = judged.where("expired").select("event_id", "log_group", F.octet_length("message").alias("bytes"))
+    lines = kept.select("log_group", "ts").unionByName(expired.distinct(), allowMissingColumns=True)
     totals = lines.groupBy("log_group").agg(
         F.count("ts").alias("kept_rows"),
         F.count("bytes").alias("expired_rows"),

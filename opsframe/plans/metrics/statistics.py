@@ -28,13 +28,14 @@ def summarize_points() -> list[Column]:
     return [
         F.count("*").alias("sample_count"),
         F.sum("metric_value").alias("sum_value"),
+        (F.sum("metric_value") / F.count("*")).alias("avg_value"),
         F.min("metric_value").alias("min_value"),
         F.max("metric_value").alias("max_value"),
     ]
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Reduce summaries to one per key, and add its mean."""
+    """Reduce summaries to one per key."""
     return summaries.groupBy(*keys).agg(
         F.sum("sample_count").alias("sample_count"),
         F.sum("sum_value").alias("sum_value"),
@@ -44,7 +45,15 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str | Column]) -> DataF
     )
 
 
-def points_by_dimension(points: DataFrame, namespace: str, metrics: Sequence[str] | None, **dimensions: str) -> DataFrame:
+def series_summaries(points: DataFrame, period_s: int) -> DataFrame:
+    """The summary of every series and period that has points."""
+    series = points.withColumn("dims_text", pairs.as_text("dims"))
+    return series.groupBy(*SERIES, period_start("ts", period_s).alias("period_start")).agg(*summarize_points())
+
+
+def points_by_dimension(
+    points: DataFrame, namespace: str, metrics: Sequence[str] | None, **dimensions: str
+) -> DataFrame:
     """The points of some metrics, or of a whole namespace, that have the given dimensions, each as a column."""
     chosen = points.where(F.col("metric_namespace") == namespace)
     if metrics is not None:
@@ -60,15 +69,17 @@ def value_of_metric(name: str) -> Column:
 
 def period_statistics(points: DataFrame, periods: Sequence[int] = STANDARD_PERIODS) -> DataFrame:
     """Count, sum, mean, minimum and maximum of every series for each of the period lengths."""
-    finest = _raw_summaries(points, math.gcd(*periods)).withColumn("period_s", F.explode(F.lit(sorted(set(periods)))))
+    # All periods nest in blocks of their common multiple, so one shuffle of the finest summaries serves them all.
+    finest = series_summaries(points, math.gcd(*periods))
+    blocks = finest.withColumn("block", period_index("period_start", math.lcm(*periods))).repartition(*SERIES, "block")
+    each_length = blocks.withColumn("period_s", F.explode(F.lit(sorted(set(periods)))))
     start = period_start("period_start", F.col("period_s")).alias("period_start")
-    return merge_summaries(finest, [*SERIES, "period_s", start])
+    return merge_summaries(each_length, [*SERIES, "block", "period_s", start]).drop("block")
 
 
 def period_calendar(points: DataFrame, period_s: int = CALENDAR_PERIOD_S) -> DataFrame:
     """Every period from a series' first to its last, empty ones with how long the gap has lasted."""
-    period = period_index("period_start", period_s).alias("period")
-    sums = merge_summaries(_raw_summaries(points, period_s).repartition(*SERIES), [*SERIES, period])
+    sums = series_summaries(points, period_s).withColumn("period", period_index("period_start", period_s))
     return fill_gaps(sums, SERIES, "period", "missing_run").select(
         *SERIES,
         from_epoch_seconds(F.col("period") * period_s).alias("period_start"),
@@ -95,13 +106,6 @@ def catalog(points: DataFrame) -> DataFrame:
     )
 
 
-def _raw_summaries(points: DataFrame, period_s: int) -> DataFrame:
-    """Summaries by the dimensions as listed; putting them in order is left to these far fewer rows."""
-    start = period_start("ts", period_s).alias("period_start")
-    summaries = points.groupBy("metric_namespace", "metric_name", "dims", start).agg(*summarize_points())
-    return summaries.withColumn("dims_text", pairs.as_text("dims")).drop("dims")
-
-
 @job
 def metric_period_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Sequence[int] = STANDARD_PERIODS

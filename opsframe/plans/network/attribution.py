@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import ipv4
-from opsframe.functions.columns import once
+from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small, lookup
 from opsframe.plans.network import topology
@@ -24,23 +24,20 @@ def place_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
     For a record that is no flow, `unplaced` tells why.
     """
-    direction = (
-        F.when(F.col("dst_addr") == F.col("address"), INGRESS).when(F.col("src_addr") == F.col("address"), EGRESS)
-    )
-    peer_addr = F.when(F.col("direction") == INGRESS, F.col("src_addr")).otherwise(F.col("dst_addr"))
+    inbound = F.col("dst_addr") == F.col("address")
+    ends = {
+        "inbound": inbound,
+        "direction": F.when(inbound, INGRESS).when(F.col("src_addr") == F.col("address"), EGRESS),
+        "peer_addr": F.when(inbound, F.col("src_addr")).otherwise(F.col("dst_addr")),
+    }
     unplaced = (
         F.when(F.expr("src_port IS NULL OR dst_port IS NULL OR protocol IS NULL"), "no_traffic_data")
         .when(F.isnull("address"), "unknown_interface")
         .when(F.isnull("direction"), "other_address")
         .when(F.isnull("peer"), "peer_not_ipv4")
     )
-    return (
-        records.join(profiles, "interface_id", "left")
-        .withColumn("direction", direction)
-        .withColumn("peer_addr", peer_addr)
-        .withColumn("peer", once(F.when(ipv4.is_address("peer_addr"), ipv4.address_number("peer_addr"))))
-        .withColumn("unplaced", unplaced)
-    )
+    joined = records.join(profiles, "interface_id", "left").withColumns(ends)
+    return compute_once(joined, "peer", ipv4.try_address_number("peer_addr")).withColumn("unplaced", unplaced)
 
 
 def flows(records: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def flows(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def flow_packet() -> Packet:
     """A flow as its own interface sees it."""
-    return Packet(F.col("direction"), F.col("protocol"), F.col("dst_port"), F.col("peer"))
+    return Packet(F.col("inbound"), F.col("protocol"), F.col("dst_port"), F.col("peer"))
 
 
 def stays_in_subnet() -> Column:
@@ -73,7 +70,8 @@ def attribute_flows(records: DataFrame, configs: DataFrame) -> DataFrame:
     cells = subnets.groupBy("vpc_id", ipv4.block_start(F.col("block.start"), F.col("cell_size")).alias("cell")).agg(
         F.collect_list(F.struct("block", "subnet_id", "tier", "zone")).alias("candidates")
     )
-    located = flows(records, broadcast_if_small(own)).withColumn("cell", ipv4.block_start(F.col("peer"), F.col("cell_size")))
+    peer_cell = ipv4.block_start(F.col("peer"), F.col("cell_size"))
+    located = flows(records, broadcast_if_small(own)).withColumn("cell", peer_cell)
     peer_subnet = F.get(F.filter("candidates", lambda subnet: ipv4.holds(subnet["block"], F.col("peer"))), 0)
     return (
         lookup(located, broadcast_if_small(cells), ["vpc_id", "cell"], "left")

@@ -22,7 +22,8 @@ def _fits(direction: str, protocol: str, port: str) -> str:
 def _acl_action(subnet: str, direction: str, protocol: str, port: str, peer: str) -> str:
     return f"""coalesce((
         SELECT arg_min(r.action, r.rule_no) FROM acl r
-        WHERE r.subnet_id = {subnet} AND {_fits(direction, protocol, port)} AND {peer} BETWEEN r.lo AND r.hi), 'deny')"""
+        WHERE r.subnet_id = {subnet} AND {_fits(direction, protocol, port)}
+          AND {peer} BETWEEN r.lo AND r.hi), 'deny')"""
 
 
 def _allowing_group(interface: str, direction: str, protocol: str, port: str, peer: str) -> str:
@@ -117,7 +118,8 @@ BLOCKED_REPLIES = f"""{_FLOWS}
 RULE_USAGE = f"""{_FLOWS}
     SELECT subnet_id, direction, rule_no, acl.action, count(event_id) AS matched_flows,
            count(*) FILTER (decides) AS decided_flows,
-           CASE WHEN decided_flows > 0 THEN 'used' WHEN matched_flows > 0 THEN 'shadowed' ELSE 'unused' END AS rule_usage
+           CASE WHEN decided_flows > 0 THEN 'used' WHEN matched_flows > 0 THEN 'shadowed'
+                ELSE 'unused' END AS rule_usage
     FROM acl LEFT JOIN (SELECT *, rule_no = min(rule_no) OVER (PARTITION BY event_id) AS decides FROM acl_match)
         USING (subnet_id, direction, rule_no)
     GROUP BY subnet_id, direction, rule_no, acl.action"""

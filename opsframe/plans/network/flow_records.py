@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.functions.columns import once
+from opsframe.functions.columns import compute_once
 from opsframe.functions.text import fits_regex
 from opsframe.functions.times import from_epoch_seconds
 from opsframe.jobs import job
 from opsframe.sinks.merge import insert_absent, publish_new
 from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import Table, by_day
+from opsframe.sinks.table import EVENT_LOG, Table
 from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def flow_records(logs: DataFrame) -> DataFrame:
 
     fields = F.when(_is_valid(), F.array_remove(F.split("message", " "), ""))
     columns = (typed(place, kind).alias(name) for place, (name, kind, _) in enumerate(FIELDS))
-    lines = logs.select("event_id", "ts", "message").distinct().withColumn("fields", once(fields))
+    lines = compute_once(logs.select("event_id", "ts", "message").distinct(), "fields", fields)
     return lines.where(F.isnotnull("fields")).select("event_id", "ts", *columns)
 
 
@@ -57,7 +57,7 @@ def invalid_lines(logs: DataFrame) -> DataFrame:
 
 def quarantine_invalid(logs: DataFrame, folder: str) -> None:
     """Add the invalid lines to the table `flow_quarantine` in a job's folder, each only once."""
-    table = Table(logs.sparkSession, f"{folder}/flow_quarantine", QUARANTINE_SCHEMA, by_day("ts"))
+    table = Table(logs.sparkSession, f"{folder}/flow_quarantine", QUARANTINE_SCHEMA, EVENT_LOG)
     insert_absent(table, invalid_lines(logs), ["event_id"])
 
 
@@ -90,7 +90,7 @@ def flow_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     records, _ = run_together(
         spark,
-        partial(publish_new, flow_records(logs), f"{folder}/flow_records", ["event_id"], by_day("ts")),
+        partial(publish_new, flow_records(logs), f"{folder}/flow_records", ["event_id"], EVENT_LOG),
         partial(quarantine_invalid, logs, folder),
     )
     return records.drop("ts")

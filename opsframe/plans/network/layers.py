@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
-from opsframe.plans.network import topology
 from opsframe.plans.network.attribution import (
     flow_packet,
     place_records,
@@ -17,7 +16,8 @@ from opsframe.plans.network.attribution import (
     stays_in_subnet,
 )
 from opsframe.plans.network.flow_records import flow_records, quarantine_invalid
-from opsframe.plans.network.rules import ALLOW, DENY
+from opsframe.plans.network.rules import allowing_group
+from opsframe.plans.network.topology import ALLOW, DENY, interfaces
 from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 from opsframe.sinks.together import run_together
@@ -30,7 +30,7 @@ class Firewall:
     """The rules of all networks, prepared once for judging any number of batches of records."""
 
     def __init__(self, configs: DataFrame):
-        peers = topology.interfaces(configs).selectExpr("vpc_id", "address AS peer_addr", "group_ids AS peer_groups")
+        peers = interfaces(configs).selectExpr("vpc_id", "address AS peer_addr", "group_ids AS peer_groups")
         self._profiles, self._peers = run_together(
             configs.sparkSession,
             partial(profiles_with, configs, "vpc_id", "subnet_block", "acl", "group_rules"),
@@ -43,16 +43,22 @@ class Firewall:
         Each flow is judged alone, as if it opened a connection. Both columns mean nothing where `unplaced` is set.
         """
         packet = flow_packet()
-        layers = {
-            "group_id": packet.allowing_group(F.col("group_rules"), F.col("peer_groups")),
-            "passes_acl": stays_in_subnet() | packet.passes_acl(F.col("acl")),
-        }
+        # The rule lists are used up here, so that they do not travel with every record into the next join.
+        checked = place_records(records, self._profiles).withColumns(
+            {
+                "offers": packet.offers(F.col("group_rules")),
+                "passes_acl": stays_in_subnet() | packet.passes_acl(F.col("acl")),
+            }
+        )
         passes_group = F.isnotnull("group_id")
         outcome = F.when(F.col("passes_acl"), F.when(passes_group, ALLOWED).otherwise("blocked_by_group")).otherwise(
             F.when(passes_group, "blocked_by_acl").otherwise("blocked_by_both")
         )
-        with_peers = place_records(records, self._profiles).join(self._peers, ["vpc_id", "peer_addr"], "left")
-        return with_peers.withColumns(layers).withColumn("outcome", outcome)
+        return (
+            checked.join(self._peers, ["vpc_id", "peer_addr"], "left")
+            .withColumn("group_id", allowing_group(F.col("offers"), F.col("peer_groups")))
+            .withColumn("outcome", outcome)
+        )
 
 
 def group_verdicts(records: DataFrame, configs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from opsframe.functions import ipv4
 from opsframe.functions.columns import names_where
 from opsframe.jobs import job
+from opsframe.operators.joins import tiled_join
 from opsframe.sources.tables import read_table
 
 # What a deployment assumes for settings that are left out.
@@ -68,7 +69,7 @@ def overlapping_networks(configs: DataFrame) -> DataFrame:
     is_equal = F.col("size") == F.col("block.size")
     outer_is_first = F.col("outer_id") < F.col("vpc_id")
     return (
-        inner.join(outer, ["account_id", "start", "size"])
+        tiled_join(inner, outer, ["account_id", "start", "size"])
         .where(~is_equal | outer_is_first)
         .select(
             "account_id",

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import ipv4
-from opsframe.functions.columns import floor_div
 from opsframe.jobs import job
 from opsframe.operators.graph import shortest_hops
-from opsframe.operators.joins import lookup
+from opsframe.operators.joins import lookup, tiled_join
 from opsframe.plans.network import topology
-from opsframe.plans.network.rules import Packet
-from opsframe.plans.network.topology import EGRESS, INGRESS
+from opsframe.plans.network.rules import Packet, allowing_group
+from opsframe.plans.network.topology import INGRESS
 from opsframe.sinks.scratch import materialize
 from opsframe.sources.tables import read_table
 
@@ -21,39 +20,18 @@ CLIENT_PORT = 40000
 PROBED_PORTS = (8080, 9090)
 ANYWHERE = "0.0.0.0/0"
 
-_TILE = 128
-
 
 def connectivity(configs: DataFrame, ports: Sequence[int] = PROBED_PORTS) -> DataFrame:
     """Whether each interface can open a TCP connection to each other one of its network, and what blocks it first.
 
-    The result is a client-by-server matrix per network. It is computed in tiles of 128 by 128 interfaces, so a
-    large network spreads over many tasks and no pair is ever shuffled.
+    The result is a client-by-server matrix per network, so it grows with the square of a network's interfaces. It
+    is computed in tiles: a large network spreads over many tasks, and no pair is ever shuffled.
     """
-    tiles = configs.select(
-        floor_div(F.size("interfaces") - 1, _TILE).alias("last_tile"),
-        F.posexplode("interfaces.interface_id").alias("place", "interface_id"),
-    )
     number = ipv4.address_number("address").alias("number")
-    ends = materialize(
-        topology.interface_profiles(configs)
-        .join(tiles, "interface_id")
-        .select(
-            "vpc_id",
-            floor_div("place", _TILE).alias("own_tile"),
-            F.sequence(F.expr("0L"), "last_tile").alias("other_tile"),
-            F.struct("interface_id", "subnet_id", number, "group_ids", "acl", "group_rules").alias("end"),
-        )
-    ).withColumn("other_tile", F.explode("other_tile"))
-
-    tile = ["vpc_id", "client_tile", "server_tile"]
-    # The output dwarfs the input, so the number of tasks must not be derived from the input's size.
-    spark = configs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, ends.rdd.getNumPartitions())
-    clients = ends.toDF("vpc_id", "client_tile", "server_tile", "client").repartition(tasks, *tile)
-    servers = ends.toDF("vpc_id", "server_tile", "client_tile", "server").repartition(tasks, *tile)
+    end = F.struct("interface_id", "subnet_id", number, "group_ids", "acl", "group_rules")
+    ends = materialize(topology.interface_profiles(configs).select("vpc_id", end.alias("end")))
     return (
-        clients.join(servers.hint("merge"), tile)
+        tiled_join(ends.toDF("vpc_id", "client"), ends.toDF("vpc_id", "server"), ["vpc_id"])
         .where(F.col("client.interface_id") != F.col("server.interface_id"))
         .withColumn("port", F.explode(F.lit(list(ports))))
         .withColumn("blocked_at", _first_block(F.col("client"), F.col("server"), F.col("port")))
@@ -78,20 +56,20 @@ def group_reach(configs: DataFrame) -> DataFrame:
     reach = shortest_hops(steps).selectExpr(
         "source.vpc_id", "source.group_id AS from_group", "target.group_id AS to_group", "hops"
     )
-    exposed = ingress.where(F.col("cidr") == ANYWHERE).selectExpr("group_id AS from_group", "true AS exposed").distinct()
-    return lookup(reach, exposed, ["from_group"], "left").fillna({"exposed": False})
+    exposed = ingress.where(F.col("cidr") == ANYWHERE).selectExpr("group_id AS from_group", "true AS exposed")
+    return lookup(reach, exposed.distinct(), ["from_group"], "left").fillna({"exposed": False})
 
 
 def _first_block(client: Column, server: Column, port: Column) -> Column:
     """Groups remember a connection and let its reply through; subnet rules judge the reply on its own."""
-    sent = Packet(F.lit(EGRESS), F.lit(TCP), port, server["number"])
-    received = Packet(F.lit(INGRESS), F.lit(TCP), port, client["number"])
+    sent = Packet(inbound=F.lit(False), protocol=F.lit(TCP), port=port, peer=server["number"])
+    received = Packet(inbound=F.lit(True), protocol=F.lit(TCP), port=port, peer=client["number"])
     same_subnet = client["subnet_id"] == server["subnet_id"]
     checks = {
-        "client_group": sent.allowing_group(client["group_rules"], server["group_ids"]).isNotNull(),
+        "client_group": allowing_group(sent.offers(client["group_rules"]), server["group_ids"]).isNotNull(),
         "client_acl": same_subnet | sent.passes_acl(client["acl"]),
         "server_acl": same_subnet | received.passes_acl(server["acl"]),
-        "server_group": received.allowing_group(server["group_rules"], client["group_ids"]).isNotNull(),
+        "server_group": allowing_group(received.offers(server["group_rules"]), client["group_ids"]).isNotNull(),
         "server_acl_reply": same_subnet | received.reply(F.lit(CLIENT_PORT)).passes_acl(server["acl"]),
         "client_acl_reply": same_subnet | sent.reply(F.lit(CLIENT_PORT)).passes_acl(client["acl"]),
     }

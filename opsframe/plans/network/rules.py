@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from opsframe.functions import ipv4
-from opsframe.plans.network.topology import EGRESS, INGRESS
 
-ALLOW, DENY = "allow", "deny"
 ANY_PROTOCOL = -1
 
 
@@ -20,14 +18,14 @@ ANY_PROTOCOL = -1
 class Packet:
     """Traffic as one interface sees it: `port` is the destination port and `peer` the other end's address number."""
 
-    direction: Column
+    inbound: Column
     protocol: Column
     port: Column
     peer: Column
 
     def reply(self, source_port: Column) -> "Packet":
         """The answer, which goes the other way and to the port that the packet came from."""
-        return replace(self, direction=F.when(self.direction == INGRESS, EGRESS).otherwise(INGRESS), port=source_port)
+        return replace(self, inbound=~self.inbound, port=source_port)
 
     def matching_acl_rules(self, acl: Column) -> Column:
         """The subnet rules that match, lowest number first."""
@@ -39,16 +37,18 @@ class Packet:
 
     def passes_acl(self, acl: Column) -> Column:
         """Whether the subnet rules let the packet cross the subnet's border."""
-        return self.deciding_acl_rule(acl)["action"].eqNullSafe(ALLOW)
+        return F.coalesce(self.deciding_acl_rule(acl)["allows"], F.lit(False))
 
-    def allowing_group(self, group_rules: Column, peer_groups: Column) -> Column:
-        """The first group with a rule that admits the peer by address or by membership; null if none does."""
+    def offers(self, group_rules: Column) -> Column:
+        """The (`group_id`, `peer_group`) of the group rules that match, or would if the peer is in `peer_group`."""
 
-        def admits(rule: Column) -> Column:
-            fits_peer = ipv4.holds(rule["block"], self.peer) | F.array_contains(peer_groups, rule["peer_group"])
-            return self._fits(rule) & fits_peer
+        def may_admit(rule: Column) -> Column:
+            return self._fits(rule) & (rule["peer_group"].isNotNull() | ipv4.holds(rule["block"], self.peer))
 
-        return F.get(F.filter(group_rules, admits), 0)["group_id"]
+        def offer(rule: Column) -> Column:
+            return F.struct(rule["group_id"].alias("group_id"), rule["peer_group"].alias("peer_group"))
+
+        return F.transform(F.filter(group_rules, may_admit), offer)
 
     def route(self, routes: Column) -> Column:
         """The route with the longest prefix that holds the peer, null if none does."""
@@ -56,7 +56,16 @@ class Packet:
 
     def _fits(self, rule: Column) -> Column:
         return (
-            (rule["direction"] == self.direction)
-            & (rule["from_port"].isNull() | self.port.between(rule["from_port"], rule["to_port"]))
-            & ((rule["protocol"] == ANY_PROTOCOL) | (rule["protocol"] == self.protocol))
+            (rule["inbound"] == self.inbound)
+            & self.port.between(rule["low"], rule["high"])
+            & ((rule["protocol"] == self.protocol) | (rule["protocol"] == ANY_PROTOCOL))
         )
+
+
+def allowing_group(offers: Column, peer_groups: Column) -> Column:
+    """The first group among a packet's `offers` that admits a peer with those groups; null if none does."""
+
+    def admits(offer: Column) -> Column:
+        return offer["peer_group"].isNull() | F.array_contains(peer_groups, offer["peer_group"])
+
+    return F.get(F.filter(offers, admits), 0)["group_id"]

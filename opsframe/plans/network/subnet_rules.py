@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
-from opsframe.plans.network import topology
 from opsframe.plans.network.attribution import (
     flow_packet,
     flows,
@@ -13,19 +12,19 @@ from opsframe.plans.network.attribution import (
     read_records_and_configs,
     stays_in_subnet,
 )
-from opsframe.plans.network.rules import ALLOW, DENY
+from opsframe.plans.network.topology import ALLOW, DENY
 
 
 def acl_verdicts(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Each flow's verdict by its subnet's rules, with the rule that decided if one did."""
     rule = F.when(~stays_in_subnet(), flow_packet().deciding_acl_rule(F.col("acl")))
-    verdict = F.when(stays_in_subnet(), ALLOW).otherwise(F.coalesce("rule.action", F.lit(DENY)))
+    verdict = F.when(stays_in_subnet() | F.col("rule.allows"), ALLOW).otherwise(DENY)
     judged = _flows_with_acl(records, configs).withColumn("rule", rule)
     return judged.select("event_id", "subnet_id", "direction", "rule.rule_no", verdict.alias("verdict"))
 
 
 def blocked_replies(records: DataFrame, configs: DataFrame) -> DataFrame:
-    """Per subnet and service, the flows that the subnet's rules let through and how many of their replies they block."""
+    """Per subnet and service, the flows that its rules let through and how many of their replies they block."""
     packet, acl = flow_packet(), F.col("acl")
     blocked_port = F.when(~packet.reply(F.col("src_port")).passes_acl(acl), F.col("src_port"))
     return (
@@ -55,14 +54,15 @@ def acl_rule_usage(records: DataFrame, configs: DataFrame) -> DataFrame:
     )
     usage = F.when(F.col("decided_flows") > 0, "used").when(F.col("matched_flows") > 0, "shadowed").otherwise("unused")
     rules = configs.select(F.inline("subnets")).select("subnet_id", F.inline("acl")).select(*rule, "action")
-    return rules.join(counts, rule, "left").fillna(0, ["matched_flows", "decided_flows"]).withColumn("rule_usage", usage)
+    counted = rules.join(counts, rule, "left").fillna(0, ["matched_flows", "decided_flows"])
+    return counted.withColumn("rule_usage", usage)
 
 
 def traffic_by_route(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Outgoing flows, packets and bytes per subnet and route taken; `none` where no route leads to the peer."""
     return (
         flows(records, profiles_with(configs, "vpc_id", "subnet_id", "routes"))
-        .where(F.col("direction") == topology.EGRESS)
+        .where(~F.col("inbound"))
         .withColumn("route", flow_packet().route(F.col("routes")))
         .withColumns({"route_cidr": F.coalesce("route.cidr", F.lit("none")), "target": F.col("route.target")})
         .groupBy("vpc_id", "subnet_id", "route_cidr", "target")

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from opsframe.functions import ipv4
 
 INGRESS, EGRESS = "ingress", "egress"
+ALLOW, DENY = "allow", "deny"
+
+_NO_PORT_LIMIT = 2**31 - 1
 
 
 def subnets(configs: DataFrame) -> DataFrame:
     """One row per subnet. Its `acl` is sorted by rule number and its `routes` from the longest prefix down."""
 
     def acl_rule(rule: Column) -> Column:
-        fields = (rule[name].alias(name) for name in ("rule_no", "direction", "protocol", "from_port", "to_port", "action"))
-        return F.struct(*fields, ipv4.block(rule["cidr"]).alias("block"))
+        allows = (rule["action"] == ALLOW).alias("allows")
+        return F.struct(
+            rule["rule_no"].alias("rule_no"), allows, *_traffic(rule), ipv4.block(rule["cidr"]).alias("block")
+        )
 
     def route(entry: Column) -> Column:
         return F.struct(
@@ -48,9 +53,8 @@ def interface_profiles(configs: DataFrame) -> DataFrame:
     That is its own columns, those of its subnet, and the `group_rules` of all its groups, sorted by group id. The
     lists come from a single configuration row, so their size does not grow with the traffic or the estate.
     """
-    rule = F.struct(
-        "group_id", "direction", "protocol", "from_port", "to_port", "peer_group", ipv4.block("cidr").alias("block")
-    )
+    traffic = _traffic(F.struct("direction", "protocol", "from_port", "to_port"))
+    rule = F.struct("group_id", "peer_group", *traffic, ipv4.block("cidr").alias("block"))
     rules = (
         interfaces(configs)
         .select("interface_id", F.explode("group_ids").alias("group_id"))
@@ -59,3 +63,13 @@ def interface_profiles(configs: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("rule")).alias("group_rules"))
     )
     return interfaces(configs).join(subnets(configs).drop("vpc_id"), "subnet_id").join(rules, "interface_id", "left")
+
+
+def _traffic(rule: Column) -> list[Column]:
+    """What both kinds of rule say about the traffic they cover. Null ports mean any port."""
+    return [
+        (rule["direction"] == INGRESS).alias("inbound"),
+        rule["protocol"].alias("protocol"),
+        F.coalesce(rule["from_port"], F.lit(0)).alias("low"),
+        F.coalesce(rule["to_port"], F.lit(_NO_PORT_LIMIT)).alias("high"),
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import documents
-from opsframe.functions.columns import once
+from opsframe.functions.columns import compute_once
 from opsframe.functions.text import fits_regex
 from opsframe.sources.json_arrays import read_json_arrays
 from opsframe.sources.tables import read_table
@@ -32,25 +32,24 @@ _NUMBERS = {
 
 
 def decode_calls(calls: DataFrame, *call_types: str) -> DataFrame:
-    """One typed row per distinct call of the given types.
+    """One typed row per distinct call of the given types, or of all types.
 
     An invalid call has a `reason` and keeps its `body`; on a valid one both are null.
     """
-    distinct = calls.where(F.col("call_type").isin(*call_types)).select("seq", "call_type", "body").distinct()
-    texts = F.transform_values(
-        documents.members("document"),
-        lambda _, value: F.struct(
-            documents.string_at(value, "$.S").alias("S"), documents.string_at(value, "$.N").alias("N")
-        ),
+    if call_types:
+        calls = calls.where(F.col("call_type").isin(*call_types))
+    distinct = calls.select("seq", "call_type", "body").distinct()
+    fields = (
+        *(documents.string_at("document", f"$.{attribute}.S").alias(column) for column, attribute in _TEXTS.items()),
+        *(documents.string_at("document", f"$.{number[0]}.N").alias(column) for column, number in _NUMBERS.items()),
     )
-    item = F.col("item")
-    parsed = distinct.withColumn("document", once(documents.parse("body"))).withColumn("item", once(texts))
-    return parsed.withColumn("reason", _first_defect(item)).select(
+    parsed = distinct.withColumn("document", documents.parse("body")).select("*", *fields)
+    return compute_once(parsed, "reason", _first_defect()).select(
         "seq",
         "call_type",
-        *(item[attribute]["S"].alias(column) for column, attribute in _TEXTS.items()),
-        *(item[attribute]["N"].try_cast(kind).alias(column) for column, (attribute, _, kind) in _NUMBERS.items()),
-        _item_bytes(item).alias("item_bytes"),
+        *_TEXTS,
+        *(F.col(column).try_cast(kind) for column, (_, _, kind) in _NUMBERS.items()),
+        _item_bytes().alias("item_bytes"),
         "reason",
         F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
     )
@@ -83,21 +82,18 @@ def stored_item_bytes() -> Column:
     return sum(F.coalesce(size, F.lit(0)) for size in sizes).cast("long")
 
 
-def _first_defect(item: Column) -> Column:
-    defect = F.when(item.isNull(), "not_a_json_object")
+def _first_defect() -> Column:
+    defect = F.when(F.isnull("document"), "not_json")
     for column in KEY:
-        defect = defect.when(F.coalesce(item[_TEXTS[column]]["S"], F.lit("")) == "", f"bad_{column}")
+        defect = defect.when(F.coalesce(column, F.lit("")) == "", f"bad_{column}")
     for column, (attribute, pattern, _) in _NUMBERS.items():
-        is_number = fits_regex(F.coalesce(item[attribute]["N"], F.lit("")), pattern)
-        defect = defect.when(item[attribute].isNotNull() & ~is_number, f"bad_{column}")
+        is_present = documents.value_at("document", f"$.{attribute}").isNotNull()
+        defect = defect.when(is_present & ~fits_regex(F.coalesce(column, F.lit("")), pattern), f"bad_{column}")
     return defect
 
 
-def _item_bytes(item: Column) -> Column:
+def _item_bytes() -> Column:
     """The UTF-8 bytes of every attribute's name and value, which is what capacity is charged for."""
-
-    def add(total: Column, attribute: Column) -> Column:
-        text = F.coalesce(attribute["value"]["S"], attribute["value"]["N"], F.lit(""))
-        return total + F.octet_length(attribute["key"]) + F.octet_length(text)
-
-    return F.aggregate(F.map_entries(item), F.expr("0L"), add)
+    attributes = F.try_variant_get("document", "$", "map<string,struct<S:string,N:string>>")
+    values = F.map_values(attributes)
+    return F.octet_length(F.concat_ws("", F.map_keys(attributes), values["S"], values["N"])).cast("long")

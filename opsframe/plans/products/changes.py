@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, read_valid_calls, stored_item_bytes
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, read_valid_calls, stored_item_bytes, valid_calls
+from opsframe.sinks.scratch import materialize
 
 RESETS = ("load", "put", "delete")
 WRITES = (*RESETS, "update")
@@ -19,6 +20,11 @@ WRITES = (*RESETS, "update")
 _SETTABLE = [name for name in ATTRIBUTES if name != "stock"]
 
 
+def valid_writes(decoded: DataFrame) -> DataFrame:
+    """The decoded calls that can change an item."""
+    return valid_calls(decoded).where(F.col("call_type").isin(*WRITES))
+
+
 def latest_items(puts: DataFrame) -> DataFrame:
     """The items that loads or puts leave: per key, the call with the highest `seq`, whole."""
     latest = F.max_by(F.struct(*ATTRIBUTES, "item_bytes", "seq"), "seq")
@@ -80,7 +86,7 @@ def call_responses(calls: DataFrame) -> DataFrame:
     }
     emptied_by_delete = {name: F.when(kind != "delete", F.col(name)) for name in ATTRIBUTES}
     replayed = scan_groups(
-        calls.drop("item_bytes").withColumns(emptied_by_delete),
+        materialize(calls.drop("item_bytes").withColumns(emptied_by_delete)),
         KEY,
         ["seq"],
         {"has_stock": _stock_left_by_last_reset(), "taken": Total(F.when(kind == "update", F.col("decrement")))},

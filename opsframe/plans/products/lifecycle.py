@@ -8,14 +8,14 @@ from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
 from opsframe.operators.summary import summary_frame
 from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, read_item_files
-from opsframe.plans.products.changes import WRITES
 from opsframe.plans.products.reads import is_low_stock
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
 from opsframe.sinks.batched import RetryPolicy
-from opsframe.sinks.scratch import output_folder
+from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
+_CHANGES = ("put", "update", "delete")
 _CLEANUP_SCHEMA = """
     keys_scanned bigint, index_rows_before bigint, delete_batches bigint, rows_after bigint,
     index_rows_after bigint, structure_kept boolean"""
@@ -47,8 +47,8 @@ def check_lifecycle(store: ProductStore, calls: DataFrame) -> DataFrame:
     """Load, change and empty one store, counting from storage after each stage. A failed check raises."""
     store.add_index(PRICE_INDEX)
     stages = []
-    for stage, call_types, run in (("load", ["load"], store.load), ("changes", ["put", "update", "delete"], store.apply)):
-        decoded = decode_calls(calls, *call_types)
+    for stage, call_types, run in (("load", ["load"], store.load), ("changes", _CHANGES, store.apply)):
+        decoded = _decoded(calls, *call_types)
         run(decoded)
         stages.append((stage, *decoded.agg(F.count("*"), F.count("reason")).first(), *_stored_counts(store)))
     clean_up(store)
@@ -56,6 +56,10 @@ def check_lifecycle(store: ProductStore, calls: DataFrame) -> DataFrame:
     return summary_frame(store.spark, stages, _STAGE_SCHEMA)
 
 
+def _decoded(calls: DataFrame, *call_types: str) -> DataFrame:
+    return materialize(decode_calls(calls, *call_types))
+
+
 def _structure(store: ProductStore) -> dict:
     tables = {"items": store.items, **{index.name: table for index, table in store.indexes.items()}}
     return {name: (table.schema, table.layout.part_sql, list(table.layout.sort_by)) for name, table in tables.items()}
@@ -63,7 +67,8 @@ def _structure(store: ProductStore) -> dict:
 
 def _stored_counts(store: ProductStore) -> tuple[int, int, int]:
     counts = store.items.read().agg(F.count("*"), F.count("price"), F.count_if(is_low_stock()))
-    (items, priced, low_stock), entries = run_together(store.spark, counts.first, store.indexes[PRICE_INDEX].read().count)
+    index = store.indexes[PRICE_INDEX].read()
+    (items, priced, low_stock), entries = run_together(store.spark, counts.first, index.count)
     expect_equal("entries of the price index", entries, priced)
     return items, entries, low_stock
 
@@ -75,7 +80,7 @@ def product_bulk_load(
     """Validate and load the items of the load calls, or of the JSON array files at `item_files`."""
     calls = read_item_files(spark, item_files) if item_files else read_table(spark, data_dir, "product_calls")
     store = ProductStore(spark, output_folder(spark, output_dir))
-    store.load(decode_calls(calls, "load"))
+    store.load(_decoded(calls, "load"))
     return store.items.read().select(*KEY, *ATTRIBUTES, "item_bytes")
 
 
@@ -83,7 +88,7 @@ def product_bulk_load(
 def product_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all loads, puts, updates and deletes into the product table in order, and return its items."""
     store = ProductStore(spark, output_folder(spark, output_dir))
-    store.apply(decode_calls(read_table(spark, data_dir, "product_calls"), *WRITES))
+    store.apply(_decoded(read_table(spark, data_dir, "product_calls")))
     return store.items.read().select(*KEY, *ATTRIBUTES)
 
 
@@ -93,9 +98,9 @@ def product_genre_index(spark: SparkSession, data_dir: str, output_dir: str | No
     calls = read_table(spark, data_dir, "product_calls")
     store = ProductStore(spark, output_folder(spark, output_dir))
     if GENRE_INDEX not in store.indexes:
-        store.load(decode_calls(calls, "load"))
+        store.load(_decoded(calls, "load"))
     index = store.add_index(GENRE_INDEX)
-    store.apply(decode_calls(calls, "put", "update", "delete"))
+    store.apply(_decoded(calls, *_CHANGES))
     entries = index.read().select("genre", *KEY, "name", "price", "stock")
     return lookup(entries, entries.groupBy("genre").agg(F.count("*").alias("genre_items")), ["genre"])
 
@@ -104,7 +109,7 @@ def product_genre_index(spark: SparkSession, data_dir: str, output_dir: str | No
 def product_table_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the product table with its price index, then delete every item and verify the empty structure."""
     store = ProductStore(spark, output_folder(spark, output_dir))
-    store.load(decode_calls(read_table(spark, data_dir, "product_calls"), "load"))
+    store.load(_decoded(read_table(spark, data_dir, "product_calls"), "load"))
     store.add_index(PRICE_INDEX)
     return clean_up(store)
 

@@ -151,7 +151,7 @@ def scan(items: DataFrame, condition: Column) -> DataFrame:
 def product_index_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the loaded items with their price index and run the six standard key queries on it."""
     store = ProductStore(spark, output_folder(spark, output_dir))
-    store.write(read_loaded_items(spark, data_dir))
+    store.write(materialize(read_loaded_items(spark, data_dir)))
     return run_queries(store.add_index(PRICE_INDEX), PRICE_INDEX, STANDARD_QUERIES)
 
 

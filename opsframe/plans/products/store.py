@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
 from opsframe.plans.products.calls import KEY, invalid_calls, valid_calls
-from opsframe.plans.products.changes import failed_updates, final_items, latest_items, since_last_reset
+from opsframe.plans.products.changes import failed_updates, final_items, latest_items, since_last_reset, valid_writes
 from opsframe.sinks.merge import insert_absent, upsert
 from opsframe.sinks.scratch import materialize
 from opsframe.sinks.table import Marks, Table, by_bucket
@@ -50,7 +50,8 @@ class ProductStore:
     """The tables `items` and `quarantine` in one folder, with any indexes that were added to it.
 
     Every change commits the indexes first and the items last. A run that stops in between still finds the old
-    items when it is repeated, and so brings the indexes to the same state again.
+    items when it is repeated, and so brings the indexes to the same state again. The methods read their input more
+    than once, so pass it materialized.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -76,48 +77,42 @@ class ProductStore:
 
     def load(self, decoded: DataFrame) -> None:
         """Upsert decoded load calls, quarantine the invalid ones and check that every valid key is stored once."""
-        decoded = materialize(decoded)
-        loaded = latest_items(valid_calls(decoded))
-        keys = valid_calls(decoded).select(*KEY).distinct()
+        loaded = materialize(latest_items(valid_calls(decoded)))
+        keys = valid_calls(decoded).select(*KEY)
         *_, expected = run_together(
-            self.spark, partial(self.write, loaded), partial(self.set_aside, invalid_calls(decoded)), keys.count
+            self.spark, partial(self.write, loaded), partial(
+                self.set_aside, invalid_calls(decoded)
+            ), keys.distinct().count
         )
-        expect_equal("items stored for the loaded keys", self.items.read().join(keys, KEY, "semi").count(), expected)
+        expect_equal("items stored for the loaded keys", self._stored(loaded.select(*KEY)).count(), expected)
 
     def apply(self, decoded: DataFrame) -> None:
-        """Apply decoded writes in `seq` order, and quarantine invalid ones and failed updates.
+        """Apply decoded calls in `seq` order, and quarantine invalid ones and failed updates.
 
         The table remembers the highest `seq` applied and skips calls up to it, so a rerun decrements nothing twice.
         Successive runs must therefore bring ascending ranges of `seq`; the streaming job takes any order.
         """
         applied_through = self.items.marks.get(_APPLIED_THROUGH)
-        decoded = materialize(decoded if applied_through is None else decoded.where(F.col("seq") > applied_through))
+        if applied_through is not None:
+            decoded = decoded.where(F.col("seq") > applied_through)
         last_seq = decoded.agg(F.max("seq")).first()[0]
         if last_seq is None:
             return
-        writes = valid_calls(decoded)
-        keys = writes.select(*KEY).distinct()
-        stored = self._stored(keys).withColumn("call_type", F.lit("put"))
-        history = writes.unionByName(stored, allowMissingColumns=True)
+        writes = valid_writes(decoded)
+        old = materialize(self._stored(writes.select(*KEY).distinct()))
+        history = writes.unionByName(old.withColumn("call_type", F.lit("put")), allowMissingColumns=True)
 
         def quarantine() -> None:
             failed = failed_updates(history).withColumns({"call_type": F.lit("update"), "reason": F.lit("no_stock")})
             self.set_aside(invalid_calls(decoded).unionByName(failed, allowMissingColumns=True))
 
         _, items = run_together(self.spark, quarantine, lambda: materialize(final_items(since_last_reset(history))))
-        self.write(items, keys, {_APPLIED_THROUGH: last_seq})
-
-    def write(self, items: DataFrame, keys: DataFrame | None = None, marks: Marks | None = None) -> None:
-        """Store the items in the table and its indexes. Those of `keys` that have no item are deleted."""
-        if self.indexes:
-            items = materialize(items)
-            old = self._stored(items.select(*KEY) if keys is None else keys)
-            updates = (
-                partial(upsert, table, index.entries(items), KEY, index.entries(old).select(index.hash_key, *index.order))
-                for index, table in self.indexes.items()
-            )
-            run_together(self.spark, *updates)
-        upsert(self.items, items, KEY, keys, marks)
+        self._replace(old, items, {_APPLIED_THROUGH: last_seq})
+
+    def write(self, items: DataFrame, keys: DataFrame | None = None) -> None:
+        """Store the items in the table and its indexes. Those of the distinct `keys` that have no item are deleted."""
+        old = self._stored(items.select(*KEY) if keys is None else keys)
+        self._replace(materialize(old) if self.items.parts else old, items)
 
     def set_aside(self, calls: DataFrame) -> None:
         """Quarantine calls, each once however often it is offered."""
@@ -129,6 +124,14 @@ class ProductStore:
             table.truncate()
         self.items.truncate({_APPLIED_THROUGH: None})
 
+    def _replace(self, old: DataFrame, new: DataFrame, marks: Marks | None = None) -> None:
+        """The old images tell where their index entries lie, so only those buckets and the new ones are rewritten."""
+        moves = (
+            partial(upsert, table, index.entries(new), KEY, index.entries(old)) for index, table in self.indexes.items()
+        )
+        run_together(self.spark, *moves)
+        upsert(self.items, new, KEY, old, marks)
+
     def _stored(self, keys: DataFrame) -> DataFrame:
         return lookup(self.items.read(self.items.parts_of(keys)), keys, KEY, "left_semi")
 

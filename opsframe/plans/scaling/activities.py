@@ -8,7 +8,7 @@ from opsframe.operators.cooldown import apply_cooldown
 from opsframe.operators.ordering import first_in_groups
 from opsframe.sinks.merge import publish_new
 from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import by_day
+from opsframe.sinks.table import EVENT_LOG
 from opsframe.sources.tables import read_table
 
 ACTION_PREFIX = "autoscaling:"
@@ -71,4 +71,4 @@ def scaling_activity_report(spark: SparkSession, data_dir: str, output_dir: str
     """Put each subscribed scaling event into the outbox once, and count them per group, kind and status."""
     events = activities(read_table(spark, data_dir, "audit_events"))
     path = f"{output_folder(spark, output_dir)}/scaling_outbox"
-    return activity_report(publish_new(events, path, ["event_id"], by_day("ts")))
+    return activity_report(publish_new(events, path, ["event_id"], EVENT_LOG))

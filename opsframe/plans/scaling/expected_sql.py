@@ -47,6 +47,18 @@ CPU_DEVIATION = f"""
     FROM ({_GROUP_MINUTES}) WHERE metric_namespace = 'Cloud/Compute' AND metric_name = 'CPUUtilization'
     GROUP BY group_name"""
 
+TRACKING_DECISIONS = f"""
+    SELECT *, least(greatest(ceil(round(in_service * cpu / 50, 6)),
+                             if(isodow(decided_at) <= 5 AND hour(decided_at) BETWEEN 7 AND 16, 2, 1)), 4)::INT
+                  AS proposed_capacity
+    FROM (
+        SELECT group_name, period_start + INTERVAL 1 MINUTE AS decided_at,
+               max(mean) FILTER (metric_namespace = 'Cloud/Compute' AND metric_name = 'CPUUtilization') AS cpu,
+               max(mean) FILTER (metric_namespace = 'Cloud/Scaling' AND metric_name = 'GroupInServiceInstances')
+                   AS in_service
+        FROM ({_GROUP_MINUTES}) GROUP BY ALL)
+    WHERE cpu IS NOT NULL AND in_service IS NOT NULL"""
+
 COOLDOWN_DECISIONS = """
     WITH RECURSIVE request AS (
         SELECT DISTINCT event_id, resource_id AS group_name, ts FROM audit_events
@@ -57,7 +69,8 @@ COOLDOWN_DECISIONS = """
         SELECT group_name, min({'ts': ts, 'id': event_id}) FROM taken JOIN request USING (group_name)
         WHERE ts >= event.ts + INTERVAL 300 SECOND GROUP BY group_name)
     SELECT r.*, t.id = r.event_id AS accepted, nullif(t.id, r.event_id) AS blocked_by
-    FROM request r ASOF JOIN (SELECT group_name, event.* FROM taken) t ON t.group_name = r.group_name AND t.ts <= r.ts"""
+    FROM request r ASOF JOIN (SELECT group_name, event.* FROM taken) t
+        ON t.group_name = r.group_name AND t.ts <= r.ts"""
 
 _ACTIVITIES = """
     SELECT DISTINCT resource_id AS group_name, event_id, ts, action_name, status_text, detail FROM audit_events

@@ -26,13 +26,15 @@ def health_changes(points: DataFrame, checks_to_change: int = CHECKS_TO_CHANGE)
         .groupBy(*_TARGET, "ts")
         .agg(F.bool_and(F.col("metric_value") == GOOD_STATUS).alias("good"))
     )
-    counted = scan_groups(checks, _TARGET, ["ts"], {"passed": Total(good.cast("int")), "failed": Total((~good).cast("int"))})
+    counts = {"passed": Total(good.cast("int")), "failed": Total((~good).cast("int"))}
+    counted = scan_groups(checks, _TARGET, ["ts"], counts)
     # The count of opposite checks stands still during a run of equal ones, and so names the run.
     runs = counted.withColumn("run", F.when(good, F.col("failed")).otherwise(F.col("passed")))
+    state = F.when(good, "healthy").otherwise("unhealthy")
     verdicts = (
         first_in_groups(runs, [*_TARGET, "good", "run"], ["ts"], checks_to_change, "in_a_row")
         .where(F.col("in_a_row") == checks_to_change)
-        .select(*_TARGET, F.col("ts").alias("changed_at"), F.when(good, "healthy").otherwise("unhealthy").alias("new_state"))
+        .select(*_TARGET, F.col("ts").alias("changed_at"), state.alias("new_state"))
     )
     return (
         scan_groups(verdicts, _TARGET, ["changed_at"], {"old_state": Earlier(F.col("new_state"))})

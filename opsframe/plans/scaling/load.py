@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.functions.times import MINUTE, period_end, period_index, period_start
+from opsframe.functions.times import MINUTE, period_end, period_index, period_start, seconds
 from opsframe.jobs import job
 from opsframe.operators.periods import streak
 from opsframe.plans.metrics.statistics import points_by_dimension, value_of_metric
@@ -16,6 +16,7 @@ from opsframe.sources.tables import read_table
 LOAD_BALANCER = "Cloud/LoadBalancer"
 CPU_TARGET_PCT = 50.0
 
+_GROUP_MINUTE = ["group_name", "period_start"]
 # Comparing rounded values keeps the order in which they were added from deciding anything.
 _DECIMALS = 6
 
@@ -79,7 +80,8 @@ def step_decisions(minutes: DataFrame, policy: StepPolicy = StepPolicy(), schedu
     ).when(streak(load < policy.in_below, ["target_group"], "minute") >= policy.in_minutes, -1)
     proposed = schedule.clamp(F.ceil("healthy_hosts").cast("double") + F.col("adjustment"), "decided_at")
     return (
-        minutes.withColumns({"minute": period_index("period_start", MINUTE), "load": F.round("requests_per_target", _DECIMALS)})
+        minutes.withColumn("minute", period_index("period_start", MINUTE))
+        .withColumn("load", F.round("requests_per_target", _DECIMALS))
         .withColumns({"decided_at": period_end("minute", MINUTE), "adjustment": adjustment})
         .where(F.isnotnull("adjustment"))
         .select("target_group", "decided_at", "load", "adjustment", proposed.cast("int").alias("proposed_capacity"))
@@ -120,6 +122,19 @@ def cpu_deviation(points: DataFrame, target_pct: float = CPU_TARGET_PCT) -> Data
     )
 
 
+def tracking_decisions(
+    points: DataFrame, target_pct: float = CPU_TARGET_PCT, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Per group and minute, the fewest hosts within the bounds that would carry its work at or below the target."""
+    needed = F.ceil(F.round(F.col("in_service") * F.col("cpu") / target_pct, _DECIMALS))
+    return (
+        _group_minutes(points, "Cloud/Compute", "CPUUtilization", "cpu")
+        .join(_group_minutes(points, "Cloud/Scaling", "GroupInServiceInstances", "in_service"), _GROUP_MINUTE)
+        .select("group_name", (F.col("period_start") + seconds(MINUTE)).alias("decided_at"), "cpu", "in_service")
+        .withColumn("proposed_capacity", schedule.clamp(needed, "decided_at").cast("int"))
+    )
+
+
 def _group_minutes(points: DataFrame, namespace: str, metric: str, mean_name: str) -> DataFrame:
     return (
         points_by_dimension(points, namespace, [metric], group_name="AutoScalingGroupName")
@@ -151,3 +166,9 @@ def scaling_schedule_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaling_cpu_deviation(spark: SparkSession, data_dir: str, target_pct: float = CPU_TARGET_PCT) -> DataFrame:
     """Measure how closely each scaling group tracks its CPU target."""
     return cpu_deviation(read_table(spark, data_dir, "metric_points"), target_pct)
+
+
+@job
+def scaling_target_tracking(spark: SparkSession, data_dir: str, target_pct: float = CPU_TARGET_PCT) -> DataFrame:
+    """Work out, minute by minute, the capacity that would bring each group to its CPU target."""
+    return tracking_decisions(read_table(spark, data_dir, "metric_points"), target_pct)

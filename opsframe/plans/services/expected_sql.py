@@ -34,6 +34,10 @@ ERROR_RATES = f"""
     SELECT service, period_start, samples, errors, error_rate_pct, samples > 0 AND 10 * errors > samples AS breaching
     FROM ({MINUTE_DASHBOARD})"""
 
+ERROR_ALERTS = f"""
+    SELECT service, time_bucket(INTERVAL 2 MINUTE, ts) AS period_start
+    FROM {_REQUESTS} WHERE http_status >= 400 GROUP BY ALL HAVING count(*) >= 5"""
+
 DIMENSION_ROLLUP = f"""
     SELECT CASE grouping(service, endpoint) WHEN 0 THEN 'endpoint' WHEN 1 THEN 'service' ELSE 'all' END AS level,
            time_bucket(INTERVAL 5 MINUTE, ts) AS period_start, service, endpoint, count(*) AS requests,
@@ -53,7 +57,8 @@ THRESHOLD_EPISODES = f"""
             ('high_error_rate', INTERVAL 1 MINUTE)) alarms(alarm_name, span)
         GROUP BY service, alarm_name, span, period_start),
     breaches AS (
-        SELECT *, period_start - span * row_number() OVER (PARTITION BY service, alarm_name ORDER BY period_start) AS run
+        SELECT *,
+               period_start - span * row_number() OVER (PARTITION BY service, alarm_name ORDER BY period_start) AS run
         FROM periods
         WHERE CASE alarm_name
             WHEN 'high_error_count' THEN value >= 5 WHEN 'high_orders_volume' THEN value > 40 ELSE value > 10 END)
@@ -70,7 +75,8 @@ LOGIN_ANOMALY_EPISODES = f"""
             PARTITION BY service ORDER BY period_start
             RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)),
     breaches AS (
-        SELECT *, period_start - INTERVAL 1 MINUTE * row_number() OVER (PARTITION BY service ORDER BY period_start) AS run
+        SELECT *,
+               period_start - INTERVAL 1 MINUTE * row_number() OVER (PARTITION BY service ORDER BY period_start) AS run
         FROM minutes
         WHERE n >= 10 AND (n * logins - total) * (n * logins - total) * (n - 1) > 4 * n * (n * squares - total * total))
     SELECT service, min(period_start) + INTERVAL 3 MINUTE AS raised_at,

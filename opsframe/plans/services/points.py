@@ -7,7 +7,7 @@ from opsframe.jobs import job
 from opsframe.plans.services.requests import LOGIN, ORDERS, SIGNUP, is_error, read_requests, succeeded_at
 from opsframe.sinks.merge import absent_from
 from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import Table, by_day
+from opsframe.sinks.table import EVENT_LOG, Table
 
 # The counter that each business endpoint feeds.
 BUSINESS_METRICS = {ORDERS: "OrdersCount", LOGIN: "UserLoginCount", SIGNUP: "UserSignupCount"}
@@ -40,7 +40,7 @@ def request_points(requests: DataFrame) -> DataFrame:
 
 def points_table(spark: SparkSession, folder: str) -> Table:
     """The table of published points in a job's folder."""
-    return Table(spark, f"{folder}/request_points", POINTS_SCHEMA, by_day("ts"))
+    return Table(spark, f"{folder}/request_points", POINTS_SCHEMA, EVENT_LOG)
 
 
 def publish_points(table: Table, requests: DataFrame) -> None:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.jobs import job
-from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import number_rows
 from opsframe.plans.shop.seeding import accepted_orders, customers_of, orders_of
 from opsframe.sources.tables import read_table

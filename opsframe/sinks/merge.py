@@ -39,12 +39,12 @@ def upsert(
 ) -> None:
     """Store the rows in place of those with the same key, and delete the keys of `removed`.
 
-    `removed` needs the key columns and those that the table is filed by.
+    `removed` needs the key columns and those that the table is filed by. Both inputs are read more than once, so
+    pass them materialized.
     """
     if not table.parts:
         table.append(rows, marks)
         return
-    rows = materialize(rows)
     touched = rows if removed is None else removed.unionByName(rows.select(*removed.columns))
     parts = table.parts_of(touched)
     untouched = lookup(table.read(parts), touched.select(*keys), keys, "left_anti")

@@ -12,7 +12,7 @@ touches. A table has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
@@ -34,21 +34,29 @@ Marks = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are filed: a SQL expression that names their part, and their order inside it."""
+    """How rows are filed: a SQL expression that names their part, and their order inside it.
+
+    With `gather`, a write spends a shuffle on getting few, large files in every part.
+    """
 
     part_sql: str = "'all'"
     sort_by: Sequence[str] = ()
+    gather: bool = False
 
 
-def by_day(column: str) -> Layout:
+def by_day(column: str, gather: bool = True) -> Layout:
     """One part per UTC day, named like 2025-03-19, so that new and late rows touch only their own days."""
-    return Layout(f"CAST({column} AS DATE)")
+    return Layout(f"CAST({column} AS DATE)", gather=gather)
+
+
+# Raw events are many and one run spans few days, so their files come out large without another shuffle.
+EVENT_LOG = by_day("ts", gather=False)
 
 
 def by_bucket(spark: SparkSession, *columns: str, sort_by: Sequence[str] = ()) -> Layout:
     """One part per hash bucket. With `sort_by`, files hold disjoint key ranges that a lookup can skip."""
     buckets = spark.conf.get(BUCKETS_SETTING, str(max(spark.sparkContext.defaultParallelism, _MIN_BUCKETS)))
-    return Layout(f"pmod(xxhash64({', '.join(columns)}), {int(buckets)})", sort_by)
+    return Layout(f"pmod(xxhash64({', '.join(columns)}), {int(buckets)})", sort_by, gather=True)
 
 
 class Table:
@@ -115,8 +123,8 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The stored parts in which these rows belong. Their number is bounded by the days or buckets."""
-        if not self._folders:
-            return []
+        if not self._folders or self.layout.part_sql == Layout.part_sql:
+            return self.parts
         names = rows.select(self._part_name()).distinct().collect()
         return sorted(name for (name,) in names if name in self._folders)
 
@@ -175,7 +183,7 @@ class Table:
         if self.layout.sort_by:
             order = [_PART, *self.layout.sort_by]
             filed = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.layout.part_sql != Layout.part_sql:
+        elif self.layout.gather:
             # Rebalancing gathers the rows of a small part into one file and splits a large part over many tasks.
             filed = filed.hint("rebalance", _PART)
         write = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -190,7 +198,7 @@ class Table:
         commit = {
             "committed_at": utc_now().isoformat(),
             "schema": self.schema.jsonValue(),
-            "layout": {"part_sql": self.layout.part_sql, "sort_by": list(self.layout.sort_by)},
+            "layout": asdict(self.layout),
             "marks": {**self.marks, **(marks or {})},
             "folders": folders,
         }

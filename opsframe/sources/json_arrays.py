@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import documents
-from opsframe.functions.columns import once
+from opsframe.functions.columns import compute_once
 from opsframe.operators.ordering import number_rows
 from opsframe.sinks.scratch import materialize
 
@@ -17,7 +17,7 @@ def read_json_arrays(spark: SparkSession, path: str, first_seq: int = 1) -> Data
     """
     files = spark.read.text(path, wholetext=True)
     entries = F.try_variant_get(documents.parse("value"), "$", "array<variant>")
-    parsed = files.select(F.col("_metadata.file_path").alias("file"), once(entries).alias("entries"))
+    parsed = compute_once(files.withColumn("file", F.col("_metadata.file_path")), "entries", entries)
     listed = materialize(
         parsed.select("file", F.isnotnull("entries").alias("is_array"), F.posexplode_outer("entries")).select(
             "file", "is_array", "pos", F.to_json("col").alias("body")

@@ -2,7 +2,7 @@
 
 No row is ever dropped as late. A watermark cannot promise that, and Spark's state store would grow forever without
 one. So the state lives in the tables themselves, filed by day or key, and each micro-batch reads and rewrites only
-the parts that its rows can affect.
+the parts that its rows can affect. The one exception is `alerts`, which trades that promise for low latency.
 
 Every `follow_*` function takes any streaming DataFrame and returns the started query.
 """

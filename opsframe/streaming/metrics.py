@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from opsframe.functions.times import MINUTE, moment, period_end
 from opsframe.jobs import job
 from opsframe.plans.alarms.history import alarm_periods, complete_alarms, evaluate
-from opsframe.plans.metrics.statistics import SERIES, merge_summaries, period_statistics
+from opsframe.plans.metrics.statistics import SERIES, merge_summaries, series_summaries
 from opsframe.sinks.scratch import materialize
 from opsframe.sinks.table import Table, by_day
 from opsframe.sinks.together import run_together
@@ -20,7 +20,7 @@ from opsframe.streaming.runner import Batch, StreamRun, days_from, start_of_day,
 _SUMMARY = "sample_count bigint, sum_value double, avg_value double, min_value double, max_value double"
 _STATISTICS_SCHEMA = f"""
     metric_namespace string, metric_name string, dims_text string, period_start timestamp_ntz, {_SUMMARY}"""
-_PERIODS_SCHEMA = f"alarm_name string, period bigint, ends_at timestamp_ntz, {_SUMMARY}"
+_PERIOD_KEY_SCHEMA = "alarm_name string, period bigint, ends_at timestamp_ntz"
 _HISTORY_SCHEMA = "alarm_name string, changed_at timestamp_ntz, old_state string, new_state string"
 _CLOCK = "judged_through"
 
@@ -41,51 +41,64 @@ def follow_minute_statistics(points: DataFrame, run: StreamRun) -> StreamingQuer
     combine = partial(merge_summaries, keys=[*SERIES, "period_start"])
 
     def apply(batch: Batch) -> None:
-        batch.accumulate(table, period_statistics(batch.rows, [MINUTE]).drop("period_s"), combine)
+        batch.accumulate(table, series_summaries(batch.rows, MINUTE), combine)
 
     return start_stream(points, "minute_statistics", run, apply)
 
 
 def follow_alarm_states(points: DataFrame, rules: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the history of fixed alarm rules current. The stream's latest point is the clock, also for silent series.
+    """Keep the history of fixed alarm rules current. The stream's latest point is the clock, also for silent series."""
+    return start_stream(points, "alarm_states", run, _AlarmMonitor(rules, run).apply)
 
-    A state depends only on the last N periods and on when the alarm's data began. So a batch judges again from the
-    day of its earliest point, or of the old clock, using the periods shortly before and each alarm's very first.
-    """
-    spark = points.sparkSession
-    alarms = materialize(complete_alarms(rules))
-    lookback_s = alarms.selectExpr("max((evaluation_periods + 1L) * period_s)").first()[0] or 0
-    periods = Table(spark, f"{run.state_dir}/alarm_periods", _PERIODS_SCHEMA, by_day("ends_at"))
-    beginnings = Table(spark, f"{run.state_dir}/alarm_beginnings", "alarm_name string, first_period bigint")
-    history = history_table(spark, run)
-    merge_periods = partial(merge_summaries, keys=["alarm_name", "period", "ends_at"])
 
-    def earliest_per_alarm(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("alarm_name").agg(F.min("first_period").alias("first_period"))
+class _AlarmMonitor:
+    """A state depends only on the last N periods and on when the alarm's data began.
 
-    def apply(batch: Batch) -> None:
+    So a batch judges again from the day of its earliest point, or of the old clock if that is earlier, and needs
+    only the periods shortly before that day and each alarm's very first one.
+    """
+
+    def __init__(self, rules: DataFrame, run: StreamRun):
+        self._spark = spark = rules.sparkSession
+        self._alarms = materialize(complete_alarms(rules))
+        self._lookback_s = self._alarms.selectExpr("max((evaluation_periods + 1L) * period_s)").first()[0] or 0
+        periods_schema = f"{_PERIOD_KEY_SCHEMA}, {_SUMMARY}"
+        self._periods = Table(spark, f"{run.state_dir}/alarm_periods", periods_schema, by_day("ends_at"))
+        self._first_periods = Table(spark, f"{run.state_dir}/alarm_first_periods", _PERIOD_KEY_SCHEMA)
+        self._history = history_table(spark, run)
+
+    def apply(self, batch: Batch) -> None:
+        """Store the batch's periods and bring the history up to date."""
         earliest, latest = batch.rows.agg(F.min("ts"), F.max("ts")).first()
-        if earliest is None:
-            return
-        new = materialize(alarm_periods(alarms, batch.rows).withColumn("ends_at", period_end("period", F.col("period_s"))))
-        firsts = earliest_per_alarm(new.withColumnRenamed("period", "first_period"))
+        if earliest is not None:
+            self._store_periods(batch)
+            old_clock = datetime.fromisoformat(self._history.marks.get(_CLOCK, latest.isoformat()))
+            self._judge(start_of_day(min(earliest, old_clock)), max(latest, old_clock))
+
+    def _store_periods(self, batch: Batch) -> None:
+        def first_only(periods: DataFrame) -> DataFrame:
+            return periods.groupBy("alarm_name").agg(F.min("period").alias("period"), F.min("ends_at").alias("ends_at"))
+
+        ends_at = period_end("period", F.col("period_s"))
+        new = materialize(alarm_periods(self._alarms, batch.rows).withColumn("ends_at", ends_at).drop("period_s"))
+        merge = partial(merge_summaries, keys=self._first_periods.schema.names)
         run_together(
-            spark,
-            partial(batch.accumulate, periods, merge_periods(new), merge_periods),
-            partial(batch.accumulate, beginnings, firsts, earliest_per_alarm),
+            self._spark,
+            partial(batch.accumulate, self._periods, new, merge),
+            partial(batch.accumulate, self._first_periods, first_only(new), first_only),
         )
-        old_clock = datetime.fromisoformat(history.marks.get(_CLOCK, latest.isoformat()))
-        changed_from, clock = start_of_day(min(earliest, old_clock)), max(latest, old_clock)
-        recent = periods.read(days_from(periods, changed_from, lookback_s))
-        changes = evaluate(alarms, recent, moment(clock), beginnings.read())
-        history.replace(
+
+    def _judge(self, changed_from: datetime, clock: datetime) -> None:
+        read_from = start_of_day(changed_from, self._lookback_s)
+        recent = self._periods.read(days_from(self._periods, read_from))
+        began_earlier = self._first_periods.read().where(F.col("ends_at") < moment(read_from))
+        changes = evaluate(self._alarms, recent.unionByName(began_earlier, allowMissingColumns=True), moment(clock))
+        self._history.replace(
             changes.where(F.col("changed_at") >= moment(changed_from)),
-            days_from(history, changed_from),
+            days_from(self._history, changed_from),
             {_CLOCK: clock.isoformat()},
         )
 
-    return start_stream(points, "alarm_states", run, apply)
-
 
 @job
 def stream_period_statistics(

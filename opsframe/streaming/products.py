@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, invalid_calls, valid_calls
-from opsframe.plans.products.changes import WRITES, final_items, since_last_reset
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, invalid_calls
+from opsframe.plans.products.changes import final_items, since_last_reset, valid_writes
 from opsframe.plans.products.store import ITEM_SCHEMA, ProductStore
 from opsframe.sinks.merge import upsert
 from opsframe.sinks.scratch import materialize
@@ -31,8 +31,8 @@ def follow_product_changes(calls: DataFrame, run: StreamRun) -> StreamingQuery:
     journal = Table(spark, f"{run.state_dir}/product_journal", journal_schema, by_bucket(spark, "product_id"))
 
     def apply(batch: Batch) -> None:
-        decoded = materialize(decode_calls(batch.rows, *WRITES))
-        writes = valid_calls(decoded)
+        decoded = materialize(decode_calls(batch.rows))
+        writes = valid_writes(decoded)
         keys = writes.select(*KEY).distinct()
         if journal.parts:
             known = lookup(journal.read(journal.parts_of(keys)), keys, KEY, "left_semi")
@@ -41,7 +41,7 @@ def follow_product_changes(calls: DataFrame, run: StreamRun) -> StreamingQuery:
         run_together(
             spark,
             partial(upsert, journal, current.drop("has_stock"), KEY),
-            partial(store.write, final_items(current), keys),
+            lambda: store.write(materialize(final_items(current)), keys),
             partial(store.set_aside, invalid_calls(decoded)),
         )
 

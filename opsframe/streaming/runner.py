@@ -7,10 +7,11 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from opsframe.functions.times import DAY
 from opsframe.sinks.files import Folder
 from opsframe.sinks.merge import absent_from, accumulate
 from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import Table, by_day
+from opsframe.sinks.table import EVENT_LOG, Table
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class SeenIds:
 
     def __init__(self, spark: SparkSession, path: str, id_column: str):
         self._id = id_column
-        self._table = Table(spark, path, f"{id_column} bigint, ts timestamp_ntz", by_day("ts"))
+        self._table = Table(spark, path, f"{id_column} bigint, ts timestamp_ntz", EVENT_LOG)
 
     def count_once(self, rows: DataFrame, count: Callable[[DataFrame], None]) -> None:
         """Hand the rows that no earlier batch had to `count`, then remember them.
@@ -70,19 +71,19 @@ def start_stream(source: DataFrame, name: str, run: StreamRun, apply: Callable[[
         apply(Batch(rows, checkpoint.read_json("metadata")["id"], number))
 
     trigger = {"availableNow": True} if run.every is None else {"processingTime": run.every}
-    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.path)
-    return writer.trigger(**trigger).start()
+    writer = source.writeStream.outputMode("update").foreachBatch(on_batch)
+    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
-def start_of_day(moment: datetime) -> datetime:
-    """The midnight at or before a time."""
-    return datetime.combine(moment.date(), time.min)
+def start_of_day(moment: datetime, seconds_before: int = 0) -> datetime:
+    """The midnight at or before a time, or before a time that many seconds earlier."""
+    earlier = moment - timedelta(seconds=min(seconds_before, (moment - datetime.min).days * DAY))
+    return datetime.combine(earlier.date(), time.min)
 
 
-def days_from(table: Table, moment: datetime, seconds_before: int = 0) -> list[str]:
-    """The stored days of a table from the one that holds a time, or a time some seconds before it."""
-    first = moment - min(timedelta(seconds=seconds_before), moment - datetime.min)
-    return [day for day in table.parts if day >= first.date().isoformat()]
+def days_from(table: Table, midnight: datetime) -> list[str]:
+    """The stored days of a table from a midnight on."""
+    return [day for day in table.parts if day >= midnight.date().isoformat()]
 
 
 def shift_days(days: Iterable[str], offset: int) -> set[str]:

@@ -36,8 +36,9 @@ def follow_cooldowns(audit_events: DataFrame, run: StreamRun, cooldown_s: int =
         midnight = start_of_day(earliest)
         is_open = F.col("ts") >= moment(midnight)
         still_cooling = F.col("accepted") & (F.col("ts") > moment(midnight) - seconds(cooldown_s))
-        stored = decisions.read(days_from(decisions, midnight, cooldown_s)).where(is_open | still_cooling)
-        judged = apply_cooldown(stored.select(*new.columns).unionByName(new).distinct(), "group_name", cooldown_s)
+        stored = decisions.read(days_from(decisions, start_of_day(midnight, cooldown_s)))
+        requests = stored.where(is_open | still_cooling).select(*new.columns).unionByName(new).distinct()
+        judged = apply_cooldown(requests, "group_name", cooldown_s)
         decisions.replace(judged.where(is_open), days_from(decisions, midnight))
 
     return start_stream(audit_events, "cooldowns", run, apply)

@@ -39,7 +39,11 @@ def episodes_table(spark: SparkSession, run: StreamRun) -> Table:
 def follow_request_points(requests: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append the points of every request once; the points table itself tells which requests are done."""
     table = points_table(requests.sparkSession, run.output_dir)
-    return start_stream(requests, "request_points", run, lambda batch: publish_points(table, distinct_requests(batch.rows)))
+
+    def apply(batch: Batch) -> None:
+        publish_points(table, distinct_requests(batch.rows))
+
+    return start_stream(requests, "request_points", run, apply)
 
 
 def follow_error_rates(requests: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -89,7 +93,7 @@ def _refresh_episodes(episodes: Table, minutes: Table, changed_from: datetime) -
     """Episodes cleared before the change stand. The others are derived again, from where the oldest of them began."""
     stale_days = days_from(episodes, changed_from)
     oldest = episodes.read(stale_days).agg(F.min("raised_at")).first()[0] if stale_days else changed_from
-    history = minutes.read(days_from(minutes, min(oldest, changed_from), _LOOKBACK_S))
+    history = minutes.read(days_from(minutes, start_of_day(min(oldest, changed_from), _LOOKBACK_S)))
     episodes.replace(all_episodes(history).where(F.col("cleared_at") >= moment(changed_from)), stale_days)
 
 

@@ -53,3 +53,8 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd_dir(spark, odd_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -83,7 +83,9 @@ def _shop_feed(dice):
         return {
             "submitted_at": dice.time(5),
             "kind": dice.of("customer", "order", "order", "order", "Order"),
-            "email": dice.maybe(dice.of("hot@shop.invalid", f"c{dice.randrange(40)}", "é" * dice.of(255, 256), "", "C1")),
+            "email": dice.maybe(
+                dice.of("hot@shop.invalid", f"c{dice.randrange(40)}", "é" * dice.of(255, 256), "", "C1")
+            ),
             "customer_name": dice.maybe(dice.of(*AWKWARD_TEXTS, "\U0001f600" * dice.of(255, 256))),
             "product_sku": dice.maybe(dice.usually(f"SKU-{dice.randrange(30)}", "", "é" * 64, "é" * 65)),
             "quantity": dice.usually(2, 0, -1, None),
@@ -100,9 +102,13 @@ def _product_calls(dice):
         return {"N": dice.choice(good)} if dice.random() < 0.95 else dice.of(*bad, {"S": "1"}, {"N": 1}, None)
 
     def call():
-        kind = dice.of("load", "load", "load", "put", "update", "update", "update", "delete", "get", "get", "query", "x")
+        kind = dice.of(
+            "load", "load", "load", "put", "update", "update", "update", "delete", "get", "get", "query", "x"
+        )
         is_hot = dice.random() < 0.3
-        category = "Home" if is_hot else dice.of("Electronics", "Electronics", "Books", "Home", "Clothing", "Ho%", "é/ x")
+        category = "Home" if is_hot else dice.of(
+            "Electronics", "Electronics", "Books", "Home", "Clothing", "Ho%", "é/ x"
+        )
         body = {
             "ProductID": dice.usually({"S": "hot" if is_hot else dice.of("hot", *AWKWARD_TEXTS)}, {"N": "1"}, {"S": 1}),
             "Category": {"S": category[: dice.randint(0, 4)] if kind == "query" else category},
@@ -162,7 +168,13 @@ def _metric_points(dice):
     emit(200, balancer, ["UnHealthyHostCount", "TargetResponseTime"], [0.1, 0.7, 3], 600, TargetGroup=["busy"])
     emit(400, balancer, ["HealthCheckStatus"], [200, 200, 200, 0, 503], TargetGroup=["busy"], Target=["1", "1", "2"])
     emit(200, "Cloud/Compute", ["CPUUtilization"], [49.9, 50, 50.1], 3000, AutoScalingGroupName=["a", "b"])
-    emit(300, "Cloud/Scaling", ["GroupDesiredCapacity"], [0, 1, 2, 4, 5], AutoScalingGroupName=["a", "b"])
+    emit(
+        300,
+        "Cloud/Scaling",
+        ["GroupDesiredCapacity", "GroupInServiceInstances"],
+        [0, 1, 2, 4, 5],
+        AutoScalingGroupName=["a", "b"],
+    )
     return dice.shuffled(rows + dice.choices(rows, k=100))
 
 
@@ -175,7 +187,9 @@ def _alarm_rules(dice):
             "kind": "metric",
             "metric_namespace": dice.usually("App", None, "app"),
             "metric_name": dice.of("Load", "load"),
-            "dims": dice.maybe(dice.shuffled(pairs(**dice.subset(Service=dice.of("a", "b"), Zone=dice.of("x", "é", "y"))))),
+            "dims": dice.maybe(
+                dice.shuffled(pairs(**dice.subset(Service=dice.of("a", "b"), Zone=dice.of("x", "é", "y"))))
+            ),
             "statistic": dice.maybe(dice.of("Sum", "Average", "Minimum", "Maximum", "SampleCount"), 0.05),
             "period_s": dice.of(60, 60, 300, 420, 3600, 86400, 200000, None),
             "comparison": dice.of(">", ">=", "<", "<="),
@@ -195,9 +209,16 @@ def _alarm_rules(dice):
 
     alarms = [{"alarm_name": name, **metric_alarm()} for name in ("NOT", *(f"m{number}" for number in range(60)))]
     alarms += [
-        {"alarm_name": f"c{number}", "kind": "composite", "rule_text": dice.maybe(rule(3, number))} for number in range(25)
+        {
+            "alarm_name": f"c{number}",
+            "kind": "composite",
+            "rule_text": dice.maybe(rule(3, number)),
+        } for number in range(25)
+    ]
+    return [
+        {**alarm, "severity": dice.maybe("HIGH"), "alarm_actions": targets(), "ok_actions": targets()}
+        for alarm in alarms
     ]
-    return [{**alarm, "severity": dice.maybe("HIGH"), "alarm_actions": targets(), "ok_actions": targets()} for alarm in alarms]
 
 
 def _secret_value(dice):
@@ -207,7 +228,9 @@ def _secret_value(dice):
 def _function_logs(dice):
     def line():
         request = dice.of("local", *[f"r{dice.randrange(60)}"] * 2)
-        event = dice.of(*["invocation_start"] * 4, "metrics_collected", "metrics_published", *["invocation_error"] * 3, "x")
+        event = dice.of(
+            *["invocation_start"] * 4, "metrics_collected", "metrics_published", *["invocation_error"] * 3, "x"
+        )
         details = dice.subset(
             trigger=dice.of("schedule", None, 3),
             namespace=dice.choice(AWKWARD_TEXTS),
@@ -218,7 +241,8 @@ def _function_logs(dice):
             Region="wrong case",
         )
         body = dice.damaged(dice.json({"event": event, "request_id": dice.usually(request, 7, None), **details}))
-        message = dice.of("", "[INFO]\tprefix\t", "[INFO]\t", "{ ") + (body or "plain text") + dice.of("", "\n", " \r\n")
+        prefix = dice.of("", "[INFO]\tprefix\t", "[INFO]\t", "{ ")
+        message = prefix + (body or "plain text") + dice.of("", "\n", " \r\n")
         days = 15 * (request[-1] in "0123")
         ts = dice.time(360, 30) + timedelta(minutes=37, days=days)
         return {"log_group": dice.of("/fn/a", "/fn/a", "/fn/b"), "ts": ts, "received_at": ts, "message": message}
@@ -255,8 +279,12 @@ def _inventory_pages(dice):
             "region_name": dice.of("north", "south"),
             "scanned_at": START + timedelta(days=dice.randrange(3)),
             "page_no": 1,
-            "volumes": dice.maybe(dice.some(lambda: entry("volume_id", state=state, size_gib=size(), encrypted=flag()), 3)),
-            "snapshots": dice.maybe(dice.some(lambda: entry("snapshot_id", owner_id="001", size_gib=size(), encrypted=flag()), 3)),
+            "volumes": dice.maybe(
+                dice.some(lambda: entry("volume_id", state=state, size_gib=size(), encrypted=flag()), 3)
+            ),
+            "snapshots": dice.maybe(
+                dice.some(lambda: entry("snapshot_id", owner_id="001", size_gib=size(), encrypted=flag()), 3)
+            ),
             "images": dice.maybe(dice.some(lambda: image(account), 12)),
         }
 
@@ -265,7 +293,9 @@ def _inventory_pages(dice):
 
 
 def _network(dice, number):
-    block = ipaddress.ip_network(dice.of("10.0.0.0/16", "10.0.0.0/16", "10.1.0.0/16", "10.0.208.0/20", "255.255.255.0/25"))
+    block = ipaddress.ip_network(
+        dice.of("10.0.0.0/16", "10.0.0.0/16", "10.1.0.0/16", "10.0.208.0/20", "255.255.255.0/25")
+    )
     eighths = dice.sample(list(block.subnets(3)), dice.randint(2, 4) if number else 0)
     parts = [dice.choice(list(eighth.subnets(dice.of(0, 1)))) for eighth in eighths]
     groups = [f"sg-{number}-{index}" for index in range(dice.randint(1, 7))]
@@ -275,7 +305,9 @@ def _network(dice, number):
 
     def traffic():
         ports = dice.of((None, None), (None, None), (8080, 8080), (9090, 9090), (1024, 65535), (0, 39999))
-        return dict(direction=dice.of("ingress", "egress"), protocol=dice.of(-1, 6, 6, 17), from_port=ports[0], to_port=ports[1])
+        return dict(
+            direction=dice.of("ingress", "egress"), protocol=dice.of(-1, 6, 6, 17), from_port=ports[0], to_port=ports[1]
+        )
 
     def subnet(index, part):
         numbers = dice.sample(range(-1, 200), dice.usually(10, 0))
@@ -284,7 +316,10 @@ def _network(dice, number):
             "cidr": str(part),
             "tier": dice.of("public", "private", None),
             "zone": dice.of("a", "B", "é"),
-            "acl": [{**traffic(), "rule_no": no, "cidr": cidr(), "action": dice.of("allow", "allow", "deny")} for no in numbers],
+            "acl": [
+                {**traffic(), "rule_no": no, "cidr": cidr(), "action": dice.of("allow", "allow", "deny")}
+                for no in numbers
+            ],
             "routes": [{"cidr": target, "target": f"to {target}"} for target in dict.fromkeys(dice.some(cidr, 4))],
         }
 
@@ -322,13 +357,18 @@ def _flow_logs(dice, networks):
     def line():
         own = dice.of(interfaces[0], *dice.sample(interfaces, 2))
         neighbours = [other["address"] for other in interfaces if other["subnet_id"][:8] == own["subnet_id"][:8]]
-        peer = dice.usually(dice.of("203.0.113.7", *neighbours), "::1", "10.0.0.256", "10.00.0.1", "1.2.3", "0.0.0.0", "-")
+        peer = dice.usually(
+            dice.of("203.0.113.7", *neighbours), "::1", "10.0.0.256", "10.00.0.1", "1.2.3", "0.0.0.0", "-"
+        )
         fields = [
             dice.usually("2", "00002", "version"),
             dice.of("001", "002", "-"),
             dice.usually(own["interface_id"], "eni-gone"),
             *dice.shuffled([dice.usually(own["address"], "192.0.2.1"), peer]),
-            *(dice.usually(dice.of("8080", "9090", "1023", "1024", "65535"), "99999", "-", "123456", "-1") for _ in "sd"),
+            *(
+                dice.usually(dice.of("8080", "9090", "1023", "1024", "65535"), "99999", "-", "123456", "-1")
+                for _ in "sd"
+            ),
             dice.of("6", "6", "017"),
             dice.of("1", "-"),
             dice.usually("1500", "9" * 15, "9" * 16, "-", "١"),
@@ -339,7 +379,13 @@ def _flow_logs(dice, networks):
         ]
         ts = dice.time(3300, 20) - timedelta(days=dice.usually(0, 1, 2))
         message = dice.usually("", " ") + dice.usually(" ", "   ", "\t").join(fields)
-        return {"log_group": dice.of("/flows/a", "/flows/b"), "log_stream": "s", "ts": ts, "received_at": ts, "message": message}
+        return {
+            "log_group": dice.of("/flows/a", "/flows/b"),
+            "log_stream": "s",
+            "ts": ts,
+            "received_at": ts,
+            "message": message,
+        }
 
     return dice.redelivered([line() for _ in range(1500)], "event_id")
 
@@ -357,10 +403,17 @@ def _audit_events(dice):
             "detail": dice.maybe(dice.choice(AWKWARD_TEXTS)),
         }
 
-    secret_calls = ["secretsmanager:GetSecretValue", "secretsmanager:getsecretvalue", "secretsmanager:List", "SecretsManager:List"]
+    secret_calls = [
+        "secretsmanager:GetSecretValue",
+        "secretsmanager:getsecretvalue",
+        "secretsmanager:List",
+        "SecretsManager:List",
+    ]
     kinds = ["EC2_INSTANCE_LAUNCH", "EC2_INSTANCE_TERMINATE_ERROR", "TEST_NOTIFICATION", "ec2_instance_launch"]
     rows = [event(secret_calls, [f"secret/prod-{n}" for n in range(8)] + ["role/0"], 7200, 1) for _ in range(300)]
-    rows += [event(["monitoring:SetAlarmState"], ["m1", "c1", *(f"m{n}" for n in range(9))], 7200, 30) for _ in range(250)]
+    rows += [
+        event(["monitoring:SetAlarmState"], ["m1", "c1", *(f"m{n}" for n in range(9))], 7200, 30) for _ in range(250)
+    ]
     rows += [event(["autoscaling:ExecutePolicy"], ["hot"] * 6 + ["calm", ""], 7200, 20) for _ in range(300)]
     rows += [event([f"autoscaling:{kind}" for kind in kinds], ["hot"] * 9 + ["calm"], 9, 1) for _ in range(80)]
     return dice.redelivered(rows, "event_id")
@@ -372,7 +425,9 @@ def _secret_versions(dice):
             password=dice.usually(_secret_value(dice), None, "", 5),
             api_key=_secret_value(dice),
             port=dice.usually(5432, 5432.0, "5432"),
-            options=dice.usually({"password": None, "list": [1, 2]}, {"list": [1, 2], "password": None}, {"list": [2, 1]}),
+            options=dice.usually(
+                {"password": None, "list": [1, 2]}, {"list": [1, 2], "password": None}, {"list": [2, 1]}
+            ),
             **{"é,\"x": dice.usually(None, False), "\U0001f600": "ｚ"},
         )
         return dice.damaged(dice.json(members))
@@ -395,7 +450,9 @@ def _resources(dice):
         return {
             "Effect": dice.of("Allow", "Allow", "Deny"),
             "Action": one_or_many("*", "SecretsManager:*", "*:get*value", "secretsmanager:List", "secretsmanager:L_st"),
-            "Resource": one_or_many("*", "**", "secret/prod-1", "*-2", "secret%", "Secret/*", "s*t/*.*", '["*"]', "\\*"),
+            "Resource": one_or_many(
+                "*", "**", "secret/prod-1", "*-2", "secret%", "Secret/*", "s*t/*.*", '["*"]', "\\*"
+            ),
             **dice.of({}, {"Condition": tests}),
         }
 
@@ -418,7 +475,9 @@ def _resources(dice):
         attrs = dice.subset(policy=policy(), kms_key_id=dice.of("", "key"), deleted_epoch=deletion)
         described.append((f"secret/{dice.usually('prod', 'Prod')}-{n}", "secret", attrs))
     described += [(name, "function", {"timeout": count()}) for name in "abcde"]
-    described += [(name, "log_group", {"retention_in_days": dice.of("1", count())}) for name in ("/fn/a", "/fn/b", "/flows/a")]
+    described += [
+        (name, "log_group", {"retention_in_days": dice.of("1", count())}) for name in ("/fn/a", "/fn/b", "/flows/a")
+    ]
     for n in range(8):
         instances = listing(InstanceId=["i-1"], LifecycleState=["InService", "x"], HealthStatus=["Healthy", "healthy"])
         indexes = listing(IndexName=["PriceIndex", "priceindex"], IndexStatus=["ACTIVE", "CREATING"])
@@ -433,7 +492,15 @@ def _resources(dice):
         return dice.maybe(dice.shuffled(pairs(**dice.subset(Owner=dice.usually("ops", ""), owner="x"))))
 
     return [
-        (resource_id, side, kind, "001", pairs(**attrs, **dice.subset(size=dice.usually("1", "2"))) or None, tags(), tags())
+        (
+            resource_id,
+            side,
+            kind,
+            "001",
+            pairs(**attrs, **dice.subset(size=dice.usually("1", "2"))) or None,
+            tags(),
+            tags(),
+        )
         for resource_id, kind, attrs in described
         for side in dice.usually(["desired", "actual"], ["desired"], ["actual"], ["actual"])
     ]
@@ -443,6 +510,9 @@ def _documents(dice):
     def phrase():
         name = dice.of("password", "API_KEY", "my_Secret", "token", "tokens", "ſecret")
         value = dice.of("made-up1", "made-up", "made up 12", "made-upé1", 'made-uptoken="made-up2')
-        return f'{name}{dice.of("=", " : ", "\t=", "\n=", "==")}"{value}"{dice.of(" ", "\n", "\r", "")}'
+        return name + dice.of("=", " : ", "\t=", "\n=", "==") + f'"{value}"' + dice.of(" ", "\n", "\r", "")
 
-    return [(doc_id, dice.maybe("".join(dice.some(phrase, 6))), dice.of("web", "Web", None, f"s{doc_id}")) for doc_id in range(80)]
+    return [
+        (doc_id, dice.maybe("".join(dice.some(phrase, 6))), dice.of("web", "Web", None, f"s{doc_id}"))
+        for doc_id in range(80)
+    ]

@@ -4,6 +4,7 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from opsframe.sinks.files import Folder
 from opsframe.sources.schemas import SCHEMAS
 
 MONDAY = datetime(2025, 3, 10)
@@ -51,7 +53,10 @@ def write_tables(folder, **tables):
     for name, rows in tables.items():
         table_folder = Path(folder, f"{name}.parquet")
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        hidden = table_folder / f".{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(name, rows), hidden)
+        hidden.rename(table_folder / hidden.name[1:])
     return str(folder)
 
 
@@ -109,6 +114,26 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a run that was killed."""
+
+
+def stop(*_):
+    raise Stopped("stopped on purpose")
+
+
+@contextmanager
+def stopped_before_commit(table):
+    """Expect the enclosed run to die when it is about to commit to the table with that folder name."""
+    publish_json = Folder.publish_json
+
+    def publish_or_stop(folder, name, content):
+        (stop if Path(folder.path).name == table else publish_json)(folder, name, content)
+
+    with mock.patch.object(Folder, "publish_json", publish_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def _ordered(rows):
     def key(row):
         exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
