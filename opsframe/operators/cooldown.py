@@ -13,7 +13,7 @@ from opsframe.functions.times import period_index, seconds
 from opsframe.operators.graph import follow_chains
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, scan_groups
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 MAX_FOLDED_BURST = 100_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.operators.joins import lookup
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ceil_div
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
 TILE_ROWS = 256
 
 _DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+_MIN_TILE_ROWS_PER_TASK = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,23 +41,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys with many rows on both sides, where the matches themselves are the wanted result.
 
-    Adaptive execution goes by the size of a join's input and would leave such a key in one task. Here its matches
-    are cut into tiles of about `tile_rows` by `tile_rows`, and the tiles are spread over all shuffle partitions.
+    Adaptive execution goes by the size of a join's input and would leave such a key in one task. Here the matches
+    are counted first, cut into tiles of about `tile_rows` by `tile_rows`, and spread over enough tasks for them.
     """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    grids = sides.groupBy(*keys).agg(
-        ceil_div(F.count_if("_is_left"), tile_rows).alias("_left_tiles"),
-        ceil_div(F.count_if(~F.col("_is_left")), tile_rows).alias("_right_tiles"),
-    )
+    counts = F.count_if("_is_left").alias("_left_rows"), F.count_if(~F.col("_is_left")).alias("_right_rows")
+    grids = materialize(sides.groupBy(*keys).agg(*counts).where("_left_rows > 0 AND _right_rows > 0"))
+    match_count = grids.selectExpr("sum(double(_left_rows) * _right_rows)").first()[0] or 0
+    max_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(int(match_count) // (tile_rows * _MIN_TILE_ROWS_PER_TASK) + 1, max_tasks)
     tile = [*keys, "_left_tile", "_right_tile"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = ceil_div(f"{own}_rows", tile_rows), ceil_div(f"{other}_rows", tile_rows)
         return (
-            lookup(rows, grids.where("_left_tiles > 0 AND _right_tiles > 0"), keys)
-            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*rows.columns), f"{own}_tiles"))
-            .withColumn(f"{other}_tile", F.explode(F.sequence(F.expr("0L"), F.col(f"{other}_tiles") - 1)))
-            .drop("_left_tiles", "_right_tiles")
+            lookup(rows, grids, keys)
+            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*rows.columns), own_tiles))
+            .withColumn(f"{other}_tile", F.explode(F.sequence(F.expr("0L"), other_tiles - 1)))
+            .drop("_left_rows", "_right_rows")
             .repartition(tasks, *tile)
         )
 

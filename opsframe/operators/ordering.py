@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ColumnOrName
 from opsframe.operators.joins import lookup
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 _SLICE = "_slice"
 _INDEX = "_index"

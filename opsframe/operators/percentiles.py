@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.columns import ceil_div, floor_div
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Total, scan_groups
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 MAX_SORTED_IN_MEMORY = 100_000
 

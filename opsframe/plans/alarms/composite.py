@@ -1,8 +1,9 @@
 """Composite alarms: boolean rules such as `ALARM(a) AND NOT (OK(b) OR OK(c))` over the states of other alarms.
 
 Composites are evaluated in waves. A wave takes all those whose inputs are known, so the number of waves is the
-depth of the nesting, and whatever is left when none is ready lies on a cycle or depends on one. A rule is only ever
-data: it is cut into tokens, and a fixed expression folds them into a truth value.
+depth of the nesting, and whatever is left when none is ready lies on a cycle or depends on one.
+
+A rule is never run as code. Its tests are replaced by 1 or 0, and fixed text replacements reduce that to one digit.
 """
 
 from functools import partial
@@ -10,57 +11,34 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
 from opsframe.operators.periods import state_changes
 from opsframe.operators.summary import union_all
 from opsframe.plans.alarms.history import ALARM, HISTORY_COLUMNS, INSUFFICIENT_DATA, OK, STATES, state_history
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 _TIMELINE = ["alarm_name", "changed_at", "new_state"]
-_TOKEN = rf"({'|'.join(STATES)}) *\( *([^ ()]*) *\)|NOT|AND|OR|[()]"
-
-# One frame per open bracket, the innermost first: `any` is the OR of its finished terms, `all` the AND of the term
-# being read, and `negate` a NOT that waits for its operand.
-_NEW_FRAME = "named_struct('any', false, 'all', true, 'negate', false)"
-_RULE_HOLDS = f"""
-    aggregate(
-        tokens,
-        array({_NEW_FRAME}),
-        (frames, token) -> CASE token.text
-            WHEN '(' THEN array_prepend(frames, {_NEW_FRAME})
-            WHEN ')' THEN array_prepend(slice(frames, 3, size(frames)), named_struct(
-                'any', get(frames, 1).any,
-                'all', get(frames, 1).all AND ((frames[0].any OR frames[0].all) != get(frames, 1).negate),
-                'negate', false))
-            WHEN 'AND' THEN frames
-            ELSE array_prepend(slice(frames, 2, size(frames)), CASE token.text
-                WHEN 'NOT' THEN named_struct('any', frames[0].any, 'all', frames[0].all, 'negate', NOT frames[0].negate)
-                WHEN 'OR' THEN named_struct('any', frames[0].any OR frames[0].all, 'all', true, 'negate', false)
-                ELSE named_struct(
-                    'any', frames[0].any,
-                    'all', frames[0].all AND ((states[token.input] = token.state) != frames[0].negate),
-                    'negate', false)
-                END)
-            END,
-        frames -> frames[0].any OR frames[0].all)"""
+_TEST = rf"({'|'.join(STATES)}) *\( *([^ ()]*) *\)"
+_SYMBOLS = {"NOT": "!", "AND": "&", "OR": "|", " ": ""}
+_NEGATIONS = {"!!": "", "!0": "1", "!1": "0"}
+# Brackets around digits, & and | are true if one stretch between the |s has no 0.
+_TRUE_BRACKETS = r"\((?:[01&|]*\|)?[1&]+(?:\|[01&|]*)?\)"
+_FALSE_BRACKETS = rf"(?!{_TRUE_BRACKETS})\([01&|]+\)"
 
 
 def composite_rules(rules: DataFrame) -> DataFrame:
-    """The composites that have a rule, with its `tokens` and the distinct alarms that are its `inputs`."""
-
-    def parts(group: int) -> Column:
-        return F.regexp_extract_all("rule_text", F.lit(_TOKEN), group)
+    """The composites that have a rule, cut into `tests`: the symbols that `lead` up to one, its `state` and `input`.
 
-    tokens = F.arrays_zip(parts(0).alias("text"), parts(1).alias("state"), parts(2).alias("input"))
-    return (
-        rules.where(_has_rule())
-        .select("alarm_name", tokens.alias("tokens"))
-        .withColumn("inputs", F.expr("array_distinct(filter(tokens, token -> token.state != '').input)"))
-    )
+    A last entry without an input carries the closing symbols.
+    """
+    leads = F.transform(F.split("rule_text", _TEST), lambda text: _replace_all(text, _SYMBOLS))
+    states, inputs = (F.regexp_extract_all("rule_text", F.lit(_TEST), group) for group in (1, 2))
+    tests = F.arrays_zip(leads.alias("lead"), states.alias("state"), inputs.alias("input"))
+    return rules.where(_has_rule()).select("alarm_name", tests.alias("tests"))
 
 
 def composite_history(rules: DataFrame, metric_history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,25 +47,24 @@ def composite_history(rules: DataFrame, metric_history: DataFrame) -> tuple[Data
     A composite is first judged when the first metric alarm beneath it changes state.
     """
     composites = composite_rules(rules)
-    named = rules.select(F.col("alarm_name").alias("input"), _has_rule().alias("is_composite"))
-    links = broadcast_if_small(
-        composites.select("alarm_name", F.explode("inputs").alias("input")).join(named, "input", "left")
-    )
-    awaited = links.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaited"))
-    waiting = composites.join(awaited, "alarm_name").select(
-        "alarm_name", F.struct("tokens", "inputs", "awaited").alias("rule")
+    inputs = composites.select("alarm_name", F.explode(F.array_distinct(F.array_compact("tests.input"))).alias("input"))
+    known = rules.select(F.col("alarm_name").alias("input"), _has_rule().alias("is_composite"))
+    links, timelines = run_together(
+        rules.sparkSession,
+        partial(broadcast_if_small, inputs.join(known, "input", "left")),
+        partial(materialize, metric_history.select(*_TIMELINE)),
     )
-    timelines = metric_history.select(*_TIMELINE)
+    waiting = composites.join(links.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaits")), "alarm_name")
     waves = []
     while not waves or not timelines.isEmpty():
         news = timelines.withColumnRenamed("alarm_name", "input").join(links.drop("is_composite"), "input")
         wave = materialize(_run_wave(waiting.unionByName(news, allowMissingColumns=True)))
-        waiting, timelines = wave.where("NOT ready").drop("ready"), wave.where("ready").select(*_TIMELINE)
+        waiting, timelines = wave.where("NOT ready"), wave.where("ready").select(*_TIMELINE)
         waves.append(timelines)
 
     judgements = union_all(waves).where(F.isnotnull("changed_at"))
     changes = state_changes(judgements, ["alarm_name"], "changed_at", INSUFFICIENT_DATA)
-    cyclic = waiting.where(F.isnotnull("rule")).select("alarm_name", F.lit("cycle").alias("problem"))
+    cyclic = waiting.where(F.isnotnull("tests")).select("alarm_name", F.lit("cycle").alias("problem"))
     unknown = links.where(F.isnull("is_composite")).select("alarm_name", F.lit("unknown").alias("problem"), "input")
     return changes.select(*HISTORY_COLUMNS), cyclic.unionByName(unknown, allowMissingColumns=True)
 
@@ -99,13 +76,16 @@ def _has_rule() -> Column:
 def _run_wave(inbox: DataFrame) -> DataFrame:
     """Replace the rows of every `ready` composite by its timeline, with one shuffle, and pass the others on.
 
-    The inbox has one row with each composite's `rule`, and the timelines of those of its inputs that are known.
+    The inbox has one row with each composite's tests, and the timelines of those of its inputs that are known. A
+    timeline has at most one row per period, so a composite's rows are bounded by its rule and the calendar.
     """
     whole = Window.partitionBy("alarm_name")
     arrived = F.count_if(F.isnotnull("input") & F.isnull("changed_at")).over(whole)
-    marked = inbox.withColumn("ready", arrived == F.max("rule.awaited").over(whole))
+    marked = inbox.withColumns(
+        {"ready": arrived == F.max("awaits").over(whole), "rule": F.first("tests", ignorenulls=True).over(whole)}
+    )
     evaluated = _timelines(marked.where("ready")).withColumn("ready", F.lit(True))
-    return marked.where("NOT ready").unionByName(evaluated, allowMissingColumns=True)
+    return marked.where("NOT ready").drop("rule").unionByName(evaluated, allowMissingColumns=True)
 
 
 def _timelines(inbox: DataFrame) -> DataFrame:
@@ -113,29 +93,41 @@ def _timelines(inbox: DataFrame) -> DataFrame:
 
     A rule has a value even before anything has changed, and outer rules need it.
     """
+    per_test = Window.partitionBy("alarm_name", "place").orderBy("changed_at")
+    input_state = F.last(F.expr("if(input = test.input, new_state, NULL)"), ignorenulls=True).over(per_test)
+    holds = F.coalesce(input_state, F.lit(INSUFFICIENT_DATA)) == F.col("test.state")
+    pieces = F.sort_array(F.collect_set(F.struct("place", "piece")))["piece"]
     by_time = Window.partitionBy("alarm_name").orderBy("changed_at")
-    by_input = Window.partitionBy("alarm_name", "input").orderBy("changed_at")
-    news = F.expr("map_from_entries(collect_list(if(input IS NULL, NULL, struct(input, new_state))))")
-    known = F.last(F.expr("news[input]"), ignorenulls=True).over(by_input)
     judged_before = F.lag(F.when(F.isnotnull("changed_at"), F.col("new_state"))).over(by_time)
     return (
-        inbox.groupBy("alarm_name", "changed_at")
-        .agg(news.alias("news"), F.first("rule", ignorenulls=True).alias("rule"))
-        .withColumn("rule", F.first("rule").over(by_time))
-        .withColumn("input", F.explode("rule.inputs"))
-        .withColumn("state", F.coalesce(known, F.lit(INSUFFICIENT_DATA)))
+        inbox.select(*_TIMELINE, "input", F.posexplode("rule").alias("place", "test"))
+        .withColumn("piece", F.concat_ws("", "test.lead", holds.cast("int").cast("string")))
         .groupBy("alarm_name", "changed_at")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(input, state))) AS states"),
-            F.expr("first(rule.tokens) AS tokens"),
-        )
-        .select("alarm_name", "changed_at", F.when(F.expr(_RULE_HOLDS), ALARM).otherwise(OK).alias("new_state"))
+        .agg(F.concat_ws("", F.lit("("), pieces, F.lit(")")).alias("formula"))
+        .withColumn("new_state", F.when(_is_true("formula"), ALARM).otherwise(OK))
         .withColumn("repeats", judged_before.eqNullSafe(F.col("new_state")))
         .where("NOT repeats")
         .select(*_TIMELINE)
     )
 
 
+def _is_true(formula: str) -> Column:
+    """Every pass replaces at least the innermost brackets by their value."""
+
+    def simplify(text: Column, _: Column) -> Column:
+        text = F.regexp_replace(_replace_all(text, _NEGATIONS), _TRUE_BRACKETS, "1")
+        return F.regexp_replace(text, _FALSE_BRACKETS, "0")
+
+    passes = F.sequence(F.lit(1), F.regexp_count(formula, F.lit(r"\(")))
+    return F.aggregate(passes, formula, simplify) == "1"
+
+
+def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 @job
 def alarm_composite_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the state changes of all composite alarms, and beside them those with cycles or unknown inputs."""

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import names_where
 from opsframe.functions.times import period_end, period_index
 from opsframe.jobs import job
@@ -18,9 +19,8 @@ from opsframe.operators.joins import lookup
 from opsframe.operators.periods import state_changes, streak
 from opsframe.plans.alarms.matching import SELECTOR, is_exact_match, metric_alarms, with_selectors
 from opsframe.plans.metrics.statistics import summarize_points
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 OK, ALARM, INSUFFICIENT_DATA = STATES = ("OK", "ALARM", "INSUFFICIENT_DATA")

@@ -9,8 +9,8 @@ from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, scan_groups
 from opsframe.plans.alarms.history import ALARM, INSUFFICIENT_DATA, OK, STATES, state_history
 from opsframe.plans.alarms.matching import metric_alarms
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.merge import publish_new
-from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sources.tables import read_table
 
 OVERRIDE_ACTION = "monitoring:SetAlarmState"
@@ -58,7 +58,11 @@ def override_spans(rules: DataFrame, history: DataFrame, audit_events: DataFrame
     forced = (
         audit_events.where((F.col("action_name") == OVERRIDE_ACTION) & F.col("status_text").isin(*STATES))
         .selectExpr(
-            "event_id", "resource_id AS alarm_name", "ts AS forced_at", "status_text AS forced_state", "detail AS reason"
+            "event_id",
+            "resource_id AS alarm_name",
+            "ts AS forced_at",
+            "status_text AS forced_state",
+            "detail AS reason",
         )
         .distinct()
         .join(metric_alarms(rules).select("alarm_name", "period_s").dropna(), "alarm_name")

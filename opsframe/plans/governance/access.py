@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.text import ascii_lower, fits_wildcard
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
 from opsframe.plans.governance.resources import attribute, observed
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG, publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 SECRET_ACTION_PREFIX = "secretsmanager:"

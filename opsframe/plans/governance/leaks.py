@@ -8,7 +8,7 @@ from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small, lookup
 from opsframe.plans.governance.versions import VERSION_ORDER
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 

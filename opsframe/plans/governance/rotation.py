@@ -12,8 +12,7 @@ from opsframe.operators.constraints import expect_equal
 from opsframe.operators.ordering import number_rows
 from opsframe.plans.governance.passwords import with_new_password
 from opsframe.plans.governance.versions import VERSION_ORDER, changed_members, member_digests
-from opsframe.sinks.merge import insert_absent
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import Table
 from opsframe.sources.tables import read_table
 
@@ -25,7 +24,7 @@ HISTORY_SCHEMA = """
 def import_versions(history: Table, versions: DataFrame) -> None:
     """Add to the stored history the versions that it lacks."""
     imported = versions.withColumn("rotation", F.lit(None).cast(history.schema["rotation"].dataType))
-    insert_absent(history, imported, ["secret_id", *VERSION_ORDER])
+    history.append(imported.join(history.read(), ["secret_id", *VERSION_ORDER], "left_anti"))
 
 
 def rotate(history: Table, rotation_id: str) -> DataFrame:

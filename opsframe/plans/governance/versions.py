@@ -12,7 +12,7 @@ from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
 from opsframe.plans.governance.resources import attribute, observed
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 

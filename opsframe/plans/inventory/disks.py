@@ -12,8 +12,8 @@ from opsframe.functions.columns import zero_sum
 from opsframe.functions.times import utc_now
 from opsframe.jobs import job
 from opsframe.plans.inventory.pages import LOCATION, SCAN, in_latest_scan
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.merge import upsert
-from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import number_in_groups
 from opsframe.plans.governance.resources import json_list, observed
 from opsframe.plans.inventory.pages import LOCATION, SCAN, in_latest_scan
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 from opsframe.sources.tables import read_table
 
 IMAGE_BUILDER = "packer"

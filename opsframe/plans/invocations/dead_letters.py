@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.times import DAY, HOUR, period_start, seconds
 from opsframe.jobs import job
 from opsframe.plans.invocations.attempts import REQUEST
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 MAX_ATTEMPTS = 3

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import zero_sum
 from opsframe.functions.text import digits_value
 from opsframe.functions.times import DAY, moment, seconds
@@ -13,9 +14,8 @@ from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
 from opsframe.operators.summary import union_all
 from opsframe.plans.governance.resources import attribute, observed
-from opsframe.sinks.scratch import output_folder
-from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
+from opsframe.scratch import output_folder
+from opsframe.sinks.table import EVENT_LOG, publish
 from opsframe.sources.tables import read_table
 
 LOG_TABLES = ("flow_logs", "function_logs")
@@ -32,7 +32,7 @@ def sweep(logs: DataFrame, periods: DataFrame, now: datetime | None, path: str)
     """Make the table at `path` hold each unexpired line once, and report per log group what was kept and dropped."""
     is_expired = F.col("ts") < moment(now) - seconds(F.col("retention_days").cast("long") * DAY)
     judged = logs.join(periods, "log_group", "left").withColumn("expired", F.coalesce(is_expired, F.lit(False)))
-    kept = publish(judged.where("NOT expired").select(*logs.columns).distinct(), path)
+    kept = publish(judged.where("NOT expired").select(*logs.columns).distinct(), path, EVENT_LOG)
 
     expired = judged.where("expired").select("event_id", "log_group", F.octet_length("message").alias("bytes"))
     lines = kept.select("log_group", "ts").unionByName(expired.distinct(), allowMissingColumns=True)

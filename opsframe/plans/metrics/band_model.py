@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.times import HOUR, moment, period_start
 from opsframe.jobs import job
 from opsframe.plans.metrics.statistics import points_by_dimension
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 

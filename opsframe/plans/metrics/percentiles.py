@@ -7,7 +7,6 @@ from opsframe.functions import pairs
 from opsframe.functions.times import period_start
 from opsframe.jobs import job
 from opsframe.operators.percentiles import exact_percentile
-from opsframe.operators.summary import union_all
 from opsframe.plans.metrics.statistics import SERIES
 from opsframe.sources.tables import read_table
 
@@ -23,16 +22,20 @@ SKETCH_ACCURACY = 1000
 
 def tail_percentiles(points: DataFrame) -> DataFrame:
     """The exact tail percentile of each series of the `TAILS` metrics per period."""
-    samples = union_all(
-        points.where((F.col("metric_namespace") == namespace) & (F.col("metric_name") == name)).select(
-            "metric_name",
-            pairs.as_text("dims").alias("dims_text"),
-            period_start("ts", period_s).alias("period_start"),
-            F.lit(percentile).alias("percentile"),
-            "metric_value",
+    settings = (
+        F.when(
+            (F.col("metric_namespace") == namespace) & (F.col("metric_name") == name),
+            F.struct(F.lit(percentile).alias("percentile"), F.lit(period_s).alias("period_s")),
         )
         for namespace, name, percentile, period_s in TAILS
     )
+    samples = (
+        points.where(F.col("metric_name").isin([name for _, name, _, _ in TAILS]))
+        .withColumn("tail", F.coalesce(*settings))
+        .where(F.isnotnull("tail"))
+        .select("*", "tail.*")
+        .withColumns({"dims_text": pairs.as_text("dims"), "period_start": period_start("ts", F.col("period_s"))})
+    )
     group = ["metric_name", "dims_text", "period_start", "percentile"]
     return exact_percentile(samples, group, "metric_value", "percentile")
 

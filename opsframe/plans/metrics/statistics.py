@@ -14,7 +14,7 @@ from opsframe.functions import pairs
 from opsframe.functions.times import from_epoch_seconds, period_index, period_start
 from opsframe.jobs import job
 from opsframe.operators.periods import fill_gaps
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import by_day, publish
 from opsframe.sources.tables import read_table
 

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import compute_once
 from opsframe.functions.text import fits_regex
 from opsframe.functions.times import from_epoch_seconds
 from opsframe.jobs import job
+from opsframe.scratch import output_folder
 from opsframe.sinks.merge import insert_absent, publish_new
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG, Table
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 # The fields of the default flow record in their order, with the type and, for numbers, the most digits allowed.

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small
@@ -18,9 +19,8 @@ from opsframe.plans.network.attribution import (
 from opsframe.plans.network.flow_records import flow_records, quarantine_invalid
 from opsframe.plans.network.rules import allowing_group
 from opsframe.plans.network.topology import ALLOW, DENY, interfaces
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 ALLOWED = "allowed"

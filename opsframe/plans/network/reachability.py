@@ -12,7 +12,7 @@ from opsframe.operators.joins import lookup, tiled_join
 from opsframe.plans.network import topology
 from opsframe.plans.network.rules import Packet, allowing_group
 from opsframe.plans.network.topology import INGRESS
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 from opsframe.sources.tables import read_table
 
 TCP = 6

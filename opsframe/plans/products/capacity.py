@@ -12,7 +12,7 @@ from opsframe.plans.products.calls import KEY
 from opsframe.plans.products.changes import read_loaded_items
 from opsframe.plans.products.reads import STANDARD_QUERIES, KeyQuery, is_low_stock, scanned_entries
 from opsframe.plans.products.store import PRICE_INDEX
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 # Bytes that one unit pays for. An eventually consistent read costs half as much as a strong one.
 WRITE_UNIT_BYTES = 1024

@@ -12,7 +12,7 @@ from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
 from opsframe.plans.products.calls import ATTRIBUTES, KEY, read_valid_calls, stored_item_bytes, valid_calls
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 RESETS = ("load", "put", "delete")
 WRITES = (*RESETS, "update")

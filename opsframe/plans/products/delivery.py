@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from opsframe.concurrency import run_together
 from opsframe.jobs import job
 from opsframe.plans.products.calls import ATTRIBUTES, KEY, read_valid_calls
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.batched import RetryPolicy, Target, batch_report, cut_batches, send_batches
 from opsframe.sinks.merge import absent_from
-from opsframe.sinks.scratch import materialize, output_folder
 from opsframe.sinks.table import Table
-from opsframe.sinks.together import run_together
 
 
 def deliver(rows: DataFrame, target: Target, path: str, policy: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.jobs import job
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
@@ -10,9 +11,8 @@ from opsframe.operators.summary import summary_frame
 from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, read_item_files
 from opsframe.plans.products.reads import is_low_stock
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.batched import RetryPolicy
-from opsframe.sinks.scratch import materialize, output_folder
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 _CHANGES = ("put", "update", "delete")

@@ -14,7 +14,7 @@ from opsframe.operators.summary import union_all
 from opsframe.plans.products.calls import KEY, read_valid_calls
 from opsframe.plans.products.changes import read_loaded_items
 from opsframe.plans.products.store import PRICE_INDEX, Index, ProductStore
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import Table
 
 LOW_STOCK = 10

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
 from opsframe.plans.products.calls import KEY, invalid_calls, valid_calls
 from opsframe.plans.products.changes import failed_updates, final_items, latest_items, since_last_reset, valid_writes
+from opsframe.scratch import materialize
 from opsframe.sinks.merge import insert_absent, upsert
-from opsframe.sinks.scratch import materialize
 from opsframe.sinks.table import Marks, Table, by_bucket
-from opsframe.sinks.together import run_together
 
 ITEM_SCHEMA = """
     product_id string, category string, price decimal(18,2), stock bigint, name string, description string,

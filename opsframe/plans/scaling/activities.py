@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from opsframe.jobs import job
 from opsframe.operators.cooldown import apply_cooldown
 from opsframe.operators.ordering import first_in_groups
+from opsframe.scratch import output_folder
 from opsframe.sinks.merge import publish_new
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG
 from opsframe.sources.tables import read_table
 

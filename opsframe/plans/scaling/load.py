@@ -9,7 +9,7 @@ from opsframe.functions.times import MINUTE, period_end, period_index, period_st
 from opsframe.jobs import job
 from opsframe.operators.periods import streak
 from opsframe.plans.metrics.statistics import points_by_dimension, value_of_metric
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 

@@ -6,14 +6,14 @@ and cleared at the end of the first period that no longer meets it. All alarms s
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import MINUTE, period_end, period_index
 from opsframe.jobs import job
 from opsframe.operators.periods import common_spans, run_id
 from opsframe.plans.services.requests import COUNTS, minute_counts, read_requests
-from opsframe.sinks.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 
 
@@ -72,18 +72,25 @@ def threshold_episodes(minutes: DataFrame, alarms: tuple[ThresholdAlarm, ...] =
 
 def login_anomaly_episodes(minutes: DataFrame) -> DataFrame:
     """One row per service and run of minutes whose logins lie outside the band around the hour before."""
-    hour_before = Window.partitionBy("service").orderBy("minute").rangeBetween(-BASELINE_MINUTES, -1)
+    ordered = Window.partitionBy("service").orderBy("minute")
+
+    def baseline_sum(term: Column) -> Column:
+        """A difference of running sums; a sliding frame would add up the whole hour again for every minute."""
+        all_before = F.sum(term).over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+        too_old = F.sum(term).over(ordered.rangeBetween(Window.unboundedPreceding, -BASELINE_MINUTES - 1))
+        return all_before - F.coalesce(too_old, F.lit(0))
+
     logins = F.col("logins").cast("decimal(12,0)")
-    count, total, squares = (F.sum(term).over(hour_before) for term in (F.lit(1), F.col("logins"), logins * logins))
+    count, total, squares = F.col("count"), F.col("total"), F.col("squares")
     # |x - mean| > k * deviation, squared and multiplied out, so that whole numbers decide values on the band's edge.
     distance = count * logins - total
-    spread = count * squares - total.cast("decimal(16,0)") * total
-    is_outside = distance * distance * (count - 1) > spread * count * BAND_DEVIATIONS**2
+    is_outside = distance * distance * (count - 1) > (count * squares - total * total) * count * BAND_DEVIATIONS**2
+    baseline = {"count": F.lit(1), "total": logins, "squares": logins * logins}
     breaches = (
         minutes.where(F.col("logins") > 0)
         .select("service", period_index("period_start", MINUTE).alias("minute"), "logins")
-        .withColumn("breaching", (count >= MIN_BASELINE_VALUES) & is_outside)
-        .where("breaching")
+        .withColumns({name: baseline_sum(term) for name, term in baseline.items()})
+        .where((count >= MIN_BASELINE_VALUES) & is_outside)
     )
     runs = breaches.withColumn("run", run_id(["service"], "minute")).groupBy("service", "run")
     episodes = runs.agg(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from opsframe.jobs import job
 from opsframe.plans.services.requests import LOGIN, ORDERS, SIGNUP, is_error, read_requests, succeeded_at
+from opsframe.scratch import output_folder
 from opsframe.sinks.merge import absent_from
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG, Table
 
 # The counter that each business endpoint feeds.

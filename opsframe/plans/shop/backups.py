@@ -11,8 +11,8 @@ from opsframe.functions.times import utc_now
 from opsframe.jobs import job
 from opsframe.operators.compare import row_counts
 from opsframe.operators.summary import union_all
+from opsframe.scratch import output_folder
 from opsframe.sinks.dump import restore_dump, write_dump
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.snapshot import snapshot_id, take_snapshot
 from opsframe.sources.tables import read_table
 

@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.summary import summary_frame, union_all
 from opsframe.plans.shop.reports import customer_listing, customer_totals, large_orders
 from opsframe.plans.shop.seeding import ShopDatabase
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.snapshot import restore_snapshot, snapshot_id, take_snapshot
 from opsframe.sinks.table import publish
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 _AMOUNT_COLUMNS = ("total_cents", "sum_total_cents")

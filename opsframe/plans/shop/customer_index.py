@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsframe.jobs import job
 from opsframe.operators.compare import fingerprint
-from opsframe.sinks.scratch import output_folder
+from opsframe.scratch import output_folder
 from opsframe.sinks.table import Table, by_bucket
 from opsframe.sources.tables import read_table
 

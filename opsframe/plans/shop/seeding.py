@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.jobs import job
 from opsframe.operators.ordering import number_rows
 from opsframe.plans.shop.constraints import offered_customers, offered_orders
+from opsframe.scratch import output_folder
 from opsframe.sinks.merge import absent_from, publish_new
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import Table
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table
 
 CUSTOMERS_SCHEMA = "customer_id bigint, email string, customer_name string, created_at timestamp_ntz"

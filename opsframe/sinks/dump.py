@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from opsframe.concurrency import run_together
 from opsframe.sinks.files import Folder
-from opsframe.sinks.together import run_together
 
 _SCHEMAS = "schemas.json"
 # Spark's default formats stop at milliseconds.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from opsframe.operators.joins import lookup
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 from opsframe.sinks.table import Layout, Marks, Table
 
 

@@ -14,11 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from opsframe.concurrency import run_together
 from opsframe.operators.compare import fingerprint
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.summary import summary_frame
 from opsframe.sinks.files import Folder
-from opsframe.sinks.together import run_together
 
 MAX_ID_LENGTH = 255
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from opsframe.functions import documents
 from opsframe.functions.columns import compute_once
 from opsframe.operators.ordering import number_rows
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 
 
 def read_json_arrays(spark: SparkSession, path: str, first_seq: int = 1) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsframe.concurrency import run_together
 from opsframe.functions.times import moment, seconds
 from opsframe.jobs import job
 from opsframe.plans.invocations.attempts import DEFAULT_TIMEOUT_S, REQUEST, pair_starts_with_ends
 from opsframe.plans.invocations.dead_letters import dead_letters, judge_requests
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
+from opsframe.scratch import materialize
 from opsframe.sinks.merge import absent_from, insert_absent
-from opsframe.sinks.scratch import materialize
 from opsframe.sinks.table import Table, by_bucket, by_day
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, shift_days, start_stream
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsframe.concurrency import run_together
 from opsframe.functions.times import MINUTE, moment, period_end
 from opsframe.jobs import job
 from opsframe.plans.alarms.history import alarm_periods, complete_alarms, evaluate
 from opsframe.plans.metrics.statistics import SERIES, merge_summaries, series_summaries
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 from opsframe.sinks.table import Table, by_day
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table, stream_table
 from opsframe.streaming.runner import Batch, StreamRun, days_from, start_of_day, start_stream
 

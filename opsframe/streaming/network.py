@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsframe.concurrency import run_together
 from opsframe.functions.columns import zero_sum
 from opsframe.functions.times import MINUTE, moment, period_start, seconds
 from opsframe.jobs import job
 from opsframe.operators.ordering import first_in_groups
 from opsframe.plans.network.flow_records import flow_records, quarantine_invalid
 from opsframe.plans.network.layers import Firewall
-from opsframe.sinks.scratch import materialize
+from opsframe.scratch import materialize
 from opsframe.sinks.table import Table, by_day
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import read_table, stream_table
 from opsframe.streaming.runner import Batch, SeenIds, StreamRun, start_stream
 

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from opsframe.concurrency import run_together
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, invalid_calls
 from opsframe.plans.products.changes import final_items, since_last_reset, valid_writes
 from opsframe.plans.products.store import ITEM_SCHEMA, ProductStore
+from opsframe.scratch import materialize
 from opsframe.sinks.merge import upsert
-from opsframe.sinks.scratch import materialize
 from opsframe.sinks.table import Table, by_bucket
-from opsframe.sinks.together import run_together
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, start_stream
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.functions.times import DAY
+from opsframe.scratch import output_folder
 from opsframe.sinks.files import Folder
 from opsframe.sinks.merge import absent_from, accumulate
-from opsframe.sinks.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG, Table
 
 

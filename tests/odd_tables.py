@@ -119,7 +119,7 @@ def _product_calls(dice):
                 Name=dice.usually({"S": dice.choice(AWKWARD_TEXTS)}, {"N": "7"}),
                 Description={"S": "d" * dice.usually(dice.randrange(9), 1000, 5000)},
                 Genre={"S": dice.of("", "Jazz", "jazz", "a/b")},
-                Extra={"S": "é"},
+                Extra=dice.of({"S": "é"}, {"BOOL": True}, {"s": "wrong case"}, 5),
             ),
         }
         return {"call_type": kind, "body": dice.damaged(dice.json(body))}

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from opsframe.operators.constraints import CheckFailed, expect_equal
+from opsframe.scratch import CHECKPOINT_SETTING, output_folder, scratch_root
 from opsframe.sinks import table as table_module
 from opsframe.sinks.dump import restore_dump, write_dump
 from opsframe.sinks.merge import insert_absent, upsert
-from opsframe.sinks.scratch import CHECKPOINT_SETTING, output_folder, scratch_root
 from opsframe.sinks.snapshot import restore_snapshot, snapshot_id, take_snapshot
 from opsframe.sinks.table import BUCKETS_SETTING, Table, by_bucket, by_day
 from tests.support import at, frame, plan_of, settings, tuples
