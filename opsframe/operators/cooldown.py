@@ -6,7 +6,7 @@ array. In a larger one, every event is linked to the first event a cooldown afte
 the chain of links from the first; that chain is followed with joins.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import period_index, seconds
@@ -15,30 +15,31 @@ from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, scan_groups
 from opsframe.scratch import materialize
 
-MAX_FOLDED_BURST = 100_000
+MAX_FOLDED_EVENTS = 500_000
+MAX_FOLDED_SLOTS = 10_000
 
 
-def apply_cooldown(events: DataFrame, group: str, cooldown_s: int, max_folded: int = MAX_FOLDED_BURST) -> DataFrame:
+def apply_cooldown(events: DataFrame, group: str, cooldown_s: int, max_folded: int = MAX_FOLDED_EVENTS) -> DataFrame:
     """Judge distinct events (`event_id`, `ts`, group) in order of time, then id.
 
     Adds `accepted` and `blocked_by`, the accepted event whose cooldown a dropped one fell in.
     """
-    slotted = events.withColumns({"slot": period_index("ts", cooldown_s), "node": F.struct("ts", "event_id")})
-    tagged = materialize(lookup(slotted, _bursts(slotted, group, cooldown_s), [group, "slot"]))
+    slotted = events.withColumns({"slot": period_index("ts", cooldown_s), "event": F.struct("ts", "event_id")})
+    tagged = materialize(lookup(slotted, _bursts(slotted, group, cooldown_s, max_folded), [group, "slot"]))
 
-    accepted = _fold(tagged.where(F.col("burst_size") <= max_folded), group, cooldown_s)
-    oversized = tagged.where(F.col("burst_size") > max_folded)
+    accepted = _fold(tagged.where("is_small"), group, cooldown_s)
+    oversized = tagged.where("NOT is_small")
     if not oversized.isEmpty():
         accepted = accepted.unionByName(_follow(oversized, group, cooldown_s))
 
     # A slot lasts one cooldown, so it holds at most one accepted event, which can block only there and in the next.
-    slot = period_index("node.ts", cooldown_s)
+    slot = period_index("event.ts", cooldown_s)
     in_reach = (
         accepted.withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .groupBy(group, "slot")
-        .agg(F.min("node").alias("older"), F.max("node").alias("newer"))
+        .agg(F.min("event").alias("older"), F.max("event").alias("newer"))
     )
-    ruling = F.when(F.col("newer") <= F.col("node"), F.col("newer.event_id")).otherwise(F.col("older.event_id"))
+    ruling = F.when(F.col("newer") <= F.col("event"), F.col("newer.event_id")).otherwise(F.col("older.event_id"))
     return lookup(tagged, in_reach, [group, "slot"]).select(
         *events.columns,
         (ruling == F.col("event_id")).alias("accepted"),
@@ -46,30 +47,39 @@ def apply_cooldown(events: DataFrame, group: str, cooldown_s: int, max_folded: i
     )
 
 
-def _bursts(slotted: DataFrame, group: str, cooldown_s: int) -> DataFrame:
-    """The burst of every occupied slot and its number of events. The windows see one row per slot."""
+def _bursts(slotted: DataFrame, group: str, cooldown_s: int, max_folded: int) -> DataFrame:
+    """The burst of every occupied slot, and whether it is small enough to fold. The windows see one row per slot."""
     slots = slotted.groupBy(group, "slot").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events")
     )
-    ordered = Window.partitionBy(group).orderBy("slot")
+    ordered, whole_burst = Window.partitionBy(group).orderBy("slot"), Window.partitionBy(group, "burst")
     after_pause = F.col("first_ts") >= F.lag("last_ts").over(ordered) + seconds(cooldown_s)
-    return slots.withColumn("burst", F.count_if(after_pause).over(ordered)).select(
-        group, "slot", "burst", F.sum("events").over(Window.partitionBy(group, "burst")).alias("burst_size")
-    )
+    is_small = (F.sum("events").over(whole_burst) <= max_folded) & (F.count("*").over(whole_burst) <= MAX_FOLDED_SLOTS)
+    numbered = slots.withColumn("burst", F.count_if(after_pause).over(ordered))
+    return numbered.select(group, "slot", "burst", is_small.alias("is_small"))
 
 
 def _fold(tagged: DataFrame, group: str, cooldown_s: int) -> DataFrame:
-    def admit(kept, node):
-        is_ready = node["ts"] >= F.element_at(kept, -1)["ts"] + seconds(cooldown_s)
-        return F.when(is_ready, F.concat(kept, F.array(node))).otherwise(kept)
+    """Spark copies the list of accepted events at every step, so a step takes a whole slot and not one event."""
+
+    def admit_first_ready(kept: Column, events: Column) -> Column:
+        ready_at = F.element_at(kept, -1)["ts"] + seconds(cooldown_s)
+        return F.concat(kept, F.slice(F.filter(events, lambda event: event["ts"] >= ready_at), 1, 1))
 
-    bursts = tagged.groupBy(group, "burst").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    return bursts.select(group, F.explode(F.aggregate("nodes", F.slice("nodes", 1, 1), admit)).alias("node"))
+    by_burst = tagged.repartition(group, "burst")
+    slots = by_burst.groupBy(group, "burst", "slot").agg(F.sort_array(F.collect_list("event")).alias("events"))
+    bursts = slots.groupBy(group, "burst").agg(F.sort_array(F.collect_list("events")).alias("slots"))
+    accepted = F.aggregate("slots", F.slice(F.get("slots", 0), 1, 1), admit_first_ready)
+    return bursts.select(group, F.explode(accepted).alias("event"))
 
 
 def _follow(tagged: DataFrame, group: str, cooldown_s: int) -> DataFrame:
     burst = [group, "burst"]
-    instants = tagged.groupBy(*burst, "ts").agg(F.struct("ts", F.min("event_id").alias("event_id")).alias("node"))
+    instants = materialize(
+        tagged.groupBy(*burst, "ts")
+        .agg(F.min("event_id").alias("event_id"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     # Going back in time, a probe placed one cooldown after an event has just passed that event's successor.
     roles = F.stack(F.lit(2), "ts", F.lit(False), F.col("ts") + seconds(cooldown_s), F.lit(True))
     linked = scan_groups(
@@ -78,5 +88,6 @@ def _follow(tagged: DataFrame, group: str, cooldown_s: int) -> DataFrame:
         [F.desc("at"), "is_probe"],
         {"next": Earlier(F.when(~F.col("is_probe"), F.col("node")))},
     )
-    starts = instants.groupBy(*burst).agg(F.min("node").alias("node"))
-    return follow_chains(linked.where("is_probe"), starts, burst).drop("burst")
+    starts = instants.groupBy(*burst).agg(F.min_by("node", "ts").alias("node"))
+    accepted = instants.join(follow_chains(linked.where("is_probe"), starts), "node")
+    return accepted.select(group, F.struct("ts", "event_id").alias("event"))

@@ -1,11 +1,11 @@
 """Reachability in directed graphs, in a number of passes that grows with the logarithm of the depth."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsframe.operators.joins import lookup
+from opsframe.concurrency import run_together
 from opsframe.scratch import materialize
 
 
@@ -27,17 +27,20 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def follow_chains(links: DataFrame, starts: DataFrame, chain: Sequence[str]) -> DataFrame:
-    """The nodes visited from the one start of each chain, when each `node` links to at most one `next`.
+def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every `node` visited from the starts, when each `node` links to at most one `next`.
 
-    The links must not form a cycle. Every pass doubles both the visited stretch and the length of the links.
+    The chains from the starts must neither meet nor loop. Every pass doubles both the visited stretch and the length
+    of the links.
     """
-    node = [*chain, "node"]
-    visited = materialize(starts.select(*node))
-    links = materialize(links.where(F.col("next").isNotNull()).select(*node, "next"))
+    visited = materialize(starts.select("node"))
+    links = materialize(links.where(F.isnotnull("next")).select("node", "next"))
     while not links.isEmpty():
-        reached = lookup(links, visited, node, "left_semi").select(*chain, F.col("next").alias("node"))
-        visited = materialize(visited.unionByName(reached).hint("rebalance"))
-        second_leg = links.select(*chain, F.col("node").alias("via"), "next")
-        links = materialize(lookup(links.withColumnRenamed("next", "via"), second_leg, [*chain, "via"]).drop("via"))
+        reached = links.join(visited, "node", "left_semi").select(F.col("next").alias("node"))
+        doubled = links.toDF("node", "via").join(links.toDF("via", "next"), "via").select("node", "next")
+        visited, links = run_together(
+            links.sparkSession,
+            partial(materialize, visited.union(reached).hint("rebalance")),
+            partial(materialize, doubled),
+        )
     return visited

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import pairs
+from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small, lookup
 from opsframe.sources.tables import read_table
@@ -27,18 +28,14 @@ def metric_alarms(rules: DataFrame) -> DataFrame:
 def with_selectors(points: DataFrame, alarms: DataFrame, settings: Sequence[str] = ()) -> DataFrame:
     """Each point once for every `selector` by which alarms could ask for it, and every value of their `settings`."""
     shapes = alarms.select(*METRIC, F.col("selector.name").alias("names"), *settings).distinct()
-    selector = F.filter("dims", lambda pair: F.array_contains("names", pair["name"]))
-    return (
-        lookup(points.withColumn("dims", pairs.canonical("dims")), broadcast_if_small(shapes), METRIC)
-        .where(F.size(F.array_except("names", "dims.name")) == 0)
-        .withColumn("selector", selector)
-        .drop("names")
-    )
+    selector = pairs.canonical(F.filter("dims", lambda pair: F.array_contains("names", pair["name"])))
+    selected = compute_once(points.join(broadcast_if_small(shapes), METRIC), "selector", selector)
+    return selected.where(F.size("selector") == F.size("names")).drop("names")
 
 
 def is_exact_match() -> Column:
     """Whether a row of `with_selectors` has no dimensions beyond its selector."""
-    return F.size("selector") == F.size("dims")
+    return F.size("selector") == F.size(pairs.canonical("dims"))
 
 
 def dimension_audit(rules: DataFrame, points: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A body is typed JSON: every attribute is `{"S": text}` or `{"N": number as text}
 key; an update may carry a Decrement to take off the stock.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ from opsframe.sources.tables import read_table
 KEY = ["product_id", "category"]
 ATTRIBUTES = ["price", "stock", "name", "description", "genre"]
 
-# Column, attribute name in the body; for numbers also the accepted text and the column's type.
+
+class _Number(NamedTuple):
+    attribute: str
+    pattern: str
+    sql_type: str
+
+
+# The columns and the attributes of a body that they come from.
 _TEXTS = {
     "product_id": "ProductID",
     "category": "Category",
@@ -25,9 +34,9 @@ _TEXTS = {
     "genre": "Genre",
 }
 _NUMBERS = {
-    "price": ("Price", r"-?[0-9]{1,16}(\.[0-9]{1,2})?", "decimal(18,2)"),
-    "stock": ("Stock", "-?[0-9]{1,9}", "bigint"),
-    "decrement": ("Decrement", "-?[0-9]{1,9}", "bigint"),
+    "price": _Number("Price", r"-?[0-9]{1,16}(\.[0-9]{1,2})?", "decimal(18,2)"),
+    "stock": _Number("Stock", "-?[0-9]{1,9}", "bigint"),
+    "decrement": _Number("Decrement", "-?[0-9]{1,9}", "bigint"),
 }
 
 
@@ -39,16 +48,15 @@ def decode_calls(calls: DataFrame, *call_types: str) -> DataFrame:
     if call_types:
         calls = calls.where(F.col("call_type").isin(*call_types))
     distinct = calls.select("seq", "call_type", "body").distinct()
-    fields = (
-        *(documents.string_at("document", f"$.{attribute}.S").alias(column) for column, attribute in _TEXTS.items()),
-        *(documents.string_at("document", f"$.{number[0]}.N").alias(column) for column, number in _NUMBERS.items()),
-    )
+    paths = {column: f"$.{attribute}.S" for column, attribute in _TEXTS.items()}
+    paths |= {column: f"$.{number.attribute}.N" for column, number in _NUMBERS.items()}
+    fields = (documents.string_at("document", path).alias(column) for column, path in paths.items())
     parsed = distinct.withColumn("document", documents.parse("body")).select("*", *fields)
     return compute_once(parsed, "reason", _first_defect()).select(
         "seq",
         "call_type",
         *_TEXTS,
-        *(F.col(column).try_cast(kind) for column, (_, _, kind) in _NUMBERS.items()),
+        *(F.col(column).try_cast(number.sql_type) for column, number in _NUMBERS.items()),
         _item_bytes().alias("item_bytes"),
         "reason",
         F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
@@ -75,20 +83,21 @@ def read_item_files(spark: SparkSession, path: str, first_seq: int = 1) -> DataF
     return read_json_arrays(spark, path, first_seq).select("seq", F.lit("load").alias("call_type"), "body")
 
 
-def stored_item_bytes() -> Column:
-    """The size of an item from its typed columns, for items that no single body describes."""
-    names = {**_TEXTS, **{column: attribute for column, (attribute, _, _) in _NUMBERS.items()}}
-    sizes = (F.octet_length(F.col(column).cast("string")) + len(names[column]) for column in (*KEY, *ATTRIBUTES))
-    return sum(F.coalesce(size, F.lit(0)) for size in sizes).cast("long")
+def image_bytes(image: Column) -> Column:
+    """The size of the item with a row's key and these typed attributes, for items that no single body describes."""
+    names = {**_TEXTS, **{column: number.attribute for column, number in _NUMBERS.items()}}
+    values = {column: F.col(column) if column in KEY else image[column] for column in (*KEY, *ATTRIBUTES)}
+    named = (F.concat(F.lit(names[column]), value.cast("string")) for column, value in values.items())
+    return F.when(image.isNotNull(), F.octet_length(F.concat_ws("", *named)).cast("long"))
 
 
 def _first_defect() -> Column:
     defect = F.when(F.isnull("document"), "not_json")
     for column in KEY:
         defect = defect.when(F.coalesce(column, F.lit("")) == "", f"bad_{column}")
-    for column, (attribute, pattern, _) in _NUMBERS.items():
-        is_present = documents.value_at("document", f"$.{attribute}").isNotNull()
-        defect = defect.when(is_present & ~fits_regex(F.coalesce(column, F.lit("")), pattern), f"bad_{column}")
+    for column, number in _NUMBERS.items():
+        is_present = documents.value_at("document", f"$.{number.attribute}").isNotNull()
+        defect = defect.when(is_present & ~fits_regex(F.coalesce(column, F.lit("")), number.pattern), f"bad_{column}")
     return defect
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opsframe.functions.columns import ceil_div, zero_sum
 from opsframe.jobs import job
 from opsframe.operators.summary import summary_frame, union_all
-from opsframe.plans.products.calls import KEY
-from opsframe.plans.products.changes import read_loaded_items
+from opsframe.plans.products.calls import KEY, image_bytes, read_valid_calls
+from opsframe.plans.products.changes import WRITES, read_loaded_items, replay
 from opsframe.plans.products.reads import STANDARD_QUERIES, KeyQuery, is_low_stock, scanned_entries
 from opsframe.plans.products.store import PRICE_INDEX
 from opsframe.scratch import materialize
@@ -60,6 +60,37 @@ def query_vs_scan_cost(items: DataFrame, queries: Sequence[KeyQuery], scan_filte
     return summary_frame(items.sparkSession, [(name, *figures) for name, figures in costs.items()], _COST_SCHEMA)
 
 
+def call_capacity(replayed: DataFrame) -> DataFrame:
+    """The units that the replayed calls of each type consume; gets are eventually consistent.
+
+    A call pays for the larger of the item's old and new image, and for one unit even if it fails or finds nothing.
+    The price index pays once if an entry changes in place, and for both the old and the new entry if it moves.
+    """
+    old_bytes, new_bytes = F.col("old_bytes"), F.col("new_bytes")
+    paid_bytes = F.greatest(old_bytes, new_bytes, F.lit(1))
+
+    def entry_units(price: str, size: Column) -> Column:
+        return F.when(F.isnotnull(price), ceil_div(size, WRITE_UNIT_BYTES)).otherwise(0)
+
+    index_units = (
+        F.when(F.col("before").eqNullSafe(F.col("after")), 0)
+        .when(F.col("before.price") == F.col("after.price"), ceil_div(paid_bytes, WRITE_UNIT_BYTES))
+        .otherwise(entry_units("before.price", old_bytes) + entry_units("after.price", new_bytes))
+    )
+    is_read = F.col("call_type") == "get"
+    sizes = {"old_bytes": image_bytes(F.col("before")), "new_bytes": image_bytes(F.col("after"))}
+    return (
+        replayed.withColumns(sizes)
+        .groupBy("call_type")
+        .agg(
+            F.count("*").alias("calls"),
+            zero_sum(F.when(is_read, ceil_div(paid_bytes, READ_UNIT_BYTES) * EVENTUAL_READ_FACTOR)).alias("read_units"),
+            zero_sum(F.when(~is_read, ceil_div(paid_bytes, WRITE_UNIT_BYTES))).alias("table_write_units"),
+            F.sum(index_units).alias("index_write_units"),
+        )
+    )
+
+
 @job
 def product_capacity_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the loaded items per category and total their write and read units."""
@@ -71,3 +102,9 @@ def product_query_vs_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the read units of the six standard key queries with those of the low-stock scan."""
     items = read_loaded_items(spark, data_dir).select(*KEY, "price", "stock", "item_bytes")
     return query_vs_scan_cost(items, STANDARD_QUERIES, is_low_stock())
+
+
+@job
+def product_call_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the read and write units that the loads, puts, gets, updates and deletes consume."""
+    return call_capacity(replay(read_valid_calls(spark, data_dir, *WRITES, "get")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, read_valid_calls, stored_item_bytes, valid_calls
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, image_bytes, read_valid_calls, valid_calls
 from opsframe.scratch import materialize
 
 RESETS = ("load", "put", "delete")
@@ -61,7 +61,8 @@ def final_items(current_writes: DataFrame) -> DataFrame:
         F.when(~F.bool_or(is_update), F.max("item_bytes")).alias("item_bytes"),
         F.max("seq").alias("seq"),
     )
-    return items.select(*KEY, *ATTRIBUTES, F.coalesce("item_bytes", stored_item_bytes()).alias("item_bytes"), "seq")
+    size = F.coalesce("item_bytes", image_bytes(F.struct(*ATTRIBUTES)))
+    return items.select(*KEY, *ATTRIBUTES, size.alias("item_bytes"), "seq")
 
 
 def failed_updates(writes: DataFrame) -> DataFrame:
@@ -71,44 +72,53 @@ def failed_updates(writes: DataFrame) -> DataFrame:
     return scan_groups(narrow, KEY, ["seq"], {"has_stock": _stock_left_by_last_reset()}).where(_fails()).select("seq")
 
 
-def call_responses(calls: DataFrame) -> DataFrame:
-    """Each call with its `outcome` and the image it returns.
-
-    A get returns the item, an update the item afterwards, a delete the item it removed, and a put nothing.
-    """
+def replay(calls: DataFrame) -> DataFrame:
+    """Each call with whether it `failed` and its item's attributes `before` and `after` it, null while absent."""
     kind = F.col("call_type")
     applies = (kind == "update") & ~_fails()
-    changes_item = _is_reset() | applies
-    # Values are wrapped in structs so that a reset to "no value" also counts as the latest one.
-    before = {
-        f"old_{name}": Earlier(F.when(_is_reset() | (applies & F.isnotnull(name)), F.struct(name)))
-        for name in _SETTABLE
-    }
     emptied_by_delete = {name: F.when(kind != "delete", F.col(name)) for name in ATTRIBUTES}
-    replayed = scan_groups(
-        materialize(calls.drop("item_bytes").withColumns(emptied_by_delete)),
-        KEY,
-        ["seq"],
-        {"has_stock": _stock_left_by_last_reset(), "taken": Total(F.when(kind == "update", F.col("decrement")))},
-        {
-            **before,
-            "existed": Earlier(F.when(changes_item, kind != "delete")),
-            "stock_plus_taken": Earlier(F.when(_is_reset(), F.col("stock") + F.col("taken"))),
-        },
-    )
-    outcome = (
-        F.when(kind.isin("get", "delete") & ~F.coalesce("existed", F.lit(False)), "absent")
-        .when(_fails(), "failed")
-        .otherwise("ok")
-    )
-    image = {name: F.coalesce(F.when(applies, F.col(name)), f"old_{name}.{name}") for name in _SETTABLE}
-    image["stock"] = F.when(F.col("has_stock"), F.col("stock_plus_taken") - F.col("taken"))
-    has_image = (F.col("outcome") == "ok") & kind.isin("get", "update", "delete")
-    return replayed.withColumn("outcome", outcome).select(
-        "seq", "call_type", "outcome", *KEY, *(F.when(has_image, image[name]).alias(name) for name in ATTRIBUTES)
+    stock_history = {
+        "has_stock": _stock_left_by_last_reset(),
+        "taken": Total(F.when(kind == "update", F.col("decrement"))),
+    }
+    item_history = {
+        "existed": Earlier(F.when(_is_reset() | applies, kind != "delete")),
+        "stock_plus_taken": Earlier(F.when(_is_reset(), F.col("stock") + F.col("taken"))),
+    }
+    for name in _SETTABLE:
+        # The struct lets a reset to "no value" count as the latest value too.
+        item_history[f"old_{name}"] = Earlier(F.when(_is_reset() | (applies & F.isnotnull(name)), F.struct(name)))
+    calls = materialize(calls.drop("item_bytes").withColumns(emptied_by_delete))
+    scanned = scan_groups(calls, KEY, ["seq"], stock_history, item_history)
+
+    stock_after = F.when(F.col("has_stock"), F.col("stock_plus_taken") - F.col("taken"))
+    own_decrement = F.coalesce(F.when(applies, F.col("decrement")), F.lit(0))
+    old = {name: F.col(f"old_{name}.{name}") for name in _SETTABLE}
+    before = F.when(F.col("existed"), _image(stock=stock_after + own_decrement, **old))
+    updated = _image(stock=stock_after, **{name: F.coalesce(name, old[name]) for name in _SETTABLE})
+    after = F.when(kind == "delete", None).when(_is_reset(), F.struct(*ATTRIBUTES)).when(applies, updated)
+    return scanned.select(
+        "seq", kind, *KEY, _fails().alias("failed"), before.alias("before"), after.otherwise(before).alias("after")
     )
 
 
+def call_responses(replayed: DataFrame) -> DataFrame:
+    """Each replayed put, get, update and delete with its `outcome` and the image it returns.
+
+    A get returns the item, an update the item afterwards, a delete the item it removed, and a put nothing.
+    """
+    kind = F.col("call_type")
+    returns_old = kind.isin("get", "delete")
+    outcome = F.when(returns_old & F.isnull("before"), "absent").when(F.col("failed"), "failed").otherwise("ok")
+    image = F.when(returns_old, F.col("before")).when((kind == "update") & ~F.col("failed"), F.col("after"))
+    answered = replayed.where(kind != "load").withColumn("image", image)
+    return answered.select("seq", kind, outcome.alias("outcome"), *KEY, "image.*")
+
+
+def _image(**values: Column) -> Column:
+    return F.struct(*(values[name].alias(name) for name in ATTRIBUTES))
+
+
 def _is_reset() -> Column:
     return F.col("call_type").isin(*RESETS)
 
@@ -128,4 +138,4 @@ def _fails() -> Column:
 @job
 def product_call_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the calls in order and give every put, get, update and delete its response."""
-    return call_responses(read_valid_calls(spark, data_dir, *WRITES, "get")).where(F.col("call_type") != "load")
+    return call_responses(replay(read_valid_calls(spark, data_dir, *WRITES, "get")))

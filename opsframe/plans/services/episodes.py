@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.times import MINUTE, period_end, period_index
 from opsframe.jobs import job
 from opsframe.operators.periods import common_spans, run_id
-from opsframe.plans.services.requests import COUNTS, minute_counts, read_requests
+from opsframe.plans.services.requests import COUNTS, LOGIN, is_error, minute_counts, read_requests, succeeded_at
 from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 
@@ -131,12 +131,12 @@ def service_threshold_alarms(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def login_anomaly_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when a service's logins leave their expected band for three minutes running."""
-    return login_anomaly_episodes(minute_counts(read_requests(spark, data_dir)))
+    return login_anomaly_episodes(minute_counts(read_requests(spark, data_dir).where(succeeded_at(LOGIN))))
 
 
 @job
 def service_degraded_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when a service has many errors and unusual logins at once."""
-    minutes = materialize(minute_counts(read_requests(spark, data_dir)))
+    minutes = materialize(minute_counts(read_requests(spark, data_dir).where(is_error() | succeeded_at(LOGIN))))
     episodes = degraded_episodes(_basic_episodes(minutes, (HIGH_ERROR_COUNT,)))
     return episodes.withColumn("duration_s", (F.col("cleared_at") - F.col("raised_at")).cast("long"))

@@ -21,4 +21,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream takes a plain path for a folder; as a one-entry pattern it may also name a single file.
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    # By default a file is ignored if it is a week older than the newest one, as a backfilled file may well be.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.operators.compare import fingerprint
-from opsframe.operators.cooldown import MAX_FOLDED_BURST, apply_cooldown
+from opsframe.operators.cooldown import MAX_FOLDED_EVENTS, apply_cooldown
 from opsframe.operators.graph import shortest_hops
 from opsframe.operators.joins import BROADCAST_SETTING, broadcast_if_small, lookup, tiled_join
 from opsframe.operators.ordering import Earlier, Total, first_in_groups, number_rows, scan_groups
@@ -111,7 +111,7 @@ def test_percentiles_are_exact_whether_sorted_or_ranked(spark, max_in_memory):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("max_folded", [MAX_FOLDED_BURST, 5])
+@pytest.mark.parametrize("max_folded", [MAX_FOLDED_EVENTS, 5])
 def test_cooldown_is_exact_whether_folded_or_followed(spark, max_folded):
     dice = random.Random(3)
     events = [

@@ -1,5 +1,7 @@
 import json
+import math
 import re
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from opsframe.operators.constraints import CheckFailed
 from opsframe.plans.products import expected_sql
+from opsframe.plans.products.capacity import product_call_capacity
 from opsframe.plans.products.changes import product_call_responses
 from opsframe.plans.products.delivery import deliver
 from opsframe.plans.products.lifecycle import clean_up, product_apply_changes, product_bulk_load, product_genre_index
@@ -27,8 +30,8 @@ def decode(body):
     except (TypeError, ValueError, AttributeError):
         return None
     values = {}
-    for name, value in typed.items():
-        text = (value or {}).get("N" if name in NUMBER_FORMS else "S")
+    for name in typed.keys() & {"ProductID", "Category", "Decrement", *IMAGE}:
+        text = (typed[name] or {}).get("N" if name in NUMBER_FORMS else "S")
         if name in NUMBER_FORMS and not (isinstance(text, str) and re.fullmatch(NUMBER_FORMS[name], text)):
             return None
         if isinstance(text, str):
@@ -36,28 +39,37 @@ def decode(body):
     return values if values.get("ProductID") and values.get("Category") else None
 
 
-def replay(calls):
-    """Apply calls one at a time; returns the final items and the responses."""
-    items, responses = {}, []
+def steps(calls):
+    """Apply the valid calls one at a time, yielding each with whether it failed and its item before and after."""
+    items = {}
     for seq, kind, body in sorted({(call["seq"], call["call_type"], call["body"]) for call in calls}):
-        if (values := decode(body)) is None:
+        if (values := decode(body)) is None or kind not in ("load", "put", "get", "update", "delete"):
             continue
-        key, outcome, image = (values["ProductID"], values["Category"]), "ok", {}
+        key, decrement = (values["ProductID"], values["Category"]), values.pop("Decrement", None)
+        before = after = items.get(key, {})
+        failed = kind == "update" and decrement is not None and "Stock" not in before
         if kind in ("load", "put"):
-            items[key] = values
-        elif kind in ("get", "delete") and key not in items:
-            outcome = "absent"
-        elif kind in ("get", "delete"):
-            image = items.pop(key) if kind == "delete" else items[key]
-        elif kind == "update" and "Decrement" in values and "Stock" not in items.get(key, {}):
-            outcome = "failed"
-        elif kind == "update":
-            image = items[key] = items.get(key, {}) | {name: values[name] for name in values if name != "Stock"}
-            if "Decrement" in values:
-                image["Stock"] -= values["Decrement"]
-        if kind in ("put", "get", "update", "delete"):
+            after = values
+        elif kind == "delete":
+            after = {}
+        elif kind == "update" and not failed:
+            after = before | {name: value for name, value in values.items() if name != "Stock"}
+            if decrement is not None:
+                after["Stock"] -= decrement
+        items[key] = after
+        yield seq, kind, key, failed, before, after
+
+
+def replay(calls):
+    """The final items and the responses."""
+    items, responses = {}, []
+    for seq, kind, key, failed, before, after in steps(calls):
+        items[key] = after
+        image = {"put": {}, "update": {} if failed else after}.get(kind, before)
+        outcome = "failed" if failed else "absent" if kind in ("get", "delete") and not before else "ok"
+        if kind != "load":
             responses.append((seq, kind, outcome, *key, *map(image.get, IMAGE)))
-    return [(*key, *map(item.get, IMAGE)) for key, item in items.items()], responses
+    return [(*key, *map(item.get, IMAGE)) for key, item in items.items() if item], responses
 
 
 def item(product_id, category, price, stock):
@@ -92,6 +104,21 @@ def test_responses_equal_a_replay_one_call_at_a_time(spark, data_dir):
     assert_same_rows(tuples(product_call_responses(spark, data_dir)), responses)
 
 
+def test_consumed_capacity_equals_a_replay_one_call_at_a_time(spark, data_dir):
+    def units(image, unit_bytes):
+        text = "".join(name + (f"{value:.2f}" if name == "Price" else str(value)) for name, value in image.items())
+        return math.ceil(len(text.encode()) / unit_bytes)
+
+    costs = defaultdict(list)
+    for _, kind, _, _, before, after in steps(read_rows(data_dir, "product_calls")):
+        entries = [units(image, 1024) for image in (before, after) if "Price" in image and before != after]
+        index = max(entries, default=0) if before.get("Price") == after.get("Price") else sum(entries)
+        read, write = max(units(before, 4096), 1) / 2, max(units(before, 1024), units(after, 1024), 1)
+        costs[kind].append((1, read, 0, 0) if kind == "get" else (1, 0.0, write, index))
+    expected = [(kind, *map(sum, zip(*calls))) for kind, calls in costs.items()]
+    assert_same_rows(tuples(product_call_capacity(spark, data_dir)), expected)
+
+
 def test_changes_in_ranges_and_again_equal_one_replay(spark, odd_rows, tmp_path):
     calls = odd_rows["product_calls"]
     for new in ([call for call in calls if call["seq"] < 1300], [call for call in calls if call["seq"] >= 1300], []):
