@@ -8,12 +8,14 @@ import typing
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.functions.times import as_utc
 from opsframe.jobs import all_jobs
 from opsframe.session import build_session
-from opsframe.sinks.table import publish
+from opsframe.sinks.table import Table, publish
+
+_INSPECT = "inspect"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,17 +28,20 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--result-table", help="also store the job's result as a table in this folder")
-        command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
+        _add_show_option(command)
+
+    command = commands.add_parser(_INSPECT, help="Describe a stored table, such as a quarantine or an outbox.")
+    command.add_argument("path", help="the table's folder")
+    command.add_argument("--unused", action="store_true", help="list the data folders that the table no longer needs")
+    _add_show_option(command)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job. Results may hold secrets, so rows are printed only on request."""
+    """Run the chosen subcommand. Results may hold secrets, so rows are printed only on request."""
     options = dict(vars(arguments))
-    name, result_table, show = options.pop("job"), options.pop("result_table"), options.pop("show")
-    result = all_jobs()[name](spark, **options)
-    if result_table:
-        result = publish(result, result_table)
+    name, show = options.pop("job"), options.pop("show")
+    result = _inspect_table(spark, **options) if name == _INSPECT else _run_job(spark, name, **options)
     if show:
         result.show(show, truncate=False)
     else:
@@ -52,6 +57,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
+def _run_job(spark: SparkSession, name: str, /, result_table: str | None, **options: object) -> DataFrame:
+    result = all_jobs()[name](spark, **options)
+    return publish(result, result_table) if result_table else result
+
+
+def _inspect_table(spark: SparkSession, path: str, unused: bool) -> DataFrame:
+    table = Table(spark, path)
+    print(f"version {table.version} of {table.committed_at:%Y-%m-%d %H:%M:%S} UTC: {table.schema.simpleString()}")
+    for folder in table.unused_folders() if unused else ():
+        print(f"unused: {folder}")
+    return table.read()
+
+
+def _add_show_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows")
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     kind, option = parameter.annotation, {}
     if isinstance(kind, types.UnionType):

@@ -12,7 +12,6 @@ BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
 TILE_ROWS = 256
 
 _DEFAULT_BROADCAST_BYTES = 128 * 1024**2
-_MIN_TILE_ROWS_PER_TASK = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,8 +47,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     counts = F.count_if("_is_left").alias("_left_rows"), F.count_if(~F.col("_is_left")).alias("_right_rows")
     grids = materialize(sides.groupBy(*keys).agg(*counts).where("_left_rows > 0 AND _right_rows > 0"))
     match_count = grids.selectExpr("sum(double(_left_rows) * _right_rows)").first()[0] or 0
-    max_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(int(match_count) // (tile_rows * _MIN_TILE_ROWS_PER_TASK) + 1, max_tasks)
+    spark = left.sparkSession
+    wanted_tasks = max(int(match_count) // tile_rows**2, spark.sparkContext.defaultParallelism)
+    tasks = min(wanted_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tile = [*keys, "_left_tile", "_right_tile"]
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -37,9 +37,10 @@ def drift(resources: DataFrame) -> DataFrame:
 
     def finding(field: Column, kind: str, desired: Column, actual: Column) -> Column:
         return F.struct(
-            field.alias("field"), F.lit(kind).alias("drift"), desired.alias(
-                "desired_value"
-            ), actual.alias("actual_value")
+            field.alias("field"),
+            F.lit(kind).alias("drift"),
+            desired.alias("desired_value"),
+            actual.alias("actual_value"),
         )
 
     def changes(section: str, counts_additions: bool) -> Column:

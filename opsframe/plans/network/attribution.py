@@ -1,8 +1,11 @@
 """Placing flow records in the network. A *flow* is an IPv4 record to or from the address of a known interface."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.concurrency import run_together
 from opsframe.functions import ipv4
 from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
@@ -61,25 +64,31 @@ def attribute_flows(records: DataFrame, configs: DataFrame) -> DataFrame:
     A network's addresses are cut into cells the size of its largest subnet. Every subnet then lies in one cell, so
     the peer's subnet is found by an equi-join on the cell and a look at the few subnets in it.
     """
-    sized = configs.withColumn(
-        "cell_size", ipv4.block_size(F.array_min(F.transform("subnets.cidr", lambda cidr: ipv4.prefix_length(cidr))))
+    shortest_prefix = F.array_min(F.transform("subnets.cidr", ipv4.prefix_length))
+    subnets = (
+        configs.withColumn("cell_size", ipv4.block_size(shortest_prefix))
+        .select("vpc_id", "cell_size", F.inline("subnets"))
+        .withColumn("block", ipv4.block("cidr"))
     )
-    subnets = sized.select("vpc_id", "cell_size", F.inline("subnets")).withColumn("block", ipv4.block("cidr"))
-    own = topology.interfaces(configs).select("interface_id", "address", "subnet_id").join(subnets, "subnet_id")
-    own = own.select("interface_id", "address", "vpc_id", "subnet_id", "tier", "zone", "cell_size")
-    cells = subnets.groupBy("vpc_id", ipv4.block_start(F.col("block.start"), F.col("cell_size")).alias("cell")).agg(
-        F.collect_list(F.struct("block", "subnet_id", "tier", "zone")).alias("candidates")
+
+    def cell_of(address: str) -> Column:
+        return ipv4.block_start(F.col(address), F.col("cell_size")).alias("cell")
+
+    place = ["subnet_id", "tier", "zone"]
+    own = topology.interfaces(configs).drop("vpc_id").join(subnets, "subnet_id")
+    nearby = F.collect_list(F.struct("block", *place)).alias("nearby")
+    cells = subnets.groupBy("vpc_id", cell_of("block.start")).agg(nearby)
+    own, cells = run_together(
+        configs.sparkSession,
+        partial(broadcast_if_small, own.select("interface_id", "address", "vpc_id", *place, "cell_size")),
+        partial(broadcast_if_small, cells),
     )
-    peer_cell = ipv4.block_start(F.col("peer"), F.col("cell_size"))
-    located = flows(records, broadcast_if_small(own)).withColumn("cell", peer_cell)
-    peer_subnet = F.get(F.filter("candidates", lambda subnet: ipv4.holds(subnet["block"], F.col("peer"))), 0)
+    peer_subnet = F.get(F.filter("nearby", lambda subnet: ipv4.holds(subnet["block"], F.col("peer"))), 0)
+    peer_place = (F.col("peer_subnet")[name].alias(f"peer_{name}") for name in place)
     return (
-        lookup(located, broadcast_if_small(cells), ["vpc_id", "cell"], "left")
+        lookup(flows(records, own).select("*", cell_of("peer")), cells, ["vpc_id", "cell"], "left")
         .withColumn("peer_subnet", peer_subnet)
-        .select(
-            *("event_id", "vpc_id", "interface_id", "subnet_id", "tier", "zone", "direction", "peer_addr"),
-            *(F.col("peer_subnet")[name].alias(f"peer_{name}") for name in ("subnet_id", "tier", "zone")),
-        )
+        .select("event_id", "vpc_id", "interface_id", *place, "direction", "peer_addr", *peer_place)
     )
 
 

@@ -15,9 +15,11 @@ def subnets(configs: DataFrame) -> DataFrame:
     """One row per subnet. Its `acl` is sorted by rule number and its `routes` from the longest prefix down."""
 
     def acl_rule(rule: Column) -> Column:
-        allows = (rule["action"] == ALLOW).alias("allows")
         return F.struct(
-            rule["rule_no"].alias("rule_no"), allows, *_traffic(rule), ipv4.block(rule["cidr"]).alias("block")
+            rule["rule_no"].alias("rule_no"),
+            (rule["action"] == ALLOW).alias("allows"),
+            *_traffic(rule),
+            ipv4.block(rule["cidr"]).alias("block"),
         )
 
     def route(entry: Column) -> Column:

@@ -1,6 +1,6 @@
 """The stored product table and the secondary indexes that follow it."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from opsframe.operators.joins import lookup
 from opsframe.plans.products.calls import KEY, invalid_calls, valid_calls
 from opsframe.plans.products.changes import failed_updates, final_items, latest_items, since_last_reset, valid_writes
 from opsframe.scratch import materialize
+from opsframe.sinks.files import Folder
 from opsframe.sinks.merge import insert_absent, upsert
 from opsframe.sinks.table import Marks, Table, by_bucket
 
@@ -21,6 +22,7 @@ ITEM_SCHEMA = """
 QUARANTINE_SCHEMA = "seq bigint, call_type string, reason string, body string"
 
 _APPLIED_THROUGH = "applied_through_seq"
+_DEFINITION = "index"
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,12 @@ class Index:
         return keyed.where(F.isnotnull(self.range_key)) if self.range_key else keyed
 
 
-PRICE_INDEX = Index("price_index", hash_key="category", range_key="price")
-GENRE_INDEX = Index("genre_index", hash_key="genre")
+PRICE_INDEX = Index("price", hash_key="category", range_key="price")
+GENRE_INDEX = Index("genre", hash_key="genre")
 
 
 class ProductStore:
-    """The tables `items` and `quarantine` in one folder, with any indexes that were added to it.
+    """The tables `items` and `quarantine` in one folder, with any indexes that were added under `indexes`.
 
     Every change commits the indexes first and the items last. A run that stops in between still finds the old
     items when it is repeated, and so brings the indexes to the same state again. The methods read their input more
@@ -59,16 +61,16 @@ class ProductStore:
         self.path = path
         self.items = Table(spark, f"{path}/items", ITEM_SCHEMA, by_bucket(spark, "product_id")).create()
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
-        known = {index: self._index_table(index) for index in (PRICE_INDEX, GENRE_INDEX)}
-        self.indexes = {index: table for index, table in known.items() if table.exists}
+        found = (Table(spark, f"{path}/indexes/{name}", ITEM_SCHEMA) for name in Folder(spark, path).entries("indexes"))
+        self.indexes = {Index(**table.marks[_DEFINITION]): table for table in found if table.exists}
 
     def add_index(self, index: Index) -> Table:
         """Build an index from the stored items unless it exists. From then on it follows every change."""
         if index not in self.indexes:
-            table = self._index_table(index)
-            if self.items.parts:
-                table.replace(index.entries(self.items.read()))
-            self.indexes[index] = table.create()
+            layout = by_bucket(self.spark, index.hash_key, sort_by=[index.hash_key, *index.order])
+            table = Table(self.spark, f"{self.path}/indexes/{index.name}", ITEM_SCHEMA, layout)
+            table.replace(index.entries(self.items.read()), marks={_DEFINITION: asdict(index)})
+            self.indexes[index] = table
         return self.indexes[index]
 
     def get(self, product_id: str, category: str) -> DataFrame:
@@ -78,11 +80,11 @@ class ProductStore:
     def load(self, decoded: DataFrame) -> None:
         """Upsert decoded load calls, quarantine the invalid ones and check that every valid key is stored once."""
         loaded = materialize(latest_items(valid_calls(decoded)))
-        keys = valid_calls(decoded).select(*KEY)
         *_, expected = run_together(
-            self.spark, partial(self.write, loaded), partial(
-                self.set_aside, invalid_calls(decoded)
-            ), keys.distinct().count
+            self.spark,
+            partial(self.write, loaded),
+            partial(self.set_aside, invalid_calls(decoded)),
+            valid_calls(decoded).select(*KEY).distinct().count,
         )
         expect_equal("items stored for the loaded keys", self._stored(loaded.select(*KEY)).count(), expected)
 
@@ -134,7 +136,3 @@ class ProductStore:
 
     def _stored(self, keys: DataFrame) -> DataFrame:
         return lookup(self.items.read(self.items.parts_of(keys)), keys, KEY, "left_semi")
-
-    def _index_table(self, index: Index) -> Table:
-        layout = by_bucket(self.spark, index.hash_key, sort_by=[index.hash_key, *index.order])
-        return Table(self.spark, f"{self.path}/{index.name}", ITEM_SCHEMA, layout)

@@ -74,10 +74,9 @@ def target_group_minutes(points: DataFrame) -> DataFrame:
 def step_decisions(minutes: DataFrame, policy: StepPolicy = StepPolicy(), schedule: Schedule = Schedule()) -> DataFrame:
     """The minutes at whose end the policy asks for another capacity. Decisions do not feed back into later minutes."""
     load = F.col("load")
-    adjustment = F.when(
-        streak(load > policy.out_above, ["target_group"], "minute") >= policy.out_minutes,
-        F.when(load >= policy.surge_from, 2).otherwise(1),
-    ).when(streak(load < policy.in_below, ["target_group"], "minute") >= policy.in_minutes, -1)
+    is_high = streak(load > policy.out_above, ["target_group"], "minute") >= policy.out_minutes
+    is_low = streak(load < policy.in_below, ["target_group"], "minute") >= policy.in_minutes
+    adjustment = F.when(is_high & (load >= policy.surge_from), 2).when(is_high, 1).when(is_low, -1)
     proposed = schedule.clamp(F.ceil("healthy_hosts").cast("double") + F.col("adjustment"), "decided_at")
     return (
         minutes.withColumn("minute", period_index("period_start", MINUTE))

@@ -18,8 +18,8 @@ def absent_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame
         return rows
     rows = materialize(rows)
     # Narrowing the stored keys to the offered ones first lets a small batch check a large table in one scan.
-    stored = lookup(table.read(table.parts_of(rows)).select(*keys), rows.select(*keys), keys, "left_semi")
-    return lookup(rows, stored, keys, "left_anti")
+    stored = lookup(table.read(table.parts_of(rows)).select(*keys), rows.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, stored.distinct(), keys, "left_anti")
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

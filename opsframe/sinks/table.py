@@ -10,6 +10,7 @@ Readers see one commit or the next, a write that dies changes nothing, and a cha
 touches. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from opsframe.functions.times import utc_now
 from opsframe.sinks.files import Folder
 
+logger = logging.getLogger(__name__)
+
 BUCKETS_SETTING = "spark.opsframe.table.buckets"
 MAX_FOLDERS_PER_PART = 32
 
@@ -204,6 +207,7 @@ class Table:
         }
         self._folder.publish_json(_commit_name(self.version + 1), commit)
         self.version, self._commit = self.version + 1, commit
+        logger.info("committed version %d of %s, with %d parts", self.version, self._folder.path, len(folders))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so growing and shrinking steps find the last one without listing them all."""

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from opsframe.operators.joins import BROADCAST_SETTING
 from opsframe.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import LIKE_A_CLUSTER, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the JVM's optimizing compiler, but they do repay keeping generated code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks change in this zone within the time that the tables cover, so any use of it shows.
@@ -29,14 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small inputs take the paths of large ones: many partitions and no broadcast by size."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_SETTING: "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 

@@ -13,10 +13,18 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from opsframe.operators.joins import BROADCAST_SETTING
 from opsframe.sinks.files import Folder
 from opsframe.sources.schemas import SCHEMAS
 
 MONDAY = datetime(2025, 3, 10)
+# Makes small inputs take the paths of large ones: many partitions and no broadcast by size.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
+}
 
 _RELATIONAL_SCHEMAS = {
     "customer": "c_custkey bigint, c_name string, c_acctbal double",
@@ -88,7 +96,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, sql, folder):
-    actual, expected = rows.toArrow(), run_sql(sql, folder)
+    actual, expected = rows if isinstance(rows, pa.Table) else rows.toArrow(), run_sql(sql, folder)
     assert expected.num_rows > 0, "the input does not exercise the job"
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"

@@ -4,7 +4,7 @@ import pytest
 
 from opsframe import cli
 from opsframe.jobs import all_jobs
-from opsframe.sinks.table import Table
+from opsframe.sinks.table import Table, publish
 from tests.support import tuples
 
 
@@ -30,3 +30,12 @@ def test_a_result_is_stored_and_not_printed(spark, odd_dir, tmp_path, capsys):
     cli.run(spark, cli.build_parser().parse_args(words))
     assert capsys.readouterr().out == "scaling_recent_activities: 2 rows\n"
     assert tuples(Table(spark, tmp_path).read(), "group_name", "position") == [("calm", 1), ("hot", 1)]
+
+
+def test_inspecting_a_table_lists_the_folders_of_older_versions(spark, tmp_path, capsys):
+    for count in (5, 3):
+        publish(spark.range(count), tmp_path)
+    cli.run(spark, cli.build_parser().parse_args(["inspect", str(tmp_path), "--unused"]))
+    version, unused, rows = capsys.readouterr().out.splitlines()
+    assert version.startswith("version 2 ") and unused.startswith(f"unused: {tmp_path}/data/00000001-")
+    assert rows == "inspect: 3 rows"

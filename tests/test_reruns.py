@@ -71,7 +71,7 @@ def test_the_disk_scan_logs_lines_that_the_log_jobs_understand(spark, odd_dir, t
             inventory_scan_metrics(spark, str(tmp_path / "no input"), tmp_path, "schedule", "run-1")
         points = inventory_scan_metrics(spark, odd_dir, tmp_path, "schedule", "run-1")
 
-    messages = [record.message for record in caplog.records if record.name.startswith("opsframe")]
+    messages = [record.message for record in caplog.records if record.name.startswith("opsframe.")]
     assert json.loads(messages[-1])["metrics_sent"] == points.count()
     lines = frame(spark, "function_logs", [(n, "scan", at(n), at(n), message) for n, message in enumerate(messages)])
     assert tuples(attempts(structured_lines(lines)), "attempt_no", "outcome", "missing_stages") == [
