@@ -112,7 +112,8 @@ def metric_period_statistics(
 ) -> DataFrame:
     """Store the five standard statistics of every series per period of one, two and five minutes."""
     statistics = period_statistics(read_table(spark, data_dir, "metric_points"), periods)
-    return publish(statistics, f"{output_folder(spark, output_dir)}/period_statistics", by_day("period_start"))
+    path = f"{output_folder(spark, output_dir)}/period_statistics"
+    return publish(statistics, path, by_day("period_start", gather=False))
 
 
 @job

@@ -11,7 +11,7 @@ from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
 from opsframe.operators.joins import broadcast_if_small, lookup
 from opsframe.plans.network import topology
-from opsframe.plans.network.flow_records import flow_records
+from opsframe.plans.network.flow_records import TRAFFIC_FIELDS, flow_records
 from opsframe.plans.network.rules import Packet
 from opsframe.plans.network.topology import EGRESS, INGRESS
 from opsframe.sources.tables import read_table
@@ -34,7 +34,7 @@ def place_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
         "peer_addr": F.when(inbound, F.col("src_addr")).otherwise(F.col("dst_addr")),
     }
     unplaced = (
-        F.when(F.expr("src_port IS NULL OR dst_port IS NULL OR protocol IS NULL"), "no_traffic_data")
+        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in TRAFFIC_FIELDS)), "no_traffic_data")
         .when(F.isnull("address"), "unknown_interface")
         .when(F.isnull("direction"), "other_address")
         .when(F.isnull("peer"), "peer_not_ipv4")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
-from opsframe.functions.columns import compute_once
+from opsframe.functions.columns import compute_once, zero_sum
 from opsframe.functions.text import fits_regex
 from opsframe.functions.times import from_epoch_seconds
 from opsframe.jobs import job
@@ -32,6 +32,7 @@ FIELDS = (
     ("action", "string", None),
     ("log_status", "string", None),
 )
+TRAFFIC_FIELDS = ("src_port", "dst_port", "protocol")
 QUARANTINE_SCHEMA = "event_id bigint, log_group string, ts timestamp_ntz, message string, reason string"
 
 
@@ -39,20 +40,19 @@ def flow_records(logs: DataFrame) -> DataFrame:
     """One typed record per distinct valid line, with the line's `event_id` and `ts`."""
 
     def typed(place: int, kind: str) -> Column:
-        text = F.nullif(F.get("fields", place), F.lit("-"))
-        return from_epoch_seconds(text.try_cast("long")) if kind == "timestamp_ntz" else text.try_cast(kind)
+        if kind == "timestamp_ntz":
+            return from_epoch_seconds(typed(place, "bigint"))
+        return F.expr(f"try_cast({_field(place)} AS {kind})")
 
-    fields = F.when(_is_valid(), F.array_remove(F.split("message", " "), ""))
     columns = (typed(place, kind).alias(name) for place, (name, kind, _) in enumerate(FIELDS))
-    lines = compute_once(logs.select("event_id", "ts", "message").distinct(), "fields", fields)
-    return lines.where(F.isnotnull("fields")).select("event_id", "ts", *columns)
+    lines = _split(logs.select("event_id", "ts", "message").distinct())
+    return lines.where(F.isnull("reason")).select("event_id", "ts", *columns)
 
 
 def invalid_lines(logs: DataFrame) -> DataFrame:
     """The distinct lines that are no flow record, with the `reason`."""
-    has_all_fields = fits_regex("message", _line_pattern(["[^ ]++"] * len(FIELDS)))
-    reason = F.when(has_all_fields, "bad_number").otherwise("wrong_field_count").alias("reason")
-    return logs.where(~_is_valid()).select("event_id", "log_group", "ts", "message", reason).distinct()
+    invalid = _split(logs).where(F.isnotnull("reason"))
+    return invalid.select("event_id", "log_group", "ts", "message", "reason").distinct()
 
 
 def quarantine_invalid(logs: DataFrame, folder: str) -> None:
@@ -61,6 +61,18 @@ def quarantine_invalid(logs: DataFrame, folder: str) -> None:
     insert_absent(table, invalid_lines(logs), ["event_id"])
 
 
+def tally(records: DataFrame, *relevant: str) -> DataFrame:
+    """One row per interface, pair of addresses and `relevant` fields, with its `flows`, `packets` and `bytes`.
+
+    Traffic repeats itself, so a report judges far fewer rows this way. Of a port or protocol that is not relevant,
+    only its presence is kept, as 0.
+    """
+    present = (F.when(F.isnotnull(name), 0).alias(name) for name in TRAFFIC_FIELDS if name not in relevant)
+    return records.groupBy("interface_id", "src_addr", "dst_addr", *relevant, *present).agg(
+        F.count("*").alias("flows"), zero_sum("packets").alias("packets"), zero_sum("bytes").alias("bytes")
+    )
+
+
 def rejected_sources(records: DataFrame) -> DataFrame:
     """Per account and day, the rejected flows and an estimate of how many addresses they came from.
 
@@ -73,14 +85,17 @@ def rejected_sources(records: DataFrame) -> DataFrame:
     )
 
 
-def _line_pattern(fields: list[str]) -> str:
-    """The quantifiers are possessive, so that a very long line is refused without backtracking."""
-    return f" *+{' ++'.join(fields)} *+"
+def _split(logs: DataFrame) -> DataFrame:
+    """Add each line's `fields`, and the `reason` why it is invalid if it is."""
+    numbers = {_field(place): digits for place, (_, _, digits) in enumerate(FIELDS) if digits}
+    too_long = F.expr(" OR ".join(f"octet_length({field}) > {digits}" for field, digits in numbers.items()))
+    only_digits = fits_regex(F.expr(f"concat_ws('', {', '.join(numbers)})"), "[0-9]*")
+    reason = F.when(F.size("fields") != len(FIELDS), "wrong_field_count").when(too_long | ~only_digits, "bad_number")
+    return compute_once(logs, "fields", F.array_remove(F.split("message", " "), "")).withColumn("reason", reason)
 
 
-def _is_valid() -> Column:
-    fields = ["[^ ]++" if digits is None else f"(?:-|[0-9]{{1,{digits}}}+)" for _, _, digits in FIELDS]
-    return fits_regex("message", _line_pattern(fields))
+def _field(place: int) -> str:
+    return f"nullif(get(fields, {place}), '-')"
 
 
 @job

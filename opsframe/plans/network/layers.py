@@ -16,7 +16,7 @@ from opsframe.plans.network.attribution import (
     read_records_and_configs,
     stays_in_subnet,
 )
-from opsframe.plans.network.flow_records import flow_records, quarantine_invalid
+from opsframe.plans.network.flow_records import flow_records, quarantine_invalid, tally
 from opsframe.plans.network.rules import allowing_group
 from opsframe.plans.network.topology import ALLOW, DENY, interfaces
 from opsframe.scratch import materialize, output_folder
@@ -74,12 +74,12 @@ def layered_report(records: DataFrame, configs: DataFrame) -> tuple[DataFrame, D
     contradicts = F.col("action") == F.when(F.col("outcome") == ALLOWED, "REJECT").otherwise("ACCEPT")
     totals = materialize(
         Firewall(configs)
-        .judge(records)
+        .judge(tally(records, "protocol", "dst_port", "action"))
         .groupBy("unplaced", *service)
         .agg(
-            F.count("*").alias("flows"),
-            zero_sum("bytes").alias("bytes"),
-            F.count_if(contradicts).alias("log_mismatches"),
+            F.sum("flows").alias("flows"),
+            F.sum("bytes").alias("bytes"),
+            zero_sum(F.when(contradicts, F.col("flows"))).alias("log_mismatches"),
         )
     )
     unplaced = totals.where(F.isnotnull("unplaced")).groupBy(F.col("unplaced").alias("reason"))
@@ -100,11 +100,14 @@ def flow_layered_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
     """
     logs = read_table(spark, data_dir, "flow_logs")
     folder = output_folder(spark, output_dir)
-    report, unplaced = layered_report(flow_records(logs), read_table(spark, data_dir, "vpc_configs"))
-    stored, *_ = run_together(
+    (report, unplaced), _ = run_together(
+        spark,
+        partial(layered_report, flow_records(logs), read_table(spark, data_dir, "vpc_configs")),
+        partial(quarantine_invalid, logs, folder),
+    )
+    stored, _ = run_together(
         spark,
         partial(publish, report, f"{folder}/layered_verdicts"),
         partial(publish, unplaced, f"{folder}/unplaced_records"),
-        partial(quarantine_invalid, logs, folder),
     )
     return stored

@@ -12,6 +12,7 @@ from opsframe.plans.network.attribution import (
     read_records_and_configs,
     stays_in_subnet,
 )
+from opsframe.plans.network.flow_records import TRAFFIC_FIELDS, tally
 from opsframe.plans.network.topology import ALLOW, DENY
 
 
@@ -28,13 +29,13 @@ def blocked_replies(records: DataFrame, configs: DataFrame) -> DataFrame:
     packet, acl = flow_packet(), F.col("acl")
     blocked_port = F.when(~packet.reply(F.col("src_port")).passes_acl(acl), F.col("src_port"))
     return (
-        _flows_with_acl(records, configs)
+        _flows_with_acl(tally(records, *TRAFFIC_FIELDS), configs)
         .where(~stays_in_subnet() & packet.passes_acl(acl))
         .withColumn("blocked_port", blocked_port)
         .groupBy("subnet_id", "direction", "protocol", "dst_port")
         .agg(
-            F.count("*").alias("flows"),
-            F.count("blocked_port").alias("blocked_replies"),
+            F.sum("flows").alias("flows"),
+            zero_sum(F.when(F.isnotnull("blocked_port"), F.col("flows"))).alias("blocked_replies"),
             F.min("blocked_port").alias("lowest_blocked_port"),
             F.max("blocked_port").alias("highest_blocked_port"),
         )
@@ -45,12 +46,13 @@ def acl_rule_usage(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Every subnet rule with the flows it matched and decided, and whether it is used, shadowed or unused."""
     rule = ["subnet_id", "direction", "rule_no"]
     matching = flow_packet().matching_acl_rules(F.col("acl"))["rule_no"]
+    decided = F.when(F.col("place") == 0, F.col("flows"))
     counts = (
-        _flows_with_acl(records, configs)
+        _flows_with_acl(tally(records, "protocol", "dst_port"), configs)
         .where(~stays_in_subnet())
-        .select("subnet_id", "direction", F.posexplode(matching).alias("place", "rule_no"))
+        .select("subnet_id", "direction", "flows", F.posexplode(matching).alias("place", "rule_no"))
         .groupBy(*rule)
-        .agg(F.count("*").alias("matched_flows"), F.count_if(F.col("place") == 0).alias("decided_flows"))
+        .agg(F.sum("flows").alias("matched_flows"), F.sum(decided).alias("decided_flows"))
     )
     usage = F.when(F.col("decided_flows") > 0, "used").when(F.col("matched_flows") > 0, "shadowed").otherwise("unused")
     rules = configs.select(F.inline("subnets")).select("subnet_id", F.inline("acl")).select(*rule, "action")
@@ -61,12 +63,12 @@ def acl_rule_usage(records: DataFrame, configs: DataFrame) -> DataFrame:
 def traffic_by_route(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Outgoing flows, packets and bytes per subnet and route taken; `none` where no route leads to the peer."""
     return (
-        flows(records, profiles_with(configs, "vpc_id", "subnet_id", "routes"))
+        flows(tally(records), profiles_with(configs, "vpc_id", "subnet_id", "routes"))
         .where(~F.col("inbound"))
         .withColumn("route", flow_packet().route(F.col("routes")))
         .withColumns({"route_cidr": F.coalesce("route.cidr", F.lit("none")), "target": F.col("route.target")})
         .groupBy("vpc_id", "subnet_id", "route_cidr", "target")
-        .agg(F.count("*").alias("flows"), zero_sum("packets").alias("packets"), zero_sum("bytes").alias("bytes"))
+        .agg(*(F.sum(name).alias(name) for name in ("flows", "packets", "bytes")))
     )
 
 

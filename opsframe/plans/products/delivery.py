@@ -41,5 +41,5 @@ def rehearsal_target(items: list[dict], attempt: int) -> list[int]:
 @job
 def product_batch_writer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse the batched delivery of all load items against a throttling stand-in; waits are reported, not slept."""
-    items = read_valid_calls(spark, data_dir, "load").select("seq", *KEY, *ATTRIBUTES)
+    items = materialize(read_valid_calls(spark, data_dir, "load").select("seq", *KEY, *ATTRIBUTES))
     return deliver(items, rehearsal_target, output_folder(spark, output_dir), RetryPolicy(sleep=lambda _: None))
