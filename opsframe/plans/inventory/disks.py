@@ -37,6 +37,7 @@ class Metric(NamedTuple):
 
 
 _UNATTACHED_GIB = f"aggregate({_UNATTACHED}, 0L, (total, volume) -> total + coalesce(volume.size_gib, 0))"
+# The metrics that every scan publishes.
 METRICS = (
     Metric("UnattachedVolumes", "Count", "unattached_volumes", f"array_size({_UNATTACHED})"),
     Metric("UnattachedVolumesTotalSizeGiB", "Gigabytes", "unattached_gib", _UNATTACHED_GIB),

@@ -16,6 +16,7 @@ from opsframe.plans.inventory.pages import LOCATION, SCAN, in_latest_scan
 from opsframe.scratch import materialize
 from opsframe.sources.tables import read_table
 
+# The ManagedBy tag of built images, and the name and owner of the base image that builds start from.
 IMAGE_BUILDER = "packer"
 BASE_PATTERN = "base/quill-7.04-amd64-server-*"
 BASE_PUBLISHER = "009999999999"

@@ -14,6 +14,7 @@ from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 
+# When a request is given up on, and for how long its letter is kept.
 MAX_ATTEMPTS = 3
 MAX_AGE_S = HOUR
 QUEUE_RETENTION_S = 14 * DAY

@@ -70,8 +70,10 @@ def value_of_metric(name: str) -> Column:
 def period_statistics(points: DataFrame, periods: Sequence[int] = STANDARD_PERIODS) -> DataFrame:
     """Count, sum, mean, minimum and maximum of every series for each of the period lengths."""
     # All periods nest in blocks of their common multiple, so one shuffle of the finest summaries serves them all.
+    # Partitioning by range also leaves each task with few days, and so with few files to write.
     finest = series_summaries(points, math.gcd(*periods))
-    blocks = finest.withColumn("block", period_index("period_start", math.lcm(*periods))).repartition(*SERIES, "block")
+    block = period_index("period_start", math.lcm(*periods))
+    blocks = finest.withColumn("block", block).repartitionByRange("block", *SERIES)
     each_length = blocks.withColumn("period_s", F.explode(F.lit(sorted(set(periods)))))
     start = period_start("period_start", F.col("period_s")).alias("period_start")
     return merge_summaries(each_length, [*SERIES, "block", "period_s", start]).drop("block")

@@ -11,9 +11,12 @@ from opsframe.sources.tables import read_table
 
 # What a deployment assumes for settings that are left out.
 DEFAULTS = {"admin_cidr": "", "enable_ssh": False, "netnum_start": 210, "allow_port": 8080, "deny_port": 9090}
-MAX_PORT = 65535
+
+# A plan takes four consecutive ones of a network's 256 equal parts.
 PLANNED_TIERS = ("public", "public", "private", "private")
 SUBNET_EXTRA_BITS = 8
+
+MAX_PORT = 65535
 SHORTEST_NETWORK_PREFIX = 16
 DATABASE_ZONES = 2
 

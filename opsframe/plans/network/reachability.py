@@ -15,9 +15,11 @@ from opsframe.plans.network.topology import INGRESS
 from opsframe.scratch import materialize
 from opsframe.sources.tables import read_table
 
+# The connection that is probed: its protocol number, source port and destination ports.
 TCP = 6
 CLIENT_PORT = 40000
 PROBED_PORTS = (8080, 9090)
+
 ANYWHERE = "0.0.0.0/0"
 
 

@@ -41,6 +41,7 @@ class KeyQuery:
     projection: Sequence[str] | None = None
 
 
+# The access patterns of the price index: whole category, range, comparison, reverse order, projection and limit.
 STANDARD_QUERIES = (
     KeyQuery("Electronics"),
     KeyQuery("Electronics", "price BETWEEN 100 AND 500"),

@@ -11,6 +11,7 @@ from opsframe.plans.metrics.statistics import points_by_dimension
 from opsframe.plans.scaling.load import LOAD_BALANCER
 from opsframe.sources.tables import read_table
 
+# The HTTP status of a passed check, and how many equal checks in a row change a target's state.
 GOOD_STATUS = 200
 CHECKS_TO_CHANGE = 3
 

@@ -28,12 +28,14 @@ class ThresholdAlarm:
     severity: str
 
 
+# The limits that every service is held to.
 HIGH_ERROR_COUNT = ThresholdAlarm("high_error_count", 120, "errors", ">= 5", "HIGH")
 HIGH_ORDERS_VOLUME = ThresholdAlarm("high_orders_volume", 300, "orders", "> 40", "LOW")
 HIGH_ERROR_RATE = ThresholdAlarm("high_error_rate", 60, "try_divide(100 * errors, samples)", "> 10", "HIGH")
 THRESHOLD_ALARMS = (HIGH_ERROR_COUNT, HIGH_ORDERS_VOLUME, HIGH_ERROR_RATE)
 
 LOGIN_ANOMALY = "user_login_anomaly"
+# The expected band: its baseline, its width, and for how long logins must stay outside it.
 BASELINE_MINUTES = 60
 MIN_BASELINE_VALUES = 10
 BAND_DEVIATIONS = 2

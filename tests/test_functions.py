@@ -56,6 +56,7 @@ def test_wildcards_agree_with_regular_expressions(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     good = ['{"a": 1}', ' {"a": 1} \r\n']
+    # Corrupted on purpose, made up for the test.
     broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1},2] x', "{'a': 1}", '{"a": NaN}', '{"a": 1', "", None]
     assert evaluate(spark, "string", good + broken, F.to_json(documents.parse("x"))) == ['{"a":1}'] * 2 + [None] * 9
 

@@ -41,6 +41,7 @@ def line(event_id, source, protocol, port, interface="eni-s", destination=SERVER
 
 
 def test_both_layers_must_allow_and_every_line_is_accounted_for(spark, tmp_path):
+    # Made-up lines; the last two are corrupted on purpose.
     lines = [
         line(1, CLIENT, 6, 8080),
         line(1, CLIENT, 6, 8080),

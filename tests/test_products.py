@@ -159,6 +159,7 @@ def test_a_load_that_loses_items_fails(spark, odd_dir, monkeypatch):
         product_bulk_load(spark, odd_dir)
 
 
+# The file contents are corrupted on purpose, made up for the test.
 @pytest.mark.parametrize("content", ["", "[{}", "[] []", '{"not": "a list"}'])
 def test_one_invalid_file_refuses_the_whole_load(spark, tmp_path, content):
     (tmp_path / "good.json").write_text(json.dumps([item("tv", "Electronics", "1", "1")]))

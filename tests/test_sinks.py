@@ -144,6 +144,7 @@ def test_a_text_dump_keeps_every_value(spark, tmp_path):
 
 def test_a_damaged_dump_fails_the_restore(spark, events, tmp_path):
     path = write_dump(spark, {"events": events.read()}, tmp_path / "dumps", at())
+    # A line cut short on purpose, made up for the test.
     (next(Path(path).glob("*/events")) / "part-cut.json").write_text('{"id": 4, "no')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         restore_dump(spark, path)["events"].collect()
