@@ -3,7 +3,7 @@
 Rows with equal keys must belong to the same part: file the table by its key, or by a time that the key fixes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -61,3 +61,17 @@ def accumulate(
     partials = materialize(partials)
     parts = table.parts_of(partials)
     table.replace(combine(table.read(parts).unionByName(partials)), parts, marks)
+
+
+def refresh(
+    table: Table, parts: Collection[str], keys: DataFrame, inputs: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Derive the rows of some distinct `keys` again, in some parts of a table; other keys' rows are only copied.
+
+    `derive` makes the rows of those parts from `inputs`, each key's from its own inputs alone.
+    """
+    if set(parts).isdisjoint(table.parts):
+        table.append(derive(inputs))
+        return
+    untouched = lookup(table.read(parts), keys, keys.columns, "left_anti")
+    table.replace(untouched.unionByName(derive(lookup(inputs, keys, keys.columns, "left_semi"))), parts)

@@ -14,7 +14,7 @@ from opsframe.plans.invocations.attempts import DEFAULT_TIMEOUT_S, REQUEST, pair
 from opsframe.plans.invocations.dead_letters import dead_letters, judge_requests
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
 from opsframe.scratch import materialize
-from opsframe.sinks.merge import absent_from, insert_absent
+from opsframe.sinks.merge import absent_from, insert_absent, refresh
 from opsframe.sinks.table import Table, by_bucket, by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, shift_days, start_stream
@@ -51,11 +51,13 @@ def follow_invocation_pairs(logs: DataFrame, run: StreamRun) -> StreamingQuery:
         # A line concerns the starts of its own day and, just after midnight, of the day before.
         start_times = F.explode(F.array("ts", F.col("ts") - seconds(DEFAULT_TIMEOUT_S)).cast("array<date>"))
         days = {day.isoformat() for (day,) in new.select(start_times).distinct().collect()}
-        if not days:
-            return
-        insert_absent(lines, new, ["event_id"])
-        paired = pair_starts_with_ends(lines.read(days | shift_days(days, 1)))
-        pairs.replace(paired.where(F.col("started_at").cast("date").cast("string").isin(*days)), days)
+
+        def pair(affected: DataFrame) -> DataFrame:
+            return pair_starts_with_ends(affected).where(F.col("started_at").cast("date").cast("string").isin(*days))
+
+        if days:
+            insert_absent(lines, new, ["event_id"])
+            refresh(pairs, days, new.select(*REQUEST).distinct(), lines.read(days | shift_days(days, 1)), pair)
 
     return start_stream(logs, "invocation_pairs", run, apply)
 

@@ -8,6 +8,7 @@ from opsframe.functions.times import moment, seconds
 from opsframe.jobs import job
 from opsframe.operators.cooldown import apply_cooldown
 from opsframe.plans.scaling.activities import COOLDOWN_S, scaling_requests
+from opsframe.sinks.merge import refresh
 from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, days_from, start_of_day, start_stream
@@ -38,8 +39,11 @@ def follow_cooldowns(audit_events: DataFrame, run: StreamRun, cooldown_s: int =
         still_cooling = F.col("accepted") & (F.col("ts") > moment(midnight) - seconds(cooldown_s))
         stored = decisions.read(days_from(decisions, start_of_day(midnight, cooldown_s)))
         requests = stored.where(is_open | still_cooling).select(*new.columns).unionByName(new).distinct()
-        judged = apply_cooldown(requests, "group_name", cooldown_s)
-        decisions.replace(judged.where(is_open), days_from(decisions, midnight))
+
+        def decide(affected: DataFrame) -> DataFrame:
+            return apply_cooldown(affected, "group_name", cooldown_s).where(is_open)
+
+        refresh(decisions, days_from(decisions, midnight), new.select("group_name").distinct(), requests, decide)
 
     return start_stream(audit_events, "cooldowns", run, apply)
 

@@ -12,6 +12,7 @@ from opsframe.jobs import job
 from opsframe.plans.services.episodes import BASELINE_MINUTES, HIGH_ERROR_RATE, all_episodes
 from opsframe.plans.services.points import points_table, publish_points
 from opsframe.plans.services.requests import COUNTS, MINUTE_KEY, distinct_requests, error_rate_pct, minute_counts
+from opsframe.sinks.merge import refresh
 from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, SeenIds, StreamRun, days_from, start_of_day, start_stream
@@ -68,7 +69,7 @@ def follow_service_alarms(requests: DataFrame, run: StreamRun) -> StreamingQuery
         earliest = batch.rows.agg(F.min("ts")).first()[0]
         if earliest is not None:
             count(batch)
-            _refresh_episodes(episodes, minutes, start_of_day(earliest))
+            _refresh_episodes(episodes, minutes, batch.rows.select("service").distinct(), start_of_day(earliest))
 
     return start_stream(requests, "service_alarms", run, apply)
 
@@ -89,12 +90,16 @@ def _minute_counter(table: Table, ids_path: str, combine: Callable[[DataFrame],
     return count
 
 
-def _refresh_episodes(episodes: Table, minutes: Table, changed_from: datetime) -> None:
+def _refresh_episodes(episodes: Table, minutes: Table, services: DataFrame, changed_from: datetime) -> None:
     """Episodes cleared before the change stand. The others are derived again, from where the oldest of them began."""
+
+    def open_episodes(counts: DataFrame) -> DataFrame:
+        return all_episodes(counts).where(F.col("cleared_at") >= moment(changed_from))
+
     stale_days = days_from(episodes, changed_from)
     oldest = episodes.read(stale_days).agg(F.min("raised_at")).first()[0] if stale_days else changed_from
     history = minutes.read(days_from(minutes, start_of_day(min(oldest, changed_from), _LOOKBACK_S)))
-    episodes.replace(all_episodes(history).where(F.col("cleared_at") >= moment(changed_from)), stale_days)
+    refresh(episodes, stale_days, services, history, open_episodes)
 
 
 @job

@@ -35,7 +35,7 @@ STREAMS = [
 
 
 def deliveries(rows):
-    """Three deliveries: half of the older rows; the other half, late; and the newest rows, all after a midnight."""
+    """Three deliveries: half of the older rows, then the other half, late, and then the newest rows."""
     ordered = sorted(rows, key=lambda row: row["ts"] if "ts" in row else row["seq"])
     cut = len(rows) * 9 // 10
     older = random.Random(0).sample(ordered[:cut], cut)
@@ -65,6 +65,22 @@ def test_late_rows_restarts_and_a_crash_leave_the_batch_result(
     assert_matches_sql(run(), EXPECTED[name], data_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "is_late"),
+    [
+        ("stream_service_alarms", "app_requests", lambda row: row["service"] == "shop" and row["ts"] >= at()),
+        ("stream_scaling_cooldown", "audit_events", lambda row: row["resource_id"] == "hot" and row["ts"] >= at()),
+        ("stream_invocation_pairs", "function_logs", lambda row: '"local"' in row["message"] and row["ts"] >= at()),
+    ],
+)
+def test_one_key_continues_across_midnight_and_the_others_stay(spark, odd_dir, tmp_path, name, source, is_late):
+    rows = read_rows(odd_dir, source)
+    for late in (False, True):
+        write_tables(tmp_path, **{source: [row for row in rows if is_late(row) == late]})
+        result = all_jobs()[name](spark, tmp_path, tmp_path / "out")
+    assert_matches_sql(result, EXPECTED[name], tmp_path)
+
+
 def test_a_running_stream_rewrites_only_the_day_of_a_late_request(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", app_requests=errors(0, 1, at()) + errors(1, 1, at(days=3)))
     run = StreamRun.of(spark, tmp_path / "out", None, every="100 milliseconds")
