@@ -1,11 +1,9 @@
 """IPv4 addresses and CIDR blocks as numbers."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opsframe.functions.columns import ColumnOrName, as_column, only_if
+from opsframe.functions.columns import ColumnOrName, as_column
 from opsframe.functions.text import fits_regex
 
 ADDRESS_BITS = 32
@@ -33,14 +31,13 @@ def as_block(text: ColumnOrName) -> Column:
 
 def address_number(address: ColumnOrName) -> Column:
     """The 32-bit number of a valid address."""
-    octets = F.split(address, r"\.")
-    first, *others = (F.get(octets, place).try_cast("int") for place in range(len(_OCTET_SHIFTS)))
-    return reduce(lambda number, octet: number * 256 + octet, others, first.cast("long"))
+    octets = (F.substring_index(F.substring_index(address, ".", count), ".", -1) for count in (1, 2, 3, 4))
+    return sum(F.shiftleft(octet.try_cast("long"), shift) for octet, shift in zip(octets, _OCTET_SHIFTS, strict=True))
 
 
 def try_address_number(text: ColumnOrName) -> Column:
     """The number of an address; null for any other text."""
-    return only_if(is_address(text), address_number(text))
+    return F.when(is_address(text), address_number(text))
 
 
 def address_text(number: Column) -> Column:

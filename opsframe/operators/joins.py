@@ -12,6 +12,8 @@ BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
 TILE_ROWS = 256
 
 _DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+_MAX_SALTS = 8
+_MAX_SALTED_BYTES = 4 * 1024**3
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,15 +28,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a join side, then mark it for a broadcast if it is small and for a sort-merge join if not.
+class SideTable:
+    """A lookup table for a much larger input, computed and measured once so that its size can pick the join.
 
-    Use it where Spark's estimate says little, as after an explode or an aggregate, and the other side is large.
+    Spark's own estimate says little after an explode or an aggregate. A small table is broadcast. A larger one is
+    shuffled in several salted copies, which spreads a hot key of the input. The copies share a budget, so the
+    largest tables go once; beside those, a hot key is far beyond the size at which adaptive execution splits it.
     """
-    table = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return table.hint("broadcast" if size <= limit else "merge")
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        size = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 1
+        self._is_small = size <= limit
+        self._salts = max(1, min(_MAX_SALTS, _MAX_SALTED_BYTES // size))
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
+        """Join `rows` with this table. `salt_by` names columns of `rows` that vary within a key."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(self._salts)))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

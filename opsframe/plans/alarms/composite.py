@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small
+from opsframe.operators.joins import SideTable
 from opsframe.operators.periods import state_changes
 from opsframe.operators.summary import union_all
 from opsframe.plans.alarms.history import ALARM, HISTORY_COLUMNS, INSUFFICIENT_DATA, OK, STATES, state_history
@@ -51,21 +51,22 @@ def composite_history(rules: DataFrame, metric_history: DataFrame) -> tuple[Data
     known = rules.select(F.col("alarm_name").alias("input"), _has_rule().alias("is_composite"))
     links, timelines = run_together(
         rules.sparkSession,
-        partial(broadcast_if_small, inputs.join(known, "input", "left")),
+        partial(SideTable, inputs.join(known, "input", "left")),
         partial(materialize, metric_history.select(*_TIMELINE)),
     )
-    waiting = composites.join(links.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaits")), "alarm_name")
+    awaited = links.rows.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaits"))
+    waiting = composites.join(awaited, "alarm_name")
     waves = []
     while not waves or not timelines.isEmpty():
-        news = timelines.withColumnRenamed("alarm_name", "input").join(links.drop("is_composite"), "input")
-        wave = materialize(_run_wave(waiting.unionByName(news, allowMissingColumns=True)))
+        news = links.join_to(timelines.withColumnRenamed("alarm_name", "input"), ["input"], "inner", ["changed_at"])
+        wave = materialize(_run_wave(waiting.unionByName(news.drop("is_composite"), allowMissingColumns=True)))
         waiting, timelines = wave.where("NOT ready"), wave.where("ready").select(*_TIMELINE)
         waves.append(timelines)
 
     judgements = union_all(waves).where(F.isnotnull("changed_at"))
     changes = state_changes(judgements, ["alarm_name"], "changed_at", INSUFFICIENT_DATA)
     cyclic = waiting.where(F.isnotnull("tests")).select("alarm_name", F.lit("cycle").alias("problem"))
-    unknown = links.where(F.isnull("is_composite")).select("alarm_name", F.lit("unknown").alias("problem"), "input")
+    unknown = links.rows.where(F.isnull("is_composite")).selectExpr("alarm_name", "'unknown' AS problem", "input")
     return changes.select(*HISTORY_COLUMNS), cyclic.unionByName(unknown, allowMissingColumns=True)
 
 

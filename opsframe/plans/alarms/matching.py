@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from opsframe.functions import pairs
 from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small, lookup
+from opsframe.operators.joins import SideTable, lookup
 from opsframe.sources.tables import read_table
 
 METRIC = ["metric_namespace", "metric_name"]
@@ -29,7 +29,7 @@ def with_selectors(points: DataFrame, alarms: DataFrame, settings: Sequence[str]
     """Each point once for every `selector` by which alarms could ask for it, and every value of their `settings`."""
     shapes = alarms.select(*METRIC, F.col("selector.name").alias("names"), *settings).distinct()
     selector = pairs.canonical(F.filter("dims", lambda pair: F.array_contains("names", pair["name"])))
-    selected = compute_once(points.join(broadcast_if_small(shapes), METRIC), "selector", selector)
+    selected = compute_once(SideTable(shapes).join_to(points, METRIC, "inner", ["dims"]), "selector", selector)
     return selected.where(F.size("selector") == F.size("names")).drop("names")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsframe.concurrency import run_together
 from opsframe.functions.text import ascii_lower, fits_wildcard
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small
+from opsframe.operators.joins import SideTable
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.scratch import output_folder
 from opsframe.sinks.table import EVENT_LOG, publish
@@ -41,10 +41,10 @@ def policy_statements(policy: Column) -> Column:
 def access_decisions(audit_events: DataFrame, resources: DataFrame) -> DataFrame:
     """Every distinct attempt on a secret with its decision: a deny beats an allow, and the default is deny."""
 
-    def policies(resource_type: str, id_column: str) -> DataFrame:
+    def policies(resource_type: str, id_column: str) -> SideTable:
         statements = policy_statements(attribute("policy")).alias(f"{resource_type}_policy")
         owners = observed(resources, resource_type)
-        return broadcast_if_small(owners.select(F.col("resource_id").alias(id_column), statements))
+        return SideTable(owners.select(F.col("resource_id").alias(id_column), statements))
 
     def count(effect: str) -> Column:
         return F.size("effects") - F.size(F.array_remove("effects", effect))
@@ -59,10 +59,10 @@ def access_decisions(audit_events: DataFrame, resources: DataFrame) -> DataFrame
     )
     statements = F.concat(F.coalesce("role_policy", F.array()), F.coalesce("secret_policy", F.array()))
     decision = F.when(count("Deny") > 0, "explicit_deny").when(count("Allow") > 0, "allow").otherwise("default_deny")
+    with_role = roles.join_to(attempts, ["principal_id"], "left", salt_by=["event_id"])
     return (
-        attempts.withColumns({"action": ascii_lower("action_name"), "resource": F.coalesce("resource_id", F.lit(""))})
-        .join(roles, "principal_id", "left")
-        .join(secrets, "resource_id", "left")
+        secrets.join_to(with_role, ["resource_id"], "left", salt_by=["event_id"])
+        .withColumns({"action": ascii_lower("action_name"), "resource": F.coalesce("resource_id", F.lit(""))})
         .withColumn("effects", F.filter(statements, _applies)["effect"])
         .select(
             *attempts.columns,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from opsframe.functions import documents
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small, lookup
+from opsframe.operators.joins import SideTable, lookup
 from opsframe.plans.governance.versions import VERSION_ORDER
 from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
@@ -64,14 +64,14 @@ def leaks(versions: DataFrame, logs: DataFrame) -> DataFrame:
 
     Tokens meet values in an equi-join on their hashes; those shorter than every value are never extracted.
     """
-    digests = broadcast_if_small(secret_digests(versions))
-    shortest = digests.agg(F.min("length")).first()[0] or 1
+    digests = SideTable(secret_digests(versions))
+    shortest = digests.rows.agg(F.min("length")).first()[0] or 1
     tokens = F.regexp_extract_all("message", F.lit(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{shortest},}}+"), 0)
     fingerprint = F.concat(F.lit("sha256-"), F.left("digest", F.lit(_FINGERPRINT_DIGITS)))
+    found = logs.select("event_id", "log_group", "ts", F.explode(F.array_distinct(tokens)).alias("token"))
+    hashed = found.withColumn("digest", F.sha2("token", 256)).drop("token")
     return (
-        logs.select("event_id", "log_group", "ts", F.explode(F.array_distinct(tokens)).alias("token"))
-        .select("event_id", "log_group", "ts", F.sha2("token", 256).alias("digest"))
-        .join(digests, "digest")
+        digests.join_to(hashed, ["digest"], "inner", salt_by=["event_id"])
         .distinct()
         .select("event_id", "secret_id", fingerprint.alias("fingerprint"), "log_group", "ts", "still_current")
     )

@@ -11,7 +11,7 @@ from opsframe.functions.columns import zero_sum
 from opsframe.functions.text import digits_value
 from opsframe.functions.times import DAY, moment, seconds
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small
+from opsframe.operators.joins import SideTable
 from opsframe.operators.summary import union_all
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.scratch import output_folder
@@ -28,10 +28,11 @@ def retention_periods(resources: DataFrame) -> DataFrame:
     return periods.where(F.col("retention_days") > 0)
 
 
-def sweep(logs: DataFrame, periods: DataFrame, now: datetime | None, path: str) -> DataFrame:
+def sweep(logs: DataFrame, periods: SideTable, now: datetime | None, path: str) -> DataFrame:
     """Make the table at `path` hold each unexpired line once, and report per log group what was kept and dropped."""
     is_expired = F.col("ts") < moment(now) - seconds(F.col("retention_days").cast("long") * DAY)
-    judged = logs.join(periods, "log_group", "left").withColumn("expired", F.coalesce(is_expired, F.lit(False)))
+    with_periods = periods.join_to(logs, ["log_group"], "left", salt_by=["event_id"])
+    judged = with_periods.withColumn("expired", F.coalesce(is_expired, F.lit(False)))
     kept = publish(judged.where("NOT expired").select(*logs.columns).distinct(), path, EVENT_LOG)
 
     expired = judged.where("expired").select("event_id", "log_group", F.octet_length("message").alias("bytes"))
@@ -42,7 +43,7 @@ def sweep(logs: DataFrame, periods: DataFrame, now: datetime | None, path: str)
         zero_sum("bytes").alias("expired_bytes"),
         F.min("ts").alias("oldest_kept_ts"),
     )
-    return totals.join(periods, "log_group", "left").select("log_group", "retention_days", *totals.columns[1:])
+    return totals.join(periods.rows, "log_group", "left").select("log_group", "retention_days", *totals.columns[1:])
 
 
 @job
@@ -50,7 +51,7 @@ def log_retention_sweep(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the flow and function log lines that are within their group's retention, as of the latest line."""
     logs = {name: read_table(spark, data_dir, name) for name in LOG_TABLES}
     now = union_all(lines.select("ts") for lines in logs.values()).agg(F.max("ts")).first()[0]
-    periods = broadcast_if_small(retention_periods(read_table(spark, data_dir, "resource_states")))
+    periods = SideTable(retention_periods(read_table(spark, data_dir, "resource_states")))
     folder = output_folder(spark, output_dir)
     sweeps = (partial(sweep, lines, periods, now, f"{folder}/retained_{name}") for name, lines in logs.items())
     reports = zip(logs, run_together(spark, *sweeps), strict=True)

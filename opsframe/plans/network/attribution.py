@@ -9,7 +9,7 @@ from opsframe.concurrency import run_together
 from opsframe.functions import ipv4
 from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small, lookup
+from opsframe.operators.joins import SideTable
 from opsframe.plans.network import topology
 from opsframe.plans.network.flow_records import TRAFFIC_FIELDS, flow_records
 from opsframe.plans.network.rules import Packet
@@ -17,12 +17,17 @@ from opsframe.plans.network.topology import EGRESS, INGRESS
 from opsframe.sources.tables import read_table
 
 
-def profiles_with(configs: DataFrame, *columns: str) -> DataFrame:
+def profiles_with(configs: DataFrame, *columns: str) -> SideTable:
     """Just these columns of the interface profiles, measured and ready to be joined to the records."""
-    return broadcast_if_small(topology.interface_profiles(configs).select("interface_id", "address", *columns))
+    return SideTable(topology.interface_profiles(configs).select("interface_id", "address", *columns))
 
 
-def place_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
+def record_identity(records: DataFrame) -> list[str]:
+    """The columns that tell apart the records of one interface, be they single or tallied."""
+    return ["event_id"] if "event_id" in records.columns else ["src_addr", "dst_addr", *TRAFFIC_FIELDS]
+
+
+def place_records(records: DataFrame, profiles: SideTable) -> DataFrame:
     """Every record with its interface's profile, `direction`, `peer_addr` and the peer's number, `peer`.
 
     For a record that is no flow, `unplaced` tells why.
@@ -39,11 +44,11 @@ def place_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(F.isnull("direction"), "other_address")
         .when(F.isnull("peer"), "peer_not_ipv4")
     )
-    joined = records.join(profiles, "interface_id", "left").withColumns(ends)
+    joined = profiles.join_to(records, ["interface_id"], "left", record_identity(records)).withColumns(ends)
     return compute_once(joined, "peer", ipv4.try_address_number("peer_addr")).withColumn("unplaced", unplaced)
 
 
-def flows(records: DataFrame, profiles: DataFrame) -> DataFrame:
+def flows(records: DataFrame, profiles: SideTable) -> DataFrame:
     """The records that `place_records` can place."""
     return place_records(records, profiles).where(F.isnull("unplaced")).drop("unplaced")
 
@@ -80,13 +85,13 @@ def attribute_flows(records: DataFrame, configs: DataFrame) -> DataFrame:
     cells = subnets.groupBy("vpc_id", cell_of("block.start")).agg(nearby)
     own, cells = run_together(
         configs.sparkSession,
-        partial(broadcast_if_small, own.select("interface_id", "address", "vpc_id", *place, "cell_size")),
-        partial(broadcast_if_small, cells),
+        partial(SideTable, own.select("interface_id", "address", "vpc_id", *place, "cell_size")),
+        partial(SideTable, cells),
     )
     peer_subnet = F.get(F.filter("nearby", lambda subnet: ipv4.holds(subnet["block"], F.col("peer"))), 0)
     peer_place = (F.col("peer_subnet")[name].alias(f"peer_{name}") for name in place)
     return (
-        lookup(flows(records, own).select("*", cell_of("peer")), cells, ["vpc_id", "cell"], "left")
+        cells.join_to(flows(records, own).select("*", cell_of("peer")), ["vpc_id", "cell"], "left", ["event_id"])
         .withColumn("peer_subnet", peer_subnet)
         .select("event_id", "vpc_id", "interface_id", *place, "direction", "peer_addr", *peer_place)
     )

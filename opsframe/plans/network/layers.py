@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from opsframe.concurrency import run_together
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
-from opsframe.operators.joins import broadcast_if_small
+from opsframe.operators.joins import SideTable
 from opsframe.plans.network.attribution import (
     flow_packet,
     place_records,
     profiles_with,
     read_records_and_configs,
+    record_identity,
     stays_in_subnet,
 )
 from opsframe.plans.network.flow_records import flow_records, quarantine_invalid, tally
@@ -26,45 +27,53 @@ from opsframe.sources.tables import read_table
 ALLOWED = "allowed"
 
 
-class Firewall:
-    """The rules of all networks, prepared once for judging any number of batches of records."""
+class SecurityGroups:
+    """The group rules of all networks, prepared once for judging any number of batches of records."""
+
+    _profile_columns: tuple[str, ...] = ("vpc_id", "group_rules")
 
     def __init__(self, configs: DataFrame):
         peers = interfaces(configs).selectExpr("vpc_id", "address AS peer_addr", "group_ids AS peer_groups")
         self._profiles, self._peers = run_together(
-            configs.sparkSession,
-            partial(profiles_with, configs, "vpc_id", "subnet_block", "acl", "group_rules"),
-            partial(broadcast_if_small, peers),
+            configs.sparkSession, partial(profiles_with, configs, *self._profile_columns), partial(SideTable, peers)
         )
 
     def judge(self, records: DataFrame) -> DataFrame:
-        """The placed records with the `group_id` that allows them, if any, and the `outcome` of both layers.
+        """The placed records with the `group_id` that allows them, if any; meaningless where `unplaced` is set.
 
-        Each flow is judged alone, as if it opened a connection. Both columns mean nothing where `unplaced` is set.
+        Each flow is judged alone, as if it opened a connection.
         """
-        packet = flow_packet()
-        # The rule lists are used up here, so that they do not travel with every record into the next join.
-        checked = place_records(records, self._profiles).withColumns(
-            {
-                "offers": packet.offers(F.col("group_rules")),
-                "passes_acl": stays_in_subnet() | packet.passes_acl(F.col("acl")),
-            }
-        )
-        passes_group = F.isnotnull("group_id")
-        outcome = F.when(F.col("passes_acl"), F.when(passes_group, ALLOWED).otherwise("blocked_by_group")).otherwise(
-            F.when(passes_group, "blocked_by_acl").otherwise("blocked_by_both")
-        )
-        return (
-            checked.join(self._peers, ["vpc_id", "peer_addr"], "left")
-            .withColumn("group_id", allowing_group(F.col("offers"), F.col("peer_groups")))
-            .withColumn("outcome", outcome)
+        return self._with_allowing_group(place_records(records, self._profiles))
+
+    def _with_allowing_group(self, placed: DataFrame) -> DataFrame:
+        """The rule lists are used up first, so that they do not travel with every record into the next join."""
+        offered = placed.withColumn("offers", flow_packet().offers(F.col("group_rules")))
+        with_peers = self._peers.join_to(offered, ["vpc_id", "peer_addr"], "left", record_identity(placed))
+        return with_peers.withColumn("group_id", allowing_group(F.col("offers"), F.col("peer_groups")))
+
+
+class Firewall(SecurityGroups):
+    """The security groups together with the subnet rules."""
+
+    _profile_columns = (*SecurityGroups._profile_columns, "subnet_block", "acl")
+
+    def judge(self, records: DataFrame) -> DataFrame:
+        """As the security groups judge, and with the `outcome` of both layers."""
+        passes_acl = stays_in_subnet() | flow_packet().passes_acl(F.col("acl"))
+        checked = place_records(records, self._profiles).withColumn("passes_acl", passes_acl)
+        outcome = (
+            F.when(F.col("passes_acl") & F.isnotnull("group_id"), ALLOWED)
+            .when(F.col("passes_acl"), "blocked_by_group")
+            .when(F.isnotnull("group_id"), "blocked_by_acl")
+            .otherwise("blocked_by_both")
         )
+        return self._with_allowing_group(checked).withColumn("outcome", outcome)
 
 
 def group_verdicts(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Each flow's verdict by its interface's security groups, with the first group that allows it."""
     verdict = F.when(F.isnotnull("group_id"), ALLOW).otherwise(DENY).alias("verdict")
-    judged = Firewall(configs).judge(records).where(F.isnull("unplaced"))
+    judged = SecurityGroups(configs).judge(records).where(F.isnull("unplaced"))
     return judged.select("event_id", "interface_id", "direction", "group_id", verdict)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsframe.operators.compare import fingerprint
 from opsframe.operators.cooldown import MAX_FOLDED_EVENTS, apply_cooldown
 from opsframe.operators.graph import shortest_hops
-from opsframe.operators.joins import BROADCAST_SETTING, broadcast_if_small, lookup, tiled_join
+from opsframe.operators.joins import BROADCAST_SETTING, SideTable, lookup, tiled_join
 from opsframe.operators.ordering import Earlier, Total, first_in_groups, number_rows, scan_groups
 from opsframe.operators.percentiles import MAX_SORTED_IN_MEMORY, exact_percentile
 from opsframe.operators.periods import common_spans, streak
@@ -88,7 +88,15 @@ def test_a_hot_key_is_split_even_against_an_aggregate_of_itself(spark):
 @pytest.mark.parametrize(("limit", "strategy"), [("10000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
 def test_only_a_measured_small_side_is_broadcast(spark, limit, strategy):
     with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        assert strategy in plan_of(spark.range(10**9).join(broadcast_if_small(spark.range(100)), "id"))
+        assert strategy in plan_of(SideTable(spark.range(100)).join_to(spark.range(10**9), ["id"], "inner", ["id"]))
+
+
+def test_a_side_table_too_large_to_broadcast_spreads_a_hot_key(spark):
+    rows = [(number, "hot" if number % 10 else None) for number in range(1000)]
+    names = SideTable(frame(spark, "key string, name string", [("hot", "Hot"), ("unused", "Unused")]))
+    joined = names.join_to(frame(spark, "id int, key string", rows), ["key"], "left", salt_by=["id"])
+    assert tuples(joined, "id", "name") == [(number, key and "Hot") for number, key in rows]
+    assert largest_task_share(joined) < 0.6
 
 
 def test_tiled_join_spreads_one_key_and_loses_no_match(spark):

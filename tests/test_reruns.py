@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from opsframe.jobs import all_jobs
+from opsframe.operators.joins import SideTable
 from opsframe.plans.inventory.disks import inventory_scan_metrics
 from opsframe.plans.invocations.attempts import attempts
 from opsframe.plans.invocations.logs import structured_lines
@@ -60,7 +61,7 @@ def test_sweeping_the_swept_store_removes_nothing(spark, sample_dir, tmp_path):
 
     path = tmp_path / "retained_function_logs"
     store = Table(spark, path).read()
-    periods = retention_periods(read_table(spark, sample_dir, "resource_states"))
+    periods = SideTable(retention_periods(read_table(spark, sample_dir, "resource_states")))
     again = sweep(store, periods, store.selectExpr("max(ts)").first()[0], path)
     assert again.groupBy().sum("kept_rows", "expired_rows").first() == (kept, 0)
 
