@@ -30,7 +30,8 @@ def subnets(configs: DataFrame) -> DataFrame:
             entry["target"].alias("target"),
         )
 
-    return configs.select("vpc_id", F.inline("subnets")).withColumns(
+    listed = configs.select("vpc_id", F.inline("subnets")).repartition("subnet_id")
+    return listed.withColumns(
         {
             "subnet_block": ipv4.block("cidr"),
             "acl": F.sort_array(F.transform("acl", acl_rule)),
@@ -57,14 +58,16 @@ def interface_profiles(configs: DataFrame) -> DataFrame:
     """
     traffic = _traffic(F.struct("direction", "protocol", "from_port", "to_port"))
     rule = F.struct("group_id", "peer_group", *traffic, ipv4.block("cidr").alias("block"))
+    # The configuration compresses so well that Spark would take these sides for small ones and broadcast them.
     rules = (
         interfaces(configs)
         .select("interface_id", F.explode("group_ids").alias("group_id"))
-        .join(group_rules(configs).select("group_id", rule.alias("rule")), "group_id")
+        .join(group_rules(configs).select("group_id", rule.alias("rule")).hint("merge"), "group_id")
         .groupBy("interface_id")
         .agg(F.sort_array(F.collect_list("rule")).alias("group_rules"))
     )
-    return interfaces(configs).join(subnets(configs).drop("vpc_id"), "subnet_id").join(rules, "interface_id", "left")
+    in_subnet = interfaces(configs).join(subnets(configs).drop("vpc_id").hint("merge"), "subnet_id")
+    return in_subnet.join(rules, "interface_id", "left")
 
 
 def _traffic(rule: Column) -> list[Column]:
