@@ -26,9 +26,9 @@ def deliver(rows: DataFrame, target: Target, path: str, policy: RetryPolicy = Re
     accepted, unprocessed = Table(spark, f"{path}/accepted", schema), Table(spark, f"{path}/unprocessed", schema)
     sent = materialize(send_batches(absent_from(accepted, batched, ["seq"]), target, policy))
     run_together(
-        spark, partial(accepted.append, sent.where("accepted")), partial(
-            unprocessed.replace, sent.where("NOT accepted")
-        )
+        spark,
+        partial(accepted.append, sent.where("accepted")),
+        partial(unprocessed.replace, sent.where("NOT accepted")),
     )
     return batch_report(accepted.read().unionByName(unprocessed.read()), policy)
 
