@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -28,6 +30,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a scratch Parquet table, and let Spark free the shuffles that led to them.
+
+    This suits large or wide rows better than `materialize`: the files are compressed and can be read by column.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_root(spark)}/stage-{uuid.uuid4().hex}"
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder a job writes to: the one asked for, or a fresh one in shared scratch space."""
     return f"{scratch_root(spark)}/run-{uuid.uuid4().hex}" if output_dir is None else str(output_dir)
