@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opsframe.functions.columns import ColumnOrName, only_if
+from opsframe.functions.columns import ColumnOrName, as_column, let, only_if
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def parse(text: ColumnOrName) -> Column:
@@ -18,6 +20,27 @@ def parse(text: ColumnOrName) -> Column:
     return only_if(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def parse_as(text: ColumnOrName, sql_type: str) -> Column:
+    """The text as a list or map of `sql_type` if it is exactly one JSON value of that shape, else null.
+
+    Entries are parsed one by one, so the whole may be larger than a variant, and a map keeps repeated names.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"sealed":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    parsed = F.from_json(sealed, f"sealed map<string, {sql_type}>, broken string", _STRICT_JSON)
+
+    def unseal(outer: Column) -> Column:
+        is_whole = outer["broken"].isNull() & (F.map_keys(outer["sealed"]) == F.array(F.lit("value"), seal))
+        return F.when(is_whole, outer["sealed"]["value"])
+
+    return let(parsed, unseal)
+
+
+def is_unreadable_object(text: ColumnOrName) -> Column:
+    """Whether the text begins like a JSON object that `parse` refuses: a broken one, or one with a repeated name."""
+    return as_column(text).rlike(r"\A\s*\{") & parse(text).isNull()
+
+
 def members(document: ColumnOrName) -> Column:
     """The top-level members as a map from name to variant; null unless the document is an object."""
     return F.try_variant_get(document, "$", "map<string,variant>")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
+from opsframe.operators.joins import tiled_join
 from opsframe.scratch import materialize
 
 
@@ -13,17 +14,18 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """For edges (source, target): every pair of different nodes that a path connects, with its fewest `hops`.
 
     Once all distances up to d are known, a shortest path of up to 2d steps is one of exactly d steps followed by
-    a known one. Cycles only rediscover known pairs, so the search ends when no pair lies at distance d.
+    a known one. Cycles only rediscover known pairs, so the search ends when no pair lies at distance d. The paths
+    through a hub are joined in tiles, and each pass stores only the pairs that it adds.
     """
-    is_pair = F.col("source") != F.col("target")
-    paths = materialize(edges.where(is_pair).select("source", "target", F.lit(1).alias("hops")).distinct())
+    pair, is_pair = ["source", "target"], F.col("source") != F.col("target")
+    paths = found = materialize(edges.where(is_pair).select(*pair, F.lit(1).alias("hops")).distinct())
     depth = 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
+    while not (longest := found.where(F.col("hops") == depth)).isEmpty():
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + depth).alias("hops"))
-        extended = longest.select("source", F.col("target").alias("via")).join(onward, "via").where(is_pair)
-        found = paths.unionByName(extended.drop("via"))
-        paths = materialize(found.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        depth *= 2
+        extended = tiled_join(longest.select("source", F.col("target").alias("via")), onward, ["via"]).where(is_pair)
+        shortest = paths.unionByName(extended.drop("via")).groupBy(*pair).agg(F.min("hops").alias("hops"))
+        found = materialize(shortest.where(F.col("hops") > depth))
+        paths, depth = paths.union(found), 2 * depth
     return paths
 
 

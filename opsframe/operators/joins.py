@@ -1,8 +1,10 @@
 """Equi-joins that keep a hot key out of any single task."""
 
+from collections import Counter
 from collections.abc import Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ceil_div
@@ -12,8 +14,8 @@ BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
 TILE_ROWS = 256
 
 _DEFAULT_BROADCAST_BYTES = 128 * 1024**2
-_MAX_SALTS = 8
-_MAX_SALTED_BYTES = 4 * 1024**3
+_QUANTILES_PER_PARTITION = 4
+_MAX_QUANTILES = 20_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,9 +33,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 class SideTable:
     """A lookup table for a much larger input, computed and measured once so that its size can pick the join.
 
-    Spark's own estimate says little after an explode or an aggregate. A small table is broadcast. A larger one is
-    shuffled in several salted copies, which spreads a hot key of the input. The copies share a budget, so the
-    largest tables go once; beside those, a hot key is far beyond the size at which adaptive execution splits it.
+    Spark's own estimate says little after an explode or an aggregate. A small table is broadcast. For a larger one
+    the input's hot keys are measured first, and only their rows of the table are copied to several tasks.
     """
 
     def __init__(self, rows: DataFrame):
@@ -41,16 +42,44 @@ class SideTable:
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         size = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 1
         self._is_small = size <= limit
-        self._salts = max(1, min(_MAX_SALTS, _MAX_SALTED_BYTES // size))
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
         """Join `rows` with this table. `salt_by` names columns of `rows` that vary within a key."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(self._salts)))
+        salts = _salts_of_key(rows, keys)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+    def subset(self, rows: DataFrame) -> "SideTable":
+        """Some of this table's rows, already computed, as a lookup table that needs no measuring of its own."""
+        smaller = copy(self)
+        smaller.rows = rows
+        return smaller
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that equal a row of this table in all of its columns."""
+        return self.join_to(rows, self.rows.columns, "left_semi", salt_by=rows.columns).select(*rows.columns)
+
+
+def _salts_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to spread a row's key: one, or for a hot key a number that follows its share of the rows.
+
+    A key's share is how often its hash occurs among evenly spaced quantiles of all hashes. Those take one pass over
+    the key columns, in bounded memory, however many keys there are.
+    """
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = min(_QUANTILES_PER_PARTITION * partitions, _MAX_QUANTILES)
+    fractions = F.from_json(F.lit(str([(point + 0.5) / points for point in range(points)])), "array<double>")
+    quantiles = rows.agg(F.percentile_approx(key_hash, fractions, 4 * points)).first()[0] or []
+    hot = {value: count for value, count in Counter(quantiles).items() if count > 1}
+    if not hot:
+        return F.lit(1)
+    counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(list(hot)), counts[key_hash]).otherwise(1)
+
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys with many rows on both sides, where the matches themselves are the wanted result.

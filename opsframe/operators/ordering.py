@@ -84,6 +84,16 @@ def scan_groups(
     return sliced.drop(_SLICE, _INDEX)
 
 
+def scan_small_groups(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName], *steps: Step
+) -> DataFrame:
+    """`scan_groups` as a plain window, for groups that are known to fit one task."""
+    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    for step in steps:
+        rows = rows.withColumns({name: running.at_row(window, F.lit(None)) for name, running in step.items()})
+    return rows
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps, from `start`, with one range shuffle."""
     sliced = _sort_into_slices(rows, order_by)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PERIODS_AT_ONCE = 1440
+
 
 def run_id(series: Sequence[str], period: str) -> Column:
     """A value that the rows of a series share exactly while their period numbers are consecutive."""
@@ -30,8 +32,12 @@ def fill_gaps(rows: DataFrame, series: Sequence[str], period: str, distance: str
     The column `distance` counts the periods since the last real row and is 0 on real rows.
     """
     following = F.lead(period).over(Window.partitionBy(*series).orderBy(period))
-    spread = rows.withColumn("_gap", F.coalesce(following - F.col(period) - 1, F.lit(0))).withColumn(
-        distance, F.explode(F.sequence(F.expr("0L"), "_gap"))
+    # A gap is expanded a stretch at a time, so that one of many years never becomes a single array.
+    stretch_end = F.least(F.col("_stretch") + _PERIODS_AT_ONCE - 1, "_gap")
+    spread = (
+        rows.withColumn("_gap", F.coalesce(following - F.col(period) - 1, F.lit(0)))
+        .withColumn("_stretch", F.explode(F.sequence(F.expr("0L"), "_gap", F.lit(_PERIODS_AT_ONCE))))
+        .withColumn(distance, F.explode(F.sequence("_stretch", stretch_end)))
     )
     values = (name for name in rows.columns if name not in (*series, period))
     return spread.select(

@@ -13,10 +13,10 @@ def read_json_arrays(spark: SparkSession, path: str, first_seq: int = 1) -> Data
     """The entries of a file, folder or pattern as JSON text (`body`), numbered (`seq`) by file name and position.
 
     A missing path, or a file that is not exactly one JSON array, raises before any row is returned. An array
-    cannot be split, so each file is one task: supply a large load as many files.
+    cannot be split, so each file is one task, which holds it in memory: supply a large load as many files.
     """
     files = spark.read.text(path, wholetext=True)
-    entries = F.try_variant_get(documents.parse("value"), "$", "array<variant>")
+    entries = documents.parse_as("value", "array<variant>")
     parsed = compute_once(files.withColumn("file", F.col("_metadata.file_path")), "entries", entries)
     listed = materialize(
         parsed.select("file", F.isnotnull("entries").alias("is_array"), F.posexplode_outer("entries")).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsframe.operators.compare import fingerprint
 from opsframe.operators.cooldown import MAX_FOLDED_EVENTS, apply_cooldown
 from opsframe.operators.graph import shortest_hops
-from opsframe.operators.joins import BROADCAST_SETTING, SideTable, lookup, tiled_join
+from opsframe.operators.joins import BROADCAST_SETTING, SideTable, _salts_of_key, lookup, tiled_join
 from opsframe.operators.ordering import Earlier, Total, first_in_groups, number_rows, scan_groups
 from opsframe.operators.percentiles import MAX_SORTED_IN_MEMORY, exact_percentile
 from opsframe.operators.periods import common_spans, streak
@@ -99,6 +99,12 @@ def test_a_side_table_too_large_to_broadcast_spreads_a_hot_key(spark):
     assert largest_task_share(joined) < 0.6
 
 
+def test_only_the_rows_of_hot_keys_are_copied(spark):
+    keys = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    salts = dict(tuples(keys.distinct().select("key", _salts_of_key(keys, ["key"]))))
+    assert salts.pop(0) >= 5 and set(salts.values()) == {1}
+
+
 def test_tiled_join_spreads_one_key_and_loses_no_match(spark):
     left = [("hot", x // 2) for x in range(40)] + [("left only", 0), ("small", 1)]
     right = [("hot", y) for y in range(30)] + [("right only", 0), ("small", 2)]
