@@ -5,28 +5,30 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.functions.times import as_utc
-from opsframe.jobs import all_jobs
+from opsframe.jobs import Job, all_jobs
 from opsframe.session import build_session
+from opsframe.sinks.keyed import current_rows
 from opsframe.sinks.table import Table, publish
 
 _INSPECT = "inspect"
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose subcommands and options follow the jobs' signatures."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser whose subcommands and options follow the signatures of the jobs, by default those of the catalogue."""
     parser = argparse.ArgumentParser(prog="opsframe", description="Spark jobs for the data of a cloud estate.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command.set_defaults(function=function)
         command.add_argument("--result-table", help="also store the job's result as a table in this folder")
         _add_show_option(command)
 
@@ -41,33 +43,34 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen subcommand. Results may hold secrets, so rows are printed only on request."""
     options = dict(vars(arguments))
     name, show = options.pop("job"), options.pop("show")
-    result = _inspect_table(spark, **options) if name == _INSPECT else _run_job(spark, name, **options)
+    result = _inspect_table(spark, **options) if name == _INSPECT else _run_job(spark, **options)
     if show:
         result.show(show, truncate=False)
     else:
         print(f"{name}: {result.count()} rows")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Parse the command line and run one job; a failed job ends the process with an error."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="[%(levelname)s]\t%(asctime)s\t%(message)s")
     logging.getLogger("opsframe").setLevel(logging.INFO)
     with build_session(f"opsframe {arguments.job}") as spark:
         run(spark, arguments)
 
 
-def _run_job(spark: SparkSession, name: str, /, result_table: str | None, **options: object) -> DataFrame:
-    result = all_jobs()[name](spark, **options)
+def _run_job(spark: SparkSession, function: Job, result_table: str | None, **options: object) -> DataFrame:
+    result = function(spark, **options)
     return publish(result, result_table) if result_table else result
 
 
 def _inspect_table(spark: SparkSession, path: str, unused: bool) -> DataFrame:
     table = Table(spark, path)
-    print(f"version {table.version} of {table.committed_at:%Y-%m-%d %H:%M:%S} UTC: {table.schema.simpleString()}")
+    rows = current_rows(spark, path)
+    print(f"version {table.version} of {table.committed_at:%Y-%m-%d %H:%M:%S} UTC: {rows.schema.simpleString()}")
     for folder in table.unused_folders() if unused else ():
         print(f"unused: {folder}")
-    return table.read()
+    return rows
 
 
 def _add_show_option(command: argparse.ArgumentParser) -> None:

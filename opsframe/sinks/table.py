@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsframe.functions.times import utc_now
+from opsframe.operators.summary import summary_frame
 from opsframe.sinks.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ BUCKETS_SETTING = "spark.opsframe.table.buckets"
 MAX_FOLDERS_PER_PART = 32
 
 _MIN_BUCKETS = 8
+_BUCKET_BYTES = 4 * 1024**3
 _PART = "part"
 
 Marks = Mapping[str, Any]
@@ -56,12 +58,20 @@ def by_day(column: str, gather: bool = True) -> Layout:
 EVENT_LOG = by_day("ts", gather=False)
 
 
-def by_bucket(spark: SparkSession, *columns: str, sort_by: Sequence[str] = ()) -> Layout:
-    """One part per hash bucket. With `sort_by`, files hold disjoint key ranges that a lookup can skip."""
-    buckets = spark.conf.get(BUCKETS_SETTING, str(max(spark.sparkContext.defaultParallelism, _MIN_BUCKETS)))
+def by_bucket(spark: SparkSession, *columns: str, sort_by: Sequence[str] = (), table_bytes: int = 0) -> Layout:
+    """One part per hash bucket, and enough of them for a table of `table_bytes`.
+
+    With `sort_by`, files hold disjoint key ranges that a lookup can skip, also once the table has outgrown that size.
+    """
+    buckets = spark.conf.get(BUCKETS_SETTING, str(max(table_bytes // _BUCKET_BYTES, _MIN_BUCKETS)))
     return Layout(f"pmod(xxhash64({', '.join(columns)}), {int(buckets)})", sort_by, gather=True)
 
 
+def by_value(column: str, sort_by: Sequence[str] = ()) -> Layout:
+    """One part per value of a column that has at most some thousands. A value's hash names its part."""
+    return Layout(f"hex(xxhash64({column}))", sort_by, gather=True)
+
+
 class Table:
     """A handle on the table at `path`, as of its latest commit.
 
@@ -103,10 +113,14 @@ class Table:
         """The UTC time of this version."""
         return datetime.fromisoformat(self._commit["committed_at"])
 
-    def create(self) -> "Table":
+    def folder_count(self, parts: Collection[str] | None = None) -> int:
+        """The most writes that any one of the given parts, or of all, is made of."""
+        return max((len(self._folders.get(part, ())) for part in (self.parts if parts is None else parts)), default=0)
+
+    def create(self, marks: Marks | None = None) -> "Table":
         """Commit the empty table unless it exists."""
         if not self.exists:
-            self._publish({}, None)
+            self._publish({}, marks)
         return self
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -132,9 +146,16 @@ class Table:
         return sorted(name for (name,) in names if name in self._folders)
 
     def append(
-        self, rows: DataFrame, marks: Marks | None = None, verify: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        squash: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add rows. `verify` sees them as written and can stop the commit by raising."""
+        """Add rows. `verify` sees them as written and can stop the commit by raising.
+
+        A part that has come to consist of many writes is compacted, and `squash` may then drop rows from it.
+        """
         written = self._write(rows)
         if verify is not None:
             verify(self._scan(list(written.values())))
@@ -143,7 +164,7 @@ class Table:
             self._publish({**self._folders, **grown}, marks)
         fragmented = [part for part, folders in self._folders.items() if len(folders) > MAX_FOLDERS_PER_PART]
         if fragmented:
-            self.replace(self.read(fragmented), fragmented)
+            self.replace(squash(self.read(fragmented)), fragmented)
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, marks: Marks | None = None) -> None:
         """Drop the given parts, or all of them, and add the rows, in one commit."""
@@ -227,5 +248,13 @@ def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     return table.read()
 
 
+def list_superseded(spark: SparkSession, path: str) -> None:
+    """Store in the table `<path>_superseded` the folders that may still hold rows which were meant to be destroyed."""
+    folders = Table(spark, path).unused_folders()
+    publish(summary_frame(spark, zip(folders), "folder string"), f"{path}_superseded")
+    if folders:
+        logger.warning("%d folders of %s still hold removed rows; see %s_superseded", len(folders), path, path)
+
+
 def _commit_name(version: int) -> str:
     return f"commits/{version:08d}.json"

@@ -11,9 +11,10 @@ from opsframe.operators.constraints import CheckFailed, expect_equal
 from opsframe.scratch import CHECKPOINT_SETTING, output_folder, scratch_root
 from opsframe.sinks import table as table_module
 from opsframe.sinks.dump import restore_dump, write_dump
+from opsframe.sinks.keyed import KeyedTable, current_rows
 from opsframe.sinks.merge import insert_absent, upsert
 from opsframe.sinks.snapshot import restore_snapshot, snapshot_id, take_snapshot
-from opsframe.sinks.table import BUCKETS_SETTING, Table, by_bucket, by_day
+from opsframe.sinks.table import BUCKETS_SETTING, Table, by_bucket, by_day, list_superseded, publish
 from tests.support import at, frame, plan_of, settings, tuples
 
 EVENTS = "id bigint, ts timestamp_ntz, note string"
@@ -84,6 +85,33 @@ def test_many_small_appends_are_compacted(spark, events, monkeypatch):
     assert (events.read().count(), len(events.read().inputFiles())) == (5, 2)
 
 
+def test_a_keyed_table_appends_only_what_differs_and_compacts_its_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PART", 2)
+    table = KeyedTable(spark, tmp_path, EVENTS, ["id"], by_day("ts"))
+    table.put(frame(spark, EVENTS, [(1, at(), "a"), (2, at(), "b"), (3, at(), None), (4, at(), "d")]))
+    assert "Exchange" not in plan_of(table.read())
+
+    table.sync(table.matching(spark.range(4)), frame(spark, EVENTS, [(1, at(), "changed"), (3, at(), None)]))
+    assert tuples(current_rows(spark, tmp_path), "id", "note") == [(1, "changed"), (3, None), (4, "d")]
+    assert table.log.read().count() == 6
+
+    table.put(frame(spark, EVENTS, [(4, at(), "again")]))
+    assert tuples(KeyedTable(spark, tmp_path).log.read(), "id", "note") == [(1, "changed"), (3, None), (4, "again")]
+
+
+def test_folders_that_still_hold_removed_rows_are_listed(spark, tmp_path):
+    for count in (5, 3):
+        publish(spark.range(count), tmp_path / "kept")
+    list_superseded(spark, tmp_path / "kept")
+    ((folder,),) = tuples(Table(spark, tmp_path / "kept_superseded").read())
+    assert spark.read.parquet(folder).count() == 5
+
+
+def test_a_larger_table_gets_more_buckets(spark):
+    assert by_bucket(spark, "id").part_sql.endswith(", 8)")
+    assert by_bucket(spark, "id", table_bytes=1024**4).part_sql.endswith(", 256)")
+
+
 def test_the_latest_version_is_found_among_many(spark, events, tmp_path):
     for number in range(20):
         events.truncate({"number": number})
