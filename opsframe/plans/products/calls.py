@@ -57,6 +57,7 @@ def decode_calls(calls: DataFrame, *call_types: str) -> DataFrame:
         "call_type",
         *_TEXTS,
         *(F.col(column).try_cast(number.sql_type) for column, number in _NUMBERS.items()),
+        F.octet_length("price").alias("price_bytes"),
         _item_bytes().alias("item_bytes"),
         "reason",
         F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
@@ -78,17 +79,18 @@ def read_valid_calls(spark: SparkSession, data_dir: str, *call_types: str) -> Da
     return valid_calls(decode_calls(read_table(spark, data_dir, "product_calls"), *call_types))
 
 
-def read_item_files(spark: SparkSession, path: str, first_seq: int = 1) -> DataFrame:
+def read_item_files(spark: SparkSession, path: str) -> DataFrame:
     """The items of JSON array files as load calls. A missing or invalid file raises."""
-    return read_json_arrays(spark, path, first_seq).select("seq", F.lit("load").alias("call_type"), "body")
+    return read_json_arrays(spark, path).select("seq", F.lit("load").alias("call_type"), "body")
 
 
 def image_bytes(image: Column) -> Column:
-    """The size of the item with a row's key and these typed attributes, for items that no single body describes."""
+    """The size of a row's key and these typed attributes; `price_bytes` is the length of the price as written."""
     names = {**_TEXTS, **{column: number.attribute for column, number in _NUMBERS.items()}}
     values = {column: F.col(column) if column in KEY else image[column] for column in (*KEY, *ATTRIBUTES)}
-    named = (F.concat(F.lit(names[column]), value.cast("string")) for column, value in values.items())
-    return F.when(image.isNotNull(), F.octet_length(F.concat_ws("", *named)).cast("long"))
+    sizes = {column: F.octet_length(value.cast("string")) for column, value in values.items()}
+    sizes["price"] = image["price_bytes"]
+    return sum(F.coalesce(size + len(names[column]), F.expr("0L")) for column, size in sizes.items())
 
 
 def _first_defect() -> Column:

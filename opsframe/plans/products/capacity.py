@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.columns import ceil_div, zero_sum
 from opsframe.jobs import job
 from opsframe.operators.summary import summary_frame, union_all
-from opsframe.plans.products.calls import KEY, image_bytes, read_valid_calls
+from opsframe.plans.products.calls import KEY, read_valid_calls
 from opsframe.plans.products.changes import WRITES, read_loaded_items, replay
 from opsframe.plans.products.reads import STANDARD_QUERIES, KeyQuery, is_low_stock, scanned_entries
 from opsframe.plans.products.store import PRICE_INDEX
@@ -66,7 +66,7 @@ def call_capacity(replayed: DataFrame) -> DataFrame:
     A call pays for the larger of the item's old and new image, and for one unit even if it fails or finds nothing.
     The price index pays once if an entry changes in place, and for both the old and the new entry if it moves.
     """
-    old_bytes, new_bytes = F.col("old_bytes"), F.col("new_bytes")
+    old_bytes, new_bytes = F.col("before.item_bytes"), F.col("after.item_bytes")
     paid_bytes = F.greatest(old_bytes, new_bytes, F.lit(1))
 
     def entry_units(price: str, size: Column) -> Column:
@@ -78,16 +78,11 @@ def call_capacity(replayed: DataFrame) -> DataFrame:
         .otherwise(entry_units("before.price", old_bytes) + entry_units("after.price", new_bytes))
     )
     is_read = F.col("call_type") == "get"
-    sizes = {"old_bytes": image_bytes(F.col("before")), "new_bytes": image_bytes(F.col("after"))}
-    return (
-        replayed.withColumns(sizes)
-        .groupBy("call_type")
-        .agg(
-            F.count("*").alias("calls"),
-            zero_sum(F.when(is_read, ceil_div(paid_bytes, READ_UNIT_BYTES) * EVENTUAL_READ_FACTOR)).alias("read_units"),
-            zero_sum(F.when(~is_read, ceil_div(paid_bytes, WRITE_UNIT_BYTES))).alias("table_write_units"),
-            F.sum(index_units).alias("index_write_units"),
-        )
+    return replayed.groupBy("call_type").agg(
+        F.count("*").alias("calls"),
+        zero_sum(F.when(is_read, ceil_div(paid_bytes, READ_UNIT_BYTES) * EVENTUAL_READ_FACTOR)).alias("read_units"),
+        zero_sum(F.when(~is_read, ceil_div(paid_bytes, WRITE_UNIT_BYTES))).alias("table_write_units"),
+        F.sum(index_units).alias("index_write_units"),
     )
 
 

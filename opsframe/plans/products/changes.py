@@ -8,6 +8,7 @@ whether it fails, depends only on the last reset. That turns the replay into agg
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
@@ -17,7 +18,8 @@ from opsframe.scratch import materialize
 RESETS = ("load", "put", "delete")
 WRITES = (*RESETS, "update")
 
-_SETTABLE = [name for name in ATTRIBUTES if name != "stock"]
+_SIZED = [*ATTRIBUTES, "price_bytes"]
+_SETTABLE = [name for name in _SIZED if name != "stock"]
 
 
 def valid_writes(decoded: DataFrame) -> DataFrame:
@@ -58,22 +60,26 @@ def final_items(current_writes: DataFrame) -> DataFrame:
     items = applied.groupBy(*KEY).agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name) for name in _SETTABLE),
         (F.max(F.when(~is_update, F.col("stock"))) - taken).alias("stock"),
-        F.when(~F.bool_or(is_update), F.max("item_bytes")).alias("item_bytes"),
+        zero_sum(F.when(~is_update, _other_bytes())).alias("other_bytes"),
         F.max("seq").alias("seq"),
     )
-    size = F.coalesce("item_bytes", image_bytes(F.struct(*ATTRIBUTES)))
+    size = image_bytes(F.struct(*_SIZED)) + F.col("other_bytes")
     return items.select(*KEY, *ATTRIBUTES, size.alias("item_bytes"), "seq")
 
 
 def failed_updates(writes: DataFrame) -> DataFrame:
-    """The `seq` of every update whose decrement found no stock."""
+    """The key and `seq` of every update whose decrement found no stock."""
     relevant = writes.where(_is_reset() | F.isnotnull("decrement"))
     narrow = relevant.select(*KEY, "seq", "call_type", "stock", "decrement")
-    return scan_groups(narrow, KEY, ["seq"], {"has_stock": _stock_left_by_last_reset()}).where(_fails()).select("seq")
+    scanned = scan_groups(narrow, KEY, ["seq"], {"has_stock": _stock_left_by_last_reset()})
+    return scanned.where(_fails()).select(*KEY, "seq")
 
 
 def replay(calls: DataFrame) -> DataFrame:
-    """Each call with whether it `failed` and its item's attributes `before` and `after` it, null while absent."""
+    """Each call with whether it `failed` and its item `before` and `after` it, null while absent.
+
+    An item has its typed attributes and `item_bytes`, which also counts any others that its last put gave it.
+    """
     kind = F.col("call_type")
     applies = (kind == "update") & ~_fails()
     emptied_by_delete = {name: F.when(kind != "delete", F.col(name)) for name in ATTRIBUTES}
@@ -84,11 +90,12 @@ def replay(calls: DataFrame) -> DataFrame:
     item_history = {
         "existed": Earlier(F.when(_is_reset() | applies, kind != "delete")),
         "stock_plus_taken": Earlier(F.when(_is_reset(), F.col("stock") + F.col("taken"))),
+        "other_bytes": Earlier(F.when(_is_reset(), F.when(kind == "delete", 0).otherwise(_other_bytes()))),
     }
     for name in _SETTABLE:
         # The struct lets a reset to "no value" count as the latest value too.
         item_history[f"old_{name}"] = Earlier(F.when(_is_reset() | (applies & F.isnotnull(name)), F.struct(name)))
-    calls = materialize(calls.drop("item_bytes").withColumns(emptied_by_delete))
+    calls = materialize(calls.withColumns(emptied_by_delete))
     scanned = scan_groups(calls, KEY, ["seq"], stock_history, item_history)
 
     stock_after = F.when(F.col("has_stock"), F.col("stock_plus_taken") - F.col("taken"))
@@ -96,7 +103,7 @@ def replay(calls: DataFrame) -> DataFrame:
     old = {name: F.col(f"old_{name}.{name}") for name in _SETTABLE}
     before = F.when(F.col("existed"), _image(stock=stock_after + own_decrement, **old))
     updated = _image(stock=stock_after, **{name: F.coalesce(name, old[name]) for name in _SETTABLE})
-    after = F.when(kind == "delete", None).when(_is_reset(), F.struct(*ATTRIBUTES)).when(applies, updated)
+    after = F.when(kind == "delete", None).when(_is_reset(), F.struct(*ATTRIBUTES, "item_bytes")).when(applies, updated)
     return scanned.select(
         "seq", kind, *KEY, _fails().alias("failed"), before.alias("before"), after.otherwise(before).alias("after")
     )
@@ -116,7 +123,13 @@ def call_responses(replayed: DataFrame) -> DataFrame:
 
 
 def _image(**values: Column) -> Column:
-    return F.struct(*(values[name].alias(name) for name in ATTRIBUTES))
+    size = image_bytes(F.struct(*(values[name].alias(name) for name in _SIZED))) + F.coalesce("other_bytes", F.lit(0))
+    return F.struct(*(values[name].alias(name) for name in ATTRIBUTES), size.alias("item_bytes"))
+
+
+def _other_bytes() -> Column:
+    """The part of a put's size that its typed columns do not account for. No update changes it."""
+    return F.col("item_bytes") - image_bytes(F.struct(*_SIZED))
 
 
 def _is_reset() -> Column:

@@ -8,11 +8,13 @@ from opsframe.jobs import job
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
 from opsframe.operators.summary import summary_frame
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, read_item_files
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, read_item_files, valid_calls
+from opsframe.plans.products.changes import WRITES, final_items, since_last_reset
 from opsframe.plans.products.reads import is_low_stock
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
 from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.batched import RetryPolicy
+from opsframe.sinks.table import Table
 from opsframe.sources.tables import read_table
 
 _CHANGES = ("put", "update", "delete")
@@ -44,16 +46,29 @@ def clean_up(store: ProductStore) -> DataFrame:
 
 
 def check_lifecycle(store: ProductStore, calls: DataFrame) -> DataFrame:
-    """Load, change and empty one store, counting from storage after each stage. A failed check raises."""
+    """Take one store from empty through load, changes and cleanup, counting from storage. A failed check raises.
+
+    Each stage's figures are committed when it ends, and a run that follows a stopped one resumes from them.
+    """
+    progress = Table(store.spark, f"{store.path}/lifecycle_progress", _STAGE_SCHEMA)
+    stages = {row.stage: tuple(row) for row in progress.read().collect()}
+    if not stages:
+        store.clear()
     store.add_index(PRICE_INDEX)
-    stages = []
-    for stage, call_types, run in (("load", ["load"], store.load), ("changes", _CHANGES, store.apply)):
-        decoded = _decoded(calls, *call_types)
-        run(decoded)
-        stages.append((stage, *decoded.agg(F.count("*"), F.count("reason")).first(), *_stored_counts(store)))
+    decoded = _decoded(calls, *WRITES)
+    for stage, call_types, so_far in (("load", ["load"], ["load"]), ("changes", _CHANGES, WRITES)):
+        if stage not in stages:
+            offered = decoded.where(F.col("call_type").isin(*call_types))
+            store.apply(offered)
+            counts = _stored_counts(store)
+            replayed = final_items(since_last_reset(valid_calls(decoded).where(F.col("call_type").isin(*so_far))))
+            expect_equal(f"items stored after the stage {stage}", counts[0], replayed.count())
+            stages[stage] = stage, *offered.agg(F.count("*"), F.count("reason")).first(), *counts
+            progress.append(summary_frame(store.spark, [stages[stage]], _STAGE_SCHEMA))
     clean_up(store)
-    stages.append(("cleanup", 0, 0, *_stored_counts(store)))
-    return summary_frame(store.spark, stages, _STAGE_SCHEMA)
+    cleanup = "cleanup", 0, 0, *_stored_counts(store)
+    progress.truncate()
+    return summary_frame(store.spark, [stages["load"], stages["changes"], cleanup], _STAGE_SCHEMA)
 
 
 def _decoded(calls: DataFrame, *call_types: str) -> DataFrame:
@@ -61,7 +76,7 @@ def _decoded(calls: DataFrame, *call_types: str) -> DataFrame:
 
 
 def _structure(store: ProductStore) -> dict:
-    tables = {"items": store.items, **{index.name: table for index, table in store.indexes.items()}}
+    tables = {"items": store.items.log, **{index.name: table.log for index, table in store.indexes.items()}}
     return {name: (table.schema, table.layout.part_sql, list(table.layout.sort_by)) for name, table in tables.items()}
 
 
@@ -77,9 +92,14 @@ def _stored_counts(store: ProductStore) -> tuple[int, int, int]:
 def product_bulk_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, item_files: str | None = None
 ) -> DataFrame:
-    """Validate and load the items of the load calls, or of the JSON array files at `item_files`."""
+    """Validate and load the items of the load calls, or of the JSON array files at `item_files`.
+
+    Items from files have no `seq` of their own, so they are numbered after all that the store has seen.
+    """
     calls = read_item_files(spark, item_files) if item_files else read_table(spark, data_dir, "product_calls")
     store = ProductStore(spark, output_folder(spark, output_dir))
+    if item_files:
+        calls = calls.withColumn("seq", F.col("seq") + store.last_seq())
     store.load(_decoded(calls, "load"))
     return store.items.read().select(*KEY, *ATTRIBUTES, "item_bytes")
 

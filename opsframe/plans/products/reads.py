@@ -11,11 +11,12 @@ from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import number_in_groups
 from opsframe.operators.summary import union_all
-from opsframe.plans.products.calls import KEY, read_valid_calls
+from opsframe.plans.products.calls import KEY, decode_calls, read_valid_calls
 from opsframe.plans.products.changes import read_loaded_items
 from opsframe.plans.products.store import PRICE_INDEX, Index, ProductStore
 from opsframe.scratch import materialize, output_folder
-from opsframe.sinks.table import Table
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sources.tables import read_table
 
 LOW_STOCK = 10
 PAGE_SIZE = 3
@@ -73,11 +74,12 @@ def scanned_entries(entries: DataFrame, index: Index, query: KeyQuery) -> DataFr
     return one_more.orderBy(*order).limit(query.limit)
 
 
-def run_queries(table: Table, index: Index, queries: Sequence[KeyQuery], shown: Sequence[str] = _SHOWN) -> DataFrame:
+def run_queries(
+    table: KeyedTable, index: Index, queries: Sequence[KeyQuery], shown: Sequence[str] = _SHOWN
+) -> DataFrame:
     """Answer queries from a stored index: `query_no`, `position`, the `shown` attributes and `has_more`.
 
-    A query opens only the bucket of its hash key. The files there are sorted, so the pushed-down key skips the
-    other hash keys. Attributes outside a query's projection are null.
+    A query opens only the folder of its hash key. Attributes outside a query's projection are null.
     """
 
     def answer(number: int, query: KeyQuery) -> DataFrame:
@@ -150,9 +152,9 @@ def scan(items: DataFrame, condition: Column) -> DataFrame:
 
 @job
 def product_index_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the loaded items with their price index and run the six standard key queries on it."""
+    """Apply the loads, index the stored items by price and run the six standard key queries on that index."""
     store = ProductStore(spark, output_folder(spark, output_dir))
-    store.write(materialize(read_loaded_items(spark, data_dir)))
+    store.apply(materialize(decode_calls(read_table(spark, data_dir, "product_calls"), "load")))
     return run_queries(store.add_index(PRICE_INDEX), PRICE_INDEX, STANDARD_QUERIES)
 
 

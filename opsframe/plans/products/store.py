@@ -1,5 +1,6 @@
 """The stored product table and the secondary indexes that follow it."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -8,30 +9,37 @@ from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
 from opsframe.operators.constraints import expect_equal
-from opsframe.operators.joins import lookup
+from opsframe.operators.joins import SideTable, lookup
 from opsframe.plans.products.calls import KEY, invalid_calls, valid_calls
-from opsframe.plans.products.changes import failed_updates, final_items, latest_items, since_last_reset, valid_writes
+from opsframe.plans.products.changes import failed_updates, final_items, since_last_reset, valid_writes
 from opsframe.scratch import materialize
 from opsframe.sinks.files import Folder
-from opsframe.sinks.merge import insert_absent, upsert
-from opsframe.sinks.table import Marks, Table, by_bucket
-
-ITEM_SCHEMA = """
-    product_id string, category string, price decimal(18,2), stock bigint, name string, description string,
-    genre string, item_bytes bigint, seq bigint"""
+from opsframe.sinks.journal import record_calls
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.merge import insert_absent
+from opsframe.sinks.table import Table, by_bucket, by_value
+
+_KEY_SCHEMA = "product_id string, category string"
+ITEM_SCHEMA = f"""
+    {_KEY_SCHEMA}, price decimal(18,2), stock bigint, name string, description string, genre string,
+    item_bytes bigint, seq bigint"""
 QUARANTINE_SCHEMA = "seq bigint, call_type string, reason string, body string"
 
-_APPLIED_THROUGH = "applied_through_seq"
+_JOURNAL_SCHEMA = f"{ITEM_SCHEMA}, call_type string, decrement bigint, price_bytes int"
 _DEFINITION = "index"
 
 
 @dataclass(frozen=True)
 class Index:
-    """A second copy of the items, filed by `hash_key` and sorted by `range_key`. Items without them stay out."""
+    """A second copy of the items, filed by `hash_key` and sorted by `range_key`. Items without them stay out.
+
+    Each value of the hash key gets a folder of its own. With `many_values`, over some thousands, they share buckets.
+    """
 
     name: str
     hash_key: str
     range_key: str | None = None
+    many_values: bool = False
 
     @property
     def order(self) -> list[str]:
@@ -49,90 +57,87 @@ GENRE_INDEX = Index("genre", hash_key="genre")
 
 
 class ProductStore:
-    """The tables `items` and `quarantine` in one folder, with any indexes that were added under `indexes`.
+    """The tables of one folder: `items`, their `indexes`, the `journal` of writes, `failed_updates` and `quarantine`.
 
-    Every change commits the indexes first and the items last. A run that stops in between still finds the old
-    items when it is repeated, and so brings the indexes to the same state again. The methods read their input more
-    than once, so pass it materialized.
+    Every write goes into the journal, and the other tables are then derived from it for the keys that were offered.
+    So calls take effect in `seq` order whichever job brings them, in any order and however often, and a run that
+    stopped is completed by repeating it. The methods read their input more than once, so pass it materialized.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.items = Table(spark, f"{path}/items", ITEM_SCHEMA, by_bucket(spark, "product_id")).create()
+        self.items = self._open_items()
+        self.journal = Table(spark, f"{path}/journal", _JOURNAL_SCHEMA)
+        self.failed_updates = KeyedTable(spark, f"{path}/failed_updates", f"{_KEY_SCHEMA}, seq bigint", [*KEY, "seq"])
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
-        found = (Table(spark, f"{path}/indexes/{name}", ITEM_SCHEMA) for name in Folder(spark, path).entries("indexes"))
-        self.indexes = {Index(**table.marks[_DEFINITION]): table for table in found if table.exists}
+        names = Folder(spark, path).entries("indexes")
+        found = (KeyedTable(spark, f"{path}/indexes/{name}", ITEM_SCHEMA) for name in names)
+        self.indexes = {Index(**table.log.marks[_DEFINITION]): table for table in found if table.log.exists}
 
-    def add_index(self, index: Index) -> Table:
+    def add_index(self, index: Index) -> KeyedTable:
         """Build an index from the stored items unless it exists. From then on it follows every change."""
         if index not in self.indexes:
-            layout = by_bucket(self.spark, index.hash_key, sort_by=[index.hash_key, *index.order])
-            table = Table(self.spark, f"{self.path}/indexes/{index.name}", ITEM_SCHEMA, layout)
-            table.replace(index.entries(self.items.read()), marks={_DEFINITION: asdict(index)})
+            order, key = [index.hash_key, *index.order], list(dict.fromkeys([index.hash_key, *KEY]))
+            shared = by_bucket(self.spark, index.hash_key, sort_by=order)
+            layout = shared if index.many_values else by_value(index.hash_key, order)
+            table = KeyedTable(self.spark, f"{self.path}/indexes/{index.name}", ITEM_SCHEMA, key, layout)
+            table.put(index.entries(self.items.read()), {_DEFINITION: asdict(index)})
             self.indexes[index] = table
         return self.indexes[index]
 
     def get(self, product_id: str, category: str) -> DataFrame:
-        """The item with that key, or no row; reads one bucket."""
+        """The item with that key, or no row; reads one bucket, whose files are sorted by key."""
         return self.items.read_key(product_id=product_id, category=category)
 
     def load(self, decoded: DataFrame) -> None:
-        """Upsert decoded load calls, quarantine the invalid ones and check that every valid key is stored once."""
-        loaded = materialize(latest_items(valid_calls(decoded)))
-        *_, expected = run_together(
-            self.spark,
-            partial(self.write, loaded),
-            partial(self.set_aside, invalid_calls(decoded)),
-            valid_calls(decoded).select(*KEY).distinct().count,
-        )
-        expect_equal("items stored for the loaded keys", self._stored(loaded.select(*KEY)).count(), expected)
+        """Apply decoded load calls, and check that each valid key is stored once unless some call has deleted it."""
+        self.apply(decoded)
+        deletes = self.journal.read().where("call_type = 'delete'").select(*KEY)
+        keys = lookup(valid_calls(decoded).select(*KEY).distinct(), deletes, KEY, "left_anti")
+        found = lookup(self.items.read(), keys, KEY, "left_semi")
+        expect_equal("items stored for the loaded keys", *run_together(self.spark, found.count, keys.count))
 
     def apply(self, decoded: DataFrame) -> None:
-        """Apply decoded calls in `seq` order, and quarantine invalid ones and failed updates.
+        """Apply decoded calls and quarantine the invalid ones. Only the rows that change are written.
 
-        The table remembers the highest `seq` applied and skips calls up to it, so a rerun decrements nothing twice.
-        Successive runs must therefore bring ascending ranges of `seq`; the streaming job takes any order.
+        A late call can make a later update fail, or succeed after all; `failed_updates` follows that too.
         """
-        applied_through = self.items.marks.get(_APPLIED_THROUGH)
-        if applied_through is not None:
-            decoded = decoded.where(F.col("seq") > applied_through)
-        last_seq = decoded.agg(F.max("seq")).first()[0]
-        if last_seq is None:
-            return
         writes = valid_writes(decoded)
-        old = materialize(self._stored(writes.select(*KEY).distinct()))
-        history = writes.unionByName(old.withColumn("call_type", F.lit("put")), allowMissingColumns=True)
-
-        def quarantine() -> None:
-            failed = failed_updates(history).withColumns({"call_type": F.lit("update"), "reason": F.lit("no_stock")})
-            self.set_aside(invalid_calls(decoded).unionByName(failed, allowMissingColumns=True))
+        history, _ = run_together(
+            self.spark,
+            partial(record_calls, self.journal, writes, KEY),
+            partial(insert_absent, self.quarantine, invalid_calls(decoded), ["seq", "reason", "body"]),
+        )
+        size, decrements = history.agg(F.sum("item_bytes"), F.count("decrement")).first()
+        if not self.items.log.exists:
+            self.items = self._open_items(size or 0)
+        items = materialize(final_items(since_last_reset(history)))
+        derived = {table: partial(index.entries, items) for index, table in self.indexes.items()}
+        derived[self.items] = lambda: items
+        if decrements:
+            derived[self.failed_updates] = partial(failed_updates, history)
+        self._follow(writes.select(*KEY).distinct(), derived)
+
+    def last_seq(self) -> int:
+        """The highest `seq` of any write so far, or 0."""
+        return self.journal.read().agg(F.max("seq")).first()[0] or 0
 
-        _, items = run_together(self.spark, quarantine, lambda: materialize(final_items(since_last_reset(history))))
-        self._replace(old, items, {_APPLIED_THROUGH: last_seq})
+    def clear(self) -> None:
+        """Delete every item and index entry and forget their history; the tables, schemas and layouts stay."""
+        self.journal.truncate()
+        for table in (self.failed_updates, *self.indexes.values(), self.items):
+            table.log.truncate()
 
-    def write(self, items: DataFrame, keys: DataFrame | None = None) -> None:
-        """Store the items in the table and its indexes. Those of the distinct `keys` that have no item are deleted."""
-        old = self._stored(items.select(*KEY) if keys is None else keys)
-        self._replace(materialize(old) if self.items.parts else old, items)
+    def _open_items(self, table_bytes: int = 0) -> KeyedTable:
+        layout = by_bucket(self.spark, "product_id", sort_by=KEY, table_bytes=table_bytes)
+        return KeyedTable(self.spark, f"{self.path}/items", ITEM_SCHEMA, KEY, layout)
 
-    def set_aside(self, calls: DataFrame) -> None:
-        """Quarantine calls, each once however often it is offered."""
-        insert_absent(self.quarantine, calls, ["seq", "reason", "body"])
+    def _follow(self, keys: DataFrame, derived: dict[KeyedTable, Callable[[], DataFrame]]) -> None:
+        """Make each table hold, for the given keys, what its function derives."""
+        scope = SideTable(keys) if any(table.log.parts for table in derived) else None
 
-    def clear(self) -> None:
-        """Delete every item and index entry; the tables, their schemas and their layouts stay."""
-        for table in self.indexes.values():
-            table.truncate()
-        self.items.truncate({_APPLIED_THROUGH: None})
-
-    def _replace(self, old: DataFrame, new: DataFrame, marks: Marks | None = None) -> None:
-        """The old images tell where their index entries lie, so only those buckets and the new ones are rewritten."""
-        moves = (
-            partial(upsert, table, index.entries(new), KEY, index.entries(old)) for index, table in self.indexes.items()
-        )
-        run_together(self.spark, *moves)
-        upsert(self.items, new, KEY, old, marks)
+        def follow(table: KeyedTable) -> None:
+            table.sync(table.read(narrow=scope.narrow) if scope else table.read(), derived[table]())
 
-    def _stored(self, keys: DataFrame) -> DataFrame:
-        return lookup(self.items.read(self.items.parts_of(keys)), keys, KEY, "left_semi")
+        run_together(self.spark, *(partial(follow, table) for table in derived))

@@ -1,49 +1,22 @@
 """The stream of calls to the product table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from opsframe.concurrency import run_together
 from opsframe.jobs import job
-from opsframe.operators.joins import lookup
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, invalid_calls
-from opsframe.plans.products.changes import final_items, since_last_reset, valid_writes
-from opsframe.plans.products.store import ITEM_SCHEMA, ProductStore
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls
+from opsframe.plans.products.store import ProductStore
 from opsframe.scratch import materialize
-from opsframe.sinks.merge import upsert
-from opsframe.sinks.table import Table, by_bucket
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, start_stream
 
 
 def follow_product_changes(calls: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep a product store current from calls that may arrive in any order and more than once.
-
-    A journal holds each key's last load, put or delete and the updates after it. A batch merges its calls into the
-    journal of their keys and derives those items again. Anything older than the journal's start cannot matter, so
-    a late put never revives a deleted item, and a copy of a call collapses into its original.
-    """
-    spark = calls.sparkSession
-    store = ProductStore(spark, run.output_dir)
-    journal_schema = f"{ITEM_SCHEMA}, call_type string, decrement bigint"
-    journal = Table(spark, f"{run.state_dir}/product_journal", journal_schema, by_bucket(spark, "product_id"))
+    """Keep a product store current. Its journal lets calls arrive in any order and more than once."""
+    store = ProductStore(calls.sparkSession, run.output_dir)
 
     def apply(batch: Batch) -> None:
-        decoded = materialize(decode_calls(batch.rows))
-        writes = valid_writes(decoded)
-        keys = writes.select(*KEY).distinct()
-        if journal.parts:
-            known = lookup(journal.read(journal.parts_of(keys)), keys, KEY, "left_semi")
-            writes = writes.unionByName(known).distinct()
-        current = materialize(since_last_reset(writes))
-        run_together(
-            spark,
-            partial(upsert, journal, current.drop("has_stock"), KEY),
-            lambda: store.write(materialize(final_items(current)), keys),
-            partial(store.set_aside, invalid_calls(decoded)),
-        )
+        store.apply(materialize(decode_calls(batch.rows)))
 
     return start_stream(calls, "product_changes", run, apply)
 

@@ -3,21 +3,37 @@ import math
 import re
 from collections import defaultdict
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from opsframe.operators.constraints import CheckFailed
-from opsframe.plans.products import expected_sql
-from opsframe.plans.products.capacity import product_call_capacity
+from opsframe.plans.products import expected_sql, lifecycle
+from opsframe.plans.products.capacity import product_call_capacity, product_capacity_units
 from opsframe.plans.products.changes import product_call_responses
 from opsframe.plans.products.delivery import deliver
-from opsframe.plans.products.lifecycle import clean_up, product_apply_changes, product_bulk_load, product_genre_index
-from opsframe.plans.products.reads import KeyQuery, run_queries
+from opsframe.plans.products.lifecycle import (
+    clean_up,
+    product_apply_changes,
+    product_bulk_load,
+    product_genre_index,
+    product_lifecycle_check,
+)
+from opsframe.plans.products.reads import KeyQuery, product_index_queries, run_queries
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
 from opsframe.sinks.batched import RetryPolicy
 from opsframe.sinks.table import Table
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, stopped_before_commit, tuples, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    stop,
+    stopped_before_commit,
+    tuples,
+    write_tables,
+)
 
 NUMBER_FORMS = {"Price": r"-?[0-9]{1,16}(\.[0-9]{1,2})?", "Stock": "-?[0-9]{1,9}", "Decrement": "-?[0-9]{1,9}"}
 IMAGE = ("Price", "Stock", "Name", "Description", "Genre")
@@ -39,6 +55,13 @@ def decode(body):
     return values if values.get("ProductID") and values.get("Category") else None
 
 
+def attribute_sizes(body):
+    def text(typed):
+        return "".join(str(value) for kind, value in (typed or {}).items() if kind in ("S", "N") and value is not None)
+
+    return {name: len((name + text(typed)).encode()) for name, typed in json.loads(body).items()}
+
+
 def steps(calls):
     """Apply the valid calls one at a time, yielding each with whether it failed and its item before and after."""
     items = {}
@@ -47,13 +70,15 @@ def steps(calls):
             continue
         key, decrement = (values["ProductID"], values["Category"]), values.pop("Decrement", None)
         before = after = items.get(key, {})
+        sizes = attribute_sizes(body)
         failed = kind == "update" and decrement is not None and "Stock" not in before
         if kind in ("load", "put"):
-            after = values
+            after = values | {"sizes": sizes}
         elif kind == "delete":
             after = {}
         elif kind == "update" and not failed:
             after = before | {name: value for name, value in values.items() if name != "Stock"}
+            after["sizes"] = before.get("sizes", {}) | {name: sizes[name] for name in values if name != "Stock"}
             if decrement is not None:
                 after["Stock"] -= decrement
         items[key] = after
@@ -106,8 +131,7 @@ def test_responses_equal_a_replay_one_call_at_a_time(spark, data_dir):
 
 def test_consumed_capacity_equals_a_replay_one_call_at_a_time(spark, data_dir):
     def units(image, unit_bytes):
-        text = "".join(name + (f"{value:.2f}" if name == "Price" else str(value)) for name, value in image.items())
-        return math.ceil(len(text.encode()) / unit_bytes)
+        return math.ceil(sum(image.get("sizes", {}).values()) / unit_bytes)
 
     costs = defaultdict(list)
     for _, kind, _, _, before, after in steps(read_rows(data_dir, "product_calls")):
@@ -119,18 +143,45 @@ def test_consumed_capacity_equals_a_replay_one_call_at_a_time(spark, data_dir):
     assert_same_rows(tuples(product_call_capacity(spark, data_dir)), expected)
 
 
-def test_changes_in_ranges_and_again_equal_one_replay(spark, odd_rows, tmp_path):
+def test_calls_that_arrive_late_and_again_equal_one_replay(spark, odd_rows, tmp_path):
     calls = odd_rows["product_calls"]
-    for new in ([call for call in calls if call["seq"] < 1300], [call for call in calls if call["seq"] >= 1300], []):
-        stored = product_apply_changes(spark, write_tables(tmp_path / "in", product_calls=new), tmp_path / "out")
+    for number, new in enumerate((calls[1::2], calls[::2], calls[::3])):
+        stored = product_apply_changes(spark, write_tables(tmp_path / f"in{number}", product_calls=new), tmp_path)
 
     items, responses = replay(calls)
     assert_same_rows(tuples(stored), items)
-    failed = {seq for seq, _, outcome, *_ in responses if outcome == "failed"}
-    invalid = {call["seq"] for call in calls if decode(call["body"]) is None}
-    quarantine = ProductStore(spark, tmp_path / "out").quarantine.read()
-    expected = sorted((seq, seq in failed) for seq in failed | invalid)
-    assert tuples(quarantine, "seq", quarantine.reason == "no_stock") == expected
+    store = ProductStore(spark, tmp_path)
+    assert tuples(store.failed_updates.read(), "seq") == [(seq,) for seq, _, how, *_ in responses if how == "failed"]
+    invalid = {(call["seq"],) for call in calls if decode(call["body"]) is None}
+    assert tuples(store.quarantine.read(), "seq") == sorted(invalid)
+
+
+def test_loading_again_never_reverts_later_changes(spark, sample_dir, tmp_path):
+    for job in (product_apply_changes, product_index_queries, product_bulk_load):
+        job(spark, sample_dir, tmp_path)
+    store = ProductStore(spark, tmp_path)
+    assert_matches_sql(store.items.read().drop("item_bytes", "seq"), expected_sql.FINAL_ITEMS, sample_dir)
+    assert store.items.log.version == 1
+
+    opened = store.indexes[PRICE_INDEX].read_key(category="Home").inputFiles()
+    assert tuples(spark.read.parquet(*opened).select("category").distinct()) == [("Home",)]
+
+
+def test_a_lifecycle_that_was_stopped_twice_reports_the_figures_of_a_whole_one(spark, odd_dir, tmp_path):
+    with stopped_before_commit("lifecycle_progress"):
+        product_lifecycle_check(spark, odd_dir, tmp_path)
+    with mock.patch.object(lifecycle, "clean_up", stop), pytest.raises(Stopped):
+        product_lifecycle_check(spark, odd_dir, tmp_path)
+    assert_matches_sql(product_lifecycle_check(spark, odd_dir, tmp_path), expected_sql.LIFECYCLE_FIGURES, odd_dir)
+
+
+def test_an_item_keeps_the_size_of_its_undeclared_attributes(spark, tmp_path):
+    # 9 + 1, 8 + 1, 5 + 1 and 5 + 1 bytes of declared attributes and 6 + 5083 more make exactly five write units.
+    loaded = item("p", "c", "7", "1") | {"Manual": {"S": "x" * 5083}}
+    calls = [(1, "load", json.dumps(loaded)), (2, "update", json.dumps(item("p", "c", "70", "1")))]
+    data_dir = write_tables(tmp_path, product_calls=calls)
+    assert tuples(product_capacity_units(spark, data_dir), "table_write_units") == [(5,)]
+    assert tuples(product_call_capacity(spark, data_dir)) == [("load", 1, 0, 5, 5), ("update", 1, 0, 6, 11)]
 
 
 def test_an_index_ahead_of_its_table_is_set_right_by_the_next_run(spark, odd_dir, tmp_path):
@@ -142,7 +193,8 @@ def test_an_index_ahead_of_its_table_is_set_right_by_the_next_run(spark, odd_dir
 
     index = ProductStore(spark, tmp_path).indexes[GENRE_INDEX]
     assert tuples(index.read_key(genre="a/b")) == tuples(index.read().where("genre = 'a/b'"))
-    assert len(index.read_key(genre="a/b").inputFiles()) == 1 < len(index.parts)
+    opened = index.read_key(genre="a/b").inputFiles()
+    assert tuples(spark.read.parquet(*opened).select("genre").distinct()) == [("a/b",)]
 
 
 def test_a_repeated_load_gives_the_same_table(spark, odd_dir, tmp_path):
@@ -153,14 +205,14 @@ def test_a_repeated_load_gives_the_same_table(spark, odd_dir, tmp_path):
 
 
 def test_a_load_that_loses_items_fails(spark, odd_dir, monkeypatch):
-    write = ProductStore.write
-    monkeypatch.setattr(ProductStore, "write", lambda store, items: write(store, items.where("product_id != 'hot'")))
+    apply = ProductStore.apply
+    monkeypatch.setattr(ProductStore, "apply", lambda store, calls: apply(store, calls.where("product_id != 'hot'")))
     with pytest.raises(CheckFailed, match="items stored"):
         product_bulk_load(spark, odd_dir)
 
 
 # The file contents are corrupted on purpose, made up for the test.
-@pytest.mark.parametrize("content", ["", "[{}", "[] []", '{"not": "a list"}'])
+@pytest.mark.parametrize("content", ["", "[{}", "[] []", "[{}, nonsense]", "null", '[], "a": []', '{"not": "a list"}'])
 def test_one_invalid_file_refuses_the_whole_load(spark, tmp_path, content):
     (tmp_path / "good.json").write_text(json.dumps([item("tv", "Electronics", "1", "1")]))
     (tmp_path / "bad.json").write_text(content)
@@ -197,9 +249,9 @@ def test_point_reads_pages_and_filters(catalogue):
 def test_cleaning_an_empty_table_changes_nothing(catalogue):
     catalogue.add_index(PRICE_INDEX)
     assert tuples(clean_up(catalogue)) == [(6, 6, 1, 0, 0, True)]
-    version = catalogue.items.version
+    version = catalogue.items.log.version
     assert tuples(clean_up(catalogue)) == [(0, 0, 0, 0, 0, True)]
-    assert catalogue.items.version == version
+    assert catalogue.items.log.version == version
 
 
 def test_delivery_retries_only_refused_rows_and_a_rerun_only_unprocessed_ones(spark, tmp_path):
