@@ -1,0 +1,201 @@
+"""A schemaless table under keys that the user chooses, which keeps attributes of any name.
+
+A body is typed JSON, in which every attribute is `{"S": text}` or `{"N": number as text}`; of repeated names the last
+counts. A load or put replaces the whole item and a delete removes it. An update sets the attributes that it carries
+and creates an absent item. Its Decrement is not stored but taken off the resulting Stock, and unless both are
+numbers the whole update fails.
+"""
+
+from decimal import Decimal
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from opsframe.concurrency import run_together
+from opsframe.functions import documents
+from opsframe.functions.columns import compute_once, let
+from opsframe.functions.text import fits_regex
+from opsframe.jobs import job
+from opsframe.operators.joins import lookup
+from opsframe.operators.ordering import Earlier, scan_groups
+from opsframe.plans.products.changes import RESETS, WRITES
+from opsframe.plans.products.store import QUARANTINE_SCHEMA
+from opsframe.scratch import materialize, output_folder
+from opsframe.sinks.journal import record_calls
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.merge import insert_absent
+from opsframe.sinks.table import Table, by_bucket
+from opsframe.sources.tables import read_table
+
+STOCK, DECREMENT = "Stock", "Decrement"
+
+_KEY = ["hash_key", "range_key"]
+_KEY_SCHEMA = "hash_key string, range_key string"
+_NUMBER, _NUMBER_TEXT = "decimal(38,10)", r"-?[0-9]{1,20}(\.[0-9]{1,10})?"
+_ITEM_SCHEMA = f"{_KEY_SCHEMA}, attributes array<struct<name: string, text: string, number: {_NUMBER}>>"
+_KEY_MARK = "key_attributes"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+class DocumentTable:
+    """The tables `items`, `journal`, `failed_updates` and `quarantine` in one folder.
+
+    A key attribute is a non-empty text, or a number if its name is followed by `:N`. Without a range key, the
+    `range_key` column is empty. As in the product store, calls may come in any order and more than once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, hash_key: str, range_key: str | None = None):
+        self._spark, self._key_attributes = spark, [hash_key, range_key]
+        self.items = KeyedTable(spark, f"{path}/items", _ITEM_SCHEMA, _KEY, by_bucket(spark, "hash_key", sort_by=_KEY))
+        self.journal = Table(spark, f"{path}/journal", f"{_ITEM_SCHEMA}, seq bigint, call_type string")
+        self.failed_updates = KeyedTable(spark, f"{path}/failed_updates", f"{_KEY_SCHEMA}, seq bigint", [*_KEY, "seq"])
+        self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        stored_keys = self.journal.create({_KEY_MARK: self._key_attributes}).marks[_KEY_MARK]
+        if stored_keys != self._key_attributes:
+            raise ValueError(f"the table at {path} has the keys {stored_keys}")
+
+    def apply(self, calls: DataFrame) -> None:
+        """Apply the loads, puts, updates and deletes among the calls (`seq`, `call_type`, `body`) in `seq` order."""
+        decoded = materialize(self._decode(calls.where(F.col("call_type").isin(*WRITES))))
+        valid = decoded.where(F.isnull("reason"))
+        judged = materialize(_with_failures(record_calls(self.journal, valid, _KEY)))
+
+        def follow(table: KeyedTable, rows: DataFrame) -> None:
+            table.sync(table.matching(valid.select(*_KEY)), materialize(rows))
+
+        run_together(
+            self._spark,
+            partial(follow, self.items, _final_items(judged.where("NOT failed"))),
+            partial(follow, self.failed_updates, judged.where("failed").select(*_KEY, "seq")),
+            partial(insert_absent, self.quarantine, decoded.where(F.isnotnull("reason")), ["seq", "body"]),
+        )
+
+    def get(self, hash_value: str | int | Decimal, range_value: str | int | Decimal = "") -> DataFrame:
+        """The item with that key, or no row; reads one bucket, whose files are sorted by key."""
+        hash_key, range_key = (
+            f"{Decimal(value):,.10f}" if attribute and attribute.endswith(":N") else value
+            for attribute, value in zip(self._key_attributes, (hash_value, range_value))
+        )
+        return self.items.read_key(hash_key=hash_key, range_key=range_key)
+
+    def _decode(self, calls: DataFrame) -> DataFrame:
+        """Each distinct call with its key and `attributes`, or with the `reason` why it is invalid and its `body`."""
+        parsed = compute_once(calls.select("seq", "call_type", "body").distinct(), "attributes", _attributes("body"))
+        is_untyped = F.exists("attributes", lambda each: each["text"].isNull() & each["number"].isNull())
+        reason = (
+            F.when(F.isnull("attributes"), "not_an_object")
+            .when(is_untyped, "bad_attribute")
+            .when(F.isnull("hash_key") | F.isnull("range_key"), "bad_key")
+        )
+        keyed = parsed.withColumns(dict(zip(_KEY, map(_key_text, self._key_attributes)))).withColumn("reason", reason)
+        return keyed.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
+def _attributes(body: str) -> Column:
+    """The members of a body as (`name`, `text`, `number`); both values are null for one that is not well typed."""
+
+    def typed(member: Column) -> Column:
+        def attribute(values: Column) -> Column:
+            only = F.when(F.size(values) == 1, F.get(values, 0))
+            text = documents.string_at(only["value"], "$")
+            number = F.when((only["key"] == "N") & fits_regex(text, _NUMBER_TEXT), text.try_cast(_NUMBER))
+            fields = {"name": member["key"], "text": F.when(only["key"] == "S", text), "number": number}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return let(_last_entries(F.map_entries(member["value"])), attribute)
+
+    return F.transform(_last_entries(_members(body)), typed)
+
+
+def _members(body: str) -> Column:
+    """The entries of an object in their order, repeats included. Each value is a map, or null if it is no object."""
+    typed_value = "map<string, variant>"
+
+    def one_by_one(member: Column, outline: Column) -> Column:
+        value = F.when(outline.startswith("{"), documents.parse_as(member["value"], typed_value))
+        return member.withField("value", value)
+
+    # As text, an object looks like a string that spells one. They differ in an outline with all strings emptied.
+    outline = F.regexp_replace(body, _JSON_STRING, '""')
+    texts, outlines = (documents.parse_as(each, "map<string, string>") for each in (body, outline))
+    all_objects = documents.parse_as(body, f"map<string, {typed_value}>")
+    return F.coalesce(F.map_entries(all_objects), F.zip_with(F.map_entries(texts), F.map_values(outlines), one_by_one))
+
+
+def _last_entries(in_order: Column) -> Column:
+    def without_repeats(entries: Column) -> Column:
+        def is_last(names: Column) -> Column:
+            return F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+
+        return let(entries["key"], is_last)
+
+    return let(F.reverse(in_order), without_repeats)
+
+
+def _named(name: str) -> Column:
+    return F.get(F.filter("attributes", lambda attribute: attribute["name"] == name), 0)
+
+
+def _key_text(attribute: str | None) -> Column:
+    if attribute is None:
+        return F.lit("")
+    if attribute.endswith(":N"):
+        return F.format_number(_named(attribute.removesuffix(":N"))["number"], 10)
+    return F.nullif(_named(attribute)["text"], F.lit(""))
+
+
+def _with_failures(history: DataFrame) -> DataFrame:
+    """Add each call's `decrement` and whether it `failed`.
+
+    An update that brings its own Stock succeeds or fails by itself. So whether the stock is a number depends only on
+    the last such update or reset, and no call has to wait for the outcome of another.
+    """
+    is_reset, stock, decrement = F.col("call_type").isin(*RESETS), _named(STOCK), _named(DECREMENT)
+
+    def fails(has_number: Column) -> Column:
+        return ~is_reset & decrement.isNotNull() & ~(decrement["number"].isNotNull() & has_number)
+
+    brings_number = stock["number"].isNotNull() & (F.col("call_type") != "delete")
+    sets_stock = is_reset | (stock.isNotNull() & ~fails(brings_number))
+    scanned = scan_groups(history, _KEY, ["seq"], {"had_number": Earlier(F.when(sets_stock, brings_number))})
+    finds_number = F.when(stock.isNotNull(), brings_number).otherwise(F.coalesce("had_number", F.lit(False)))
+    return scanned.withColumns({"failed": fails(finds_number), "decrement": F.when(~is_reset, decrement["number"])})
+
+
+def _final_items(applied: DataFrame) -> DataFrame:
+    """Each attribute's latest value since its item's last reset; the stock less what was taken off it since."""
+    kind, name = F.col("call_type"), F.col("name")
+    resets = applied.where(kind.isin(*RESETS)).groupBy(*_KEY).agg(F.max("seq").alias("reset_seq"))
+    current = lookup(applied, resets, _KEY, "left").where("call_type != 'delete' AND seq >= coalesce(reset_seq, seq)")
+    stocked = current.where(_named(STOCK).isNotNull()).groupBy(*_KEY).agg(F.max("seq").alias("stock_seq"))
+    taken = lookup(current.where(F.isnotnull("decrement")), stocked, _KEY).where("seq >= stock_seq")
+    latest = (
+        current.select(*_KEY, "seq", kind, F.inline("attributes"))
+        .where((kind != "update") | (name != DECREMENT))
+        .groupBy(*_KEY, name)
+        .agg(F.max_by("text", "seq").alias("text"), F.max_by("number", "seq").alias("number"))
+    )
+    return (
+        latest.union(taken.select(*_KEY, F.lit(STOCK), F.lit(None), -F.col("decrement")))
+        .groupBy(*_KEY, name)
+        .agg(F.max("text").alias("text"), F.sum("number").alias("number"))
+        .groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct(name, "text", "number"))).alias("attributes"))
+    )
+
+
+@job
+def document_table_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hash_key: str = "ProductID",
+    range_key: str | None = None,
+) -> DataFrame:
+    """Apply the calls to a schemaless table with the given keys, and list every attribute of its items."""
+    table = DocumentTable(spark, f"{output_folder(spark, output_dir)}/document_table", hash_key, range_key)
+    table.apply(read_table(spark, data_dir, "product_calls"))
+    key = ["hash_key AS item_key", *(["range_key"] if range_key else [])]
+    attributes = table.items.read().select(*_KEY, F.inline("attributes"))
+    return attributes.selectExpr(*key, "name AS attribute_name", "text AS text_value", "number AS number_value")
