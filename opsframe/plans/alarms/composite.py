@@ -1,11 +1,11 @@
 """Composite alarms: boolean rules such as `ALARM(a) AND NOT (OK(b) OR OK(c))` over the states of other alarms.
 
-Composites are evaluated in waves. A wave takes all those whose inputs are known, so the number of waves is the
-depth of the nesting, and whatever is left when none is ready lies on a cycle or depends on one.
-
-A rule is never run as code. Its tests are replaced by 1 or 0, and fixed text replacements reduce that to one digit.
+All rules together are a circuit of AND and OR gates, whose levels and cycles are found before any state is looked
+at. A change of state then goes only to the gates that test it, as +1 or -1, and a gate's state follows from the
+running total of what it got. So the work grows with the changes and the tests, not with their product.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,120 +13,112 @@ from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
 from opsframe.jobs import job
-from opsframe.operators.joins import SideTable
-from opsframe.operators.periods import state_changes
+from opsframe.operators.joins import SideTable, lookup
+from opsframe.operators.ordering import Earlier, Total, scan_groups, scan_small_groups
 from opsframe.operators.summary import union_all
-from opsframe.plans.alarms.history import ALARM, HISTORY_COLUMNS, INSUFFICIENT_DATA, OK, STATES, state_history
+from opsframe.plans.alarms.gates import OUTPUT, rule_wires
+from opsframe.plans.alarms.history import ALARM, HISTORY_COLUMNS, INSUFFICIENT_DATA, OK, state_history
 from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
 
-_TIMELINE = ["alarm_name", "changed_at", "new_state"]
-_TEST = rf"({'|'.join(STATES)}) *\( *([^ ()]*) *\)"
-_SYMBOLS = {"NOT": "!", "AND": "&", "OR": "|", " ": ""}
-_NEGATIONS = {"!!": "", "!0": "1", "!1": "0"}
-# Brackets around digits, & and | are true if one stretch between the |s has no 0.
-_TRUE_BRACKETS = r"\((?:[01&|]*\|)?[1&]+(?:\|[01&|]*)?\)"
-_FALSE_BRACKETS = rf"(?!{_TRUE_BRACKETS})\([01&|]+\)"
-
-
-def composite_rules(rules: DataFrame) -> DataFrame:
-    """The composites that have a rule, cut into `tests`: the symbols that `lead` up to one, its `state` and `input`.
-
-    A last entry without an input carries the closing symbols.
-    """
-    leads = F.transform(F.split("rule_text", _TEST), lambda text: _replace_all(text, _SYMBOLS))
-    states, inputs = (F.regexp_extract_all("rule_text", F.lit(_TEST), group) for group in (1, 2))
-    tests = F.arrays_zip(leads.alias("lead"), states.alias("state"), inputs.alias("input"))
-    return rules.where(_has_rule()).select("alarm_name", tests.alias("tests"))
+# A gate has one row per distinct time. Beyond this many, its running total is cut into slices.
+MAX_TIMES_PER_TASK = 1_000_000
 
 
-def composite_history(rules: DataFrame, metric_history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The state changes of the composites, and a report of those with a cycle or an unknown input.
+class Circuit:
+    """The gates of all composite rules, in levels such that each needs only the levels before it.
 
-    A composite is first judged when the first metric alarm beneath it changes state.
+    Names are resolved among the rules with the same values in the `scope` columns.
     """
-    composites = composite_rules(rules)
-    inputs = composites.select("alarm_name", F.explode(F.array_distinct(F.array_compact("tests.input"))).alias("input"))
-    known = rules.select(F.col("alarm_name").alias("input"), _has_rule().alias("is_composite"))
-    links, timelines = run_together(
-        rules.sparkSession,
-        partial(SideTable, inputs.join(known, "input", "left")),
-        partial(materialize, metric_history.select(*_TIMELINE)),
-    )
-    awaited = links.rows.groupBy("alarm_name").agg(F.count_if("is_composite").alias("awaits"))
-    waiting = composites.join(awaited, "alarm_name")
-    waves = []
-    while not waves or not timelines.isEmpty():
-        news = links.join_to(timelines.withColumnRenamed("alarm_name", "input"), ["input"], "inner", ["changed_at"])
-        wave = materialize(_run_wave(waiting.unionByName(news.drop("is_composite"), allowMissingColumns=True)))
-        waiting, timelines = wave.where("NOT ready"), wave.where("ready").select(*_TIMELINE)
-        waves.append(timelines)
 
-    judgements = union_all(waves).where(F.isnotnull("changed_at"))
-    changes = state_changes(judgements, ["alarm_name"], "changed_at", INSUFFICIENT_DATA)
-    cyclic = waiting.where(F.isnotnull("tests")).select("alarm_name", F.lit("cycle").alias("problem"))
-    unknown = links.rows.where(F.isnull("is_composite")).selectExpr("alarm_name", "'unknown' AS problem", "input")
-    return changes.select(*HISTORY_COLUMNS), cyclic.unionByName(unknown, allowMissingColumns=True)
-
-
-def _has_rule() -> Column:
-    return (F.col("kind") == "composite") & F.isnotnull("rule_text")
-
-
-def _run_wave(inbox: DataFrame) -> DataFrame:
-    """Replace the rows of every `ready` composite by its timeline, with one shuffle, and pass the others on.
-
-    The inbox has one row with each composite's tests, and the timelines of those of its inputs that are known. A
-    timeline has at most one row per period, so a composite's rows are bounded by its rule and the calendar.
-    """
-    whole = Window.partitionBy("alarm_name")
-    arrived = F.count_if(F.isnotnull("input") & F.isnull("changed_at")).over(whole)
-    marked = inbox.withColumns(
-        {"ready": arrived == F.max("awaits").over(whole), "rule": F.first("tests", ignorenulls=True).over(whole)}
+    def __init__(self, rules: DataFrame, scope: Sequence[str] = ()):
+        self._scope, self._rules = list(scope), rules
+        self._gate, self._source = [*scope, "alarm_name", "gate"], [*scope, "input", "input_gate"]
+        composites = rules.where((F.col("kind") == "composite") & F.isnotnull("rule_text"))
+        wired = composites.select(*scope, "alarm_name", F.inline_outer(rule_wires(F.col("rule_text"))))
+        self._wires = SideTable(wired.withColumn("input", F.coalesce("input", "alarm_name")))
+        self._levels, self._cyclic = self._find_levels()
+
+    def problems(self) -> DataFrame:
+        """The composites that are `malformed`, lie on a `cycle` or above one, or test an `unknown` input."""
+        named = self._rules.select(*self._scope, F.col("alarm_name").alias("input"))
+        found = {
+            "cycle": self._cyclic.where(F.col("gate") == OUTPUT).withColumn("input", F.lit(None)),
+            "malformed": self._wires.rows.where(F.isnull("gate")).withColumn("input", F.lit(None)),
+            "unknown": lookup(self._wires.rows, named, named.columns, "left_anti"),
+        }
+        return union_all(
+            rows.select(*self._scope, "alarm_name", F.lit(problem).alias("problem"), F.col("input").cast("string"))
+            for problem, rows in found.items()
+        ).distinct()
+
+    def run(self, judgements: DataFrame) -> DataFrame:
+        """The timelines of the composites, from the `new_state` of the other alarms at each of their `changed_at`.
+
+        A timeline has the state before any judgement, at a null time, since outer rules need it. Then come the first
+        judgement, which is at the first of any alarm beneath, and each later change, with their `old_state`.
+        The input is read more than once, so pass it materialized.
+        """
+        alarm = self._gate[:-1]
+        judgements = judgements.select(*alarm, "changed_at", "new_state")
+        times = judgements.agg(F.approx_count_distinct("changed_at")).first()[0]
+        scan = scan_groups if times > MAX_TIMES_PER_TASK else scan_small_groups
+        changes = scan(judgements, alarm, ["changed_at"], {"old_state": Earlier(F.col("new_state"))})
+        changes = changes.fillna({"old_state": INSUFFICIENT_DATA}).withColumn("gate", F.lit(OUTPUT))
+        done = [materialize(changes.withColumn("is_first", F.lit(False)))]
+        for gates in self._levels:
+            done.append(materialize(self._run_level(gates, union_all(done), scan)))
+        timelines = union_all([done[0].limit(0), *done[1:]]).where(F.col("gate") == OUTPUT)
+        old_state = F.when(F.col("is_first"), INSUFFICIENT_DATA).otherwise(F.col("old_state"))
+        return timelines.withColumn("old_state", old_state).select(*self._scope, *HISTORY_COLUMNS)
+
+    def _find_levels(self) -> tuple[list[SideTable], DataFrame]:
+        """Peel off the gates that wait for no other. What is left when there are none waits for a cycle."""
+        levels, waiting = [], self._wires.rows.where(F.isnotnull("gate"))
+        while True:
+            awaited = waiting.select(*self._gate).distinct().toDF(*self._source).withColumn("waits", F.lit(True))
+            waits = F.count("waits").over(Window.partitionBy(*self._gate)) > 0
+            marked = materialize(lookup(waiting, awaited, self._source, "left").withColumn("waits", waits))
+            if marked.where("NOT waits").isEmpty():
+                return levels, waiting
+            levels.append(self._wires.subset(marked.where("NOT waits").drop("waits")))
+            waiting = marked.where("waits").drop("waits")
+
+    def _run_level(self, wires: SideTable, changes: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        def is_tested(state: str) -> Column:
+            return (F.col(state) == F.col("state")).cast("int")
+
+        def state_at(total: Column) -> Column:
+            return F.when(total >= F.col("missing"), ALARM).otherwise(OK)
+
+        sent = changes.withColumnsRenamed({"alarm_name": "input", "gate": "input_gate"})
+        received = wires.join_to(sent, self._source, "inner", ["changed_at"])
+        steps = (
+            received.unionByName(wires.rows, allowMissingColumns=True)
+            .groupBy(*self._gate, "missing", "changed_at")
+            .agg(F.sum(F.col("sign") * (is_tested("new_state") - is_tested("old_state"))).alias("step"))
+        )
+        running = {"total": Total(F.col("step")), "judged_before": Earlier(F.col("changed_at"))}
+        before = F.when(F.isnull("changed_at"), INSUFFICIENT_DATA).otherwise(state_at(F.col("total") - F.col("step")))
+        states = scan(steps, self._gate, ["changed_at"], running).select(
+            *self._gate,
+            "changed_at",
+            before.alias("old_state"),
+            state_at(F.col("total")).alias("new_state"),
+            F.isnull("judged_before").alias("is_first"),
+        )
+        return states.where("is_first OR old_state != new_state")
+
+
+def composite_history(
+    rules: DataFrame, metric_history: DataFrame, scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The state changes of the composites, and a report of those with a cycle, an unknown input or a malformed rule."""
+    circuit, judgements = run_together(
+        rules.sparkSession, partial(Circuit, rules, scope), partial(materialize, metric_history)
     )
-    evaluated = _timelines(marked.where("ready")).withColumn("ready", F.lit(True))
-    return marked.where("NOT ready").drop("rule").unionByName(evaluated, allowMissingColumns=True)
-
-
-def _timelines(inbox: DataFrame) -> DataFrame:
-    """The state of each composite before any change (null `changed_at`), at its first judgement, and at changes.
-
-    A rule has a value even before anything has changed, and outer rules need it.
-    """
-    per_test = Window.partitionBy("alarm_name", "place").orderBy("changed_at")
-    input_state = F.last(F.expr("if(input = test.input, new_state, NULL)"), ignorenulls=True).over(per_test)
-    holds = F.coalesce(input_state, F.lit(INSUFFICIENT_DATA)) == F.col("test.state")
-    pieces = F.sort_array(F.collect_set(F.struct("place", "piece")))["piece"]
-    by_time = Window.partitionBy("alarm_name").orderBy("changed_at")
-    judged_before = F.lag(F.when(F.isnotnull("changed_at"), F.col("new_state"))).over(by_time)
-    return (
-        inbox.select(*_TIMELINE, "input", F.posexplode("rule").alias("place", "test"))
-        .withColumn("piece", F.concat_ws("", "test.lead", holds.cast("int").cast("string")))
-        .groupBy("alarm_name", "changed_at")
-        .agg(F.concat_ws("", F.lit("("), pieces, F.lit(")")).alias("formula"))
-        .withColumn("new_state", F.when(_is_true("formula"), ALARM).otherwise(OK))
-        .withColumn("repeats", judged_before.eqNullSafe(F.col("new_state")))
-        .where("NOT repeats")
-        .select(*_TIMELINE)
-    )
-
-
-def _is_true(formula: str) -> Column:
-    """Every pass replaces at least the innermost brackets by their value."""
-
-    def simplify(text: Column, _: Column) -> Column:
-        text = F.regexp_replace(_replace_all(text, _NEGATIONS), _TRUE_BRACKETS, "1")
-        return F.regexp_replace(text, _FALSE_BRACKETS, "0")
-
-    passes = F.sequence(F.lit(1), F.regexp_count(formula, F.lit(r"\(")))
-    return F.aggregate(passes, formula, simplify) == "1"
-
-
-def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    return circuit.run(judgements).where(F.isnotnull("changed_at")), circuit.problems()
 
 
 @job

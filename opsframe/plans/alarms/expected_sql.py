@@ -100,3 +100,85 @@ DIMENSION_AUDIT = f"""
                len(coalesce(p.dims, [])) = len(coalesce(a.dims, [])) AS is_exact
         FROM alarm_rules a LEFT JOIN metric_points p ON {_FEEDS} WHERE kind = 'metric')
     GROUP BY alarm_name"""
+
+
+def _service_history(period_s: int, metrics: str, value: str, breaches: str, periods: int = 1) -> str:
+    """Every period is judged up to some after a service's last point, from when on its state is OK."""
+    return f"""
+    WITH valued AS (
+        SELECT map_from_entries(dims)['Service'] AS service, floor(epoch(ts) / {period_s})::BIGINT AS period,
+               {value} AS value
+        FROM metric_points WHERE metric_namespace = 'Custom/App' AND metric_name IN ({metrics}) AND service IS NOT NULL
+        GROUP BY service, period),
+    judged AS (
+        SELECT *, {breaches} AS breaches FROM valued
+        WINDOW days AS (
+            PARTITION BY service, period % 24 ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    calendar AS (
+        SELECT service, min(period) AS first, unnest(generate_series(min(period), max(period) + {periods})) AS period
+        FROM valued GROUP BY service),
+    states AS (
+        SELECT *, if(count(*) FILTER (breaches) OVER recent = {periods}, 'ALARM', 'OK') AS new_state
+        FROM calendar LEFT JOIN judged USING (service, period)
+        WHERE period * {period_s} <= (SELECT epoch(max(ts)) FROM metric_points)
+        WINDOW recent AS (PARTITION BY service ORDER BY period ROWS {periods - 1} PRECEDING)
+        QUALIFY period >= first + {periods - 1})
+    SELECT service, make_timestamp((period + 1) * {period_s} * 1000000) AS changed_at,
+           lag(new_state, 1, 'INSUFFICIENT_DATA') OVER (PARTITION BY service ORDER BY period) AS old_state,
+           new_state, value
+    FROM states QUALIFY old_state != new_state"""
+
+
+_SERVICE_HISTORIES = {
+    "high_error_count": _service_history(120, "'ErrorCount'", "sum(metric_value)", "round(value, 6) >= 5"),
+    "high_orders_volume": _service_history(300, "'OrdersCount'", "sum(metric_value)", "round(value, 6) > 40"),
+    "high_error_rate": _service_history(
+        60,
+        "'ErrorCount', 'RequestLatencyMs'",
+        """sum(metric_value) FILTER (metric_name = 'ErrorCount')
+           / nullif(count(*) FILTER (metric_name = 'RequestLatencyMs'), 0) * 100""",
+        "round(value, 6) > 10",
+    ),
+    "user_login_anomaly": _service_history(
+        3600,
+        "'UserLoginCount'",
+        "sum(metric_value)",
+        "count(*) OVER days >= 5 AND abs(value - avg(value) OVER days) > 2 * stddev_samp(value) OVER days + 0.000001",
+        periods=3,
+    ),
+}
+
+ERROR_RATE_HISTORY = f"SELECT * RENAME (value AS expression_value) FROM ({_SERVICE_HISTORIES['high_error_rate']})"
+
+LOGIN_BAND_HISTORY = f"SELECT * RENAME (value AS logins) FROM ({_SERVICE_HISTORIES['user_login_anomaly']})"
+
+_SERVICE_CHANGES = " UNION ALL ".join(
+    f"SELECT service, '{name}' AS alarm_name, changed_at, new_state FROM ({history})"
+    for name, history in _SERVICE_HISTORIES.items()
+)
+
+
+def _service_composite(name: str, other: str, joiner: str) -> str:
+    def is_raised(alarm: str) -> str:
+        latest = f"last(if(alarm_name = '{alarm}', new_state, NULL) IGNORE NULLS) OVER so_far"
+        return f"coalesce({latest} = 'ALARM', false)"
+
+    return f"""
+        SELECT service, '{name}', changed_at,
+               if({is_raised(other)} {joiner} {is_raised("user_login_anomaly")}, 'ALARM', 'OK')
+        FROM changes WHERE alarm_name IN ('{other}', 'user_login_anomaly')
+        WINDOW so_far AS (PARTITION BY service ORDER BY changed_at)"""
+
+
+MONITOR_HISTORY = f"""
+    WITH changes AS MATERIALIZED ({_SERVICE_CHANGES})
+    SELECT service, alarm_name, changed_at,
+           lag(new_state, 1, 'INSUFFICIENT_DATA') OVER (PARTITION BY service, alarm_name ORDER BY changed_at)
+               AS old_state,
+           new_state,
+           CASE alarm_name WHEN 'high_orders_volume' THEN 'LOW' WHEN 'user_login_anomaly' THEN 'MEDIUM' ELSE 'HIGH' END
+               AS severity
+    FROM (
+        FROM changes UNION {_service_composite("service_degraded", "high_error_count", "AND")}
+        UNION {_service_composite("service_attention", "high_error_rate", "OR")})
+    QUALIFY old_state != new_state"""

@@ -6,6 +6,7 @@ has any. Most series are silent most of the time, so no calendar is filled in: t
 few periods where it can change.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,22 +63,31 @@ def alarm_periods(alarms: DataFrame, points: DataFrame, exact_dimensions: bool =
 
 def evaluate(alarms: DataFrame, periods: DataFrame, now: Column) -> DataFrame:
     """The state changes of alarms, from their Nth period through the one that holds `now`."""
-    period, span = F.col("period"), F.col("evaluation_periods")
-    ordered = Window.partitionBy("alarm_name").orderBy("period")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     judged = (
         periods.drop("period_s")
         .join(alarms.select("alarm_name", *REQUIRED_SETTINGS, "treat_missing"), "alarm_name")
         .withColumn("value", F.expr(_STATISTIC))
         .withColumn("breaching", F.expr(_BREACHES))
     )
+    return breach_history(judged, ["alarm_name"], now).select(*HISTORY_COLUMNS)
+
+
+def breach_history(judged: DataFrame, alarm: Sequence[str], now: Column) -> DataFrame:
+    """The state changes that follow from whether each `period` with points is `breaching`.
+
+    The `alarm` columns name an alarm, and its rows also hold its `period_s`, `evaluation_periods` and
+    `treat_missing`. A change comes with the `value` of the period that was judged, null if that has no row.
+    """
+    period, span = F.col("period"), F.col("evaluation_periods")
+    ordered = Window.partitionBy(*alarm).orderBy("period")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     # Each period with points speaks for itself and for the silence after it, as far as that is judged at all.
     stretches = judged.withColumns(
         {
             "first": F.greatest(period, F.min(period).over(so_far) + span - 1),
             "last": F.coalesce(F.lead(period).over(ordered) - 1, period_index(now, F.col("period_s"))),
             "good_until": F.max(F.when(~F.col("breaching"), period)).over(so_far) + span,
-            "breaches_in_a_row": streak(F.col("breaching"), ["alarm_name"], "period"),
+            "breaches_in_a_row": streak(F.col("breaching"), alarm, "period"),
         }
     )
     # Within a stretch the state can change only when silence begins, or when the last good period or the last
@@ -94,9 +104,11 @@ def evaluate(alarms: DataFrame, periods: DataFrame, now: Column) -> DataFrame:
     states = (
         stretches.withColumn("at", F.explode(turning_points))
         .where(at.between(F.col("first"), F.col("last")))
-        .select("alarm_name", period_end(at, F.col("period_s")).alias("changed_at"), state.alias("new_state"))
+        .withColumn("value", F.when(at == period, F.col("value")))
+        .select(*alarm, period_end(at, F.col("period_s")).alias("changed_at"), state.alias("new_state"), "value")
     )
-    return state_changes(states, ["alarm_name"], "changed_at", INSUFFICIENT_DATA).select(*HISTORY_COLUMNS)
+    changes = state_changes(states, alarm, "changed_at", INSUFFICIENT_DATA)
+    return changes.select(*alarm, "changed_at", "old_state", "new_state", "value")
 
 
 def state_history(rules: DataFrame, points: DataFrame, exact_dimensions: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.support import pairs
+from tests.support import at, pairs
 
 # Shortly before a midnight that begins a weekday, so that periods, days and schedules all have borders nearby.
 START = datetime(2025, 3, 9, 23, 20)
@@ -73,7 +73,7 @@ def odd_tables(seed):
         "flow_logs": _flow_logs(dice, networks),
         "audit_events": _audit_events(dice),
         "secret_versions": _secret_versions(dice),
-        "resource_states": _resources(dice),
+        "resource_states": _resources(dice) + _more_roles(),
         "documents": _documents(dice),
     }
 
@@ -175,7 +175,20 @@ def _metric_points(dice):
         [0, 1, 2, 4, 5],
         AutoScalingGroupName=["a", "b"],
     )
-    return dice.shuffled(rows + dice.choices(rows, k=100))
+    return dice.shuffled(rows + dice.choices(rows, k=100)) + _service_points(Dice(0))
+
+
+def _service_points(dice):
+    """Ten days of hourly logins with gaps and a rush at the end, and errors and orders around that rush."""
+
+    def point(name, value, ts):
+        return "Custom/App", name, pairs(Service=dice.usually("a", "A")), None, float(value), ts, ts
+
+    hours = (hour for hour in range(240) if dice.random() < 0.95)
+    logins = [point("UserLoginCount", 90 if hour > 225 else dice.of(9, 10), at(hours=hour - 170)) for hour in hours]
+    names = "ErrorCount", "RequestLatencyMs", "OrdersCount"
+    times = (at(hours=dice.randint(55, 62), minutes=dice.randint(-3, 3)) for _ in range(300))
+    return logins + [point(dice.choice(names), dice.of(0, 0.1, 5, 41), ts) for ts in times]
 
 
 def _alarm_rules(dice):
@@ -320,7 +333,7 @@ def _network(dice, number):
                 {**traffic(), "rule_no": no, "cidr": cidr(), "action": dice.of("allow", "allow", "deny")}
                 for no in numbers
             ],
-            "routes": [{"cidr": target, "target": f"to {target}"} for target in dict.fromkeys(dice.some(cidr, 4))],
+            "routes": [{"cidr": target, "target": f"igw-{target}"} for target in dict.fromkeys(dice.some(cidr, 4))],
         }
 
     def group_rule():
@@ -506,6 +519,12 @@ def _resources(dice):
     ]
 
 
+def _more_roles():
+    """Roles that make no attempt, enough of them that some are granted something."""
+    roles = (row for seed in range(2, 12) for row in _resources(Dice(seed)) if row[1:3] == ("actual", "role"))
+    return [(f"role/idle-{number}", *row[1:]) for number, row in enumerate(roles)]
+
+
 def _documents(dice):
     def phrase():
         name = dice.of("password", "API_KEY", "my_Secret", "token", "tokens", "ſecret")

@@ -4,14 +4,16 @@ from collections import defaultdict
 
 import pytest
 
-from opsframe.plans.alarms import expected_sql
+from opsframe.plans.alarms import composite, expected_sql
 from opsframe.plans.alarms.composite import alarm_composite_history, composite_history
+from opsframe.plans.alarms.drills import alarm_forced_composites
 from opsframe.plans.alarms.history import alarm_state_history
 from opsframe.plans.services.episodes import login_anomaly_episodes, threshold_episodes
 from opsframe.sinks.table import Table
 from tests.support import assert_same_rows, at, frame, pairs, read_rows, run_sql, tuples, write_tables
 
 NO_DATA = "INSUFFICIENT_DATA"
+JUDGEMENTS = "alarm_name string, changed_at timestamp_ntz, new_state string"
 MINUTES = """
     service string, period_start timestamp_ntz, samples bigint, errors bigint, orders bigint, logins bigint,
     signups bigint"""
@@ -81,11 +83,7 @@ def test_inner_composites_count_before_their_first_judgement_and_cycles_are_repo
     rules = [{"alarm_name": name, "kind": "composite", "rule_text": text} for name, text in texts.items()]
     rules += [{"alarm_name": name, "kind": "metric"} for name in ("early", "late")]
     changes = [("early", at(60), "ALARM"), ("early", at(120), "OK"), ("late", at(120), "ALARM")]
-    history, problems = composite_history(
-        frame(spark, "alarm_rules", rules), frame(
-            spark, "alarm_name string, changed_at timestamp_ntz, new_state string", changes
-        )
-    )
+    history, problems = composite_history(frame(spark, "alarm_rules", rules), frame(spark, JUDGEMENTS, changes))
     assert tuples(history) == [
         ("outer", at(60), NO_DATA, "ALARM"),
         ("outer", at(120), "ALARM", "OK"),
@@ -99,6 +97,42 @@ def test_inner_composites_count_before_their_first_judgement_and_cycles_are_repo
     ]
 
 
+def composites(spark, **texts):
+    rules = [{"alarm_name": name, "kind": "composite", "rule_text": text} for name, text in texts.items()]
+    return frame(spark, "alarm_rules", rules)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_wide_and_busy_composite_is_judged_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(composite, "MAX_TIMES_PER_TASK", 0)
+    # The inputs take turns at being raised; each overlaps the next, but for a pause after every five-hundredth.
+    changes = [(f"a{n}", at(10 * n), "ALARM") for n in range(2000)]
+    changes += [(f"a{n}", at(10 * n + (5 if n % 500 == 499 else 15)), "OK") for n in range(2000)]
+    rules = composites(spark, wide=" OR ".join(f"ALARM(a{n})" for n in range(2000)), cut="ALARM(a1) AND (OK(a2)")
+    history, problems = composite_history(rules, frame(spark, JUDGEMENTS, changes))
+    turns = [(at(5000 * turn + after), new) for turn in range(4) for after, new in ((0, "ALARM"), (4995, "OK"))]
+    assert tuples(history, "changed_at", "new_state") == turns
+    assert tuples(problems.where("problem != 'unknown'")) == [("cut", "malformed", None)]
+
+
+def test_drills_equal_a_recursive_evaluation_of_the_forced_states(spark, data_dir):
+    rules = read_rows(data_dir, "alarm_rules")
+    unforced = Composites(rules, run_sql(expected_sql.STATE_HISTORY, data_dir).to_pylist())
+    spans = run_sql(expected_sql.OVERRIDE_SPANS, data_dir).to_pylist()
+
+    def effective(name, time):
+        active = (s for s in spans if s["alarm_name"] == name and s["forced_at"] <= time < s["ends_at"])
+        state = next((span["forced_state"] for span in active), unforced.state(name, time))
+        return {"alarm_name": name, "changed_at": time, "new_state": state}
+
+    moments = {(span["alarm_name"], span[end]) for span in spans for end in ("forced_at", "ends_at")}
+    moments |= {(name, time) for name, times in unforced.times.items() for time in times}
+    changes = Composites(rules, [effective(*moment) for moment in moments]).changes()
+    expected = [(name, time, old, new, new != unforced.state(name, time)) for name, time, old, new in changes]
+    assert {row[-1] for row in expected} == {True, False}
+    assert_same_rows(tuples(alarm_forced_composites(spark, data_dir)), expected)
+
+
 def test_silence_is_good_or_ignored_as_the_alarm_says(spark, tmp_path):
     def alarm(name, **settings):
         metric = {"metric_namespace": "App", "metric_name": "Errors", "dims": pairs(Service="a"), "statistic": "Sum"}
