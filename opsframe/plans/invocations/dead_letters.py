@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsframe.concurrency import run_together
 from opsframe.functions.times import DAY, HOUR, period_start, seconds
 from opsframe.jobs import job
+from opsframe.operators.ordering import first_in_groups
 from opsframe.plans.invocations.attempts import REQUEST
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
 from opsframe.scratch import materialize, output_folder
@@ -21,29 +22,46 @@ QUEUE_RETENTION_S = 14 * DAY
 DEPTH_PERIOD_S = 300
 
 
-def judge_requests(lines: DataFrame, now: Column) -> DataFrame:
-    """One row per request with its `status` at `now`: succeeded, pending or dead. Repeated lines do no harm."""
-    instants = lines.groupBy(*REQUEST, "ts").agg(
-        F.bool_or(is_event(STARTED)).alias("started"),
-        F.bool_or(is_event(PUBLISHED)).alias("published"),
-        F.max(F.when(is_event(FAILED), F.struct("ts", "event_id", "error_type"))).alias("error"),
+def countable_lines(lines: DataFrame) -> DataFrame:
+    """What a request's summary needs of its lines, such that starts at one time, and copies, are equal rows."""
+    error = F.when(is_event(FAILED), F.struct("ts", "event_id", "error_type")).alias("error")
+    return lines.select(*REQUEST, "ts", "event", error)
+
+
+def summarize_requests(counted: DataFrame) -> DataFrame:
+    """One row per request from its distinct `countable_lines`, which may be a stream."""
+    return counted.groupBy(*REQUEST).agg(
+        F.count_if(is_event(STARTED)).cast("int").alias("attempts"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max("error")["error_type"].alias("last_error_type"),
+        (F.count_if(is_event(PUBLISHED)) > 0).alias("succeeded"),
     )
-    attempts, first_ts, last_ts, succeeded = F.count_if("started"), F.min("ts"), F.max("ts"), F.bool_or("published")
+
+
+def judge_summaries(summaries: DataFrame, now: Column) -> DataFrame:
+    """Each request with its `status` at `now`: succeeded, pending or dead."""
+    succeeded = F.col("succeeded")
     reason = (
         F.when(succeeded, None)
-        .when(attempts >= MAX_ATTEMPTS, "retries_exhausted")
-        .when(first_ts < F.col("now") - seconds(MAX_AGE_S), "too_old")
+        .when(F.col("attempts") >= MAX_ATTEMPTS, "retries_exhausted")
+        .when(F.col("first_ts") < now - seconds(MAX_AGE_S), "too_old")
     )
-    requests = instants.withColumn("now", now).groupBy(*REQUEST, "now")
-    return requests.agg(
-        attempts.cast("int").alias("attempts"),
-        first_ts.alias("first_ts"),
-        last_ts.alias("last_ts"),
+    return summaries.select(
+        *REQUEST,
+        "attempts",
+        "first_ts",
+        "last_ts",
         reason.alias("reason"),
-        F.max("error")["error_type"].alias("last_error_type"),
-        (last_ts >= F.col("now") - seconds(QUEUE_RETENTION_S)).alias("in_queue"),
+        "last_error_type",
+        (F.col("last_ts") >= now - seconds(QUEUE_RETENTION_S)).alias("in_queue"),
         F.when(succeeded, "succeeded").when(reason.isNull(), "pending").otherwise("dead").alias("status"),
-    ).drop("now")
+    )
+
+
+def judge_requests(lines: DataFrame, now: Column) -> DataFrame:
+    """One row per request with its `status` at `now`. Repeated lines do no harm."""
+    return judge_summaries(summarize_requests(countable_lines(lines).distinct()), now)
 
 
 def dead_letters(requests: DataFrame) -> DataFrame:
@@ -56,13 +74,19 @@ def living_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("status") != "dead").drop("reason", "in_queue")
 
 
-def queue_depth(letters: DataFrame) -> DataFrame:
+def queue_depth(lines: DataFrame, now: Column) -> DataFrame:
     """Per function, the periods in which its dead-letter queue changed, with the letters in it afterwards.
 
-    A letter counts from its request's last line until it expires.
+    A letter arrives when its request becomes dead: at the start of its last allowed attempt, or an hour after its
+    first line if that comes sooner. It leaves when it expires.
     """
+    starts = lines.where(is_event(STARTED)).select(*REQUEST, F.col("ts").alias("exhausted_at")).distinct()
+    numbered = first_in_groups(starts, REQUEST, ["exhausted_at"], MAX_ATTEMPTS, "attempt")
+    last_starts = numbered.where(F.col("attempt") == MAX_ATTEMPTS)
+    letters = dead_letters(judge_requests(lines, now)).join(last_starts, REQUEST, "left")
+    arrival = F.least("exhausted_at", F.col("first_ts") + seconds(MAX_AGE_S))
     expiry = F.when(~F.col("in_queue"), F.col("last_ts") + seconds(QUEUE_RETENTION_S))
-    moves = F.stack(F.lit(2), "last_ts", F.lit(True), expiry, F.lit(False)).alias("at", "enters")
+    moves = F.stack(F.lit(2), arrival, F.lit(True), expiry, F.lit(False)).alias("at", "enters")
     periods = (
         letters.select("log_group", moves)
         .where(F.isnotnull("at"))
@@ -91,4 +115,5 @@ def function_dead_letters(spark: SparkSession, data_dir: str, output_dir: str |
 def function_dead_letter_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many dead letters each function's queue holds over time, the figure that its queue alarm watches."""
     logs = read_table(spark, data_dir, "function_logs")
-    return queue_depth(dead_letters(judge_requests(structured_lines(logs), logs.agg(F.max("ts")).scalar())))
+    lines = structured_lines(logs).select(*REQUEST, "ts", "event", "event_id", "error_type")
+    return queue_depth(materialize(lines), logs.agg(F.max("ts")).scalar())

@@ -56,12 +56,16 @@ DEAD_LETTERS = f"""
     WHERE reason IS NOT NULL"""
 
 QUEUE_DEPTH = f"""
-    WITH letters AS ({DEAD_LETTERS})
+    WITH letters AS ({DEAD_LETTERS}),
+    starts AS (
+        SELECT log_group, request_id, list(DISTINCT ts ORDER BY ts)[3] AS third_start FROM ({STRUCTURED_LINES})
+        WHERE event = 'invocation_start' GROUP BY ALL)
     SELECT log_group, time_bucket(INTERVAL 5 MINUTE, ts) AS period_start, count(*) FILTER (change > 0) AS arrived,
            count(*) FILTER (change < 0) AS expired,
            (sum(sum(change)) OVER (PARTITION BY log_group ORDER BY period_start))::BIGINT AS depth
     FROM (
-        SELECT log_group, last_ts AS ts, 1 AS change FROM letters
+        SELECT log_group, least(third_start, first_ts + INTERVAL 1 HOUR) AS ts, 1 AS change
+        FROM letters LEFT JOIN starts USING (log_group, request_id)
         UNION ALL SELECT log_group, last_ts + INTERVAL 14 DAY, -1 FROM letters WHERE NOT in_queue)
     GROUP BY log_group, period_start"""
 

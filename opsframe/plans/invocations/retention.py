@@ -15,7 +15,7 @@ from opsframe.operators.joins import SideTable
 from opsframe.operators.summary import union_all
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.scratch import output_folder
-from opsframe.sinks.table import EVENT_LOG, publish
+from opsframe.sinks.table import EVENT_LOG, list_superseded, publish
 from opsframe.sources.tables import read_table
 
 LOG_TABLES = ("flow_logs", "function_logs")
@@ -34,6 +34,7 @@ def sweep(logs: DataFrame, periods: SideTable, now: datetime | None, path: str)
     with_periods = periods.join_to(logs, ["log_group"], "left", salt_by=["event_id"])
     judged = with_periods.withColumn("expired", F.coalesce(is_expired, F.lit(False)))
     kept = publish(judged.where("NOT expired").select(*logs.columns).distinct(), path, EVENT_LOG)
+    list_superseded(logs.sparkSession, path)
 
     expired = judged.where("expired").select("event_id", "log_group", F.octet_length("message").alias("bytes"))
     lines = kept.select("log_group", "ts").unionByName(expired.distinct(), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from opsframe.functions.columns import compute_once
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable
 from opsframe.plans.network import topology
-from opsframe.plans.network.flow_records import TRAFFIC_FIELDS, flow_records
+from opsframe.plans.network.flow_records import PLACING_FIELDS, TRAFFIC_FIELDS, flow_records
 from opsframe.plans.network.rules import Packet
 from opsframe.plans.network.topology import EGRESS, INGRESS
 from opsframe.sources.tables import read_table
@@ -97,9 +97,10 @@ def attribute_flows(records: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def read_records_and_configs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of every flow analysis."""
-    return flow_records(read_table(spark, data_dir, "flow_logs")), read_table(spark, data_dir, "vpc_configs")
+def read_records_and_configs(spark: SparkSession, data_dir: str, *fields: str) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of every flow analysis; the records have the fields that place them and those named."""
+    records = flow_records(read_table(spark, data_dir, "flow_logs"), [*PLACING_FIELDS, *fields])
+    return records, read_table(spark, data_dir, "vpc_configs")
 
 
 @job

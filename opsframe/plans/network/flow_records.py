@@ -1,5 +1,6 @@
 """Parsing raw flow log lines: fourteen fields between spaces, with `-` for no value."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from opsframe.functions.columns import compute_once, zero_sum
 from opsframe.functions.text import fits_regex
 from opsframe.functions.times import from_epoch_seconds
 from opsframe.jobs import job
-from opsframe.scratch import output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.merge import insert_absent, publish_new
 from opsframe.sinks.table import EVENT_LOG, Table
 from opsframe.sources.tables import read_table
@@ -32,45 +33,55 @@ FIELDS = (
     ("action", "string", None),
     ("log_status", "string", None),
 )
+ALL_FIELDS = ("ts", *(name for name, _, _ in FIELDS))
 TRAFFIC_FIELDS = ("src_port", "dst_port", "protocol")
+# What it takes to place a record in the network.
+PLACING_FIELDS = ("interface_id", "src_addr", "dst_addr", *TRAFFIC_FIELDS)
 QUARANTINE_SCHEMA = "event_id bigint, log_group string, ts timestamp_ntz, message string, reason string"
 
 
-def flow_records(logs: DataFrame) -> DataFrame:
-    """One typed record per distinct valid line, with the line's `event_id` and `ts`."""
+def parse_lines(logs: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Split each line once, into its `event_id` and the wanted `fields`, typed. There is no shuffle.
+
+    A line that is no flow record has `invalid`, the rest of its quarantine row. Only such a line keeps its text.
+    """
 
     def typed(place: int, kind: str) -> Column:
         if kind == "timestamp_ntz":
-            return from_epoch_seconds(typed(place, "bigint"))
+            return from_epoch_seconds(F.when(F.isnull("reason"), typed(place, "bigint")))
         return F.expr(f"try_cast({_field(place)} AS {kind})")
 
-    columns = (typed(place, kind).alias(name) for place, (name, kind, _) in enumerate(FIELDS))
-    lines = _split(logs.select("event_id", "ts", "message").distinct())
-    return lines.where(F.isnull("reason")).select("event_id", "ts", *columns)
+    columns = {"ts": F.col("ts")} | {name: typed(place, kind) for place, (name, kind, _) in enumerate(FIELDS)}
+    invalid = F.when(F.isnotnull("reason"), F.struct("log_group", "ts", "message", "reason")).alias("invalid")
+    return _split(logs).select("event_id", *(columns[name].alias(name) for name in fields), invalid)
+
 
+def valid_records(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are flow records."""
+    return parsed.where(F.isnull("invalid")).drop("invalid")
 
-def invalid_lines(logs: DataFrame) -> DataFrame:
-    """The distinct lines that are no flow record, with the `reason`."""
-    invalid = _split(logs).where(F.isnotnull("reason"))
-    return invalid.select("event_id", "log_group", "ts", "message", "reason").distinct()
 
+def flow_records(logs: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One record per distinct valid line. Copies are dropped after parsing, so only the wanted fields are shuffled."""
+    return valid_records(parse_lines(logs, fields)).distinct()
 
-def quarantine_invalid(logs: DataFrame, folder: str) -> None:
-    """Add the invalid lines to the table `flow_quarantine` in a job's folder, each only once."""
-    table = Table(logs.sparkSession, f"{folder}/flow_quarantine", QUARANTINE_SCHEMA, EVENT_LOG)
-    insert_absent(table, invalid_lines(logs), ["event_id"])
+
+def quarantine_invalid(parsed: DataFrame, folder: str) -> None:
+    """Add the invalid ones of some distinct parsed lines to the table `flow_quarantine`, each only once."""
+    table = Table(parsed.sparkSession, f"{folder}/flow_quarantine", QUARANTINE_SCHEMA, EVENT_LOG)
+    insert_absent(table, parsed.where(F.isnotnull("invalid")).select("event_id", "invalid.*"), ["event_id"])
 
 
 def tally(records: DataFrame, *relevant: str) -> DataFrame:
-    """One row per interface, pair of addresses and `relevant` fields, with its `flows`, `packets` and `bytes`.
+    """One row per interface, pair of addresses and `relevant` fields, with its `flows` and any `packets` and `bytes`.
 
     Traffic repeats itself, so a report judges far fewer rows this way. Of a port or protocol that is not relevant,
     only its presence is kept, as 0.
     """
     present = (F.when(F.isnotnull(name), 0).alias(name) for name in TRAFFIC_FIELDS if name not in relevant)
-    return records.groupBy("interface_id", "src_addr", "dst_addr", *relevant, *present).agg(
-        F.count("*").alias("flows"), zero_sum("packets").alias("packets"), zero_sum("bytes").alias("bytes")
-    )
+    amounts = (zero_sum(name).alias(name) for name in ("packets", "bytes") if name in records.columns)
+    tallied = records.groupBy("interface_id", "src_addr", "dst_addr", *relevant, *present)
+    return tallied.agg(F.count("*").alias("flows"), *amounts)
 
 
 def rejected_sources(records: DataFrame) -> DataFrame:
@@ -101,12 +112,12 @@ def _field(place: int) -> str:
 @job
 def flow_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid flow log lines as typed records and quarantine the rest, each line once."""
-    logs = read_table(spark, data_dir, "flow_logs")
+    parsed = materialize(parse_lines(read_table(spark, data_dir, "flow_logs")).distinct())
     folder = output_folder(spark, output_dir)
     records, _ = run_together(
         spark,
-        partial(publish_new, flow_records(logs), f"{folder}/flow_records", ["event_id"], EVENT_LOG),
-        partial(quarantine_invalid, logs, folder),
+        partial(publish_new, valid_records(parsed), f"{folder}/flow_records", ["event_id"], EVENT_LOG),
+        partial(quarantine_invalid, parsed, folder),
     )
     return records.drop("ts")
 
@@ -114,5 +125,5 @@ def flow_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def flow_rejected_sources_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different addresses were rejected per account and day."""
-    logs = read_table(spark, data_dir, "flow_logs")
-    return rejected_sources(flow_records(logs.where(F.col("message").contains("REJECT"))))
+    logs = read_table(spark, data_dir, "flow_logs").where(F.col("message").contains("REJECT"))
+    return rejected_sources(flow_records(logs, ["account_id", "src_addr", "start_at", "action"]))

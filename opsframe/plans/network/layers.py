@@ -17,7 +17,7 @@ from opsframe.plans.network.attribution import (
     record_identity,
     stays_in_subnet,
 )
-from opsframe.plans.network.flow_records import flow_records, quarantine_invalid, tally
+from opsframe.plans.network.flow_records import PLACING_FIELDS, parse_lines, quarantine_invalid, tally, valid_records
 from opsframe.plans.network.rules import allowing_group
 from opsframe.plans.network.topology import ALLOW, DENY, interfaces
 from opsframe.scratch import materialize, output_folder
@@ -77,13 +77,12 @@ def group_verdicts(records: DataFrame, configs: DataFrame) -> DataFrame:
     return judged.select("event_id", "interface_id", "direction", "group_id", verdict)
 
 
-def layered_report(records: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Traffic per network, service and outcome; and, from the same pass, the unplaced records per reason."""
+def layered_report(tallied: DataFrame, firewall: Firewall) -> tuple[DataFrame, DataFrame]:
+    """Tallied traffic per network, service and outcome; and, from the same pass, the unplaced records per reason."""
     service = ["vpc_id", "direction", "protocol", "dst_port", "outcome"]
     contradicts = F.col("action") == F.when(F.col("outcome") == ALLOWED, "REJECT").otherwise("ACCEPT")
     totals = materialize(
-        Firewall(configs)
-        .judge(tally(records, "protocol", "dst_port", "action"))
+        firewall.judge(tallied)
         .groupBy("unplaced", *service)
         .agg(
             F.sum("flows").alias("flows"),
@@ -107,12 +106,19 @@ def flow_layered_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
 
     Invalid lines go to `flow_quarantine`, and the counts of records that are no flow to `unplaced_records`.
     """
-    logs = read_table(spark, data_dir, "flow_logs")
+    lines = parse_lines(read_table(spark, data_dir, "flow_logs"), [*PLACING_FIELDS, "bytes", "action"]).distinct()
+    # Each invalid line stays a row of its own in the tally, so one pass over the logs serves the quarantine too.
+    lines = lines.withColumn("event_id", F.when(F.isnotnull("invalid"), F.col("event_id")))
+    tallied, firewall = run_together(
+        spark,
+        partial(materialize, tally(lines, "protocol", "dst_port", "action", "event_id", "invalid")),
+        partial(Firewall, read_table(spark, data_dir, "vpc_configs")),
+    )
     folder = output_folder(spark, output_dir)
     (report, unplaced), _ = run_together(
         spark,
-        partial(layered_report, flow_records(logs), read_table(spark, data_dir, "vpc_configs")),
-        partial(quarantine_invalid, logs, folder),
+        partial(layered_report, valid_records(tallied).drop("event_id"), firewall),
+        partial(quarantine_invalid, tallied, folder),
     )
     stored, _ = run_together(
         spark,

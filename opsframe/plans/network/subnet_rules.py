@@ -97,4 +97,4 @@ def flow_acl_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def flow_next_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all outgoing traffic by longest prefix and total it per route and gateway."""
-    return traffic_by_route(*read_records_and_configs(spark, data_dir))
+    return traffic_by_route(*read_records_and_configs(spark, data_dir, "packets", "bytes"))

@@ -1,8 +1,7 @@
 """The continuous jobs. Each keeps stored tables equal to what its batch twin would compute from the input so far.
 
-No row is ever dropped as late. A watermark cannot promise that, and Spark's state store would grow forever without
-one. So the state lives in the tables themselves, filed by day or key, and each micro-batch reads and rewrites only
-the parts that its rows can affect. The one exception is `alerts`, which trades that promise for low latency.
+No row is ever dropped as late, so there are no watermarks. Spark's state store remembers the ids seen and running
+counts. Results live in keyed tables, to which a micro-batch appends only the rows that it changes.
 
 Every `follow_*` function takes any streaming DataFrame and returns the started query.
 """

@@ -1,15 +1,14 @@
 """Paging on errors within seconds.
 
-An alert cannot be taken back and is useless when it is days old, so this stream runs on Spark's own state store
-with a watermark: a batch costs only its own rows, and requests later than the allowed lateness are left to
-`stream_service_alarms`, which keeps the corrected record.
+Ids and counts live in Spark's state store, so a batch costs only its own rows. Counts only grow, which means that an
+alert never has to be taken back, and an error that arrives days late still completes its burst.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsframe.functions.times import epoch_seconds, from_epoch_seconds
+from opsframe.functions.times import period_start
 from opsframe.jobs import job
 from opsframe.plans.services.episodes import HIGH_ERROR_COUNT
 from opsframe.plans.services.requests import is_error
@@ -19,8 +18,6 @@ from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, start_stream
 
-ALLOWED_LATENESS = "36 hours"
-
 
 def alerts_table(spark: SparkSession, run: StreamRun) -> Table:
     """The outbox: one row per service and period with too many errors."""
@@ -28,24 +25,21 @@ def alerts_table(spark: SparkSession, run: StreamRun) -> Table:
     return Table(spark, f"{run.output_dir}/error_alerts", schema, by_day("period_start"))
 
 
-def follow_error_alerts(requests: DataFrame, run: StreamRun, lateness: str = ALLOWED_LATENESS) -> StreamingQuery:
+def follow_error_alerts(requests: DataFrame, run: StreamRun) -> StreamingQuery:
     """Alert once per service and period, as soon as its distinct errors reach the limit and before the period ends."""
     alerts = alerts_table(requests.sparkSession, run)
     breaches = (
         requests.where(is_error())
-        .select("request_id", "service", F.timestamp_seconds(epoch_seconds("ts")).alias("time"))
-        .withWatermark("time", lateness)
-        .dropDuplicates(["request_id", "time"])
-        .groupBy("service", F.window("time", f"{HIGH_ERROR_COUNT.period_s} seconds"))
+        .dropDuplicates(["request_id"])
+        .groupBy("service", period_start("ts", HIGH_ERROR_COUNT.period_s).alias("period_start"))
         .agg(F.count("*").alias("errors"))
         .where(f"errors {HIGH_ERROR_COUNT.limit}")
-        .select("service", from_epoch_seconds(F.unix_seconds("window.start")).alias("period_start"))
     )
 
     def apply(batch: Batch) -> None:
-        insert_absent(alerts, materialize(batch.rows), alerts.schema.names)
+        insert_absent(alerts, batch.rows, alerts.schema.names)
 
-    return start_stream(breaches, "error_alerts", run, apply)
+    return start_stream(breaches, "error_alerts", run, apply, stateful=True)
 
 
 @job
@@ -55,9 +49,8 @@ def stream_error_alerts(
     output_dir: str | None = None,
     state_dir: str | None = None,
     every: str | None = None,
-    lateness: str = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Put an alert into the outbox the moment a service has five errors within a two-minute period."""
     run = StreamRun.of(spark, output_dir, state_dir, every)
-    follow_error_alerts(stream_table(spark, data_dir, "app_requests"), run, lateness).awaitTermination()
+    follow_error_alerts(stream_table(spark, data_dir, "app_requests"), run).awaitTermination()
     return alerts_table(spark, run).read()

@@ -3,95 +3,120 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.concurrency import run_together
-from opsframe.functions.times import moment, seconds
+from opsframe.functions.times import moment, period_start, seconds
 from opsframe.jobs import job
+from opsframe.operators.joins import SideTable
 from opsframe.plans.invocations.attempts import DEFAULT_TIMEOUT_S, REQUEST, pair_starts_with_ends
-from opsframe.plans.invocations.dead_letters import dead_letters, judge_requests
+from opsframe.plans.invocations.dead_letters import (
+    MAX_AGE_S,
+    QUEUE_RETENTION_S,
+    countable_lines,
+    dead_letters,
+    judge_summaries,
+    summarize_requests,
+)
 from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
 from opsframe.scratch import materialize
-from opsframe.sinks.merge import absent_from, insert_absent, refresh
-from opsframe.sinks.table import Table, by_bucket, by_day
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, shift_days, start_stream
 
-_LINES_SCHEMA = "event_id bigint, log_group string, request_id string, ts timestamp_ntz, event string"
-_PAIRS_SCHEMA = """
-    start_event_id bigint, end_event_id bigint, log_group string, request_id string, started_at timestamp_ntz,
-    ended_at timestamp_ntz, end_event string"""
-_LETTERS_SCHEMA = """
-    log_group string, request_id string, attempts int, first_ts timestamp_ntz, last_ts timestamp_ntz, reason string,
-    last_error_type string, in_queue boolean"""
+_REQUEST_SCHEMA = "log_group string, request_id string"
+_LINES_SCHEMA = f"event_id bigint, {_REQUEST_SCHEMA}, ts timestamp_ntz, event string"
+_PAIRS_SCHEMA = f"""
+    start_event_id bigint, end_event_id bigint, {_REQUEST_SCHEMA}, started_at timestamp_ntz, ended_at timestamp_ntz,
+    end_event string"""
+_HISTORY_SCHEMA = f"{_REQUEST_SCHEMA}, attempts int, first_ts timestamp_ntz, last_ts timestamp_ntz"
+_LETTERS_SCHEMA = f"{_HISTORY_SCHEMA}, reason string, last_error_type string, in_queue boolean"
+_SUMMARY_SCHEMA = f"{_HISTORY_SCHEMA}, last_error_type string, succeeded boolean"
 _CLOCK = "latest_ts"
 
 
-def pairs_table(spark: SparkSession, run: StreamRun) -> Table:
+def pairs_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """Every invocation start with its ends."""
-    return Table(spark, f"{run.output_dir}/invocation_pairs", _PAIRS_SCHEMA, by_day("started_at"))
+    key = ["start_event_id", "end_event_id"]
+    return KeyedTable(spark, f"{run.output_dir}/invocation_pairs", _PAIRS_SCHEMA, key, by_day("started_at"))
 
 
-def letters_table(spark: SparkSession, run: StreamRun) -> Table:
+def letters_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The requests that were given up on."""
-    return Table(spark, f"{run.output_dir}/dead_letters", _LETTERS_SCHEMA)
+    return KeyedTable(spark, f"{run.output_dir}/dead_letters", _LETTERS_SCHEMA, REQUEST)
 
 
 def follow_invocation_pairs(logs: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Pair starts with ends. A start shows at once as unmatched, and that row goes when an end arrives."""
+    """Pair starts with ends. A start shows at once as unmatched, and that row goes when an end arrives.
+
+    Time is cut into slots as long as the timeout. A line concerns its request's starts in its own slot and in the
+    one before, and only those are paired again.
+    """
     spark = logs.sparkSession
     lines = Table(spark, f"{run.state_dir}/starts_and_ends", _LINES_SCHEMA, by_day("ts"))
     pairs = pairs_table(spark, run)
 
+    def slot_of(time: str) -> Column:
+        return period_start(time, DEFAULT_TIMEOUT_S)
+
+    def with_start_slots(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", F.explode(F.array(slot_of("ts"), slot_of("ts") - seconds(DEFAULT_TIMEOUT_S))))
+
     def apply(batch: Batch) -> None:
-        relevant = structured_lines(batch.rows).where(is_event(STARTED, PUBLISHED, FAILED))
-        new = materialize(relevant.select(*lines.schema.names).distinct())
-        # A line concerns the starts of its own day and, just after midnight, of the day before.
-        start_times = F.explode(F.array("ts", F.col("ts") - seconds(DEFAULT_TIMEOUT_S)).cast("array<date>"))
-        days = {day.isoformat() for (day,) in new.select(start_times).distinct().collect()}
+        batch.append(lines, batch.rows)
+        slots = SideTable(with_start_slots(batch.rows).select(*REQUEST, "slot").distinct())
+        days = {day.isoformat() for (day,) in slots.rows.select(F.col("slot").cast("date")).distinct().collect()}
 
-        def pair(affected: DataFrame) -> DataFrame:
-            return pair_starts_with_ends(affected).where(F.col("started_at").cast("date").cast("string").isin(*days))
+        def affected(paired: DataFrame) -> DataFrame:
+            return slots.narrow(paired.withColumn("slot", slot_of("started_at")))
 
-        if days:
-            insert_absent(lines, new, ["event_id"])
-            refresh(pairs, days, new.select(*REQUEST).distinct(), lines.read(days | shift_days(days, 1)), pair)
+        nearby = slots.narrow(with_start_slots(lines.read(days | shift_days(days, 1)))).drop("slot").distinct()
+        pairs.sync(pairs.read(days, affected), affected(pair_starts_with_ends(nearby)))
 
-    return start_stream(logs, "invocation_pairs", run, apply)
+    relevant = structured_lines(logs).where(is_event(STARTED, PUBLISHED, FAILED)).select(*lines.schema.names)
+    return start_stream(relevant.dropDuplicates(["event_id"]), "invocation_pairs", run, apply, stateful=True)
 
 
 def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the dead and the succeeded requests in separate tables.
 
-    Success is final, so of a succeeded request only its key is kept. Lines are kept for the others alone, and only
-    those are judged again as lines arrive and the clock moves on.
+    The state store keeps a summary per request and hands on those that a batch changes. They are judged together
+    with the unresolved requests for which the clock has just passed a deadline; no other is looked at again.
     """
     spark = logs.sparkSession
-    unresolved = Table(spark, f"{run.state_dir}/unresolved_lines", f"{_LINES_SCHEMA}, error_type string")
-    succeeded = Table(
-        spark, f"{run.output_dir}/succeeded_requests", "log_group string, request_id string", by_bucket(spark, *REQUEST)
-    )
+    unresolved = KeyedTable(spark, f"{run.state_dir}/unresolved_requests", _SUMMARY_SCHEMA, REQUEST)
+    succeeded = KeyedTable(spark, f"{run.output_dir}/succeeded_requests", _REQUEST_SCHEMA, REQUEST)
     letters = letters_table(spark, run)
 
     def apply(batch: Batch) -> None:
-        latest = batch.rows.agg(F.max("ts")).first()[0]
-        if latest is None:
+        clock = batch.rows.agg(F.max("last_ts")).first()[0]
+        if clock is None:
             return
-        clock = max(latest, datetime.fromisoformat(unresolved.marks.get(_CLOCK, latest.isoformat())))
-        new = materialize(structured_lines(batch.rows).select(*unresolved.schema.names))
-        successes = new.where(is_event(PUBLISHED)).select(*REQUEST).distinct()
-        candidates = unresolved.read().unionByName(absent_from(succeeded, new, REQUEST))
-        still_open = materialize(candidates.join(successes, REQUEST, "left_anti").distinct())
+        old_clock = datetime.fromisoformat(letters.log.marks.get(_CLOCK, clock.isoformat()))
+
+        def has_just_passed(time: str, allowed_s: int) -> Column:
+            return F.col(time).between(moment(old_clock) - seconds(allowed_s), moment(clock) - seconds(allowed_s))
+
+        changed = batch.rows.where(F.isnotnull("log_group"))
+        is_due = has_just_passed("first_ts", MAX_AGE_S) | has_just_passed("last_ts", QUEUE_RETENTION_S)
+        due = unresolved.log.read().where(is_due).select(*REQUEST)
+        scope = SideTable(changed.select(*REQUEST).union(due).distinct())
+        known = materialize(unresolved.read(narrow=scope.narrow))
+        still_open = known.join(changed, REQUEST, "left_anti").unionByName(changed.where("NOT succeeded"))
+        dead = dead_letters(judge_summaries(still_open, moment(clock)))
         run_together(
             spark,
-            partial(insert_absent, succeeded, successes, REQUEST),
-            partial(unresolved.replace, still_open, marks={_CLOCK: clock.isoformat()}),
-            partial(letters.replace, dead_letters(judge_requests(still_open, moment(clock)))),
+            partial(succeeded.put, changed.where("succeeded")),
+            partial(unresolved.sync, known, still_open),
+            partial(letters.sync, letters.read(narrow=scope.narrow), dead, {_CLOCK: clock.isoformat()}),
         )
 
-    return start_stream(logs, "dead_letters", run, apply)
+    # Every line, structured or not, also counts for a request without a name, whose last line is the clock.
+    counted = logs.select("ts").unionByName(countable_lines(structured_lines(logs)).distinct(), True)
+    return start_stream(summarize_requests(counted), "dead_letters", run, apply, stateful=True)
 
 
 @job

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from opsframe.concurrency import run_together
 from opsframe.functions.times import MINUTE, moment, period_end
 from opsframe.jobs import job
+from opsframe.operators.joins import SideTable
 from opsframe.plans.alarms.history import alarm_periods, complete_alarms, evaluate
 from opsframe.plans.metrics.statistics import SERIES, merge_summaries, series_summaries
 from opsframe.scratch import materialize
-from opsframe.sinks.table import Table, by_day
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.table import by_day
 from opsframe.sources.tables import read_table, stream_table
 from opsframe.streaming.runner import Batch, StreamRun, days_from, start_of_day, start_stream
 
@@ -25,20 +27,22 @@ _HISTORY_SCHEMA = "alarm_name string, changed_at timestamp_ntz, old_state string
 _CLOCK = "judged_through"
 
 
-def statistics_table(spark: SparkSession, run: StreamRun) -> Table:
+def statistics_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The statistics per series and minute."""
-    return Table(spark, f"{run.output_dir}/minute_statistics", _STATISTICS_SCHEMA, by_day("period_start"))
+    key = [*SERIES, "period_start"]
+    return KeyedTable(spark, f"{run.output_dir}/minute_statistics", _STATISTICS_SCHEMA, key, by_day("period_start"))
 
 
-def history_table(spark: SparkSession, run: StreamRun) -> Table:
+def history_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The state changes of the configured alarms."""
-    return Table(spark, f"{run.output_dir}/alarm_states", _HISTORY_SCHEMA, by_day("changed_at"))
+    key = ["alarm_name", "changed_at"]
+    return KeyedTable(spark, f"{run.output_dir}/alarm_states", _HISTORY_SCHEMA, key, by_day("changed_at"))
 
 
 def follow_minute_statistics(points: DataFrame, run: StreamRun) -> StreamingQuery:
     """Merge new and late points into the stored statistics of their minutes."""
     table = statistics_table(points.sparkSession, run)
-    combine = partial(merge_summaries, keys=[*SERIES, "period_start"])
+    combine = partial(merge_summaries, keys=table.key)
 
     def apply(batch: Batch) -> None:
         batch.accumulate(table, series_summaries(batch.rows, MINUTE), combine)
@@ -54,50 +58,78 @@ def follow_alarm_states(points: DataFrame, rules: DataFrame, run: StreamRun) ->
 class _AlarmMonitor:
     """A state depends only on the last N periods and on when the alarm's data began.
 
-    So a batch judges again from the day of its earliest point, or of the old clock if that is earlier, and needs
-    only the periods shortly before that day and each alarm's very first one.
+    So a batch judges only the alarms that it has points for, and those with a period that the clock is still pushing
+    out of their N. Each is judged from its first period that is new or has changed.
     """
 
     def __init__(self, rules: DataFrame, run: StreamRun):
         self._spark = spark = rules.sparkSession
         self._alarms = materialize(complete_alarms(rules))
         self._lookback_s = self._alarms.selectExpr("max((evaluation_periods + 1L) * period_s)").first()[0] or 0
-        periods_schema = f"{_PERIOD_KEY_SCHEMA}, {_SUMMARY}"
-        self._periods = Table(spark, f"{run.state_dir}/alarm_periods", periods_schema, by_day("ends_at"))
-        self._first_periods = Table(spark, f"{run.state_dir}/alarm_first_periods", _PERIOD_KEY_SCHEMA)
+        schema, key = f"{_PERIOD_KEY_SCHEMA}, {_SUMMARY}", ["alarm_name", "period", "ends_at"]
+        self._periods = KeyedTable(spark, f"{run.state_dir}/alarm_periods", schema, key, by_day("ends_at"))
+        self._first_periods = KeyedTable(spark, f"{run.state_dir}/alarm_first_periods", _PERIOD_KEY_SCHEMA, key[:1])
         self._history = history_table(spark, run)
 
     def apply(self, batch: Batch) -> None:
         """Store the batch's periods and bring the history up to date."""
         earliest, latest = batch.rows.agg(F.min("ts"), F.max("ts")).first()
-        if earliest is not None:
-            self._store_periods(batch)
-            old_clock = datetime.fromisoformat(self._history.marks.get(_CLOCK, latest.isoformat()))
-            self._judge(start_of_day(min(earliest, old_clock)), max(latest, old_clock))
-
-    def _store_periods(self, batch: Batch) -> None:
+        if earliest is None:
+            return
+        new = self._store_periods(batch)
+        if _CLOCK in self._history.log.marks:
+            old_clock = datetime.fromisoformat(self._history.log.marks[_CLOCK])
+            read_from = start_of_day(min(earliest, old_clock), self._lookback_s)
+            self._judge(new, read_from, old_clock, max(latest, old_clock))
+        else:
+            self._history.put(evaluate(self._alarms, new, moment(latest)), {_CLOCK: latest.isoformat()})
+
+    def _store_periods(self, batch: Batch) -> DataFrame:
         def first_only(periods: DataFrame) -> DataFrame:
             return periods.groupBy("alarm_name").agg(F.min("period").alias("period"), F.min("ends_at").alias("ends_at"))
 
+        def store_firsts() -> None:
+            known = self._first_periods.matching(new.select("alarm_name"))
+            self._first_periods.sync(known, first_only(known.unionByName(new, allowMissingColumns=True)))
+
         ends_at = period_end("period", F.col("period_s"))
         new = materialize(alarm_periods(self._alarms, batch.rows).withColumn("ends_at", ends_at).drop("period_s"))
-        merge = partial(merge_summaries, keys=self._first_periods.schema.names)
-        run_together(
-            self._spark,
-            partial(batch.accumulate, self._periods, new, merge),
-            partial(batch.accumulate, self._first_periods, first_only(new), first_only),
-        )
+        merge = partial(merge_summaries, keys=self._periods.key)
+        run_together(self._spark, partial(batch.accumulate, self._periods, new, merge), store_firsts)
+        return new
+
+    def _judge(self, new: DataFrame, read_from: datetime, old_clock: datetime, clock: datetime) -> None:
+        days = days_from(self._periods.log, read_from)
+        affected = SideTable(self._affected(new, old_clock, clock))
+
+        def since(rows: DataFrame, condition: str) -> DataFrame:
+            joined = affected.join_to(rows, ["alarm_name"], "inner", rows.columns)
+            return joined.where(condition).select(*rows.columns)
 
-    def _judge(self, changed_from: datetime, clock: datetime) -> None:
-        read_from = start_of_day(changed_from, self._lookback_s)
-        recent = self._periods.read(days_from(self._periods, read_from))
-        began_earlier = self._first_periods.read().where(F.col("ends_at") < moment(read_from))
+        recent = self._periods.read(days, partial(since, condition="period >= needed_from"))
+        began_earlier = since(self._first_periods.read(narrow=partial(since, condition="true")), "period < needed_from")
         changes = evaluate(self._alarms, recent.unionByName(began_earlier, allowMissingColumns=True), moment(clock))
-        self._history.replace(
-            changes.where(F.col("changed_at") >= moment(changed_from)),
-            days_from(self._history, changed_from),
-            {_CLOCK: clock.isoformat()},
+        reopened = partial(since, condition="changed_at >= changed_from")
+        old = self._history.read(days_from(self._history.log, read_from), reopened)
+        self._history.sync(old, reopened(changes), {_CLOCK: clock.isoformat()})
+
+    def _affected(self, new: DataFrame, old_clock: datetime, clock: datetime) -> DataFrame:
+        """The alarms to judge, with the time from which their state may differ and the first period it rests on."""
+        settings = self._alarms.select("alarm_name", "period_s", "evaluation_periods")
+        length, span = F.col("period_s"), F.col("evaluation_periods")
+        unjudged = period_index(moment(old_clock), length) + 1
+        ageing = (
+            self._periods.log.read(days_from(self._periods.log, start_of_day(old_clock, self._lookback_s)))
+            .groupBy("alarm_name")
+            .agg(F.max("period").alias("period"))
+            .join(settings, "alarm_name")
+            .where((F.col("period") + span >= unjudged) & (period_index(moment(clock), length) >= unjudged))
+            .select("alarm_name", unjudged)
         )
+        reasons = new.select("alarm_name", "period").union(ageing)
+        firsts = reasons.groupBy("alarm_name").agg(F.min("period").alias("first")).join(settings, "alarm_name")
+        bounds = period_end("first", length).alias("changed_from"), (F.col("first") - span).alias("needed_from")
+        return firsts.select("alarm_name", *bounds)
 
 
 @job

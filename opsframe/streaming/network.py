@@ -11,12 +11,13 @@ from opsframe.functions.columns import zero_sum
 from opsframe.functions.times import MINUTE, moment, period_start, seconds
 from opsframe.jobs import job
 from opsframe.operators.ordering import first_in_groups
-from opsframe.plans.network.flow_records import flow_records, quarantine_invalid
+from opsframe.plans.network.flow_records import PLACING_FIELDS, parse_lines, quarantine_invalid, valid_records
 from opsframe.plans.network.layers import Firewall
 from opsframe.scratch import materialize
+from opsframe.sinks.keyed import KeyedTable
 from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import read_table, stream_table
-from opsframe.streaming.runner import Batch, SeenIds, StreamRun, start_stream
+from opsframe.streaming.runner import Batch, StreamRun, start_stream
 
 VERDICT_PERIOD_S = 300
 TAIL_MINUTES = 15
@@ -27,9 +28,10 @@ _RECENT_SCHEMA = "log_group string, event_id bigint, ts timestamp_ntz, message s
 _TAIL_SCHEMA = "log_group string, position int, event_id bigint, ts timestamp_ntz, message string"
 
 
-def counts_table(spark: SparkSession, run: StreamRun) -> Table:
+def counts_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """Flows and bytes per network, period and outcome."""
-    return Table(spark, f"{run.output_dir}/verdict_counts", _COUNTS_SCHEMA, by_day("period_start"))
+    key = ["vpc_id", "period_start", "outcome"]
+    return KeyedTable(spark, f"{run.output_dir}/verdict_counts", _COUNTS_SCHEMA, key, by_day("period_start"))
 
 
 def tail_table(spark: SparkSession, run: StreamRun) -> Table:
@@ -42,25 +44,22 @@ def follow_flow_verdicts(logs: DataFrame, configs: DataFrame, run: StreamRun) ->
     spark = logs.sparkSession
     firewall = Firewall(configs)
     counts = counts_table(spark, run)
-    seen = SeenIds(spark, f"{run.state_dir}/judged_lines", "event_id")
 
     def combine(rows: DataFrame) -> DataFrame:
         totals = F.sum("flows").alias("flows"), zero_sum("bytes").alias("bytes")
-        return rows.groupBy("vpc_id", "period_start", "outcome").agg(*totals)
+        return rows.groupBy(*counts.key).agg(*totals)
 
     def apply(batch: Batch) -> None:
-        def add(fresh: DataFrame) -> None:
-            flows = firewall.judge(flow_records(fresh)).where(F.isnull("unplaced"))
-            timed = flows.withColumns({"period_start": period_start("ts", VERDICT_PERIOD_S), "flows": F.lit(1)})
-            batch.accumulate(counts, combine(timed), combine)
-
+        flows = firewall.judge(valid_records(batch.rows)).where(F.isnull("unplaced"))
+        timed = flows.withColumns({"period_start": period_start("ts", VERDICT_PERIOD_S), "flows": F.lit(1)})
         run_together(
             spark,
-            partial(seen.count_once, batch.rows.select("event_id", "ts", "message"), add),
+            partial(batch.accumulate, counts, combine(timed), combine),
             partial(quarantine_invalid, batch.rows, run.output_dir),
         )
 
-    return start_stream(logs, "flow_verdicts", run, apply)
+    lines = parse_lines(logs, [*PLACING_FIELDS, "ts", "bytes"]).dropDuplicates(["event_id"])
+    return start_stream(lines, "flow_verdicts", run, apply, stateful=True)
 
 
 def follow_log_tail(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.functions.times import DAY
-from opsframe.scratch import output_folder
+from opsframe.scratch import materialize, output_folder
 from opsframe.sinks.files import Folder
-from opsframe.sinks.merge import absent_from, accumulate
-from opsframe.sinks.table import EVENT_LOG, Table
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.table import Table
 
 
 @dataclass(frozen=True)
@@ -40,35 +40,31 @@ class Batch:
     stream_id: str
     number: int
 
-    def accumulate(self, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold this batch's partial aggregates into a table, unless an earlier try of the batch got that far."""
-        if table.marks.get(self.stream_id, -1) < self.number:
-            accumulate(table, partials, combine, {self.stream_id: self.number})
-
-
-class SeenIds:
-    """The ids that a stream has counted, filed by event day. A redelivered row has the time of its original."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add this batch's rows to a table, unless an earlier try of the batch got that far."""
+        if self._is_new_to(table):
+            table.append(rows, {self.stream_id: self.number})
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str):
-        self._id = id_column
-        self._table = Table(spark, path, f"{id_column} bigint, ts timestamp_ntz", EVENT_LOG)
+    def accumulate(self, table: KeyedTable, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold this batch's partial aggregates into a table, unless an earlier try of the batch got that far."""
+        if self._is_new_to(table.log):
+            table.accumulate(partials, combine, {self.stream_id: self.number})
 
-    def count_once(self, rows: DataFrame, count: Callable[[DataFrame], None]) -> None:
-        """Hand the rows that no earlier batch had to `count`, then remember them.
+    def _is_new_to(self, table: Table) -> bool:
+        return table.marks.get(self.stream_id, -1) < self.number
 
-        The ids are stored last, so a repeated batch finds the same rows new until `count` has succeeded.
-        """
-        fresh = absent_from(self._table, rows, [self._id])
-        count(fresh)
-        self._table.append(fresh.select(self._id, "ts"))
 
+def start_stream(
+    source: DataFrame, name: str, run: StreamRun, apply: Callable[[Batch], None], stateful: bool = False
+) -> StreamingQuery:
+    """Call `apply` for every micro-batch, resuming from the checkpoint called `name` in the state folder.
 
-def start_stream(source: DataFrame, name: str, run: StreamRun, apply: Callable[[Batch], None]) -> StreamingQuery:
-    """Call `apply` for every micro-batch, resuming from the checkpoint called `name` in the state folder."""
+    A `stateful` source updates its state whenever its rows are computed, so that is done once, before `apply`.
+    """
     checkpoint = Folder(source.sparkSession, f"{run.state_dir}/{name}")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(Batch(rows, checkpoint.read_json("metadata")["id"], number))
+        apply(Batch(materialize(rows) if stateful else rows, checkpoint.read_json("metadata")["id"], number))
 
     trigger = {"availableNow": True} if run.every is None else {"processingTime": run.every}
     writer = source.writeStream.outputMode("update").foreachBatch(on_batch)

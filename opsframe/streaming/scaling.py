@@ -4,46 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsframe.functions.times import moment, seconds
+from opsframe.functions.times import seconds
 from opsframe.jobs import job
 from opsframe.operators.cooldown import apply_cooldown
+from opsframe.operators.joins import SideTable
 from opsframe.plans.scaling.activities import COOLDOWN_S, scaling_requests
-from opsframe.sinks.merge import refresh
-from opsframe.sinks.table import Table, by_day
+from opsframe.scratch import materialize
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.table import by_day
 from opsframe.sources.tables import stream_table
 from opsframe.streaming.runner import Batch, StreamRun, days_from, start_of_day, start_stream
 
 _DECISIONS_SCHEMA = "event_id bigint, group_name string, ts timestamp_ntz, accepted boolean, blocked_by bigint"
 
 
-def decisions_table(spark: SparkSession, run: StreamRun) -> Table:
+def decisions_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """Every scaling request with whether it took effect."""
-    return Table(spark, f"{run.output_dir}/cooldown_decisions", _DECISIONS_SCHEMA, by_day("ts"))
+    return KeyedTable(spark, f"{run.output_dir}/cooldown_decisions", _DECISIONS_SCHEMA, ["event_id"], by_day("ts"))
 
 
 def follow_cooldowns(audit_events: DataFrame, run: StreamRun, cooldown_s: int = COOLDOWN_S) -> StreamingQuery:
     """Judge requests in order of their time, correcting later decisions when one arrives late.
 
-    Decisions before the day of a batch's earliest request stand. Of those, only a request accepted within one
-    cooldown of that midnight still matters; it goes in as the first of its group and is accepted again.
+    A group's decisions before its earliest new request stand. Of those, only a request accepted within one cooldown
+    still matters; it goes in as the first of its group and is accepted again.
     """
     decisions = decisions_table(audit_events.sparkSession, run)
 
     def apply(batch: Batch) -> None:
         new = scaling_requests(batch.rows)
-        earliest = new.agg(F.min("ts")).first()[0]
+        groups = SideTable(new.groupBy("group_name").agg(F.min("ts").alias("open_from")))
+        earliest = groups.rows.agg(F.min("open_from")).first()[0]
         if earliest is None:
             return
-        midnight = start_of_day(earliest)
-        is_open = F.col("ts") >= moment(midnight)
-        still_cooling = F.col("accepted") & (F.col("ts") > moment(midnight) - seconds(cooldown_s))
-        stored = decisions.read(days_from(decisions, start_of_day(midnight, cooldown_s)))
-        requests = stored.where(is_open | still_cooling).select(*new.columns).unionByName(new).distinct()
 
-        def decide(affected: DataFrame) -> DataFrame:
-            return apply_cooldown(affected, "group_name", cooldown_s).where(is_open)
+        def within_reach(rows: DataFrame) -> DataFrame:
+            joined = groups.join_to(rows, ["group_name"], "inner", ["event_id"])
+            return joined.where(F.col("ts") >= F.col("open_from") - seconds(cooldown_s))
 
-        refresh(decisions, days_from(decisions, midnight), new.select("group_name").distinct(), requests, decide)
+        near = decisions.read(days_from(decisions.log, start_of_day(earliest, cooldown_s)), within_reach)
+        old = materialize(within_reach(near).where("accepted OR ts >= open_from"))
+        requests = old.select(*new.columns).unionByName(new).distinct()
+        decisions.sync(old, apply_cooldown(requests, "group_name", cooldown_s))
 
     return start_stream(audit_events, "cooldowns", run, apply)
 

@@ -1,21 +1,22 @@
 """The request stream: metric points, error rates and the service alarms."""
 
-from collections.abc import Callable
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsframe.functions.times import MINUTE, moment
+from opsframe.functions.times import MINUTE, seconds
 from opsframe.jobs import job
+from opsframe.operators.joins import SideTable
 from opsframe.plans.services.episodes import BASELINE_MINUTES, HIGH_ERROR_RATE, all_episodes
-from opsframe.plans.services.points import points_table, publish_points
-from opsframe.plans.services.requests import COUNTS, MINUTE_KEY, distinct_requests, error_rate_pct, minute_counts
-from opsframe.sinks.merge import refresh
-from opsframe.sinks.table import Table, by_day
+from opsframe.plans.services.points import points_table, request_points
+from opsframe.plans.services.requests import COUNTS, MINUTE_KEY, error_rate_pct, minute_counts
+from opsframe.scratch import materialize
+from opsframe.sinks.keyed import KeyedTable
+from opsframe.sinks.table import by_day
 from opsframe.sources.tables import stream_table
-from opsframe.streaming.runner import Batch, SeenIds, StreamRun, days_from, start_of_day, start_stream
+from opsframe.streaming.runner import Batch, StreamRun, days_from, start_stream
 
 _MINUTES_SCHEMA = "service string, period_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in COUNTS)
 _RATES_SCHEMA = """
@@ -27,79 +28,85 @@ _EPISODES_SCHEMA = """
 _LOOKBACK_S = 2 * BASELINE_MINUTES * MINUTE
 
 
-def rates_table(spark: SparkSession, run: StreamRun) -> Table:
+def rates_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The error rate per service and minute."""
-    return Table(spark, f"{run.output_dir}/error_rates", _RATES_SCHEMA, by_day("period_start"))
+    return KeyedTable(spark, f"{run.output_dir}/error_rates", _RATES_SCHEMA, MINUTE_KEY, by_day("period_start"))
 
 
-def episodes_table(spark: SparkSession, run: StreamRun) -> Table:
+def episodes_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The alarm episodes of all services."""
-    return Table(spark, f"{run.output_dir}/service_episodes", _EPISODES_SCHEMA, by_day("cleared_at"))
+    key = ["service", "alarm_name", "cleared_at"]
+    return KeyedTable(spark, f"{run.output_dir}/service_episodes", _EPISODES_SCHEMA, key, by_day("cleared_at"))
 
 
 def follow_request_points(requests: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append the points of every request once; the points table itself tells which requests are done."""
+    """Append the points of every request once."""
     table = points_table(requests.sparkSession, run.output_dir)
 
     def apply(batch: Batch) -> None:
-        publish_points(table, distinct_requests(batch.rows))
+        batch.append(table, request_points(batch.rows))
 
-    return start_stream(requests, "request_points", run, apply)
+    return start_stream(_first_deliveries(requests), "request_points", run, apply, stateful=True)
 
 
 def follow_error_rates(requests: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the error rate of every service and minute current."""
+    table = rates_table(requests.sparkSession, run)
 
     def combine(minutes: DataFrame) -> DataFrame:
         rates = _summed(minutes, ["samples", "errors"]).withColumn("error_rate_pct", error_rate_pct())
         return rates.withColumn("breaching", F.expr(f"(error_rate_pct {HIGH_ERROR_RATE.limit}) IS TRUE"))
 
-    count = _minute_counter(rates_table(requests.sparkSession, run), f"{run.state_dir}/rated_requests", combine)
-    return start_stream(requests, "error_rates", run, count)
+    def apply(batch: Batch) -> None:
+        batch.accumulate(table, combine(minute_counts(batch.rows)), combine)
+
+    return start_stream(_first_deliveries(requests), "error_rates", run, apply, stateful=True)
 
 
 def follow_service_alarms(requests: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the episodes of the threshold, anomaly and composite alarms current."""
     spark = requests.sparkSession
-    minutes = Table(spark, f"{run.state_dir}/service_minutes", _MINUTES_SCHEMA, by_day("period_start"))
+    minutes = KeyedTable(spark, f"{run.state_dir}/service_minutes", _MINUTES_SCHEMA, MINUTE_KEY, by_day("period_start"))
     episodes = episodes_table(spark, run)
-    count = _minute_counter(minutes, f"{run.state_dir}/monitored_requests", lambda rows: _summed(rows, COUNTS))
 
     def apply(batch: Batch) -> None:
-        earliest = batch.rows.agg(F.min("ts")).first()[0]
-        if earliest is not None:
-            count(batch)
-            _refresh_episodes(episodes, minutes, batch.rows.select("service").distinct(), start_of_day(earliest))
+        batch.accumulate(minutes, minute_counts(batch.rows), partial(_summed, counts=COUNTS))
+        services = batch.rows.groupBy("service").agg(F.min("ts").alias("changed_from"))
+        _refresh_episodes(episodes, minutes, SideTable(services))
 
-    return start_stream(requests, "service_alarms", run, apply)
+    return start_stream(_first_deliveries(requests), "service_alarms", run, apply, stateful=True)
 
 
-def _summed(minutes: DataFrame, counts: list[str]) -> DataFrame:
-    return minutes.groupBy(*MINUTE_KEY).agg(*(F.sum(name).alias(name) for name in counts))
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """The state store remembers every id, so a copy is dropped however late it comes."""
+    return requests.drop("received_at").dropDuplicates(["request_id"])
 
 
-def _minute_counter(table: Table, ids_path: str, combine: Callable[[DataFrame], DataFrame]) -> Callable[[Batch], None]:
-    seen = SeenIds(table.spark, ids_path, "request_id")
+def _summed(minutes: DataFrame, counts: list[str]) -> DataFrame:
+    return minutes.groupBy(*MINUTE_KEY).agg(*(F.sum(name).alias(name) for name in counts))
 
-    def count(batch: Batch) -> None:
-        def add(fresh: DataFrame) -> None:
-            batch.accumulate(table, combine(minute_counts(distinct_requests(fresh))), combine)
 
-        seen.count_once(batch.rows, add)
+def _refresh_episodes(episodes: KeyedTable, minutes: KeyedTable, services: SideTable) -> None:
+    """A service's episodes that cleared before its `changed_from` stand.
 
-    return count
+    The others are derived again, from the minutes since shortly before the oldest of them was raised.
+    """
+    earliest = services.rows.agg(F.min("changed_from")).first()[0]
+    if earliest is None:
+        return
 
+    def reopened(rows: DataFrame) -> DataFrame:
+        return services.join_to(rows, ["service"], "inner", ["cleared_at"]).where("cleared_at >= changed_from")
 
-def _refresh_episodes(episodes: Table, minutes: Table, services: DataFrame, changed_from: datetime) -> None:
-    """Episodes cleared before the change stand. The others are derived again, from where the oldest of them began."""
+    old = materialize(episodes.read(days_from(episodes.log, earliest), reopened))
+    starts = services.rows.union(old.select("service", "raised_at")).groupBy("service")
+    needed = SideTable(starts.agg((F.min("changed_from") - seconds(_LOOKBACK_S)).alias("needed_from")))
 
-    def open_episodes(counts: DataFrame) -> DataFrame:
-        return all_episodes(counts).where(F.col("cleared_at") >= moment(changed_from))
+    def leading_up(rows: DataFrame) -> DataFrame:
+        return needed.join_to(rows, ["service"], "inner", ["period_start"]).where("period_start >= needed_from")
 
-    stale_days = days_from(episodes, changed_from)
-    oldest = episodes.read(stale_days).agg(F.min("raised_at")).first()[0] if stale_days else changed_from
-    history = minutes.read(days_from(minutes, start_of_day(min(oldest, changed_from), _LOOKBACK_S)))
-    refresh(episodes, stale_days, services, history, open_episodes)
+    days = days_from(minutes.log, needed.rows.agg(F.min("needed_from")).first()[0])
+    episodes.sync(old, reopened(all_episodes(materialize(minutes.read(days, leading_up)))))
 
 
 @job

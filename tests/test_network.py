@@ -104,8 +104,9 @@ def test_the_estimate_holds_for_large_sets(spark):
 
 def test_a_very_long_line_is_refused_quickly(spark):
     lines = spark.range(2).select(
-        F.col("id").alias("event_id"), moment(at()).alias("ts"), F.expr(
-            "repeat(if(id = 0, '1 ', ' '), 2000000) AS message"
-        )
+        F.col("id").alias("event_id"),
+        F.lit("group").alias("log_group"),
+        moment(at()).alias("ts"),
+        F.expr("repeat(if(id = 0, '1 ', ' '), 2000000) AS message"),
     )
     assert flow_records(lines).count() == 0

@@ -1,8 +1,10 @@
 """A stream's final result must not depend on arrival order, batch cuts or failures."""
 
+import json
 import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from opsframe.jobs import all_jobs
@@ -14,20 +16,29 @@ from opsframe.streaming.metrics import stream_alarm_states
 from opsframe.streaming.network import stream_flow_log_tail
 from opsframe.streaming.runner import StreamRun
 from opsframe.streaming.services import follow_error_rates, rates_table, stream_service_alarms
-from tests.support import assert_matches_sql, at, read_rows, settings, stopped_before_commit, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    pairs,
+    read_rows,
+    settings,
+    stopped_before_commit,
+    tuples,
+    write_tables,
+)
 from tests.test_results_match_sql import EXPECTED
 
 # Each stream with its input, its fixed table if it has one, and a table whose commit is to fail once.
 STREAMS = [
     ("stream_request_metrics", "app_requests", None, "request_points"),
-    ("stream_error_rate", "app_requests", None, "rated_requests"),
+    ("stream_error_rate", "app_requests", None, "error_rates"),
     ("stream_error_alerts", "app_requests", None, "error_alerts"),
     ("stream_service_alarms", "app_requests", None, "service_episodes"),
     ("stream_period_statistics", "metric_points", None, "minute_statistics"),
     ("stream_alarm_states", "metric_points", "alarm_rules", "alarm_states"),
     ("stream_invocation_pairs", "function_logs", None, "invocation_pairs"),
-    ("stream_dead_letters", "function_logs", None, "unresolved_lines"),
-    ("stream_flow_verdicts", "flow_logs", "vpc_configs", "judged_lines"),
+    ("stream_dead_letters", "function_logs", None, "unresolved_requests"),
+    ("stream_flow_verdicts", "flow_logs", "vpc_configs", "flow_quarantine"),
     ("stream_flow_log_tail", "flow_logs", None, "log_tail"),
     ("stream_scaling_cooldown", "audit_events", None, "cooldown_decisions"),
     ("stream_product_changes", "product_calls", None, "items"),
@@ -81,7 +92,7 @@ def test_one_key_continues_across_midnight_and_the_others_stay(spark, odd_dir, t
     assert_matches_sql(result, EXPECTED[name], tmp_path)
 
 
-def test_a_running_stream_rewrites_only_the_day_of_a_late_request(spark, tmp_path):
+def test_a_running_stream_touches_only_the_day_of_a_late_request(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", app_requests=errors(0, 1, at()) + errors(1, 1, at(days=3)))
     run = StreamRun.of(spark, tmp_path / "out", None, every="100 milliseconds")
     query = follow_error_rates(stream_table(spark, data_dir, "app_requests"), run)
@@ -129,8 +140,64 @@ def test_the_tail_state_holds_only_the_window(spark, tmp_path):
     assert Table(spark, tmp_path / "out" / "state" / "recent_lines").read().count() == 2
 
 
-def test_alerts_ignore_copies_and_errors_beyond_the_allowed_lateness(spark, tmp_path):
-    too_late, four, just_enough = errors(0, 5, at()), errors(10, 4, at(days=5)), errors(20, 5, at(600, days=5))
-    for requests in (four + just_enough[:4], four + just_enough[4:], too_late):
+def test_alerts_ignore_copies_and_count_errors_however_late(spark, tmp_path):
+    days_late, four, just_enough = errors(0, 5, at()), errors(10, 4, at(days=5)), errors(20, 5, at(600, days=5))
+    for requests in (four + just_enough[:4] + days_late[:2], four + just_enough[4:], days_late[2:]):
         alerts = stream_error_alerts(spark, write_tables(tmp_path, app_requests=requests), tmp_path / "out")
-    assert tuples(alerts) == [("shop", at(600, days=5))]
+    assert tuples(alerts) == [("shop", at()), ("shop", at(600, days=5))]
+
+
+def test_alerts_do_not_depend_on_files_being_cut_by_time(spark, sample_dir, tmp_path):
+    requests = read_rows(sample_dir, "app_requests")
+    for remainder in range(4):
+        write_tables(tmp_path, app_requests=[row for row in requests if row["request_id"] % 4 == remainder])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert_matches_sql(stream_error_alerts(spark, tmp_path, tmp_path / "out"), services.ERROR_ALERTS, sample_dir)
+
+
+def start_line(key, number):
+    message = json.dumps({"event": "invocation_start", "request_id": f"r{key}"})
+    return number, "group", at(number // 1000), at(), message
+
+
+def load_point(key, number):
+    return "App", "Load", pairs(Host=f"h{key}"), None, 1.0, at(number // 1000), at()
+
+
+def scaling_request(key, number):
+    request = {"event_id": number, "ts": at(number // 1000), "resource_id": f"g{key}"}
+    return request | {"action_name": "autoscaling:ExecutePolicy"}
+
+
+def failed_request(key, number):
+    return number, at(number // 1000), at(), f"s{key}", "/", 500, 1.0
+
+
+def put_call(key, number):
+    return number, "put", json.dumps({"ProductID": {"S": f"p{key}"}, "Category": {"S": "c"}})
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "row_of"),
+    [
+        ("stream_dead_letters", "function_logs", start_line),
+        ("stream_invocation_pairs", "function_logs", start_line),
+        ("stream_alarm_states", "metric_points", load_point),
+        ("stream_period_statistics", "metric_points", load_point),
+        ("stream_scaling_cooldown", "audit_events", scaling_request),
+        ("stream_service_alarms", "app_requests", failed_request),
+        ("stream_product_changes", "product_calls", put_call),
+    ],
+)
+def test_one_more_row_writes_a_few_rows_however_large_the_state(spark, tmp_path, name, source, row_of):
+    def rows_ever_written(new_rows):
+        all_jobs()[name](spark, write_tables(tmp_path, **{source: new_rows}), tmp_path / "out")
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet"))
+
+    alarm = {"kind": "metric", "metric_namespace": "App", "metric_name": "Load", "statistic": "Sum", "period_s": 60}
+    alarm |= {"comparison": ">", "threshold": 1.0, "evaluation_periods": 1}
+    rules = [alarm | {"alarm_name": f"a{key}", "dims": pairs(Host=f"h{key}")} for key in range(500)]
+    write_tables(tmp_path, alarm_rules=rules)
+    before = rows_ever_written([row_of(key, key) for key in range(500)])
+    assert before >= 500
+    assert 1 <= rows_ever_written([row_of(7, 1000)]) - before <= 3
