@@ -215,3 +215,70 @@ LOG_TAIL = """
            event_id, ts, message
     FROM (SELECT DISTINCT * FROM flow_logs) WHERE ts >= (SELECT max(ts) FROM flow_logs) - INTERVAL 15 MINUTE
     QUALIFY position <= 25"""
+
+CONNECTIONS = f"""{_FLOWS},
+    sided AS (
+        SELECT *, if(direction = 'ingress', dst_port, src_port) AS local_port,
+               if(direction = 'ingress', src_port, dst_port) AS peer_port,
+               (interface_id, peer_addr, protocol, local_port, peer_port) AS sockets
+        FROM flow WHERE start_at IS NOT NULL),
+    gapped AS (
+        SELECT *, start_at - lag(start_at) OVER (PARTITION BY sockets ORDER BY start_at, event_id) AS gap FROM sided),
+    numbered AS (
+        SELECT *, count(*) FILTER (gap > INTERVAL 600 SECOND) OVER (PARTITION BY sockets ORDER BY start_at, event_id)
+                      AS connection
+        FROM gapped)
+    SELECT vpc_id, interface_id, peer_addr, protocol, local_port, peer_port, min(start_at) AS started_at,
+           max(start_at) AS last_start_at, first(direction ORDER BY start_at, event_id) AS first_direction,
+           count(*) AS flows, coalesce(sum(bytes) FILTER (direction = 'ingress'), 0)::BIGINT AS bytes_in,
+           coalesce(sum(bytes) FILTER (direction = 'egress'), 0)::BIGINT AS bytes_out,
+           CASE count(DISTINCT direction) FILTER (action = 'ACCEPT') WHEN 2 THEN 'answered' WHEN 1 THEN 'one_way'
+                ELSE if(bool_or(action = 'REJECT'), 'rejected', 'unknown') END AS outcome
+    FROM numbered GROUP BY vpc_id, interface_id, peer_addr, protocol, local_port, peer_port, connection"""
+
+CONNECTIVITY_SUMMARY = f"""{_TOPOLOGY},
+    member AS (
+        SELECT *, count(*) OVER (PARTITION BY subnet_id, group_list) AS interfaces
+        FROM (
+            SELECT interface_id, subnet_id,
+                   coalesce(array_to_string(list_sort(list_distinct(group_ids)), ','), '') AS group_list
+            FROM interface))
+    SELECT vpc_id, c.subnet_id AS client_subnet_id, c.group_list AS client_groups, s.subnet_id AS server_subnet_id,
+           s.group_list AS server_groups, port, coalesce(blocked_at, 'reachable') AS outcome, count(*) AS pairs,
+           c.interfaces AS client_interfaces, s.interfaces AS server_interfaces
+    FROM ({CONNECTIVITY}) JOIN member c ON c.interface_id = client_id JOIN member s ON s.interface_id = server_id
+    GROUP BY ALL"""
+
+# Every block and port range of a whole network cuts the addresses and ports of each of its interfaces.
+INTERNET_EXPOSURE = f"""{_TOPOLOGY},
+    network AS (SELECT vpc_id, {_bounds("cidr")} FROM vpc_configs),
+    route AS (SELECT *, {_bounds("cidr")} FROM (SELECT vpc_id, subnet_id, unnest(routes, max_depth := 2) FROM subnet)),
+    ranges AS (
+        SELECT vpc_id, acl.lo, acl.hi, from_port, to_port FROM acl JOIN subnet USING (subnet_id)
+        UNION SELECT vpc_id, lo, hi, from_port, to_port FROM group_rule
+        UNION SELECT vpc_id, lo, hi, 1, 65535 FROM (
+            FROM network UNION SELECT vpc_id, lo, hi FROM route UNION SELECT vpc_id, lo, hi FROM subnet
+            UNION SELECT vpc_id, ip, ip FROM interface UNION SELECT vpc_id, 0, 4294967295 FROM network)),
+    peers AS (
+        SELECT *, lead(peer) OVER (PARTITION BY vpc_id ORDER BY peer) - peer AS addresses
+        FROM (SELECT DISTINCT vpc_id, unnest([lo, hi + 1]) AS peer FROM ranges) QUALIFY addresses > 0),
+    ports AS (
+        SELECT *, lead(port, 1, 65536) OVER (PARTITION BY vpc_id ORDER BY port) AS stop
+        FROM (SELECT DISTINCT vpc_id, unnest([from_port, to_port + 1::BIGINT]) AS port FROM ranges)
+        WHERE port BETWEEN 1 AND 65535),
+    answerable AS MATERIALIZED (
+        SELECT i.vpc_id, interface_id, i.subnet_id, peer, addresses, peer BETWEEN s.lo AND s.hi AS is_local
+        FROM interface i JOIN subnet s USING (vpc_id, subnet_id) JOIN network n USING (vpc_id) JOIN peers USING (vpc_id)
+        WHERE peer NOT BETWEEN n.lo AND n.hi AND 'igw-' = (
+                  SELECT arg_min(target, r.hi - r.lo)[:4] FROM route r
+                  WHERE r.subnet_id = i.subnet_id AND peer BETWEEN r.lo AND r.hi)
+          AND (is_local OR {_acl_action("i.subnet_id", "'egress'", "6", "40000", "peer")} = 'allow')),
+    reached AS (
+        SELECT vpc_id, interface_id, port, stop, sum(addresses)::BIGINT AS sources
+        FROM answerable a JOIN ports USING (vpc_id)
+        WHERE (is_local OR {_acl_action("a.subnet_id", "'ingress'", "6", "port", "peer")} = 'allow')
+          AND {_allowing_group("a.interface_id", "'ingress'", "6", "port", "peer")} IS NOT NULL
+        GROUP BY ALL)
+    SELECT vpc_id, interface_id, min(port)::INT AS from_port, max(stop - 1)::INT AS to_port, sources
+    FROM (SELECT *, stop - sum(stop - port) OVER (PARTITION BY interface_id, sources ORDER BY port) AS run FROM reached)
+    GROUP BY vpc_id, interface_id, sources, run"""

@@ -17,7 +17,6 @@ PLANNED_TIERS = ("public", "public", "private", "private")
 SUBNET_EXTRA_BITS = 8
 
 MAX_PORT = 65535
-SHORTEST_NETWORK_PREFIX = 16
 DATABASE_ZONES = 2
 
 
@@ -59,13 +58,15 @@ def plan_subnets(configs: DataFrame) -> DataFrame:
 def overlapping_networks(configs: DataFrame) -> DataFrame:
     """The pairs of networks of one account that share addresses, and so could not be connected.
 
-    Blocks overlap only by nesting. Each network lists the at most 13 blocks that it lies in and joins on those, so
-    the work follows the overlaps found and not the square of an account's networks.
+    Blocks overlap only by nesting. Each network lists the blocks that it lies in, one for each of the at most 33
+    prefix lengths in use, and joins on those. So the work follows the overlaps and not the square of an account.
     """
     networks = configs.select("account_id", "vpc_id", "cidr", ipv4.block("cidr").alias("block"))
     outer = networks.select("account_id", "block.*", F.col("vpc_id").alias("outer_id"))
+    prefixes = configs.agg(F.collect_set(ipv4.prefix_length("cidr"))).first()[0]
     inner = (
-        networks.withColumn("prefix", F.explode(F.sequence(F.lit(SHORTEST_NETWORK_PREFIX), ipv4.prefix_length("cidr"))))
+        networks.withColumn("prefix", F.explode(F.lit(prefixes).cast("array<int>")))
+        .where(F.col("prefix") <= ipv4.prefix_length("cidr"))
         .withColumn("size", ipv4.block_size(F.col("prefix")))
         .withColumn("start", ipv4.block_start(F.col("block.start"), F.col("size")))
     )

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions import ipv4
+from opsframe.functions.columns import let
 from opsframe.jobs import job
 from opsframe.operators.graph import shortest_hops
 from opsframe.operators.joins import lookup, tiled_join
@@ -26,24 +27,39 @@ ANYWHERE = "0.0.0.0/0"
 def connectivity(configs: DataFrame, ports: Sequence[int] = PROBED_PORTS) -> DataFrame:
     """Whether each interface can open a TCP connection to each other one of its network, and what blocks it first.
 
-    The result is a client-by-server matrix per network, so it grows with the square of a network's interfaces. It
-    is computed in tiles: a large network spreads over many tasks, and no pair is ever shuffled.
+    The result is a client-by-server matrix per network, so it grows with the square of a network's interfaces; see
+    `connectivity_summary` for one that does not. Verdicts are reached per kind of interface and only then spread
+    over the pairs, in tiles.
     """
-    number = ipv4.address_number("address").alias("number")
-    end = F.struct("interface_id", "subnet_id", number, "group_ids", "acl", "group_rules")
-    ends = materialize(topology.interface_profiles(configs).select("vpc_id", end.alias("end")))
+    members = materialize(_interface_kinds(configs))
+    verdicts = _kind_verdicts(configs, members, ports).selectExpr("client.kind AS c", "server.kind AS s", "verdicts")
+    clients = tiled_join(materialize(verdicts), members.selectExpr("kind AS c", "interface_id AS client_id"), ["c"])
     return (
-        tiled_join(ends.toDF("vpc_id", "client"), ends.toDF("vpc_id", "server"), ["vpc_id"])
-        .where(F.col("client.interface_id") != F.col("server.interface_id"))
-        .withColumn("port", F.explode(F.lit(list(ports))))
-        .withColumn("blocked_at", _first_block(F.col("client"), F.col("server"), F.col("port")))
-        .select(
-            "vpc_id",
-            F.col("client.interface_id").alias("client_id"),
-            F.col("server.interface_id").alias("server_id"),
-            "port",
-            F.isnull("blocked_at").alias("reachable"),
-            "blocked_at",
+        tiled_join(materialize(clients.drop("c")), members.selectExpr("kind AS s", "interface_id AS server_id"), ["s"])
+        .where("client_id != server_id")
+        .select("s.vpc_id", "client_id", "server_id", F.inline("verdicts"))
+        .selectExpr("vpc_id", "client_id", "server_id", "port", "blocked_at IS NULL AS reachable", "blocked_at")
+    )
+
+
+def connectivity_summary(configs: DataFrame, ports: Sequence[int] = PROBED_PORTS) -> DataFrame:
+    """The outcomes of `connectivity`, counted between classes of interfaces with the same subnet and groups."""
+
+    def class_of(end: str) -> list[Column]:
+        groups = F.array_join(f"{end}.kind.groups", ",")
+        return [F.col(f"{end}.kind.subnet_id").alias(f"{end}_subnet_id"), groups.alias(f"{end}_groups")]
+
+    outcome = F.coalesce("blocked_at", F.lit("reachable")).alias("outcome")
+    return (
+        _kind_verdicts(configs, _interface_kinds(configs), ports)
+        .withColumn("pairs", F.expr("client.members * (server.members - int(client.kind = server.kind))"))
+        .where("pairs > 0")
+        .select("*", F.inline("verdicts"))
+        .groupBy("vpc_id", *class_of("client"), *class_of("server"), "port", outcome)
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            F.max("client.class_members").alias("client_interfaces"),
+            F.max("server.class_members").alias("server_interfaces"),
         )
     )
 
@@ -62,6 +78,51 @@ def group_reach(configs: DataFrame) -> DataFrame:
     return lookup(reach, exposed.distinct(), ["from_group"], "left").fillna({"exposed": False})
 
 
+def _interface_kinds(configs: DataFrame) -> DataFrame:
+    """Each `interface_id` with its `kind`. No rule of a network can tell two interfaces of one kind apart.
+
+    They have the same subnet and groups, and lie in the same blocks of the rules. Blocks nest, so the smallest block
+    that holds an address stands for all of them.
+    """
+
+    def kinds(blocks: Column) -> Column:
+        def with_kind(interface: Column) -> Column:
+            def smallest_around(number: Column) -> Column:
+                around = F.filter(blocks, lambda block: ipv4.holds(block, number))
+                return F.array_min(F.transform(around, lambda block: F.array(block["size"], block["start"])))
+
+            kind = F.struct(
+                "vpc_id",
+                interface["subnet_id"].alias("subnet_id"),
+                topology.group_set(interface["group_ids"]).alias("groups"),
+                let(ipv4.address_number(interface["address"]), smallest_around).alias("block"),
+            )
+            return F.struct(interface["interface_id"].alias("interface_id"), kind.alias("kind"))
+
+        return F.transform("interfaces", with_kind)
+
+    rule_lists = "subnets.acl", "security_groups.rules"
+    cidrs = F.array_union(*(F.flatten(F.array_compact(rules))["cidr"] for rules in rule_lists))
+    return configs.select(F.inline(let(F.transform(F.array_compact(cidrs), lambda cidr: ipv4.block(cidr)), kinds)))
+
+
+def _kind_verdicts(configs: DataFrame, members: DataFrame, ports: Sequence[int]) -> DataFrame:
+    """For each `client` and `server` kind of a network, the `verdicts` per port, reached on one member of each."""
+    kinds = members.groupBy("kind").agg(F.min("interface_id").alias("interface_id"), F.count("*").alias("members"))
+    class_members = F.sum("members").over(Window.partitionBy("kind.subnet_id", "kind.groups"))
+    sized = kinds.withColumn("class_members", class_members)
+    profiles = topology.interface_profiles(configs).join(sized, "interface_id")
+    number = ipv4.address_number("address").alias("number")
+    end = F.struct("kind", "members", "class_members", "subnet_id", number, "group_ids", "acl", "group_rules")
+    ends = materialize(profiles.select("vpc_id", end.alias("end")))
+
+    def verdict(port: Column) -> Column:
+        return F.struct(port.alias("port"), _first_block(F.col("client"), F.col("server"), port).alias("blocked_at"))
+
+    pairs = tiled_join(ends.toDF("vpc_id", "client"), ends.toDF("vpc_id", "server"), ["vpc_id"])
+    return pairs.withColumn("verdicts", F.transform(F.lit(list(ports)), verdict))
+
+
 def _first_block(client: Column, server: Column, port: Column) -> Column:
     """Groups remember a connection and let its reply through; subnet rules judge the reply on its own."""
     sent = Packet(inbound=F.lit(False), protocol=F.lit(TCP), port=port, peer=server["number"])
@@ -84,6 +145,12 @@ def network_connectivity_check(spark: SparkSession, data_dir: str, ports: Sequen
     return connectivity(read_table(spark, data_dir, "vpc_configs"), ports)
 
 
+@job
+def network_connectivity_summary(spark: SparkSession, data_dir: str, ports: Sequence[int] = PROBED_PORTS) -> DataFrame:
+    """Count what can reach what between classes of like interfaces, without listing every pair."""
+    return connectivity_summary(read_table(spark, data_dir, "vpc_configs"), ports)
+
+
 @job
 def security_group_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow group-to-group rules to any depth, to show what a compromised or exposed group opens up."""

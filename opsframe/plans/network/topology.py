@@ -45,6 +45,11 @@ def interfaces(configs: DataFrame) -> DataFrame:
     return configs.select("vpc_id", F.inline("interfaces"))
 
 
+def group_set(group_ids: Column) -> Column:
+    """An interface's groups, distinct and sorted, so that equal sets compare as equal."""
+    return F.sort_array(F.array_distinct(F.coalesce(group_ids, F.array())))
+
+
 def group_rules(configs: DataFrame) -> DataFrame:
     """One row per rule of a security group."""
     return configs.select("vpc_id", F.inline("security_groups")).select("vpc_id", "group_id", F.inline("rules"))

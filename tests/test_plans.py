@@ -65,3 +65,10 @@ def test_range_subset_and_prefix_matches_are_equi_joins_in_the_jvm(plan, name):
     # The only rows that may meet in one task are those of a total, one from each partition.
     gathers_rows = r"SinglePartition.*\n(?!.*HashAggregate\(keys=\[\], functions=\[partial_)"
     assert not re.search(f"NestedLoop|Cartesian|Python|{gathers_rows}", plan(name))
+
+
+@pytest.mark.parametrize("name", ["flow_acl_verdicts", "flow_next_hop", "flow_connections"])
+def test_flow_lines_are_parsed_before_anything_is_shuffled(plan, name):
+    nodes = plan(name).splitlines()
+    assert not any("message#" in node for node in nodes if "Exchange" in node or "Aggregate" in node)
+    assert sum("split(message#" in node for node in nodes) == 1
