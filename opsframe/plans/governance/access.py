@@ -73,9 +73,14 @@ def access_decisions(audit_events: DataFrame, resources: DataFrame) -> DataFrame
     )
 
 
-def _applies(statement: Column) -> Column:
-    applies = F.exists(statement["actions"], lambda pattern: fits_wildcard(F.col("action"), pattern))
-    applies &= F.exists(statement["resources"], lambda pattern: fits_wildcard(F.col("resource"), pattern))
+def fits_any(text: Column, patterns: Column) -> Column:
+    """Whether the text fits one of a list of wildcard patterns."""
+    return F.exists(patterns, lambda pattern: fits_wildcard(text, pattern))
+
+
+def covers_call(statement: Column) -> Column:
+    """Whether a statement covers a row's lower-case `action`, region and account, on whichever resource."""
+    applies = fits_any(F.col("action"), statement["actions"])
     for key, column in CONDITION_KEYS.items():
         required, excluded = statement["required"][key], statement["excluded"][key]
         applies &= required.isNull() | required.eqNullSafe(F.col(column))
@@ -83,6 +88,10 @@ def _applies(statement: Column) -> Column:
     return applies
 
 
+def _applies(statement: Column) -> Column:
+    return covers_call(statement) & fits_any(F.col("resource"), statement["resources"])
+
+
 @job
 def secret_access_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide every attempt on a secret and store the decisions, with who tried what, in an audit table."""

@@ -57,8 +57,9 @@ def _meets(column: str, key: str) -> str:
     return f"({required} IS NULL OR {required} = {column}) AND coalesce({excluded} != {column}, true)"
 
 
-ACCESS_DECISIONS = f"""
-    WITH attempt AS (SELECT DISTINCT * FROM audit_events WHERE starts_with(action_name, 'secretsmanager:')),
+def _decisions(attempts: str) -> str:
+    return f"""
+    WITH attempt AS ({attempts}),
     policy AS (
         SELECT resource_id AS owner, resource_type, unnest(json_extract(attr['policy'], '$.Statement[*]')) AS s
         FROM {_OBSERVED} WHERE resource_type IN ('role', 'secret')),
@@ -75,6 +76,27 @@ ACCESS_DECISIONS = f"""
            (count(*) FILTER (effect = 'Deny'))::INT AS deny_statements
     FROM attempt LEFT JOIN applying USING (event_id) GROUP BY event_id"""
 
+
+_ATTEMPTS = "SELECT DISTINCT * FROM audit_events WHERE starts_with(action_name, 'secretsmanager:')"
+
+ACCESS_DECISIONS = _decisions(_ATTEMPTS)
+
+GRANT_REVIEW = f"""
+    WITH conceivable AS MATERIALIZED (
+        SELECT row_number() OVER () AS event_id, r.account_id AS principal_account, r.resource_id AS principal_id,
+               s.resource_id, 'secretsmanager:' || call AS action_name, 'xa-central-1' AS region_name
+        FROM {_OBSERVED} r JOIN {_OBSERVED} s USING (account_id),
+             unnest(['GetSecretValue', 'DescribeSecret', 'PutSecretValue', 'DeleteSecret']) calls(call)
+        WHERE r.resource_type = 'role' AND s.resource_type = 'secret'),
+    granted AS (FROM conceivable JOIN ({_decisions("FROM conceivable")}) USING (event_id) WHERE decision = 'allow'),
+    allowed AS (FROM ({_ATTEMPTS}) JOIN ({ACCESS_DECISIONS}) USING (event_id) WHERE decision = 'allow')
+    SELECT g.principal_account AS account_id, g.principal_id AS role_id, g.resource_id AS secret_id, g.action_name,
+           count(a.event_id) AS uses, max(a.ts) AS last_used_at
+    FROM granted g LEFT JOIN allowed a
+        ON a.principal_id = g.principal_id AND a.resource_id = g.resource_id
+       AND lower(a.action_name) = lower(g.action_name)
+    GROUP BY ALL"""
+
 CREDENTIAL_FINDINGS = r"""
     SELECT source, count(*) AS doc_count, count(*) FILTER (len(hits) > 0) AS matching_docs,
            coalesce(sum(len(hits)), 0)::BIGINT AS matching_lines, coalesce(sum(list_sum(hits)), 0)::BIGINT AS findings,

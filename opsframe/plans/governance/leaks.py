@@ -7,7 +7,7 @@ from opsframe.functions import documents
 from opsframe.functions.columns import zero_sum
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable, lookup
-from opsframe.plans.governance.versions import VERSION_ORDER
+from opsframe.plans.governance.versions import VERSION_ORDER, report_unreadable
 from opsframe.scratch import output_folder
 from opsframe.sinks.table import publish
 from opsframe.sources.tables import read_table
@@ -86,6 +86,11 @@ def plaintext_secret_scan(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def secret_leaks_in_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the function log lines that expose a stored secret value, without repeating the value."""
-    return leaks(read_table(spark, data_dir, "secret_versions"), read_table(spark, data_dir, "function_logs"))
+def secret_leaks_in_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the function log lines that expose a stored secret value, without repeating the value.
+
+    Versions whose JSON cannot be read, so that their values are not searched for, are listed in `unreadable_versions`.
+    """
+    versions = read_table(spark, data_dir, "secret_versions")
+    report_unreadable(versions, output_folder(spark, output_dir))
+    return leaks(versions, read_table(spark, data_dir, "function_logs"))

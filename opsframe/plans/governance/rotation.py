@@ -11,7 +11,7 @@ from opsframe.jobs import job
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.ordering import number_rows
 from opsframe.plans.governance.passwords import with_new_password
-from opsframe.plans.governance.versions import VERSION_ORDER, changed_members, member_digests
+from opsframe.plans.governance.versions import VERSION_ORDER, changed_members, member_digests, report_unreadable
 from opsframe.scratch import output_folder
 from opsframe.sinks.table import Table
 from opsframe.sources.tables import read_table
@@ -20,11 +20,19 @@ HISTORY_SCHEMA = """
     version_id bigint, secret_id string, created_at timestamp_ntz, payload string,
     rotation struct<id: string, previous_version_id: bigint, version_count: bigint>"""
 
+# Rotations number their versions above this, out of the way of the ids that the source has yet to hand out.
+_LAST_SOURCE_ID = 2**62
+
 
 def import_versions(history: Table, versions: DataFrame) -> None:
-    """Add to the stored history the versions that it lacks."""
+    """Add to the stored history the versions that it lacks. If one has the id of another version, none is added."""
+    stored = history.read()
+
+    def verify_ids(written: DataFrame) -> None:
+        expect_equal("imported versions whose id is taken", written.join(stored, "version_id", "left_semi").count(), 0)
+
     imported = versions.withColumn("rotation", F.lit(None).cast(history.schema["rotation"].dataType))
-    history.append(imported.join(history.read(), ["secret_id", *VERSION_ORDER], "left_anti"))
+    history.append(imported.join(stored, ["secret_id", *VERSION_ORDER], "left_anti"), verify=verify_ids)
 
 
 def rotate(history: Table, rotation_id: str) -> DataFrame:
@@ -76,7 +84,7 @@ def _new_versions(versions: DataFrame, rotation_id: str) -> DataFrame:
     has_password = documents.value_at(documents.parse("payload"), "$.password").isNotNull()
     due = current.where(has_password).select(*version, "version_count")
 
-    last_id = versions.agg(F.max("version_id")).first()[0] or 0
+    last_id = max(versions.agg(F.max("version_id")).first()[0] or 0, _LAST_SOURCE_ID)
     rotation = F.struct(
         F.lit(rotation_id).alias("id"), F.col("version_id").alias("previous_version_id"), "version_count"
     )
@@ -97,7 +105,12 @@ def _new_versions(versions: DataFrame, rotation_id: str) -> DataFrame:
 def secret_rotation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rotation_id: str = "first"
 ) -> DataFrame:
-    """Rotate every stored password once per `rotation_id`. The result holds the new payloads: treat it as secret."""
-    history = Table(spark, f"{output_folder(spark, output_dir)}/secret_history", HISTORY_SCHEMA)
+    """Rotate every stored password once per `rotation_id`. The result holds the new payloads: treat it as secret.
+
+    Versions whose JSON cannot be read, so that a password in them is not rotated, are listed in `unreadable_versions`.
+    """
+    folder = output_folder(spark, output_dir)
+    history = Table(spark, f"{folder}/secret_history", HISTORY_SCHEMA)
     import_versions(history, read_table(spark, data_dir, "secret_versions"))
+    report_unreadable(history.read(), folder)
     return rotate(history, rotation_id)

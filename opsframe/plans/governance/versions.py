@@ -13,7 +13,7 @@ from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import Earlier, Total, scan_groups
 from opsframe.plans.governance.resources import attribute, observed
 from opsframe.scratch import materialize, output_folder
-from opsframe.sinks.table import publish
+from opsframe.sinks.table import list_superseded, publish
 from opsframe.sources.tables import read_table
 
 VERSION_ORDER = ["created_at", "version_id"]
@@ -57,10 +57,20 @@ def deletion_states(resources: DataFrame, now: datetime, recovery_days: int = RE
     )
 
 
+def report_unreadable(versions: DataFrame, folder: str) -> None:
+    """List in `unreadable_versions` the ids of those that look like a JSON object but are cut or repeat a name."""
+    latest = versions.groupBy("secret_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"))
+    unreadable = versions.where(documents.is_unreadable_object("payload")).select("secret_id", "version_id")
+    is_current = (F.col("version_id") == F.col("latest.version_id")).alias("is_current")
+    report = lookup(unreadable, latest, ["secret_id"]).select("secret_id", "version_id", is_current)
+    publish(report, f"{folder}/unreadable_versions")
+
+
 def purge(versions: DataFrame, states: DataFrame, path: str) -> DataFrame:
     """Make the table at `path` hold all versions but those of purged secrets, and count both kinds per secret."""
     is_purged = F.col("state") == "purged"
     publish(lookup(versions, states.where(is_purged).select("secret_id"), ["secret_id"], "left_anti"), path)
+    list_superseded(versions.sparkSession, path)
     count = F.coalesce("count", F.lit(0))
     return states.join(versions.groupBy("secret_id").count(), "secret_id", "left").select(
         *states.columns,

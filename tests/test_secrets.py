@@ -76,11 +76,22 @@ def test_each_rotation_becomes_current_even_after_a_version_dated_in_the_future(
     history = version_history(Table(spark, tmp_path / "secret_history").read())
     assert tuples(history, "version_id", "stage", "changed_members") == [
         (7, None, None),
-        (8, "previous", "password"),
-        (9, "current", "password"),
+        (2**62 + 1, "previous", "password"),
+        (2**62 + 2, "current", "password"),
     ]
 
 
+def test_later_source_versions_keep_their_ids_and_unreadable_ones_are_reported(spark, tmp_path):
+    # Made-up payloads; the last two are corrupted on purpose.
+    later = [(8, "api", at(), "plain"), (9, "api", at(1), '{"password": "a", "password": "b"}'), (3, "api", at(), " {")]
+    for versions in ([(7, "db", at(), '{"password": "made-up"}')], later):
+        rotation.secret_rotation(spark, write_tables(tmp_path / "in", secret_versions=versions), tmp_path)
+    assert len(set(tuples(Table(spark, tmp_path / "secret_history").read(), "version_id"))) == 5
+    assert tuples(Table(spark, tmp_path / "unreadable_versions").read()) == [("api", 3, False), ("api", 9, True)]
+    with pytest.raises(CheckFailed, match="id is taken"):
+        rotation.secret_rotation(spark, write_tables(tmp_path / "in", secret_versions=[(7, "x", at(), "")]), tmp_path)
+
+
 def test_a_faulty_rotation_is_not_committed_and_its_error_shows_no_value(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(rotation, "with_new_password", lambda _: F.lit('{"password": "made-up-and-shared"}'))
     with pytest.raises(CheckFailed) as failure:
