@@ -118,3 +118,20 @@ GROUP_STATUS = """
         SELECT resource_id, map_from_entries(attrs) AS attr,
                json_extract(coalesce(attr['instances'], '[]'), '$[*]') AS instances
         FROM resource_states WHERE side = 'actual' AND resource_type = 'scaling_group')"""
+
+CAPACITY_SHORTFALLS = """
+    WITH measured AS (
+        SELECT map_from_entries(dims)['AutoScalingGroupName'] AS group_name, date_trunc('minute', ts) AS minute,
+               avg(metric_value) FILTER (metric_name = 'GroupDesiredCapacity')
+                   - avg(metric_value) FILTER (metric_name = 'GroupInServiceInstances') AS shortfall
+        FROM metric_points WHERE metric_namespace = 'Cloud/Scaling' AND group_name IS NOT NULL
+        GROUP BY group_name, minute HAVING shortfall IS NOT NULL),
+    runs AS (
+        SELECT group_name, min(minute) AS started_at, max(minute) + INTERVAL 1 MINUTE AS ended_at, count(*) AS minutes,
+               max(shortfall) AS peak_shortfall, sum(shortfall) AS missing_instance_minutes
+        FROM (
+            SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY group_name ORDER BY minute)) AS run
+            FROM measured WHERE round(shortfall, 6) > 0)
+        GROUP BY group_name, run)
+    SELECT runs.*, minute IS NOT NULL AS recovered
+    FROM runs LEFT JOIN measured ON measured.group_name = runs.group_name AND minute = ended_at"""

@@ -1,4 +1,4 @@
-"""Cases small enough to work out by hand. All of their data is made up."""
+"""Cases small enough to work out by hand. Their inputs and results are the fixture values of FIXTURES.md."""
 
 import json
 from decimal import Decimal
