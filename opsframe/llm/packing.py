@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsframe.functions.columns import floor_div
-from opsframe.llm.frames import interval_of, let, spare_name
+from opsframe.functions.columns import floor_div, let
+from opsframe.llm.frames import interval_of, spare_name
 from opsframe.llm.tokenizing import ID
 from opsframe.operators.ordering import number_rows
 from opsframe.scratch import stage

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.functions.columns import let
 from opsframe.llm.decision_list import DecisionList
-from opsframe.llm.frames import add_fields, labelled_examples, let, spare_name, whole_text
+from opsframe.llm.frames import add_fields, labelled_examples, spare_name, whole_text
 from opsframe.llm.words import WORD, words_of
 
 MIN_WORDS = 50

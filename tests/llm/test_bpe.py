@@ -70,7 +70,8 @@ def test_edits_and_appends_equal_encoding_the_new_text(spark, codec, expected_id
         old, new = rng.choice(ODD_TEXTS[1:8]), rng.choice(["", " ", "\n ", "'s", "ing", "　", " 7 x", "é"])
         start, stop = sorted(rng.randint(0, len(old)) for _ in range(2))
         ids = np.array(expected_ids(old), "<u4").tobytes()
-        edits += [(number, ids, len(old[:start].encode()), len(old[:stop].encode()), new), (~number, ids, None, None, new)]
+        edits += [(number, ids, len(old[:start].encode()), len(old[:stop].encode()), new)]
+        edits += [(~number, ids, None, None, new)]
         expected += [(number, expected_ids(old[:start] + new + old[stop:])), (~number, expected_ids(old + new))]
     edited = codec.edit(frame(spark, "doc_id long, ids binary, start long, stop long, text string", edits))
     assert_same_rows([(row.doc_id, id_list(row.ids)) for row in edited.collect()], expected)

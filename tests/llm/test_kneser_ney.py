@@ -33,9 +33,10 @@ class PlainModel:
 
     @staticmethod
     def estimate(having):
-        if all(having[count] for count in (1, 2, 3, 4)):
-            y = having[1] / (having[1] + 2 * having[2])
-            found = 1 - 2 * y * having[2] / having[1], 2 - 3 * y * having[3] / having[2], 3 - 4 * y * having[4] / having[3]
+        n1, n2, n3, n4 = (having[count] for count in (1, 2, 3, 4))
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            found = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
             if min(found) > 0:
                 return 0, *found
         return 0, 0.5, 1.0, 1.5
@@ -85,7 +86,8 @@ def test_the_job_learns_from_the_training_documents_alone(spark, sample_dir):
     plain = PlainModel([text for doc_id, text in rows if doc_id not in held_out], 3)
     total = plain.words.total()
     expected = [(*figures, figures[0] in held_out, total) for figures in plain.figures(rows)]
-    assert_same_rows(tuples(jobs.language_model_scores(spark, sample_dir), *FIGURES, "held_out", "train_tokens"), expected)
+    result = jobs.language_model_scores(spark, sample_dir)
+    assert_same_rows(tuples(result, *FIGURES, "held_out", "train_tokens"), expected)
 
 
 def test_a_model_of_nothing_and_a_folder_in_use(spark, tmp_path):

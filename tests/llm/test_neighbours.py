@@ -52,8 +52,8 @@ def test_only_a_small_share_of_the_vectors_is_verified():
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])]
-    vectors = frame(spark, VECTORS, [*rows, (None, [9.0, 9.0]), *enumerate(unusable, 10)])
+    rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
+    vectors = frame(spark, VECTORS, [*rows, (4, [1.0, 1.0, 1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(vectors.where("vec_id = 0 OR vec_id >= 4"), vectors)
     assert tuples(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
     assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []

@@ -21,7 +21,8 @@ def test_the_job_matches_its_sql_without_python_or_a_shuffle(spark, sample_dir):
 def test_statistics_of_odd_texts_match_the_sql(spark, tmp_path):
     rng = random.Random(0)
     texts = [text for _, text in odd_rows()]
-    texts += ["".join(rng.choices(["a ", "b ", "ab ", "\n", "\r\n", "#", "😀"], k=rng.randint(0, 90))) for _ in range(200)]
+    parts = ["a ", "b ", "ab ", "\n", "\r\n", "#", "😀"]
+    texts += ["".join(rng.choices(parts, k=rng.randint(0, 90))) for _ in range(200)]
     folder = write_tables(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
     judged = judge_quality(read_table(spark, folder, "documents"), DecisionList())
     assert_matches_sql(judged.select(*BASE), expected_sql.BASE_QUALITY_STATISTICS, folder)
@@ -63,7 +64,8 @@ def test_rules_hold_on_documents_that_they_were_not_learned_from(spark, sample_d
 
 def test_odd_rows_without_usable_labels_meet_the_base_rules_alone(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    rules = learn_quality_rules(docs, frame(spark, "doc_id long, quality int", [(None, 0), (1, None), (30, 1), (30, 0)]))
+    labels = frame(spark, "doc_id long, quality int", [(None, 0), (1, None), (30, 1), (30, 0)])
+    rules = learn_quality_rules(docs, labels)
     assert rules == DecisionList()
     judged = judge_quality(docs, rules).where("kept != base_failed AND _words = 'theirs'")
     assert_same_rows(tuples(judged, "doc_id", "text"), odd_rows())

@@ -67,7 +67,7 @@ def test_links_are_complete_also_in_crowded_buckets(spark, distance, max_bucket)
     while len(values) < 150:
         values.add(rng.choice(sorted(values)) ^ rng.choice(bits) ^ rng.choice([0, *bits]))
     links = hamming_links(frame(spark, "fingerprint long", [(value,) for value in values]), distance, max_bucket)
-    expected = {pair for pair in combinations(sorted(values), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance}
+    expected = {(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= distance}
     assert {tuple(sorted(link)) for link in links.collect()} == expected
 
 
