@@ -12,7 +12,6 @@ from opsframe.functions.times import period_start
 from opsframe.jobs import job
 from opsframe.plans.services.episodes import HIGH_ERROR_COUNT
 from opsframe.plans.services.requests import is_error
-from opsframe.scratch import materialize
 from opsframe.sinks.merge import insert_absent
 from opsframe.sinks.table import Table, by_day
 from opsframe.sources.tables import stream_table

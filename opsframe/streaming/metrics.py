@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.concurrency import run_together
-from opsframe.functions.times import MINUTE, moment, period_end
+from opsframe.functions.times import MINUTE, moment, period_end, period_index
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable
 from opsframe.plans.alarms.history import alarm_periods, complete_alarms, evaluate
