@@ -94,12 +94,12 @@ def learn_insults(examples: DataFrame, max_terms: int) -> list[str]:
     seeds = SEED_INSULTS - {row.term for row in scored.where(F.col("term").isin(*SEED_INSULTS) & is_ordinary).collect()}
     promising = scored.where((F.col("evidence") > chance) & (F.col("toxic") >= _MIN_TOXIC_HITS))
     best = promising.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    costs = dict.fromkeys(seeds, 0.0) | {row.term: chance + penalty * row.clean for row in best}
+    worth = dict.fromkeys(seeds, 0.0) | {row.term: row.evidence / row.toxic for row in best}
 
-    hits = uses.where("label").withColumn("term", _terms_of(F.col("word"))).where(F.col("term").isin(list(costs)))
+    hits = uses.where("label").withColumn("term", _terms_of(F.col("word"))).where(F.col("term").isin(list(worth)))
     per_example = hits.groupBy("term", "example").count().groupBy("term")
     listed = per_example.agg(F.sort_array(F.collect_list(F.array("example", "count")))).collect()
-    return _explain({term: np.array(pairs).T for term, pairs in listed}, seeds, costs, reward)
+    return _explain({term: np.array(pairs).T for term, pairs in listed}, seeds, worth, chance)
 
 
 def _terms_of(word: Column) -> Column:
@@ -107,8 +107,11 @@ def _terms_of(word: Column) -> Column:
     return F.explode(F.array_compact(F.array(F.when(F.length(word) <= _MAX_TERM_LENGTH, word), *stems)))
 
 
-def _explain(hits: dict[str, np.ndarray], seeds: frozenset[str], costs: dict[str, float], reward: float) -> list[str]:
-    """Greedy cover in which a document's value grows with the logarithm of its hits. Ties go to the narrower term."""
+def _explain(hits: dict[str, np.ndarray], seeds: frozenset[str], worth: dict[str, float], chance: float) -> list[str]:
+    """Greedy cover. A term's `worth` is its evidence per hit, but a document's hits count only by their logarithm.
+
+    A term is taken while it adds more than `chance` would, and ties go to the narrower term.
+    """
     chosen, explained = [], Counter()
 
     def choose(term: str) -> None:
@@ -119,7 +122,7 @@ def _explain(hits: dict[str, np.ndarray], seeds: frozenset[str], costs: dict[str
     def gain(term: str) -> float:
         examples, counts = hits[term]
         earlier = np.array([explained[example] for example in examples.tolist()])
-        return reward * np.log1p(counts / (earlier + 0.5)).sum() - costs[term]
+        return worth[term] * np.log1p(counts / (earlier + 0.5)).sum() - chance
 
     for seed in sorted(seeds):
         choose(seed)
