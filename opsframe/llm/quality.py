@@ -23,7 +23,7 @@ _POSITION_BITS = 2**31 - 1
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over each whole text; all are 0 for a null or empty one.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words
+    - `n_words`, and `word_chars`, the code points in words
     - `n_symbols` (of `#*$%&|<>`), `n_capitals` and `n_punctuation`
     - `n_lines` with a word, and `n_dup_lines`, those among them that equal an earlier one
     - `n_repeat_words`: the words in runs of three that the text has more than once, the first time included
@@ -34,7 +34,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -75,12 +74,11 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _ratios() -> Column:
-    """What rules may test. Ratios let one threshold serve texts of any length."""
+    """What rules may test: only ratios that hardly drift with length, so one threshold serves the longest text too."""
     parts = {
         "symbols_per_word": ("n_symbols", "n_words"),
         "repeated_word_share": ("n_repeat_words", "n_words"),
         "repeated_line_share": ("n_dup_lines", "n_lines"),
-        "distinct_word_share": ("n_distinct_words", "n_words"),
         "capital_share": ("n_capitals", "word_chars"),
         "punctuation_share": ("n_punctuation", "word_chars"),
         "word_length": ("word_chars", "n_words"),
