@@ -4,7 +4,7 @@ A stage is a function `(spark, docs, sf_dir)`, where `sf_dir` is the folder of t
 labels. It works on all that the stage before it kept. All but the last return the columns of their input.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.jobs import END_ID
@@ -24,13 +24,13 @@ TOKENIZER = "byte_bpe_50k.json"
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that fail the base rules, as null and empty texts do, or a rule learned from the labels."""
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(_wrapped(docs), rules).where("kept").select("document.*")
+    return _unwrapped(judge_quality(_wrapped(docs), rules).where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose toxicity score is 0.7 or more. Null and empty texts stay; repeated rows share a fate."""
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
-    return model.score(_wrapped(docs)).where(F.col("score") < THRESHOLD).select("document.*")
+    return _unwrapped(model.score(_wrapped(docs)).where(F.col("score") < THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +44,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     `n_chars`, if there is such a column, follows a shortened text. Other rows, null texts too, stay as they are.
     """
     cleaned = remove_repeats(_wrapped(docs), window=35).where("n_removed = 0 OR n_removed < n_words")
-    document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        document = document.withField("n_chars", length.otherwise(F.col("document.n_chars")))
-    return cleaned.select(document.alias("document")).select("document.*")
+    if "n_chars" not in docs.columns:
+        return _unwrapped(cleaned)
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _unwrapped(cleaned, n_chars=length.otherwise(F.col("document.n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each whole row inside one column, where nothing that an operator adds can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """`doc_id`, `text`, and the rest of each row inside one column, where nothing that an operator adds replaces it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unwrapped(rows: DataFrame, **changed: Column) -> DataFrame:
+    document = F.col("document")
+    for name, value in {"text": F.col("text"), **changed}.items():
+        document = document.withField(name, value)
+    return rows.select(document.alias("document")).select("document.*")
