@@ -21,7 +21,7 @@ def order(seq, email, sku, quantity, cents):
 
 
 def test_a_small_shop_from_seed_to_reports(spark, tmp_path):
-    # The fixture values of FIXTURES.md, and two more rows; none of these people exist.
+    # The project's fixture values, and some odd rows; none of these people exist.
     feed = [
         customer(1, "alice@example.com", "Alice Example"),
         customer(2, "bob@example.com", "Bob Example"),

@@ -1,4 +1,4 @@
-"""Cases small enough to work out by hand. Their inputs and results are the fixture values of FIXTURES.md."""
+"""Cases small enough to work out by hand. Their inputs and results are the fixture values; none is real data."""
 
 import json
 from decimal import Decimal
