@@ -60,7 +60,8 @@ def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int
         level = _Level(length, window, max(tasks, math.ceil(text_bytes(passages) / group_bytes)))
         windows = passages.mapInArrow(level.send_windows, PARCELS)
         places = per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
-        spans = stage(per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}"))
+        # Spans grow with the corpus, and their files are far smaller than they are in memory: never broadcast them.
+        spans = stage(per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}")).hint("merge")
         if level.is_last or spans.isEmpty():
             return spans
         survivors = candidates.join(spans, "doc")
