@@ -159,7 +159,7 @@ class _Counter(_Tables):
     def _per_shard(self, parcels: DataFrame, width: int, store: Callable) -> DataFrame:
         """An empty parcel for every shard makes sure that each has a file, so a missing one is always an error."""
         shards = parcels.sparkSession.range(2**self.model.shard_bits)
-        return per_group(parcels.union(shards.selectExpr("id", "0L", "NULL", "X''")), width, store, PARCELS)
+        return per_group(parcels.union(shards.selectExpr("int(id)", "0L", "NULL", "X''")), width, store, PARCELS)
 
     def _send_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):

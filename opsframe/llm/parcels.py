@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from opsframe.llm.arrays import narrowest, offsets_of, pack, ranges, run_starts, unpack
 
 # With `widths`, the payload is compressed byte planes, so many of each column. Without, it is plain 64-bit records.
-PARCELS = "group long, records long, widths binary, payload binary"
+PARCELS = "group int, records long, widths binary, payload binary"
 
 _MIN_COMPRESSED_RECORDS = 256
 _RECORDS_AT_ONCE = 1_500_000
@@ -23,7 +23,7 @@ _RECORDS_AT_ONCE = 1_500_000
 def scatter(groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Wrap records into one parcel per group. Sorted columns compress best, and their order is kept."""
     order = np.argsort(narrowest(groups), kind="stable")
-    groups, columns = groups[order].astype(np.int64), [narrowest(column)[order] for column in columns]
+    groups, columns = groups[order].astype(np.int32), [narrowest(column)[order] for column in columns]
     starts = run_starts(groups)
     sizes = np.diff(starts, append=len(groups))
     for chosen, wrap in ((sizes < _MIN_COMPRESSED_RECORDS, _plain), (sizes >= _MIN_COMPRESSED_RECORDS, _compressed)):
@@ -47,7 +47,9 @@ def per_group(
     def reduce_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from reduce(key[0].as_py(), (_unwrap(portion, width) for portion in _portions(batches)))
 
-    return parcels.groupBy("group").applyInArrow(reduce_group, schema)
+    # Groups are few and of equal size, so dealing them out in turn loads the tasks more evenly than hashing them.
+    partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(partitions, "group").groupBy("group").applyInArrow(reduce_group, schema)
 
 
 def _plain(columns: Sequence[np.ndarray], starts: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
