@@ -58,7 +58,8 @@ def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int
     while True:
         passages = candidates.select("doc", F.inline("passages"))
         level = _Level(length, window, max(tasks, math.ceil(text_bytes(passages) / group_bytes)))
-        windows = passages.mapInArrow(level.send_windows, PARCELS)
+        # Where a copy is sent depends on its block, so a task that runs again must cut the same blocks.
+        windows = passages.sortWithinPartitions("doc", "first_word").mapInArrow(level.send_windows, PARCELS)
         places = per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
         # Spans grow with the corpus, and their files are far smaller than they are in memory: never broadcast them.
         spans = stage(per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}")).hint("merge")
