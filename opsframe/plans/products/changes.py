@@ -119,7 +119,7 @@ def call_responses(replayed: DataFrame) -> DataFrame:
     outcome = F.when(returns_old & F.isnull("before"), "absent").when(F.col("failed"), "failed").otherwise("ok")
     image = F.when(returns_old, F.col("before")).when((kind == "update") & ~F.col("failed"), F.col("after"))
     answered = replayed.where(kind != "load").withColumn("image", image)
-    return answered.select("seq", kind, outcome.alias("outcome"), *KEY, "image.*")
+    return answered.select("seq", kind, outcome.alias("outcome"), *KEY, "image.*").drop("item_bytes")
 
 
 def _image(**values: Column) -> Column:

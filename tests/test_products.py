@@ -57,7 +57,7 @@ def decode(body):
 
 def attribute_sizes(body):
     def text(typed):
-        return "".join(str(value) for kind, value in (typed or {}).items() if kind in ("S", "N") and value is not None)
+        return "".join(str(typed.get(kind, "")) for kind in "SN") if isinstance(typed, dict) else ""
 
     return {name: len((name + text(typed)).encode()) for name, typed in json.loads(body).items()}
 
