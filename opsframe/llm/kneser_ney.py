@@ -68,7 +68,7 @@ class NgramModel:
             raise FileExistsError(f"{path} already holds a model")
         texts = docs.select(whole_text().alias("text"))
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(texts) / shard_bytes))
-        model = cls(str(path), order, (shards - 1).bit_length())
+        model = cls(folder.uri, order, (shards - 1).bit_length())
         counter = _Counter(model)
         counter.count(texts)
         model = counter.summarize(spark)
@@ -78,7 +78,8 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NgramModel":
         """The model that `train` left in a folder."""
-        return cls(**Folder(spark, path).read_json(_MANIFEST) | {"path": str(path)})
+        folder = Folder(spark, path)
+        return cls(**folder.read_json(_MANIFEST) | {"path": folder.uri})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, for each whole text, `score` (its log10 probability) and `perplexity` (per token).

@@ -49,8 +49,9 @@ class TokenFiles:
     """A folder that `write_token_files` has finished."""
 
     def __init__(self, spark: SparkSession, path: str):
-        manifest = Folder(spark, path).read_json(_MANIFEST)
-        self._spark, self._files = spark, _PartFiles(str(path), manifest["id_type"])
+        folder = Folder(spark, path)
+        manifest = folder.read_json(_MANIFEST)
+        self._spark, self._files = spark, _PartFiles(folder.uri, manifest["id_type"])
         self.parts = [Part(**part) for part in manifest["parts"]]
         self._documents_before = [0, *accumulate(part.documents for part in self.parts)]
 
@@ -90,7 +91,7 @@ def write_token_files(
     folder = Folder(docs.sparkSession, path)
     if folder.exists(_MANIFEST):
         raise FileExistsError(f"{path} already holds token files")
-    files = _PartFiles(str(path), "<u2" if tokenizer.largest_id < 2**16 else "<u4")
+    files = _PartFiles(folder.uri, "<u2" if tokenizer.largest_id < 2**16 else "<u4")
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = tokenizer.encode_batches(batches)
