@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, offsets_of, ranges, run_starts
 from opsframe.llm.frames import add_fields, text_bytes, whole_text
 from opsframe.llm.hash_arrays import HashArrays
-from opsframe.llm.parcels import PARCELS, per_group, scatter
+from opsframe.llm.parcels import PARCELS, Exchange, Reduce
 from opsframe.llm.words import Words
 from opsframe.llm.workers import per_worker
 from opsframe.scratch import stage
@@ -157,15 +157,18 @@ class _Counter(_Tables):
             empty_context=[int(totals[1].sum()), *entries[1, 1:3].tolist(), int(entries[1, 3:].sum())],
         )
 
-    def _per_shard(self, parcels: DataFrame, width: int, store: Callable) -> DataFrame:
-        """An empty parcel for every shard makes sure that each has a file, so a missing one is always an error."""
-        shards = parcels.sparkSession.range(2**self.model.shard_bits)
-        return per_group(parcels.union(shards.selectExpr("int(id)", "0L", "NULL", "X''")), width, store, PARCELS)
+    @property
+    def _exchange(self) -> Exchange:
+        return Exchange(2**self.model.shard_bits)
+
+    def _per_shard(self, parcels: DataFrame, width: int, store: Reduce) -> DataFrame:
+        """Even an empty shard gets its file, so a missing one is always an error."""
+        return self._exchange.per_group(parcels, width, store, PARCELS, even_empty=True)
 
     def _send_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             _, hashes, codes = self.read_tokens(block["text"])
-            yield from scatter(self.vocabulary.shard_of(hashes), [hashes, np.bincount(codes)])
+            yield from self._exchange.scatter(self.vocabulary.shard_of(hashes), [hashes, np.bincount(codes)])
 
     def _store_words(self, shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Frequent words get small ids, which keeps the parcels of n-grams small."""
@@ -198,7 +201,7 @@ class _Counter(_Tables):
         hashes = _gram_hashes(records[:length])
         hashes, records = _sum_runs(hashes, records, length, np.argsort(records[0] << 32 | hashes >> 32))
         zeros = [np.zeros(len(hashes), np.uint8)] * zero_columns
-        return scatter(self.grams[length].shard_of(hashes), [*records, *zeros])
+        return self._exchange.scatter(self.grams[length].shard_of(hashes), [*records, *zeros])
 
     def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per table (0 for the words) and count (5 for any above 4): the entries and the sum of their counts."""

@@ -2,13 +2,19 @@
 
 As a Spark row, such a record would be several times its own size. A task therefore sends all its records for one
 group as a single row, a parcel. Records are columns of unsigned integers.
+
+With very many groups, a task would have only a few records for each. Parcels then go to about a thousand ranges of
+groups first, where the records of many tasks meet and are sent on in full parcels again.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from opsframe.llm.arrays import narrowest, offsets_of, pack, ranges, run_starts, unpack
@@ -16,11 +22,57 @@ from opsframe.llm.arrays import narrowest, offsets_of, pack, ranges, run_starts,
 # With `widths`, the payload is compressed byte planes, so many of each column. Without, it is plain 64-bit records.
 PARCELS = "group int, records long, widths binary, payload binary"
 
+Reduce = Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
+
+_FAN_OUT_BITS = 10
 _MIN_COMPRESSED_RECORDS = 256
 _RECORDS_AT_ONCE = 1_500_000
 
 
-def scatter(groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle of records to groups that are numbered from 0 up to `groups`."""
+
+    groups: int
+
+    def scatter(self, groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """In a task: the parcels that take each record towards its group."""
+        return _send(groups, columns, self._strides[0], TaskContext.get().partitionId())
+
+    def per_group(
+        self, parcels: DataFrame, width: int, reduce: Reduce, schema: str, even_empty: bool = False
+    ) -> DataFrame:
+        """Deliver the parcels and call `reduce(group, portions)` for each group that gets records, or for all.
+
+        A portion is a matrix with a row for each of the `width` columns. Portions are of bounded size, so a group
+        may get any number of records as long as `reduce` combines them as they come.
+        """
+        for stride in self._strides[1:]:
+            parcels = _per_address(parcels, width + 1, partial(_relay, stride), PARCELS)
+        if even_empty:
+            parcels = parcels.union(parcels.sparkSession.range(self.groups).selectExpr("int(id)", "0L", "NULL", "X''"))
+        return _per_address(parcels, width, reduce, schema)
+
+    @property
+    def _strides(self) -> list[int]:
+        """For each hop, the size of the ranges of groups that it sends to."""
+        bits = (self.groups - 1).bit_length()
+        return [*(2**left for left in range(bits - _FAN_OUT_BITS, 0, -_FAN_OUT_BITS)), 1]
+
+
+def _send(groups: np.ndarray, columns: Sequence[np.ndarray], stride: int, sender: int) -> Iterator[pa.RecordBatch]:
+    """A range has as many relays as groups, and senders take turns among them. Records carry their group along."""
+    if stride == 1:
+        return _wrap(groups, columns)
+    return _wrap(groups // stride * stride + sender % stride, [*columns, groups])
+
+
+def _relay(stride: int, address: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for records in portions:
+        yield from _send(records[-1], records[:-1], stride, address)
+
+
+def _wrap(groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Wrap records into one parcel per group. Sorted columns compress best, and their order is kept."""
     order = np.argsort(narrowest(groups), kind="stable")
     groups, columns = groups[order].astype(np.int32), [narrowest(column)[order] for column in columns]
@@ -32,18 +84,7 @@ def scatter(groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.Re
             yield pa.record_batch(parcels, ["group", "records", "widths", "payload"])
 
 
-def per_group(
-    parcels: DataFrame,
-    width: int,
-    reduce: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Shuffle the parcels and call `reduce(group, portions)` for each group.
-
-    A portion is a matrix with a row for each of the `width` columns. Portions are of bounded size, so a group may
-    get any number of records as long as `reduce` combines them as they come.
-    """
-
+def _per_address(parcels: DataFrame, width: int, reduce: Reduce, schema: str) -> DataFrame:
     def reduce_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from reduce(key[0].as_py(), (_unwrap(portion, width) for portion in _portions(batches)))
 

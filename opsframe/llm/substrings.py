@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, ranges, run_starts
 from opsframe.llm.frames import add_fields, spare_name, text_bytes, whole_text, with_row_key
-from opsframe.llm.parcels import PARCELS, per_group, scatter
+from opsframe.llm.parcels import PARCELS, Exchange
 from opsframe.llm.words import Words
 from opsframe.scratch import stage
 
@@ -57,12 +57,13 @@ def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int
     candidates = texts.selectExpr("doc", "array(struct(0L AS first_word, text)) AS passages")
     while True:
         passages = candidates.select("doc", F.inline("passages"))
-        level = _Level(length, window, max(tasks, math.ceil(text_bytes(passages) / group_bytes)))
+        exchange = Exchange(max(tasks, math.ceil(text_bytes(passages) / group_bytes)))
+        level = _Level(length, window, exchange)
         # Where a copy is sent depends on its block, so a task that runs again must cut the same blocks.
         windows = passages.sortWithinPartitions("doc", "first_word").mapInArrow(level.send_windows, PARCELS)
-        places = per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
+        places = exchange.per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
         # Spans grow with the corpus, and their files are far smaller than they are in memory: never broadcast them.
-        spans = stage(per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}")).hint("merge")
+        spans = stage(exchange.per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}")).hint("merge")
         if level.is_last or spans.isEmpty():
             return spans
         survivors = candidates.join(spans, "doc")
@@ -79,7 +80,7 @@ class _Level:
 
     length: int
     window: int
-    groups: int
+    exchange: Exchange
 
     @property
     def is_last(self) -> bool:
@@ -106,7 +107,8 @@ class _Level:
             is_copy[is_copy.copy()] = _duplicated([column[is_copy] for column in hashes], keep="first")
             groups[is_copy] = self._group_of(mix(docs[is_copy]))
             keys = [key * ~is_copy for key in (hashes[0].astype(np.uint32), *hashes[1:])]
-            yield from scatter(groups, [docs, ranges(block["first_word"].to_numpy(), counts), is_copy, *keys])
+            first_words = ranges(block["first_word"].to_numpy(), counts)
+            yield from self.exchange.scatter(groups, [docs, first_words, is_copy, *keys])
 
     def send_repeats(self, _: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Address the place of each repeated window by its document. A place may be sent more than once."""
@@ -116,7 +118,7 @@ class _Level:
                 records = np.hstack([distinct, records])
             is_repeated = (records[2] == 1) | _duplicated(records[3:], keep=False)
             repeated = records[:, is_repeated]
-            yield from scatter(self._group_of(mix(repeated[0])), repeated[:2])
+            yield from self.exchange.scatter(self._group_of(mix(repeated[0])), repeated[:2])
             keyed = repeated[:, repeated[2] == 0]
             distinct = np.hstack([records[:, ~is_repeated], keyed[:, ~_duplicated(keyed[3:], keep="first")]])
 
@@ -137,7 +139,7 @@ class _Level:
         yield pa.record_batch({"doc": doc_ids[firsts[openers] >> 32], "spans": lists})
 
     def _group_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * self.groups >> 32
+        return (hashes >> 32) * self.exchange.groups >> 32
 
 
 def _window_hashes(word_hashes: np.ndarray, length: int, seed: int) -> np.ndarray:

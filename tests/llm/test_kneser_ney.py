@@ -70,8 +70,9 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.chance((*context, word)) for word in [*model.words, b"unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_rows_score_as_in_the_plain_model(spark, monkeypatch, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out_bits"), [(1, 10), (2, 1), (4, 10)])
+def test_odd_rows_score_as_in_the_plain_model(spark, monkeypatch, tmp_path, order, fan_out_bits):
+    monkeypatch.setattr(parcels, "_FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(parcels, "_RECORDS_AT_ONCE", 500)
     training = odd_rows() + [(100 + n, f"of the {prose(n, 30, vocabulary=200)}") for n in range(90)]
     scored = [*training, (7, "never seen w1 W1 w2 at all"), (8, prose(1000, 300))]

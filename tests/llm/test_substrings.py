@@ -37,8 +37,9 @@ def test_odd_rows_and_passages_around_the_window_length(spark, like_a_cluster):
 
 
 @pytest.mark.parametrize(("window", "first_window"), [(11, 2), (9, 9)])
-def test_chance_repeats_and_a_hot_passage_in_many_portions(spark, monkeypatch, window, first_window):
+def test_chance_repeats_and_a_hot_passage_in_many_portions_and_hops(spark, monkeypatch, window, first_window):
     monkeypatch.setattr(parcels, "_RECORDS_AT_ONCE", 50)
+    monkeypatch.setattr(parcels, "_FAN_OUT_BITS", 1 if window == first_window else 2)
     rng = random.Random(window)
     rows = [(n, " ".join(rng.choices(["a", "b", "a" * 20], [5, 4, 1], k=rng.randint(0, 60)))) for n in range(60)]
     rows += [(100 + n, f"{prose(n, 5)} {prose(0, 15)} tail{n}") for n in range(40)]
@@ -66,7 +67,7 @@ def test_small_and_large_parcels_carry_their_records_unchanged():
     rng = np.random.default_rng(0)
     groups = rng.geometric(0.3, 3000)
     records = np.stack([rng.integers(0, 2**bits, len(groups), np.uint64) for bits in (0, 1, 20, 64)])
-    batches = list(parcels.scatter(groups, records))
+    batches = list(parcels._wrap(groups, records))
     assert len(batches) == 2
     for parcel in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
         assert np.array_equal(parcels._unwrap(parcel, 4), records[:, groups == parcel["group"][0].as_py()])
