@@ -15,7 +15,10 @@ def blocks(values: pa.Array) -> Iterator[slice]:
     before = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
     count = max(1, round(before[-1] / BLOCK_BYTES))
     starts = run_starts(before[:-1] * count // (before[-1] + 1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    for start, stop in zip(starts, [*starts[1:], len(values)]):
+        # Arrow's allocator holds on to freed memory, which NumPy cannot use, for as long as a worker lives.
+        pa.default_memory_pool().release_unused()
+        yield slice(start, stop)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
