@@ -154,8 +154,9 @@ def scan(items: DataFrame, condition: Column) -> DataFrame:
 def product_index_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the loads, index the stored items by price and run the six standard key queries on that index."""
     store = ProductStore(spark, output_folder(spark, output_dir))
+    index = store.add_index(PRICE_INDEX)
     store.apply(materialize(decode_calls(read_table(spark, data_dir, "product_calls"), "load")))
-    return run_queries(store.add_index(PRICE_INDEX), PRICE_INDEX, STANDARD_QUERIES)
+    return run_queries(index, PRICE_INDEX, STANDARD_QUERIES)
 
 
 @job

@@ -109,10 +109,13 @@ class ProductStore:
             partial(record_calls, self.journal, writes, KEY),
             partial(insert_absent, self.quarantine, invalid_calls(decoded), ["seq", "reason", "body"]),
         )
-        size, decrements = history.agg(F.sum("item_bytes"), F.count("decrement")).first()
+        (size, decrements), items = run_together(
+            self.spark,
+            history.agg(F.sum("item_bytes"), F.count("decrement")).first,
+            lambda: materialize(final_items(since_last_reset(history))),
+        )
         if not self.items.log.exists:
             self.items = self._open_items(size or 0)
-        items = materialize(final_items(since_last_reset(history)))
         derived = {table: partial(index.entries, items) for index, table in self.indexes.items()}
         derived[self.items] = lambda: items
         if decrements:
