@@ -47,6 +47,15 @@ class BytePairCodec:
         """`doc_id`, `n_tokens` and `ids` of every row. A null or empty text has no ids; other columns are ignored."""
         return id_and_text(docs).mapInArrow(self._encode_batches, ENCODED)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` with each row's ids `decoded` again, in the same Python worker instead of a second one."""
+
+        def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for encoded in self._encode_batches(batches):
+                yield encoded.append_column("decoded", self._tools().decode(encoded["ids"]))
+
+        return id_and_text(docs).mapInArrow(encode_and_decode, f"{ENCODED}, decoded binary")
+
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids spell. Null ids give no bytes, and an id outside the vocabulary is an error."""
 

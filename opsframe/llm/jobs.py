@@ -30,11 +30,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; report the SHA-256 of its ids and bytes."""
     codec = BytePairCodec(spark, tokenizer_file(ranks, tokenizer_dir))
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
