@@ -68,11 +68,13 @@ def interval_of(value: Column, starts: Sequence[int], kind: str = "long") -> Col
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """`text` and boolean `label` of the documents with up to `max_examples` ids, which are chosen by their hash.
+    """`text` and boolean `label` of at most `max_examples` documents, which are chosen by the hash of their id.
 
-    Null ids and labels are skipped. An id that is labelled both ways counts as true.
+    Null ids and labels are skipped. An id that is labelled both ways counts as true. However many rows share an id,
+    they give one example, their smallest text.
     """
     known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.max(F.col(label).cast("boolean")).alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

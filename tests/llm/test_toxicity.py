@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from opsframe.llm import jobs
+from opsframe.llm.frames import labelled_examples
 from opsframe.llm.lexicon import SEED_INSULTS
 from opsframe.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -58,6 +59,13 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert tuples(model.score(unseen).selectExpr("doc_id", f"score >= {THRESHOLD}")) == [(1, True), (2, False)]
 
 
+def test_an_id_that_many_texts_share_gives_one_example(spark):
+    docs = documents(spark, [(1, "alone"), (3, "unlabelled"), *((2, f"text {n:03}") for n in range(500))])
+    labels = frame(spark, LABELS, [(1, 0), (2, 0), (2, 1)])
+    assert tuples(labelled_examples(docs, labels, "toxic", max_examples=2)) == [("alone", False), ("text 000", True)]
+    assert labelled_examples(docs, labels, "toxic", max_examples=1).count() == 1
+
+
 def test_the_job_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):
     labels = read_rows(sample_dir, "labels")
     held_out = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1}
