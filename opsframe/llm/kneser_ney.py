@@ -1,11 +1,14 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), counted in Spark.
 
 Tokens are the words of a text with A to Z lowered, and then one end token. Start tokens fill the first contexts.
-Nothing is pruned. Training takes two passes: one counts and numbers the words, the other counts the longest n-grams.
-Each distinct n-gram then reports to the two shorter ones inside it: to its suffix that it has one more predecessor,
+Nothing is pruned. Training first counts and numbers the words, and then counts the longest n-grams.
+Each distinct n-gram reports to the two shorter ones inside it: to its suffix that it has one more predecessor,
 and to its prefix how often it follows. Every shuffle is thus a sum by the hash of a whole n-gram, added up in each
 task first, so no frequent word or context gathers in one task. The task that sums a shard writes it as a sorted hash
 array. Scoring maps those files and needs no shuffle.
+
+Most of the longest n-grams occur once, and in a text the suffix of one is the prefix of the next. Their reports are
+therefore taken from the texts, two in one record, and only the n-grams that turn out to repeat send corrections.
 """
 
 import math
@@ -138,6 +141,8 @@ class _Counter(_Tables):
         stage(self._per_shard(texts.mapInArrow(self._send_words, PARCELS), 2, self._store_words))
         parcels = texts.mapInArrow(self._send_grams, PARCELS)
         for length in range(self.model.order, 0, -1):
+            if length == self.model.order - 1:
+                parcels = parcels.union(texts.mapInArrow(self._send_reports, PARCELS))
             parcels = self._per_shard(parcels, length + self.grams[length].width, partial(self._store_grams, length))
         stage(parcels)
 
@@ -178,23 +183,42 @@ class _Counter(_Tables):
         self.vocabulary.write(shard, hashes, np.stack([counts, ids]))
         return iter(())
 
-    def _send_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = self.model.order
+    def _read_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Block by block, the word ids of the texts with their start tokens, and where the other tokens are."""
         for block in in_blocks(batches):
             lengths, hashes, codes = self.read_tokens(block["text"])
             word_ids = self.vocabulary.get(hashes)[:, 1].astype(np.uint64)
-            ids, places = self.with_start_tokens(word_ids[codes], lengths, _START)
+            yield self.with_start_tokens(word_ids[codes], lengths, _START)
+
+    def _send_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = self.model.order
+        for ids, places in self._read_ids(batches):
             columns = [ids[places - back] for back in reversed(range(order))]
             yield from self._send(order, np.stack([*columns, np.ones_like(places, np.uint64)]))
 
+    def _send_reports(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the longest n-grams would report to their suffixes and prefixes if none of them occurred twice."""
+        length = self.model.order - 1
+        for ids, places in self._read_ids(batches):
+            is_suffix, is_prefix = np.zeros((2, len(ids)), bool)
+            is_suffix[places] = is_prefix[places - 1] = True
+            ends = np.flatnonzero(is_suffix | is_prefix)
+            columns = [ids[ends - back] for back in reversed(range(length))]
+            records = np.stack([*columns, is_suffix[ends], is_prefix[ends], is_prefix[ends]])
+            yield from self._send(length, records, zero_columns=2)
+
     def _store_grams(self, length: int, shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Write a shard and send what `_send_reports` has not. Sums wrap around, so a correction may be negative."""
         hashes, records = _sum_portions(portions, length, _gram_hashes)
         self.grams[length].write(shard, hashes, records[length:])
         if length > 1:
-            *words, counts = records[: length + 1].compress(records[length] > 0, axis=1)
-            yield from self._send(length - 1, np.stack([*words[1:], np.ones_like(counts)]), _CONTEXT_COLUMNS)
-            as_context = counts, counts == 1, counts == 2, counts > 2
-            yield from self._send(length - 1, np.stack([*words[:-1], np.zeros_like(counts), *as_context]))
+            is_longest = length == self.model.order
+            *words, counts = records[: length + 1].compress(records[length] > (1 if is_longest else 0), axis=1)
+            zeros = np.zeros_like(counts)
+            reported = counts if is_longest else zeros
+            yield from self._send(length - 1, np.stack([*words[1:], 1 - reported]), _CONTEXT_COLUMNS)
+            as_context = counts - reported, (counts == 1) - reported, counts == 2, counts > 2
+            yield from self._send(length - 1, np.stack([*words[:-1], zeros, *as_context]))
 
     def _send(self, length: int, records: np.ndarray, zero_columns: int = 0) -> Iterator[pa.RecordBatch]:
         """Sum equal n-grams and address them. They are ordered by their first word, which then takes few bits."""
