@@ -18,10 +18,12 @@ class Symbol(IntEnum):
     TARGET = 3
     NEGATION = 4
     REPORT = 5
-    PAUSE = 6
-    QUOTE = 7
-    CLAUSE_END = 8
-    ABUSE = 9
+    OBJECT = 6
+    SPEAKER = 7
+    PAUSE = 8
+    QUOTE = 9
+    CLAUSE_END = 10
+    ABUSE = 11
 
 
 # From a state and a symbol to the next state, the symbol written and a weight. Every clause starts in state 0.
@@ -33,14 +35,18 @@ _SCOPE = 4
 
 def target(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
     """An insult weighs double when it is aimed at someone: "you are an idiot"."""
-    return _next_scope(scope, symbol, Symbol.TARGET), symbol, 2.0 if scope and symbol == Symbol.INSULT else 1.0
+    weight = 2.0 if scope and symbol == Symbol.INSULT else 1.0
+    return _next_scope(scope, symbol, Symbol.TARGET, Symbol.OBJECT), symbol, weight
 
 
 def threat(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """A violent verb is abuse only once a target follows: "kill you", but not "kill the process"."""
-    if scope and symbol == Symbol.TARGET:
+    """A violent verb is abuse only if a person is its object: "kill you", but not "you kill the process".
+
+    A pronoun that can only be an object may also come first: "je vais te tuer". Its scope is counted below zero.
+    """
+    if (scope > 0 and symbol in (Symbol.TARGET, Symbol.OBJECT)) or (scope < 0 and symbol == Symbol.THREAT):
         return 0, Symbol.ABUSE, 3.0
-    return min(2, _next_scope(scope, symbol, Symbol.THREAT)), symbol, 1.0
+    return min(2, _next_scope(scope, symbol, Symbol.THREAT)) - _next_scope(-scope, symbol, Symbol.OBJECT), symbol, 1.0
 
 
 def insult(earlier: int, symbol: Symbol) -> tuple[int, Symbol, float]:
@@ -56,13 +62,18 @@ def negation(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
 
 
 def reported_speech(state: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """Abuse counts little when it is someone else's: from "they said" to the closing quote or the clause's end."""
-    own, reported, quoted = range(3)
+    """Abuse counts little when it is someone else's: from "they said" to the closing quote or the clause's end.
+
+    What follows "I said" is still the writer's own.
+    """
+    own, after_speaker, reported, quoted = range(4)
     if symbol == Symbol.REPORT and state == own:
         return reported, symbol, 1.0
+    if state in (own, after_speaker):
+        return after_speaker if symbol == Symbol.SPEAKER else own, symbol, 1.0
     if symbol == Symbol.QUOTE:
         return quoted if state == reported else own, symbol, 1.0
-    return state, symbol, 0.2 if state != own and symbol == Symbol.ABUSE else 1.0
+    return state, symbol, 0.2 if symbol == Symbol.ABUSE else 1.0
 
 
 class Grammar:
@@ -105,7 +116,7 @@ def _cascade(transducers: tuple[Transducer, ...], state: tuple[int, ...], symbol
     return tuple(following), product if symbol == Symbol.ABUSE else 0.0
 
 
-def _next_scope(scope: int, symbol: Symbol, opener: Symbol) -> int:
-    if symbol == opener:
+def _next_scope(scope: int, symbol: Symbol, *openers: Symbol) -> int:
+    if symbol in openers:
         return _SCOPE
     return 0 if symbol in (Symbol.PAUSE, Symbol.QUOTE) else max(0, scope - 1)

@@ -24,8 +24,11 @@ SEED_INSULTS = frozenset(
 # The words that shape a clause, in English, German, French and Spanish. Those that mean something else in one of
 # these languages are left out.
 CUE_WORDS = {
-    Symbol.THREAT: "behead hurt kill lynch murder punch shoot stab strangle torture erschieße töte tuer matar",
-    Symbol.TARGET: "you your you're yours yourself yourselves dich dein deine euch toi vous eres usted",
+    Symbol.THREAT: """behead hurt kill lynch murder punch shoot stab strangle torture
+        erschieße erschießen erwürgen töte töten umbringen égorger étrangler tuer apuñalar estrangular matar mataré""",
+    Symbol.TARGET: "you your you're yours yourself yourselves dein deine toi vous eres usted",
+    Symbol.OBJECT: "dich euch te",
+    Symbol.SPEAKER: "i we ich wir",
     Symbol.NEGATION: """not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't
         nicht kein keine niemals pas jamais nunca""",
     Symbol.REPORT: """said says told wrote writes called calls claimed shouted yelled posted quoted threatened

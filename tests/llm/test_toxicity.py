@@ -27,6 +27,16 @@ WEIGHTS = {
     "They said you are an idiot": 0.4,
     'They wrote "I will kill you" what a moron': 1.6,
     "They said so\nmoron": 1,
+    "I said you are an idiot": 2,
+    "I heard they said you are an idiot": 0.4,
+    "Ich werde dich töten": 3,
+    "Ich töte dich": 3,
+    "Ich werde dich nicht töten": 0.3,
+    "Je vais te tuer": 3,
+    "Je ne vais pas te tuer": 0.3,
+    "Te voy a matar": 3,
+    "Te lo digo, hay que matar el proceso": 0,
+    "You should kill the process": 0,
     "an idiomatic scumble": 0,
 }
 
