@@ -2,6 +2,7 @@
 
 A stage is a function `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables and supplies the
 labels. It works on all that the stage before it kept. All but the last return the columns of their input.
+Those that run Python in tasks lower the session's Arrow batch size, unless it has been set.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from opsframe.llm.simhash import drop_near_duplicates
 from opsframe.llm.substrings import remove_repeats
 from opsframe.llm.tokenizing import TextTokenizer, tokenizer_file
 from opsframe.llm.toxicity import THRESHOLD, ToxicityModel
+from opsframe.llm.workers import use_small_batches
 from opsframe.scratch import stage
 from opsframe.sources.tables import read_table
 
@@ -29,12 +31,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose toxicity score is 0.7 or more. Null and empty texts stay; repeated rows share a fate."""
+    use_small_batches(spark)
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     return _unwrapped(model.score(_wrapped(docs)).where(F.col("score") < THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies. All texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -43,6 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars`, if there is such a column, follows a shortened text. Other rows, null texts too, stay as they are.
     """
+    use_small_batches(spark)
     cleaned = remove_repeats(_wrapped(docs), window=35).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" not in docs.columns:
         return _unwrapped(cleaned)
@@ -52,6 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its `ids` and its place in a sequence. An empty text is just the end id."""
+    use_small_batches(spark)
     encoded = TextTokenizer(spark, tokenizer_file(TOKENIZER), END_ID).encode(docs)
     packed = pack_pieces(cut_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")

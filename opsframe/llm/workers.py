@@ -15,9 +15,22 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from opsframe.llm.arrays import BLOCK_BYTES
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Built = TypeVar("Built")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to the workers a block at a time, unless the session has chosen a size of its own.
+
+    A batch is held several times over outside the JVM's heap, and the workers cut it into blocks anyway.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+
+
 def per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any = None) -> Callable[[], Built]:
     """A function for tasks that gives `build(source)`, built once per worker. `source` is plain data of fixed size."""
     shared = spark.sparkContext.broadcast({"source": source})

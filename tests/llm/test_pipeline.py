@@ -6,10 +6,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from opsframe.llm.arrays import BLOCK_BYTES
 from opsframe.llm.tokenizing import tokenizer_file
+from opsframe.llm.workers import BATCH_SETTING, use_small_batches
 from opsframe.scratch import stage
 from tests.llm.corpus import documents, id_list, odd_rows, prose, with_clashing_columns
-from tests.support import tuples
+from tests.support import settings, tuples
 
 SHARED = prose(500, 60)
 CLEAN = {100 + n: prose(100 + n, 120) for n in range(30)}
@@ -61,3 +63,17 @@ def test_the_length_of_a_shortened_text_is_brought_up_to_date(spark, tables):
     rows = tuples(cut, "doc_id", "text", "n_chars")
     assert all(n_chars == len(text) for _, text, n_chars in rows)
     assert [doc_id for doc_id, text, _ in rows if text != TEXTS[doc_id]] == [500, 501]
+
+
+def test_workers_get_a_block_at_a_time_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        use_small_batches(spark)
+        texts = spark.range(100, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+        return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
+
+    with settings(spark, {BATCH_SETTING: "64m"}):
+        assert largest_batch() > 3 * BLOCK_BYTES
+    assert largest_batch() < 1.1 * BLOCK_BYTES
