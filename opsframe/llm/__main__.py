@@ -8,12 +8,15 @@ JOBS = (
     jobs.bpe_round_trip,
     jobs.embedding_neighbours,
     jobs.language_model_scores,
+    jobs.periodic_runs,
     jobs.quality_verdicts,
     jobs.repeated_passages,
     jobs.sequence_packing,
     jobs.simhash_components,
+    jobs.spelling_variants,
     jobs.token_file_export,
     jobs.toxicity_scores,
+    jobs.url_verdicts,
 )
 
 if __name__ == "__main__":

@@ -36,3 +36,19 @@ BASE_QUALITY_STATISTICS = rf"""
         coalesce(n_covered, 0) AS n_repeat_words,
         n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
     FROM lined LEFT JOIN (SELECT doc_id, count(*) AS n_covered FROM covered GROUP BY doc_id) USING (doc_id)"""
+
+URL_VERDICTS = """
+    WITH rules(rule_host, rule_path, verdict) AS (VALUES
+        ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
+    parsed AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, translate(
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+        FROM pages),
+    fitting AS (
+        SELECT page_id, rule_host || rule_path AS rule, verdict
+        FROM parsed JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+        QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1)
+    SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+    FROM parsed LEFT JOIN fitting USING (page_id)"""

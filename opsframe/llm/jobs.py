@@ -3,6 +3,8 @@
 Ids and texts appear here as checksums. The operators themselves return them in full.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +13,23 @@ from opsframe.llm.frames import whole_text
 from opsframe.llm.kneser_ney import NgramModel
 from opsframe.llm.neighbours import nearest_neighbours
 from opsframe.llm.packing import cut_pieces, pack_pieces
+from opsframe.llm.periodic_runs import collapse_runs
 from opsframe.llm.quality import judge_quality, learn_quality_rules
 from opsframe.llm.sharding import assign_shards
 from opsframe.llm.simhash import near_duplicates
+from opsframe.llm.spelling import group_variants, word_occurrences
 from opsframe.llm.substrings import remove_repeats
 from opsframe.llm.token_files import write_token_files
 from opsframe.llm.tokenizing import TextTokenizer, tokenizer_file
 from opsframe.llm.toxicity import THRESHOLD, ToxicityModel
+from opsframe.llm.url_filter import ALLOW, judge_urls
 from opsframe.llm.words import single_spaced
+from opsframe.operators.summary import summary_frame
 from opsframe.scratch import output_folder
 from opsframe.sources.tables import read_table
 
 END_ID = 1
+URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 
 
 def bpe_round_trip(
@@ -136,6 +143,51 @@ def language_model_scores(
     )
 
 
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[str] = URL_RULES,
+    rule_files: str | None = None,
+    unlisted: str = ALLOW,
+) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL.
+
+    A rule is a verdict, a blank, and a host with or without a path. Text files with one per line add to the rules.
+    """
+    lines = summary_frame(spark, zip(rules), "value string")
+    lines = lines.union(spark.read.text(rule_files)) if rule_files else lines
+    fields = (F.regexp_extract("value", r"^\s*(\S+)\s+(\S+)", group) for group in (1, 2))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, lines.select(*fields).toDF("verdict", "rule"), unlisted).drop("url")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """Give every word of the documents the much commoner word one edit away, and the root of its group."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")), min_length, min_count)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
+    """Collapse the stretches in which a document repeats itself; report its longest one and the SHA-256 of the rest."""
+    return run_report(collapse_runs(read_table(spark, data_dir, "documents"), min_length, min_repeats))
+
+
+def run_report(collapsed: DataFrame) -> DataFrame:
+    """Per collapsed document: its number of runs, the first of the longest, and digests of all runs and of the text."""
+    runs, longest = F.col("runs"), F.col("longest")
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    place = F.array_position(runs["length"], F.array_max(runs["length"])).cast("int")
+    return collapsed.withColumn("longest", F.get(runs, place - 1)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "longest.*",
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced(whole_text()), 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """A split by id that any other tool can reproduce. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
