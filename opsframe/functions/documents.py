@@ -5,19 +5,32 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ColumnOrName, as_column, let, only_if
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# A brace, a member's name with the comma before and the colon after it, or anything between those.
+_PIECE = rf'[{{}}]|,?\s*+{JSON_STRING}\s*+:|{JSON_STRING}|[^{{}}",]++|,'
+# Folds the pieces into the members of the objects that are open, newest first. A name displaces its namesake.
+_NOTHING_OPEN = "array(named_struct('depth', 0, 'name', string(NULL), 'text', ''))"
+_TAKE_PIECE = """(seen, piece) -> CASE
+    WHEN piece = '{' THEN array_prepend(seen, named_struct('depth', seen[0].depth + 1, 'name', NULL, 'text', ''))
+    WHEN endswith(piece, ':') THEN transform(array(string(parse_json(btrim(piece, ',:')))), label -> array_prepend(
+        filter(seen, old -> old.depth < seen[0].depth OR NOT old.name <=> label),
+        named_struct('depth', seen[0].depth, 'name', label, 'text', btrim(piece, ','))))[0]
+    ELSE transform(
+        filter(seen, old -> piece != '}' OR old.depth < seen[0].depth),
+        (old, age) -> if(age > 0, old, named_struct('depth', old.depth, 'name', old.name, 'text', old.text || if(
+            piece != '}', piece,
+            '{' || array_join(filter(seen, own -> own.depth > old.depth AND own.name IS NOT NULL).text, ',') || '}'))))
+    END"""
 
 
 def parse(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
-
-    An object that names a member twice is ambiguous and counts as broken.
-    """
-    # Spark stops reading after the first value and would accept `{} junk`. So the text is parsed as the first
-    # entry of a list whose second entry must come out as the text's own hash.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return only_if(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+    """The text as a variant if it is exactly one JSON value, else null. Of repeated names the last counts."""
+    # A variant refuses repeated names, so the rare text that is valid but refused is first rewritten without them.
+    pieces = F.regexp_extract_all(F.when(parse_as(text, "string").isNotNull(), as_column(text)), F.lit(_PIECE), 0)
+    rewritten = F.call_function("aggregate", pieces, F.expr(_NOTHING_OPEN), F.expr(_TAKE_PIECE))[0]["text"]
+    return F.coalesce(_variant(text), let(rewritten, _variant))
 
 
 def parse_as(text: ColumnOrName, sql_type: str) -> Column:
@@ -37,7 +50,7 @@ def parse_as(text: ColumnOrName, sql_type: str) -> Column:
 
 
 def is_unreadable_object(text: ColumnOrName) -> Column:
-    """Whether the text begins like a JSON object that `parse` refuses: a broken one, or one with a repeated name."""
+    """Whether the text begins like a JSON object but is broken."""
     return as_column(text).rlike(r"\A\s*\{") & parse(text).isNull()
 
 
@@ -67,6 +80,14 @@ def canonical_text(value: Column) -> Column:
     return F.to_json(F.try_parse_json(F.to_json(value)))
 
 
+def _variant(text: ColumnOrName) -> Column:
+    # Spark stops reading after the first value and would accept `{} junk`. So the text is parsed as the first
+    # entry of a list whose second entry must come out as the text's own hash.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return only_if(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+
+
 def _typed(document: ColumnOrName, path: str, sql_type: str) -> Column:
     value = value_at(document, path)
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

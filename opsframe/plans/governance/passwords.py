@@ -28,15 +28,17 @@ def new_password() -> str:
 
 
 def set_member(document: str, name: str, value: str) -> str:
-    """Give an existing top-level member of a JSON object another value, leaving every other character as it is."""
+    """Give every top-level member of that name another value, leaving all other characters of the object alone."""
     decoder = json.JSONDecoder(parse_int=str, parse_float=str)
     end = document.index("{") + 1
-    while True:
-        member, end = decoder.raw_decode(document, _BETWEEN_VALUES.match(document, end).end())
+    while document[start := _BETWEEN_VALUES.match(document, end).end()] != "}":
+        member, end = decoder.raw_decode(document, start)
         start = _BETWEEN_VALUES.match(document, end).end()
         _, end = decoder.raw_decode(document, start)
         if member == name:
-            return document[:start] + json.dumps(value) + document[end:]
+            head = document[:start] + json.dumps(value)
+            document, end = head + document[end:], len(head)
+    return document
 
 
 def with_new_password(payload: str) -> Column:

@@ -1,4 +1,5 @@
 import ipaddress
+import json
 import random
 import re
 from datetime import datetime, timedelta, timezone
@@ -61,6 +62,23 @@ def test_json_must_be_exactly_one_value(spark):
     assert evaluate(spark, "string", good + broken, F.to_json(documents.parse("x"))) == ['{"a":1}'] * 2 + [None] * 9
 
 
+def test_the_last_of_repeated_names_counts_at_any_depth(spark):
+    dice = random.Random(0)
+
+    def value(depth):
+        values = [value(depth - 1) for _ in range(dice.randint(0, 4) if depth else 0)]
+        names = dice.choices(['"a"', '"\\u0061" ', '"b"', '""', '",}:"'], k=len(values))
+        members = " , ".join(f"{name}: {each}" for name, each in zip(names, values))
+        nested = ["{ " + members + "}"] * 3 + ["[" + ",".join(values) + "]"]
+        return dice.choice(nested if depth else ["4", "null", '"{\\"a\\":"', '"\\\\"', "-2.5"])
+
+    texts = [value(3) for _ in range(200)]
+    parsed = evaluate(spark, "string", texts, F.to_json(documents.parse("x")))
+    assert list(map(json.loads, parsed)) == list(map(json.loads, texts))
+    texts = ['{"a": 1, "a": 4}', '{"a": 1, "a": 4.0}', '{"a": nonsense, "a": 4}', '{"a": 1, "a": 4} x']
+    assert evaluate(spark, "string", texts, documents.integer_at(documents.parse("x"), "$.a")) == [4, None, None, None]
+
+
 def test_json_values_are_never_converted(spark):
     texts = ['{"a": "4"}', '{"a": 4}', '{"a": 4.5}', '{"a": true}', '{"a": null}', '{"A": 4}', "[4]"]
     document = documents.parse("x")

@@ -83,7 +83,7 @@ def test_each_rotation_becomes_current_even_after_a_version_dated_in_the_future(
 
 def test_later_source_versions_keep_their_ids_and_unreadable_ones_are_reported(spark, tmp_path):
     # Made-up payloads; the last two are corrupted on purpose.
-    later = [(8, "api", at(), "plain"), (9, "api", at(1), '{"password": "a", "password": "b"}'), (3, "api", at(), " {")]
+    later = [(8, "api", at(), "plain"), (9, "api", at(1), '{"password": "a", "password"}'), (3, "api", at(), " {")]
     for versions in ([(7, "db", at(), '{"password": "made-up"}')], later):
         rotation.secret_rotation(spark, write_tables(tmp_path / "in", secret_versions=versions), tmp_path)
     assert len(set(tuples(Table(spark, tmp_path / "secret_history").read(), "version_id"))) == 5
@@ -103,6 +103,7 @@ def test_a_faulty_rotation_is_not_committed_and_its_error_shows_no_value(spark,
 def test_setting_a_member_keeps_every_other_character():
     before = ' {"a": {"password": 1e400}, "b": "\\"password\\": 1",\n"pass\\u0077ord" : [null], "c": 1.10} '
     assert set_member(before, "password", "new") == before.replace("[null]", '"new"')
+    assert set_member('{"password": 1, "password": 2}', "password", "") == '{"password": "", "password": ""}'
 
 
 def test_purging_keeps_pending_and_unlisted_secrets(spark, odd_dir, odd_rows, tmp_path):
