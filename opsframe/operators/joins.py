@@ -3,12 +3,13 @@
 from collections import Counter
 from collections.abc import Sequence
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ceil_div
-from opsframe.scratch import materialize
+from opsframe.scratch import materialize, stage
 
 BROADCAST_SETTING = "spark.opsframe.join.maxBroadcastBytes"
 TILE_ROWS = 256
@@ -16,6 +17,9 @@ TILE_ROWS = 256
 _DEFAULT_BROADCAST_BYTES = 128 * 1024**2
 _QUANTILES_PER_PARTITION = 4
 _MAX_QUANTILES = 20_000
+_SAMPLED_ROWS_PER_QUANTILE = 1000
+_MAX_PUSHED_KEYS = 100
+_STREAM_SALTS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,46 +38,69 @@ class SideTable:
     """A lookup table for a much larger input, computed and measured once so that its size can pick the join.
 
     Spark's own estimate says little after an explode or an aggregate. A small table is broadcast. For a larger one
-    the input's hot keys are measured first, and only their rows of the table are copied to several tasks.
+    the input is stored, so that it is still computed only once. A sample of it shows the hot keys, and only their
+    rows of the table are copied to several tasks.
     """
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        size = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 1
-        self._is_small = size <= limit
+        self._count, size = self.rows.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+        self._is_small = (size or 1) <= limit
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the measuring found no row."""
+        return self._count == 0
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
-        """Join `rows` with this table. `salt_by` names columns of `rows` that vary within a key."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.rows), list(keys), how)
-        salts = _salts_of_key(rows, keys)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        """Join `rows`, which may be a stream, with this table. `salt_by` names their columns that vary within a key."""
+        return self._join(rows if self._is_small or rows.isStreaming else stage(rows), keys, how, salt_by)
 
     def subset(self, rows: DataFrame) -> "SideTable":
         """Some of this table's rows, already computed, as a lookup table that needs no measuring of its own."""
         smaller = copy(self)
-        smaller.rows = rows
+        smaller.rows, smaller._key_filter = rows, F.lit(True)
         return smaller
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that equal a row of this table in all of its columns."""
-        return self.join_to(rows, self.rows.columns, "left_semi", salt_by=rows.columns).select(*rows.columns)
+        """The rows of a stored table that equal a row of this table in all of its columns.
+
+        A few keys also reach the scan as a filter, so that it skips most of a table that is sorted by them.
+        """
+        candidates = rows.where(self._key_filter)
+        return self._join(candidates, self.rows.columns, "left_semi", salt_by=rows.columns).select(*rows.columns)
+
+    @cached_property
+    def _key_filter(self) -> Column:
+        texts = [name for name, kind in self.rows.dtypes if kind == "string"]
+        keys = self.rows.select(*texts).collect() if texts and self._count <= _MAX_PUSHED_KEYS else []
+        condition = F.lit(not self.is_empty)
+        for name, values in zip(texts, zip(*keys)):
+            condition &= F.col(name).isin(*set(values))
+        return condition
+
+    def _join(self, rows: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_of_key(rows, keys)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks to spread a row's key: one, or for a hot key a number that follows its share of the rows.
 
-    A key's share is how often its hash occurs among evenly spaced quantiles of all hashes. Those take one pass over
-    the key columns, in bounded memory, however many keys there are.
+    A key's share is how often its hash occurs among evenly spaced quantiles of a sample of the hashes. Those take
+    bounded memory, however many keys there are. The sample decides only where rows go, never which rows match.
     """
     key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = min(_QUANTILES_PER_PARTITION * partitions, _MAX_QUANTILES)
     fractions = F.from_json(F.lit(str([(point + 0.5) / points for point in range(points)])), "array<double>")
-    quantiles = rows.agg(F.percentile_approx(key_hash, fractions, 4 * points)).first()[0] or []
+    sample = rows.sample(min(_SAMPLED_ROWS_PER_QUANTILE * points / (rows.count() or 1), 1.0), seed=0)
+    quantiles = sample.agg(F.percentile_approx(key_hash, fractions, 4 * points)).first()[0] or []
     hot = {value: count for value, count in Counter(quantiles).items() if count > 1}
     if not hot:
         return F.lit(1)

@@ -1,11 +1,11 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and settings that a step needs in any session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,13 +17,15 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stream runs the same few hundred generated classes in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     # Lets Spark drop the checkpoints of finished steps while a stream keeps running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_users: dict[tuple[str, str], int] = {}
+
 
 def build_session(
     app_name: str = "opsframe", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,3 +38,21 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def by_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has chosen one. The last thread to leave unsets it."""
+    key = spark._jsparkSession.sessionUUID(), name
+    with _lock:
+        if is_ours := key in _users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _users[key] = _users.get(key, 0) + 1
+    try:
+        yield
+    finally:
+        with _lock:
+            if is_ours and (others := _users.pop(key) - 1):
+                _users[key] = others
+            elif is_ours:
+                spark.conf.unset(name)

@@ -9,10 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.functions.times import DAY
 from opsframe.scratch import materialize, output_folder
+from opsframe.session import by_default
 from opsframe.sinks.files import Folder
 from opsframe.sinks.keyed import KeyedTable
 from opsframe.sinks.table import Table
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -55,11 +59,17 @@ class Batch:
 
 
 def start_stream(
-    source: DataFrame, name: str, run: StreamRun, apply: Callable[[Batch], None], stateful: bool = False
+    source: DataFrame,
+    name: str,
+    run: StreamRun,
+    apply: Callable[[Batch], None],
+    stateful: bool = False,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Call `apply` for every micro-batch, resuming from the checkpoint called `name` in the state folder.
 
-    A `stateful` source updates its state whenever its rows are computed, so that is done once, before `apply`.
+    A `stateful` source updates its state whenever its rows are computed, so that is done once, before `apply`. The
+    state lives in RocksDB, off the heap, unless the session has chosen a store.
     """
     checkpoint = Folder(source.sparkSession, f"{run.state_dir}/{name}")
 
@@ -67,8 +77,9 @@ def start_stream(
         apply(Batch(materialize(rows) if stateful else rows, checkpoint.read_json("metadata")["id"], number))
 
     trigger = {"availableNow": True} if run.every is None else {"processingTime": run.every}
-    writer = source.writeStream.outputMode("update").foreachBatch(on_batch)
-    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    writer = source.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    with by_default(source.sparkSession, _STORE_SETTING, _ROCKSDB):
+        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 def start_of_day(moment: datetime, seconds_before: int = 0) -> datetime:

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from opsframe.jobs import all_jobs
+from opsframe.operators import joins
 from tests.support import plan_of, settings
 
 
 @pytest.fixture
-def plan(spark, sample_dir, like_a_cluster):
+def plan(spark, sample_dir, like_a_cluster, monkeypatch):
+    # A join with a large table stores its input, which would hide the steps before it from these tests.
+    monkeypatch.setattr(joins, "stage", lambda rows: rows)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda name: plan_of(all_jobs()[name](spark, sample_dir))
 
