@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._locate(name))

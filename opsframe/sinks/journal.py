@@ -20,7 +20,7 @@ def record_calls(journal: Table, calls: DataFrame, key: Sequence[str]) -> DataFr
     if not journal.parts:
         journal.append(calls)
         return calls
-    known = SideTable(calls.select(*key).distinct()).narrow(journal.read())
+    known = SideTable(calls.select(*key).distinct()).narrow(journal.read(journal.parts_of(calls)))
     both = known.withColumn("_is_new", F.lit(False)).union(calls.withColumn("_is_new", F.lit(True)))
     history = materialize(both.groupBy(*calls.columns).agg(F.bool_and("_is_new").alias("_is_new")))
     journal.append(history.where("_is_new"))

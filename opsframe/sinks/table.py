@@ -154,7 +154,8 @@ class Table:
     ) -> None:
         """Add rows. `verify` sees them as written and can stop the commit by raising.
 
-        A part that has come to consist of many writes is compacted, and `squash` may then drop rows from it.
+        In a part that has come to consist of many writes, the small, recent ones are merged. Where that takes in all of
+        them, `squash` may drop rows.
         """
         written = self._write(rows)
         if verify is not None:
@@ -164,13 +165,15 @@ class Table:
             self._publish({**self._folders, **grown}, marks)
         fragmented = [part for part, folders in self._folders.items() if len(folders) > MAX_FOLDERS_PER_PART]
         if fragmented:
-            self.replace(squash(self.read(fragmented)), fragmented)
+            large = {part: self._large_writes(part) for part in fragmented}
+            small = [name for part in fragmented if large[part] for name in self._folders[part][len(large[part]) :]]
+            whole = squash(self.read([part for part in fragmented if not large[part]]))
+            self._add_to({**self._folders, **large}, whole.unionByName(self._scan(small)), None)
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, marks: Marks | None = None) -> None:
         """Drop the given parts, or all of them, and add the rows, in one commit."""
         kept = {} if parts is None else {part: old for part, old in self._folders.items() if part not in parts}
-        grown = {part: [*kept.get(part, ()), folder] for part, folder in self._write(rows).items()}
-        self._publish({**kept, **grown}, marks)
+        self._add_to(kept, rows, marks)
 
     def truncate(self, marks: Marks | None = None) -> None:
         """Drop every row and keep the schema and layout."""
@@ -187,6 +190,16 @@ class Table:
     def _folders(self) -> dict[str, list[str]]:
         return self._commit.get("folders", {})
 
+    def _add_to(self, kept: dict[str, list[str]], rows: DataFrame, marks: Marks | None) -> None:
+        grown = {part: [*kept.get(part, ()), folder] for part, folder in self._write(rows).items()}
+        self._publish({part: folders for part, folders in {**kept, **grown}.items() if folders}, marks)
+
+    def _large_writes(self, part: str) -> list[str]:
+        """A part's oldest writes, as far as each outweighs all later ones. So a row is rewritten only log n times."""
+        sizes = [self._folder.size(folder) for folder in self._folders[part]]
+        count = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
+        return self._folders[part][:count]
+
     def _part_name(self):
         return F.expr(f"coalesce(CAST({self.layout.part_sql} AS STRING), 'none')")
 

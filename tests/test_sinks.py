@@ -99,6 +99,26 @@ def test_a_keyed_table_appends_only_what_differs_and_compacts_its_log(spark, tmp
     assert tuples(KeyedTable(spark, tmp_path).log.read(), "id", "note") == [(1, "changed"), (3, None), (4, "again")]
 
 
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    def rows(*span):
+        return spark.range(*span).selectExpr("md5(string(id)) AS key", "id AS value")
+
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PART", 3)
+    table = KeyedTable(spark, tmp_path, "key string, value bigint", ["key"], table_module.Layout(sort_by=["key"]))
+    table.put(rows(400_000))
+    large = set(table.read().inputFiles())
+    for number in range(6):
+        table.sync(table.matching(rows(number, number + 1).select("key")), rows(0))
+    assert large < set(table.read().inputFiles()) and table.log.folder_count() <= 3
+    assert table.read().count() == 400_000 - 6
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.matching(rows(5, 7).select("key"))
+        assert [row.value for row in found.collect()] == [6]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_folders_that_still_hold_removed_rows_are_listed(spark, tmp_path):
     for count in (5, 3):
         publish(spark.range(count), tmp_path / "kept")
