@@ -84,3 +84,10 @@ ORDER_HISTORY = """
            min(o_orderdate) AS first_order_at, max(o_orderdate) AS last_order_at
     FROM customer LEFT JOIN orders ON o_custkey = c_custkey
     GROUP BY ALL"""
+
+ORDERS_NEWEST_FIRST = """
+    SELECT c_custkey, c_name,
+           if(o_orderkey IS NULL, NULL,
+              row_number() OVER (PARTITION BY c_custkey ORDER BY o_orderdate DESC NULLS FIRST, o_orderkey)) AS position,
+           o_orderkey, o_orderdate, o_totalprice
+    FROM customer LEFT JOIN orders ON o_custkey = c_custkey"""
