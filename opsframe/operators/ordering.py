@@ -25,9 +25,13 @@ _INDEX_MASK = 2**33 - 1
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a value over a row and all rows before it in its group; nulls count as 0."""
+    """The sum of a value over a row and all rows before it in its group; nulls count as 0.
+
+    Spark rounds when it adds two decimals of 38 digits. A narrower `sql_type` for the partial sums keeps them exact.
+    """
 
     value: Column
+    sql_type: str | None = None
 
     def of_slice(self) -> Column:
         """What a whole slice contributes."""
@@ -40,6 +44,8 @@ class Total:
     def at_row(self, window: WindowSpec, carried: Column) -> Column:
         """The result for a row, given what earlier slices contribute."""
         inside = F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        if self.sql_type:
+            inside, carried = inside.cast(self.sql_type), carried.cast(self.sql_type)
         return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 

@@ -5,7 +5,8 @@ from decimal import Context, Decimal
 
 import pytest
 
-from opsframe.plans.products.document_table import DocumentTable, document_table_replay
+from opsframe.plans.documents.jobs import document_table_replay
+from opsframe.plans.documents.table import DocumentTable
 from tests.support import assert_same_rows, frame, read_rows, tuples, write_tables
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opsframe.operators.automata import states_before
 from opsframe.operators.compare import fingerprint
 from opsframe.operators.cooldown import MAX_FOLDED_EVENTS, apply_cooldown
 from opsframe.operators.graph import shortest_hops
@@ -88,7 +89,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate_of_itself(spark):
 @pytest.mark.parametrize(("limit", "strategy"), [("10000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
 def test_only_a_measured_small_side_is_broadcast(spark, limit, strategy):
     with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        assert strategy in plan_of(SideTable(spark.range(100)).join_to(spark.range(10**9), ["id"], "inner", ["id"]))
+        assert strategy in plan_of(SideTable(spark.range(100)).join_to(spark.range(10**7), ["id"], "inner", ["id"]))
 
 
 def test_a_side_table_too_large_to_broadcast_spreads_a_hot_key(spark):
@@ -105,6 +106,29 @@ def test_only_the_rows_of_hot_keys_are_copied(spark):
     assert salts.pop(0) >= 5 and set(salts.values()) == {1}
 
 
+def test_the_input_of_chained_joins_with_large_tables_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows, table = spark.range(1000, numPartitions=2).mapInArrow(count_rows, "id long"), SideTable(spark.range(500))
+    assert table.join_to(table.join_to(rows, ["id"], "left", ["id"]), ["id"], "inner", ["id"]).count() == 500
+    assert computed.value == 1000
+
+
+def test_a_machine_runs_along_long_groups_in_short_stretches(spark):
+    dice, states, steps, expected = random.Random(3), Counter(), [], []
+    for position, group in enumerate(dice.choices(["hot", "hot", "hot", "a", "b"], k=300)):
+        steps.append((group, position, dice.sample(range(5), 5)))
+        expected.append((group, position, states[group]))
+        states[group] = steps[-1][2][states[group]]
+    found = states_before(frame(spark, "g string, position long, moves array<int>", steps), ["g"], stretch_steps=7)
+    assert tuples(found) == sorted(expected)
+
+
 def test_tiled_join_spreads_one_key_and_loses_no_match(spark):
     left = [("hot", x // 2) for x in range(40)] + [("left only", 0), ("small", 1)]
     right = [("hot", y) for y in range(30)] + [("right only", 0), ("small", 2)]
