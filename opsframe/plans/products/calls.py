@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from opsframe.functions import documents
 from opsframe.functions.columns import compute_once
 from opsframe.functions.text import fits_regex
-from opsframe.sources.json_arrays import read_json_arrays
 from opsframe.sources.tables import read_table
 
 KEY = ["product_id", "category"]
@@ -47,14 +46,19 @@ def decode_calls(calls: DataFrame, *call_types: str) -> DataFrame:
     """
     if call_types:
         calls = calls.where(F.col("call_type").isin(*call_types))
-    distinct = calls.select("seq", "call_type", "body").distinct()
+    return decode_bodies(calls.select("seq", "call_type", "body").distinct())
+
+
+def decode_bodies(calls: DataFrame, *kept: str) -> DataFrame:
+    """`decode_calls` for calls that are known to be distinct, with some of their other columns kept."""
     paths = {column: f"$.{attribute}.S" for column, attribute in _TEXTS.items()}
     paths |= {column: f"$.{number.attribute}.N" for column, number in _NUMBERS.items()}
     fields = (documents.string_at("document", path).alias(column) for column, path in paths.items())
-    parsed = distinct.withColumn("document", documents.parse("body")).select("*", *fields)
+    parsed = calls.withColumn("document", documents.parse("body")).select("*", *fields)
     return compute_once(parsed, "reason", _first_defect()).select(
         "seq",
         "call_type",
+        *kept,
         *_TEXTS,
         *(F.col(column).try_cast(number.sql_type) for column, number in _NUMBERS.items()),
         F.octet_length("price").alias("price_bytes"),
@@ -79,11 +83,6 @@ def read_valid_calls(spark: SparkSession, data_dir: str, *call_types: str) -> Da
     return valid_calls(decode_calls(read_table(spark, data_dir, "product_calls"), *call_types))
 
 
-def read_item_files(spark: SparkSession, path: str) -> DataFrame:
-    """The items of JSON array files as load calls. A missing or invalid file raises."""
-    return read_json_arrays(spark, path).select("seq", F.lit("load").alias("call_type"), "body")
-
-
 def image_bytes(image: Column) -> Column:
     """The size of a row's key and these typed attributes; `price_bytes` is the length of the price as written."""
     names = {**_TEXTS, **{column: number.attribute for column, number in _NUMBERS.items()}}

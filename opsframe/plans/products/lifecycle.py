@@ -8,8 +8,9 @@ from opsframe.jobs import job
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import lookup
 from opsframe.operators.summary import summary_frame
-from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, read_item_files, valid_calls
+from opsframe.plans.products.calls import ATTRIBUTES, KEY, decode_calls, valid_calls
 from opsframe.plans.products.changes import WRITES, final_items, since_last_reset
+from opsframe.plans.products.item_files import REFUSE, load_item_files
 from opsframe.plans.products.reads import is_low_stock
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
 from opsframe.scratch import materialize, output_folder
@@ -90,17 +91,22 @@ def _stored_counts(store: ProductStore) -> tuple[int, int, int]:
 
 @job
 def product_bulk_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, item_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    item_files: str | None = None,
+    broken_json: str = REFUSE,
 ) -> DataFrame:
     """Validate and load the items of the load calls, or of the JSON array files at `item_files`.
 
-    Items from files have no `seq` of their own, so they are numbered after all that the store has seen.
+    An entry of a file that is not JSON refuses the load, unless `broken_json` is "quarantine".
     """
-    calls = read_item_files(spark, item_files) if item_files else read_table(spark, data_dir, "product_calls")
-    store = ProductStore(spark, output_folder(spark, output_dir))
     if item_files:
-        calls = calls.withColumn("seq", F.col("seq") + store.last_seq())
-    store.load(_decoded(calls, "load"))
+        store = load_item_files(spark, item_files, output_folder(spark, output_dir), broken_json)
+    else:
+        calls = _decoded(read_table(spark, data_dir, "product_calls"), "load")
+        store = ProductStore(spark, output_folder(spark, output_dir))
+        store.load(calls)
     return store.items.read().select(*KEY, *ATTRIBUTES, "item_bytes")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.columns import ceil_div
@@ -11,10 +11,11 @@ from opsframe.jobs import job
 from opsframe.operators.joins import lookup
 from opsframe.operators.ordering import number_in_groups
 from opsframe.operators.summary import union_all
-from opsframe.plans.products.calls import KEY, decode_calls, read_valid_calls
+from opsframe.plans.products.calls import KEY, read_valid_calls
 from opsframe.plans.products.changes import read_loaded_items
 from opsframe.plans.products.store import PRICE_INDEX, Index, ProductStore
-from opsframe.scratch import materialize, output_folder
+from opsframe.scratch import materialize, output_folder, stage
+from opsframe.sinks.files import Folder
 from opsframe.sinks.keyed import KeyedTable
 from opsframe.sources.tables import read_table
 
@@ -143,19 +144,28 @@ def answer_lookups(items: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def scan(items: DataFrame, condition: Column) -> DataFrame:
-    """The items that meet a condition, each with how many items were scanned and returned in all."""
-    items = materialize(items)
-    scanned, returned = items.agg(F.count("*"), F.count_if(condition)).first()
-    counts = {"scanned_count": F.lit(scanned).cast("long"), "returned_count": F.lit(returned).cast("long")}
-    return items.where(condition).withColumns(counts)
+    """The items that meet a condition, each with how many items were scanned and returned in all.
+
+    One pass stores the matches and observes both counts on the way, so the other items are never stored.
+    """
+    figures, observed = {"scanned_count": F.count("*"), "returned_count": F.count_if(condition)}, Observation()
+    counted = items.observe(observed, *(figure.alias(name) for name, figure in figures.items()))
+    matches = stage(counted.where(condition))
+    return matches.withColumns({name: F.lit(observed.get.get(name, 0)).cast("long") for name in figures})
 
 
 @job
 def product_index_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the loads, index the stored items by price and run the six standard key queries on that index."""
-    store = ProductStore(spark, output_folder(spark, output_dir))
-    index = store.add_index(PRICE_INDEX)
-    store.apply(materialize(decode_calls(read_table(spark, data_dir, "product_calls"), "load")))
+    """Run the six standard key queries on a stored price index.
+
+    That is the index of the product store in the folder. Where there is none, it is written straight from the loads.
+    """
+    folder = output_folder(spark, output_dir)
+    if Folder(spark, folder).exists("items"):
+        index = ProductStore(spark, folder).add_index(PRICE_INDEX)
+    else:
+        index = PRICE_INDEX.open(spark, f"{folder}/loaded_price_index")
+        index.sync(index.read(), materialize(PRICE_INDEX.entries(read_loaded_items(spark, data_dir))))
     return run_queries(index, PRICE_INDEX, STANDARD_QUERIES)
 
 

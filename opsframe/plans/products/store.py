@@ -1,6 +1,5 @@
 """The stored product table and the secondary indexes that follow it."""
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
+from opsframe.functions.columns import zero_sum
 from opsframe.operators.constraints import expect_equal
 from opsframe.operators.joins import SideTable, lookup
 from opsframe.plans.products.calls import KEY, invalid_calls, valid_calls
@@ -17,7 +17,7 @@ from opsframe.sinks.files import Folder
 from opsframe.sinks.journal import record_calls
 from opsframe.sinks.keyed import KeyedTable
 from opsframe.sinks.merge import insert_absent
-from opsframe.sinks.table import Table, by_bucket, by_value
+from opsframe.sinks.table import Layout, Table, by_bucket, by_value
 
 _KEY_SCHEMA = "product_id string, category string"
 ITEM_SCHEMA = f"""
@@ -25,7 +25,11 @@ ITEM_SCHEMA = f"""
     item_bytes bigint, seq bigint"""
 QUARANTINE_SCHEMA = "seq bigint, call_type string, reason string, body string"
 
-_JOURNAL_SCHEMA = f"{ITEM_SCHEMA}, call_type string, decrement bigint, price_bytes int"
+_JOURNAL_SCHEMA = f"{ITEM_SCHEMA}, call_type string, decrement bigint, price_bytes int, file_no bigint"
+_FILES_SCHEMA = "content string, file string, after_seq bigint, file_no bigint"
+# The items of a file lie between two calls.
+_PLACE_IN_TIME = "seq + coalesce(CAST(file_no AS INT), 0) * 0.0000000001"
+_BEFORE_ALL_CALLS = -(2**63)
 _DEFINITION = "index"
 
 
@@ -46,6 +50,12 @@ class Index:
         """The order of the entries under one hash key; the table's own key breaks ties."""
         return [name for name in (self.range_key, *KEY) if name not in (None, self.hash_key)]
 
+    def open(self, spark: SparkSession, path: str) -> KeyedTable:
+        """The table of the index's entries at a path."""
+        order, key = [self.hash_key, *self.order], list(dict.fromkeys([self.hash_key, *KEY]))
+        layout = by_bucket(spark, self.hash_key, sort_by=order) if self.many_values else by_value(self.hash_key, order)
+        return KeyedTable(spark, path, ITEM_SCHEMA, key, layout)
+
     def entries(self, items: DataFrame) -> DataFrame:
         """The items that belong in the index."""
         keyed = items.where(F.col(self.hash_key) != "")
@@ -67,9 +77,8 @@ class ProductStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.items = self._open_items()
-        self.journal = Table(spark, f"{path}/journal", _JOURNAL_SCHEMA)
-        self.failed_updates = KeyedTable(spark, f"{path}/failed_updates", f"{_KEY_SCHEMA}, seq bigint", [*KEY, "seq"])
+        self._open_by_key()
+        self.loaded_files = Table(spark, f"{path}/loaded_files", _FILES_SCHEMA)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
         names = Folder(spark, path).entries("indexes")
         found = (KeyedTable(spark, f"{path}/indexes/{name}", ITEM_SCHEMA) for name in names)
@@ -78,10 +87,7 @@ class ProductStore:
     def add_index(self, index: Index) -> KeyedTable:
         """Build an index from the stored items unless it exists. From then on it follows every change."""
         if index not in self.indexes:
-            order, key = [index.hash_key, *index.order], list(dict.fromkeys([index.hash_key, *KEY]))
-            shared = by_bucket(self.spark, index.hash_key, sort_by=order)
-            layout = shared if index.many_values else by_value(index.hash_key, order)
-            table = KeyedTable(self.spark, f"{self.path}/indexes/{index.name}", ITEM_SCHEMA, key, layout)
+            table = index.open(self.spark, f"{self.path}/indexes/{index.name}")
             table.put(index.entries(self.items.read()), {_DEFINITION: asdict(index)})
             self.indexes[index] = table
         return self.indexes[index]
@@ -95,8 +101,8 @@ class ProductStore:
         self.apply(decoded)
         deletes = self.journal.read().where("call_type = 'delete'").select(*KEY)
         keys = lookup(valid_calls(decoded).select(*KEY).distinct(), deletes, KEY, "left_anti")
-        found = lookup(self.items.read(), keys, KEY, "left_semi")
-        expect_equal("items stored for the loaded keys", *run_together(self.spark, found.count, keys.count))
+        found = lookup(keys, self.items.read().groupBy(*KEY).count(), KEY, "left")
+        expect_equal("items stored for the loaded keys", *found.agg(zero_sum("count"), F.count("*")).first())
 
     def apply(self, decoded: DataFrame) -> None:
         """Apply decoded calls and quarantine the invalid ones. Only the rows that change are written.
@@ -104,43 +110,61 @@ class ProductStore:
         A late call can make a later update fail, or succeed after all; `failed_updates` follows that too.
         """
         writes = valid_writes(decoded)
-        history, _ = run_together(
-            self.spark,
-            partial(record_calls, self.journal, writes, KEY),
+        writes = writes if "file_no" in writes.columns else writes.withColumn("file_no", F.lit(None).cast("long"))
+        is_new = not self.journal.parts
+        if not self.journal.exists:
+            self._open_by_key(writes.agg(zero_sum("item_bytes")).first()[0])
+        steps = [
             partial(insert_absent, self.quarantine, invalid_calls(decoded), ["seq", "reason", "body"]),
-        )
-        (size, decrements), items = run_together(
-            self.spark,
-            history.agg(F.sum("item_bytes"), F.count("decrement")).first,
-            lambda: materialize(final_items(since_last_reset(history))),
-        )
-        if not self.items.log.exists:
-            self.items = self._open_items(size or 0)
-        derived = {table: partial(index.entries, items) for index, table in self.indexes.items()}
-        derived[self.items] = lambda: items
-        if decrements:
-            derived[self.failed_updates] = partial(failed_updates, history)
-        self._follow(writes.select(*KEY).distinct(), derived)
+            partial(record_calls, self.journal, writes, KEY),
+        ]
+        if is_new:
+            *_, (items, failed) = run_together(self.spark, *steps, partial(self._replay, writes))
+        else:
+            items, failed = self._replay(run_together(self.spark, *steps)[-1])
+        derived = {table: index.entries(items) for index, table in self.indexes.items()} | {self.items: items}
+        self._follow(writes.select(*KEY).distinct(), derived | ({self.failed_updates: failed} if failed else {}))
 
     def last_seq(self) -> int:
-        """The highest `seq` of any write so far, or 0."""
-        return self.journal.read().agg(F.max("seq")).first()[0] or 0
+        """The highest `seq` of any write so far, or the lowest possible one."""
+        return self.journal.read().agg(F.coalesce(F.max("seq"), F.lit(_BEFORE_ALL_CALLS))).first()[0]
 
     def clear(self) -> None:
         """Delete every item and index entry and forget their history; the tables, schemas and layouts stay."""
         self.journal.truncate()
+        self.loaded_files.truncate()
         for table in (self.failed_updates, *self.indexes.values(), self.items):
             table.log.truncate()
 
-    def _open_items(self, table_bytes: int = 0) -> KeyedTable:
-        layout = by_bucket(self.spark, "product_id", sort_by=KEY, table_bytes=table_bytes)
-        return KeyedTable(self.spark, f"{self.path}/items", ITEM_SCHEMA, KEY, layout)
+    def _open_by_key(self, table_bytes: int = 0) -> None:
+        """The tables in which a batch looks up its keys: it opens only their buckets, and skips by the sort order."""
+        spark, path, call = self.spark, self.path, [*KEY, "seq"]
+        by_product = partial(by_bucket, spark, "product_id", table_bytes=table_bytes)
+        self.items = KeyedTable(spark, f"{path}/items", ITEM_SCHEMA, KEY, by_product(sort_by=KEY))
+        self.journal = Table(spark, f"{path}/journal", _JOURNAL_SCHEMA, by_product(sort_by=call))
+        schema = f"{_KEY_SCHEMA}, seq bigint"
+        self.failed_updates = KeyedTable(spark, f"{path}/failed_updates", schema, call, Layout(sort_by=call))
+
+    def _replay(self, history: DataFrame) -> list[DataFrame | None]:
+        """The items that the history of some keys leaves, and its failed updates if it has any that can fail."""
+        if self.loaded_files.parts:
+            history = history.withColumn("seq", F.expr(_PLACE_IN_TIME))
+
+        def computed(rows: DataFrame) -> DataFrame:
+            return materialize(rows.withColumn("seq", F.floor("seq").cast("long")))
+
+        return run_together(
+            self.spark,
+            lambda: computed(final_items(since_last_reset(history))),
+            lambda: None if history.where(F.isnotnull("decrement")).isEmpty() else computed(failed_updates(history)),
+        )
 
-    def _follow(self, keys: DataFrame, derived: dict[KeyedTable, Callable[[], DataFrame]]) -> None:
-        """Make each table hold, for the given keys, what its function derives."""
+    def _follow(self, keys: DataFrame, derived: dict[KeyedTable, DataFrame]) -> None:
+        """Make each table hold, for the given keys, the rows that were derived for it."""
         scope = SideTable(keys) if any(table.log.parts for table in derived) else None
 
         def follow(table: KeyedTable) -> None:
-            table.sync(table.read(narrow=scope.narrow) if scope else table.read(), derived[table]())
+            parts = table.log.parts_of(scope.rows) if scope and table is self.items else None
+            table.sync(table.read(parts, scope.narrow) if scope else table.read(), derived[table])
 
         run_together(self.spark, *(partial(follow, table) for table in derived))

@@ -1,33 +1,197 @@
-"""Files that each hold one JSON array of documents."""
+"""Files that each hold one JSON array of documents, read by many tasks in bounded memory however large they are.
 
+Whether a comma separates two entries depends on all quotes and brackets before it. So a first pass outlines every
+split of a file twice, as if it began outside a string and as if inside. Chaining those few numbers tells how each
+split really begins. In the second pass, a task then cuts out the entries that start in its split, as text.
+"""
+
+import json
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SPLIT_BYTES = 128 * 1024**2
+BLOCK_BYTES = 1024**2
 
-from opsframe.functions import documents
-from opsframe.functions.columns import compute_once
-from opsframe.operators.ordering import number_rows
-from opsframe.scratch import materialize
+_OUTLINE = "struct<flips: boolean, rise: long, lowest: long, lowest_at: long>"
+_BLANKS = b" \t\r\n"
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
+_DEPTH_STEP = np.isin(np.arange(256), list(b"[{")).astype(np.int64) - np.isin(np.arange(256), list(b"]}"))
 
 
-def read_json_arrays(spark: SparkSession, path: str, first_seq: int = 1) -> DataFrame:
-    """The entries of a file, folder or pattern as JSON text (`body`), numbered (`seq`) by file name and position.
+def read_json_arrays(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The entries of a file, folder or pattern as text (`body`), each with its `file` and its byte `offset` there.
 
-    A missing path, or a file that is not exactly one JSON array, raises before any row is returned. An array
-    cannot be split, so each file is one task, which holds it in memory: supply a large load as many files.
+    A missing path, or a file whose quotes and brackets do not make exactly one array, raises before any row is
+    returned. Entries are not parsed, so one that is broken in another way harms no other. The files must be
+    uncompressed and in a store that PyArrow can open.
     """
-    files = spark.read.text(path, wholetext=True)
-    entries = documents.parse_as("value", "array<variant>")
-    parsed = compute_once(files.withColumn("file", F.col("_metadata.file_path")), "entries", entries)
-    listed = materialize(
-        parsed.select("file", F.isnotnull("entries").alias("is_array"), F.posexplode_outer("entries")).select(
-            "file", "is_array", "pos", F.to_json("col").alias("body")
-        )
+    files = spark.read.format("binaryFile").load(path)
+    starts = F.explode(F.sequence(F.expr("0L"), F.col("length") - 1, F.lit(split_bytes))).alias("start")
+    splits = files.where("length > 0").select(F.col("_metadata.file_path").alias("file"), starts).collect()
+    spark.dataSource.register(JsonArraySource)
+
+    def read(some: Sequence[tuple], **options: str) -> DataFrame:
+        described = json.dumps([(file, start, start + split_bytes, *state) for file, start, *state in some])
+        return spark.read.format(JsonArraySource.name()).options(splits=described, **options).load()
+
+    if not splits or len({file for file, _ in splits}) != len(files.inputFiles()):
+        raise ValueError(f"not a JSON array: an empty file or folder at {path}")
+    outlines = sorted(read(splits, outline="true").collect(), key=lambda outline: outline[:2])
+    located = [split for _, of_file in groupby(outlines, lambda row: row.file) for split in _chain(list(of_file))]
+    return read(located).withColumn("body", F.col("body").cast("string"))
+
+
+class JsonArraySource(DataSource):
+    """Reads the `splits` of JSON array files: their entries, or with `outline` one row about each."""
+
+    @classmethod
+    def name(cls) -> str:
+        """The name of the format."""
+        return "opsframe_json_array"
+
+    def schema(self) -> str:
+        """The columns of an outline or of an entry."""
+        if "outline" not in self.options:
+            return "file string, offset long, body binary"
+        return f"file string, start long, first int, last int, last_at long, outside {_OUTLINE}, inside {_OUTLINE}"
+
+    def reader(self, schema: object) -> DataSourceReader:
+        """A reader with one partition per split."""
+        return _Reader([_Split(*fields) for fields in json.loads(self.options["splits"])], "outline" in self.options)
+
+
+@dataclass
+class _Split(InputPartition):
+    """Some bytes of a file and, once that is known, in which state they begin."""
+
+    file: str
+    start: int
+    stop: int
+    in_string: bool = False
+    depth: int = 0
+
+    def blocks(self) -> Iterator[tuple[int, bytes]]:
+        """Blocks with their offsets, from the split's start to the file's end. Those from `stop` on are not its own.
+
+        No block begins right after a backslash, so each can tell by itself which of its quotes are escaped.
+        """
+        with _open(self.file) as stream:
+
+            def read(count: int) -> bytes:
+                block = bytearray(stream.read(count))
+                while block.endswith(b"\\") and (byte := stream.read(1)):
+                    block += byte
+                return bytes(block)
+
+            offset = stream.seek(self.start - 1) + len(read(1)) if self.start else 0
+            while block := read(min(self.stop - offset, BLOCK_BYTES) if offset < self.stop else BLOCK_BYTES // 16):
+                yield offset, block
+                offset += len(block)
+
+
+@dataclass
+class _Nesting:
+    """How deep in brackets a text is at the end of the blocks seen so far, and whether it is inside a string."""
+
+    in_string: bool
+    depth: int = 0
+
+    def advance(self, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of a block's brackets and commas outside strings, the step of each, and the depth after it."""
+        data = np.frombuffer(_ESCAPE.sub(b"__", block), np.uint8)
+        places = np.flatnonzero(_IS_MARK[data])
+        is_quote = data[places] == ord('"')
+        places = places[~is_quote & (np.cumsum(is_quote) % 2 == self.in_string)]
+        steps = _DEPTH_STEP[data[places]]
+        depths = self.depth + np.cumsum(steps)
+        self.in_string, self.depth = bool(self.in_string != is_quote.sum() % 2), self.depth + int(steps.sum())
+        return places, steps, depths
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, splits: list[_Split], outlines: bool):
+        self._splits, self._outlines = splits, outlines
+
+    def partitions(self) -> list[_Split]:
+        return self._splits
+
+    def read(self, partition: _Split) -> Iterator[tuple] | Iterator[pa.RecordBatch]:
+        return iter([_outline(partition)]) if self._outlines else _entries(partition)
+
+
+def _outline(split: _Split) -> tuple:
+    """A split's first and last byte that are no blanks and, for either beginning, what it does to the nesting."""
+    nestings, lowest = [_Nesting(False), _Nesting(True)], [[], []]
+    first = last = last_at = None
+    for offset, block in split.blocks():
+        if offset >= split.stop:
+            break
+        if content := block.rstrip(_BLANKS):
+            first = content.lstrip(_BLANKS)[0] if first is None else first
+            last, last_at = content[-1], offset + len(content) - 1
+        for nesting, lows in zip(nestings, lowest):
+            places, _, depths = nesting.advance(block)
+            if len(places):
+                lows.append((int(depths.min()), offset + int(places[depths.argmin()])))
+    effects = (
+        (nesting.in_string != bool(began_inside), nesting.depth, *min(lows, default=(None, None)))
+        for began_inside, (nesting, lows) in enumerate(zip(nestings, lowest))
     )
-    # An empty file gives no row at all, so the good files are counted instead of the bad ones.
-    good, example = listed.agg(
-        F.count_if(F.col("is_array") & (F.coalesce("pos", F.lit(0)) == 0)),
-        F.min(F.when(~F.col("is_array"), F.col("file"))),
-    ).first()
-    if good == 0 or good != len(files.inputFiles()):
-        raise ValueError(f"not a JSON array: {example or f'an empty file or folder at {path}'}")
-    return number_rows(listed.where(F.isnotnull("pos")), ["file", "pos"], "seq", first_seq).select("seq", "body")
+    return split.file, split.start, first, last, last_at, *effects
+
+
+def _chain(outlines: Sequence[tuple]) -> Iterator[tuple]:
+    """Each split of one file with the state in which it begins. The depth must first return to 0 at the last byte."""
+    in_string, depth = False, 0
+    opener = ending = closed_at = None
+    for file, start, first, last, last_at, outside, inside in outlines:
+        yield file, start, in_string, depth
+        if first is not None:
+            opener, ending = first if opener is None else opener, (last, last_at)
+        flips, rise, lowest, lowest_at = inside if in_string else outside
+        if closed_at is None and lowest is not None and depth + lowest <= 0:
+            closed_at = lowest_at if depth + lowest == 0 else -1
+        in_string, depth = in_string != flips, depth + rise
+    if (opener, ending) != (ord("["), (ord("]"), closed_at)):
+        raise ValueError(f"not a JSON array: {file}")
+
+
+def _entries(split: _Split) -> Iterator[pa.RecordBatch]:
+    """The entries that follow the opening bracket or a comma of this split, the last of which may end far beyond it."""
+    nesting = _Nesting(split.in_string, split.depth)
+    began_at, opener, pieces = None, None, []
+    for offset, block in split.blocks():
+        places, steps, depths = nesting.advance(block)
+        offsets, bodies, cut = [], [], 0
+        for border in places[np.maximum(depths, depths - steps) == 1].tolist():
+            body = b"".join([*pieces, block[cut:border]]).strip(_BLANKS)
+            if began_at is not None and (body or (opener, block[border]) != tuple(b"[]")):
+                offsets.append(began_at)
+                bodies.append(body)
+            opener, cut, pieces = block[border], border + 1, []
+            began_at = offset + cut if offset < split.stop and opener != ord("]") else None
+        if bodies:
+            yield pa.record_batch({"file": [split.file] * len(bodies), "offset": offsets, "body": bodies})
+        if began_at is not None:
+            pieces.append(block[cut:])
+        elif offset + len(block) >= split.stop:
+            return
+
+
+def _open(uri: str) -> pa.NativeFile:
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem().open_input_file(unquote(parts.path))
+    system, name = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return system.open_input_file(name)

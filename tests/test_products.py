@@ -20,7 +20,7 @@ from opsframe.plans.products.lifecycle import (
     product_genre_index,
     product_lifecycle_check,
 )
-from opsframe.plans.products.reads import KeyQuery, product_index_queries, run_queries
+from opsframe.plans.products.reads import KeyQuery, is_low_stock, product_index_queries, run_queries, scan
 from opsframe.plans.products.store import GENRE_INDEX, PRICE_INDEX, ProductStore
 from opsframe.sinks.batched import RetryPolicy
 from opsframe.sinks.table import Table
@@ -246,6 +246,22 @@ def test_point_reads_pages_and_filters(catalogue):
     ]
 
 
+def test_a_scan_reads_the_items_once_and_stores_only_its_matches(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    items = spark.range(-1, 99, numPartitions=2).toDF("stock")
+    found = scan(items.mapInArrow(count_rows, "stock long"), is_low_stock(1))
+    assert (tuples(found), computed.value) == ([(-1, 100, 2), (0, 100, 2)], 100)
+    assert spark.read.parquet(*found.inputFiles()).count() == 2
+    assert scan(items.where("stock > 100").distinct(), is_low_stock()).collect() == []
+    assert scan(items.limit(0), is_low_stock()).collect() == []
+
+
 def test_cleaning_an_empty_table_changes_nothing(catalogue):
     catalogue.add_index(PRICE_INDEX)
     assert tuples(clean_up(catalogue)) == [(6, 6, 1, 0, 0, True)]
