@@ -45,6 +45,12 @@ def from_epoch_seconds(count: ColumnOrName) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds(as_column(count))
 
 
+def instant(time: ColumnOrName) -> Column:
+    """The same moment as a `timestamp`, the only type that a watermark accepts."""
+    since_epoch = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))
+
+
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole milliseconds from `start` to `end`, rounded down."""
     return F.floor((as_column(end) - as_column(start)).cast("decimal(20,6)") * 1000).cast("long")

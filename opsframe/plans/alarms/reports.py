@@ -1,6 +1,6 @@
 """What follows from the alarm history: notifications, the status board and the effect of manual overrides."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import period_start, seconds
@@ -16,13 +16,13 @@ from opsframe.sources.tables import read_table
 OVERRIDE_ACTION = "monitoring:SetAlarmState"
 
 
-def notifications(rules: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per state change and distinct target that subscribes to the new state."""
+def notifications(rules: DataFrame, history: DataFrame, *more: Column) -> DataFrame:
+    """One row per state change and distinct target that subscribes to the new state, with `more` about the change."""
     state = F.col("new_state")
     targets = F.when(state == ALARM, F.col("alarm_actions")).when(state == OK, F.col("ok_actions"))
     target = F.explode(F.array_distinct(F.array_compact(targets))).alias("target")
     return history.join(rules, "alarm_name").select(
-        "alarm_name", "changed_at", target, "old_state", "new_state", "severity"
+        "alarm_name", "changed_at", target, "old_state", "new_state", "severity", *more
     )
 
 

@@ -20,8 +20,8 @@ DAILY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_ACCURACY = 1000
 
 
-def tail_percentiles(points: DataFrame) -> DataFrame:
-    """The exact tail percentile of each series of the `TAILS` metrics per period."""
+def tail_samples(points: DataFrame) -> DataFrame:
+    """The points of the `TAILS` metrics with their `dims_text`, `percentile` and `period_s`."""
     settings = (
         F.when(
             (F.col("metric_namespace") == namespace) & (F.col("metric_name") == name),
@@ -29,13 +29,17 @@ def tail_percentiles(points: DataFrame) -> DataFrame:
         )
         for namespace, name, percentile, period_s in TAILS
     )
-    samples = (
+    return (
         points.where(F.col("metric_name").isin([name for _, name, _, _ in TAILS]))
         .withColumn("tail", F.coalesce(*settings))
         .where(F.isnotnull("tail"))
-        .select("*", "tail.*")
-        .withColumns({"dims_text": pairs.as_text("dims"), "period_start": period_start("ts", F.col("period_s"))})
+        .select("*", "tail.*", pairs.as_text("dims").alias("dims_text"))
     )
+
+
+def tail_percentiles(points: DataFrame) -> DataFrame:
+    """The exact tail percentile of each series of the `TAILS` metrics per period."""
+    samples = tail_samples(points).withColumn("period_start", period_start("ts", F.col("period_s")))
     group = ["metric_name", "dims_text", "period_start", "percentile"]
     return exact_percentile(samples, group, "metric_value", "percentile")
 

@@ -1,7 +1,8 @@
 """The continuous jobs. Each keeps stored tables equal to what its batch twin would compute from the input so far.
 
-No row is ever dropped as late, so there are no watermarks. Spark's state store remembers the ids seen and running
-counts. Results live in keyed tables, to which a micro-batch appends only the rows that it changes.
+No row is ever dropped as late: a watermark, where there is one, only drives timers or moves rows to a stored side
+path. Spark's state store remembers the ids seen and running counts. Results live in keyed tables, to which a
+micro-batch appends only the rows that it changes.
 
 Every `follow_*` function takes any streaming DataFrame and returns the started query.
 """

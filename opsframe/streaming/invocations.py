@@ -1,17 +1,18 @@
-"""The function log stream: starts paired with their ends, and dead letters."""
+"""The function log stream: the dead letters of failed invocations."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.concurrency import run_together
-from opsframe.functions.times import moment, period_start, seconds
+from opsframe.functions.times import moment, seconds
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable
-from opsframe.plans.invocations.attempts import DEFAULT_TIMEOUT_S, REQUEST, pair_starts_with_ends
+from opsframe.plans.invocations.attempts import REQUEST
 from opsframe.plans.invocations.dead_letters import (
     MAX_AGE_S,
     QUEUE_RETENTION_S,
@@ -20,74 +21,36 @@ from opsframe.plans.invocations.dead_letters import (
     judge_summaries,
     summarize_requests,
 )
-from opsframe.plans.invocations.logs import FAILED, PUBLISHED, STARTED, is_event, structured_lines
+from opsframe.plans.invocations.logs import structured_lines
 from opsframe.scratch import materialize
 from opsframe.sinks.keyed import KeyedTable
-from opsframe.sinks.table import Table, by_day
+from opsframe.sinks.table import Layout, Table, by_bucket, by_day
 from opsframe.sources.tables import stream_table
-from opsframe.streaming.runner import Batch, StreamRun, shift_days, start_stream
+from opsframe.streaming.runner import Batch, StreamRun, start_stream
 
 _REQUEST_SCHEMA = "log_group string, request_id string"
-_LINES_SCHEMA = f"event_id bigint, {_REQUEST_SCHEMA}, ts timestamp_ntz, event string"
-_PAIRS_SCHEMA = f"""
-    start_event_id bigint, end_event_id bigint, {_REQUEST_SCHEMA}, started_at timestamp_ntz, ended_at timestamp_ntz,
-    end_event string"""
 _HISTORY_SCHEMA = f"{_REQUEST_SCHEMA}, attempts int, first_ts timestamp_ntz, last_ts timestamp_ntz"
 _LETTERS_SCHEMA = f"{_HISTORY_SCHEMA}, reason string, last_error_type string, in_queue boolean"
 _SUMMARY_SCHEMA = f"{_HISTORY_SCHEMA}, last_error_type string, succeeded boolean"
 _CLOCK = "latest_ts"
 
 
-def pairs_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
-    """Every invocation start with its ends."""
-    key = ["start_event_id", "end_event_id"]
-    return KeyedTable(spark, f"{run.output_dir}/invocation_pairs", _PAIRS_SCHEMA, key, by_day("started_at"))
-
-
 def letters_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     """The requests that were given up on."""
-    return KeyedTable(spark, f"{run.output_dir}/dead_letters", _LETTERS_SCHEMA, REQUEST)
-
-
-def follow_invocation_pairs(logs: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Pair starts with ends. A start shows at once as unmatched, and that row goes when an end arrives.
-
-    Time is cut into slots as long as the timeout. A line concerns its request's starts in its own slot and in the
-    one before, and only those are paired again.
-    """
-    spark = logs.sparkSession
-    lines = Table(spark, f"{run.state_dir}/starts_and_ends", _LINES_SCHEMA, by_day("ts"))
-    pairs = pairs_table(spark, run)
-
-    def slot_of(time: str) -> Column:
-        return period_start(time, DEFAULT_TIMEOUT_S)
-
-    def with_start_slots(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", F.explode(F.array(slot_of("ts"), slot_of("ts") - seconds(DEFAULT_TIMEOUT_S))))
-
-    def apply(batch: Batch) -> None:
-        batch.append(lines, batch.rows)
-        slots = SideTable(with_start_slots(batch.rows).select(*REQUEST, "slot").distinct())
-        days = {day.isoformat() for (day,) in slots.rows.select(F.col("slot").cast("date")).distinct().collect()}
-
-        def affected(paired: DataFrame) -> DataFrame:
-            return slots.narrow(paired.withColumn("slot", slot_of("started_at")))
-
-        nearby = slots.narrow(with_start_slots(lines.read(days | shift_days(days, 1)))).drop("slot").distinct()
-        pairs.sync(pairs.read(days, affected), affected(pair_starts_with_ends(nearby)))
-
-    relevant = structured_lines(logs).where(is_event(STARTED, PUBLISHED, FAILED)).select(*lines.schema.names)
-    return start_stream(relevant.dropDuplicates(["event_id"]), "invocation_pairs", run, apply, stateful=True)
+    return KeyedTable(spark, f"{run.output_dir}/dead_letters", _LETTERS_SCHEMA, REQUEST, _by_request(spark))
 
 
 def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the dead and the succeeded requests in separate tables.
 
     The state store keeps a summary per request and hands on those that a batch changes. They are judged together
-    with the unresolved requests for which the clock has just passed a deadline; no other is looked at again.
+    with the unresolved requests for which the clock has just passed a deadline. Deadlines are filed by time and the
+    other tables by request, so no other request is looked at again.
     """
     spark = logs.sparkSession
-    unresolved = KeyedTable(spark, f"{run.state_dir}/unresolved_requests", _SUMMARY_SCHEMA, REQUEST)
+    unresolved = KeyedTable(spark, f"{run.state_dir}/unresolved_requests", _SUMMARY_SCHEMA, REQUEST, _by_request(spark))
+    by_time = replace(by_day("due_at"), sort_by=["due_at", "request_id"])
+    deadlines = Table(spark, f"{run.state_dir}/deadlines", f"{_REQUEST_SCHEMA}, due_at timestamp_ntz", by_time)
     succeeded = KeyedTable(spark, f"{run.output_dir}/succeeded_requests", _REQUEST_SCHEMA, REQUEST)
     letters = letters_table(spark, run)
 
@@ -96,41 +59,32 @@ def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
         if clock is None:
             return
         old_clock = datetime.fromisoformat(letters.log.marks.get(_CLOCK, clock.isoformat()))
-
-        def has_just_passed(time: str, allowed_s: int) -> Column:
-            return F.col(time).between(moment(old_clock) - seconds(allowed_s), moment(clock) - seconds(allowed_s))
+        days = [day for day in deadlines.parts if old_clock.date().isoformat() <= day <= clock.date().isoformat()]
+        due = deadlines.read(days).where(F.col("due_at").between(moment(old_clock), moment(clock)))
 
         changed = batch.rows.where(F.isnotnull("log_group"))
-        is_due = has_just_passed("first_ts", MAX_AGE_S) | has_just_passed("last_ts", QUEUE_RETENTION_S)
-        due = unresolved.log.read().where(is_due).select(*REQUEST)
-        scope = SideTable(changed.select(*REQUEST).union(due).distinct())
-        known = materialize(unresolved.read(narrow=scope.narrow))
+        scope = SideTable(changed.select(*REQUEST).union(due.select(*REQUEST)).distinct())
+        known = materialize(unresolved.read(unresolved.log.parts_of(scope.rows), scope.narrow))
         still_open = known.join(changed, REQUEST, "left_anti").unionByName(changed.where("NOT succeeded"))
-        dead = dead_letters(judge_summaries(still_open, moment(clock)))
+        too_old_at, expires_at = F.col("first_ts") + seconds(MAX_AGE_S), F.col("last_ts") + seconds(QUEUE_RETENTION_S)
+        due_at = F.when(too_old_at >= moment(clock), too_old_at).otherwise(expires_at)
         run_together(
             spark,
             partial(succeeded.put, changed.where("succeeded")),
             partial(unresolved.sync, known, still_open),
-            partial(letters.sync, letters.read(narrow=scope.narrow), dead, {_CLOCK: clock.isoformat()}),
+            partial(batch.append, deadlines, still_open.withColumn("due_at", due_at).where(due_at >= moment(clock))),
         )
+        dead = dead_letters(judge_summaries(still_open, moment(clock)))
+        # The clock moves last, so a batch that is tried again finds the same requests due.
+        letters.sync(letters.read(letters.log.parts_of(scope.rows), scope.narrow), dead, {_CLOCK: clock.isoformat()})
 
     # Every line, structured or not, also counts for a request without a name, whose last line is the clock.
     counted = logs.select("ts").unionByName(countable_lines(structured_lines(logs)).distinct(), True)
     return start_stream(summarize_requests(counted), "dead_letters", run, apply, stateful=True)
 
 
-@job
-def stream_invocation_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    state_dir: str | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """On the log stream, match each invocation start with its ends within the timeout, and expose those without."""
-    run = StreamRun.of(spark, output_dir, state_dir, every)
-    follow_invocation_pairs(stream_table(spark, data_dir, "function_logs"), run).awaitTermination()
-    return pairs_table(spark, run).read()
+def _by_request(spark: SparkSession) -> Layout:
+    return by_bucket(spark, "request_id", sort_by=["request_id", "log_group"])
 
 
 @job

@@ -36,6 +36,7 @@ STREAMS = [
     ("stream_service_alarms", "app_requests", None, "service_episodes"),
     ("stream_period_statistics", "metric_points", None, "minute_statistics"),
     ("stream_alarm_states", "metric_points", "alarm_rules", "alarm_states"),
+    ("stream_alarm_notifications", "metric_points", "alarm_rules", "notification_outbox"),
     ("stream_invocation_pairs", "function_logs", None, "invocation_pairs"),
     ("stream_dead_letters", "function_logs", None, "unresolved_requests"),
     ("stream_flow_verdicts", "flow_logs", "vpc_configs", "flow_quarantine"),
