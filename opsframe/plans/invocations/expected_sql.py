@@ -119,3 +119,27 @@ RETENTION_FIGURES = """
         SELECT *, coalesce(ts >= max(ts) OVER () - to_days(retention_days), true) AS kept
         FROM lines LEFT JOIN periods USING (log_group))
     GROUP BY ALL"""
+
+DAILY_SCAN_OUTCOMES = f"""
+    WITH clock AS (SELECT max(ts) AS now FROM function_logs),
+    due AS (
+        SELECT log_group, now,
+               unnest(generate_series(date_trunc('day', min(ts)) + INTERVAL 9 HOUR, now, INTERVAL 1 DAY)) AS due_at
+        FROM function_logs, clock GROUP BY log_group, now),
+    run AS (
+        SELECT log_group, min(ts) FILTER (event = 'invocation_start' AND trigger_source = 'schedule') AS began,
+               bool_or(event = 'metrics_published') AS published
+        FROM ({STRUCTURED_LINES}) GROUP BY log_group, request_id),
+    judged AS (
+        SELECT due.log_group, due_at, count(began) AS runs, min(began) AS started_at,
+               CASE WHEN bool_or(published) THEN 'published' WHEN now <= due_at + INTERVAL 1 HOUR THEN 'pending'
+                    WHEN runs > 0 THEN 'failed' ELSE 'missed' END AS outcome
+        FROM due LEFT JOIN run ON run.log_group = due.log_group AND began BETWEEN due_at AND due_at + INTERVAL 1 HOUR
+        GROUP BY due.log_group, due_at, now),
+    stretches AS (
+        SELECT *, outcome IN ('failed', 'missed') AS is_bad,
+               count(*) FILTER (NOT is_bad) OVER (PARTITION BY log_group ORDER BY due_at) AS stretch
+        FROM judged)
+    SELECT * EXCLUDE (is_bad, stretch),
+           count(*) FILTER (is_bad) OVER (PARTITION BY log_group, stretch ORDER BY due_at) AS bad_streak
+    FROM stretches"""

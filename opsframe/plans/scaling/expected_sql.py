@@ -135,3 +135,22 @@ CAPACITY_SHORTFALLS = """
         GROUP BY group_name, run)
     SELECT runs.*, minute IS NOT NULL AS recovered
     FROM runs LEFT JOIN measured ON measured.group_name = runs.group_name AND minute = ended_at"""
+
+MINUTES_OUTSIDE_SCHEDULE = f"""
+    WITH minutes AS ({SCHEDULE_BOUNDS}),
+    clock AS (
+        SELECT DISTINCT unnest(range(day - INTERVAL 4 DAY, day + INTERVAL 5 DAY, INTERVAL 1 MINUTE)) AS fired_at
+        FROM (SELECT DISTINCT date_trunc('day', period_start) AS day FROM minutes)),
+    fired AS (
+        SELECT fired_at, CASE
+            WHEN minute(fired_at) % 20 = 0 AND hour(fired_at) IN (9, 16, 17)
+                 AND (day(fired_at) IN (4, 15) OR isodow(fired_at) = 3) THEN 3
+            WHEN isodow(fired_at) <= 5 AND fired_at::TIME = '07:00' THEN 2
+            WHEN isodow(fired_at) <= 5 AND fired_at::TIME = '17:00' THEN 1 END AS least
+        FROM clock WHERE least IS NOT NULL),
+    spans AS (SELECT *, if(least = 3, 6, 4) AS most, lead(fired_at) OVER (ORDER BY fired_at) AS ends_at FROM fired)
+    SELECT group_name, fired_at, ends_at, ['after_hours', 'business_hours', 'batch'][least] AS action_name,
+           least AS min_size, most AS max_size, count(*) AS minutes,
+           count(*) FILTER (round(desired, 6) < least) AS minutes_below,
+           count(*) FILTER (round(desired, 6) > most) AS minutes_above
+    FROM minutes ASOF JOIN spans ON period_start >= fired_at GROUP BY ALL"""

@@ -87,13 +87,18 @@ def step_decisions(minutes: DataFrame, policy: StepPolicy = StepPolicy(), schedu
     )
 
 
+def desired_capacity(points: DataFrame) -> DataFrame:
+    """The mean `desired` capacity of each group per minute."""
+    return _group_minutes(points, "Cloud/Scaling", "GroupDesiredCapacity", "desired")
+
+
 def schedule_bounds(points: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Each group's desired capacity per minute, held against the bounds in force."""
     desired = F.col("desired")
     minimum = schedule.minimum("period_start")
     name = F.when(schedule.is_business_time("period_start"), "business_hours").otherwise("after_hours")
     standing = F.when(desired < minimum, "below").when(desired > schedule.max_size, "above").otherwise("within")
-    return _group_minutes(points, "Cloud/Scaling", "GroupDesiredCapacity", "desired").select(
+    return desired_capacity(points).select(
         "group_name",
         "period_start",
         name.alias("schedule_name"),
