@@ -123,3 +123,41 @@ LOG_LEAKS = """
            log_group, ts, still_current
     FROM (SELECT *, unnest(regexp_extract_all(message, '[A-Za-z0-9_-]+')) AS value FROM function_logs)
     JOIN held USING (value)"""
+
+_CREDENTIAL_MEMBERS = "['password', 'api_key', 'private_key', 'jwt_secret', 'encryption_key', 'session_secret']"
+
+VALUE_SIGHTINGS = f"""
+    WITH held AS (
+        SELECT version_id, member_name, secret_id, j ->> member_name AS value
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM secret_versions),
+             unnest({_CREDENTIAL_MEMBERS}) members(member_name)
+        WHERE json_type(j, '$.' || member_name) = 'VARCHAR' AND value != ''),
+    seen AS (
+        SELECT held.*, event_id, log_group, ts,
+               len([place FOR place IN range(1, length(message) + 1) IF substr(message, place, length(value)) = value])
+                   AS places
+        FROM held LEFT JOIN (SELECT DISTINCT * FROM function_logs) ON contains(message, value))
+    SELECT version_id, member_name, secret_id, coalesce(sum(places), 0)::BIGINT AS occurrences,
+           count(event_id) AS matching_lines, count(DISTINCT log_group) AS matching_groups,
+           min(ts) AS first_seen_at, max(ts) AS last_seen_at
+    FROM seen GROUP BY ALL"""
+
+ROTATION_STATUS = f"""
+    WITH held AS (
+        SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM secret_versions
+        WHERE payload IS NOT NULL AND created_at <= TIMESTAMP '2025-04-12'),
+    listed AS (
+        SELECT *, to_json(if(json_type(j) = 'OBJECT',
+            [if(json_type(j, '$.' || name) = 'VARCHAR', j ->> name, NULL) FOR name IN {_CREDENTIAL_MEMBERS}],
+            [payload]))::VARCHAR AS credentials
+        FROM held),
+    compared AS (
+        SELECT *, lag(credentials) OVER (PARTITION BY secret_id ORDER BY created_at, version_id) AS before FROM listed)
+    SELECT resource_id AS secret_id, account_id, count(*) FILTER (credentials != before) AS rotations,
+           coalesce(max(created_at) FILTER (credentials != before), min(created_at)) AS changed_at,
+           changed_at + INTERVAL 30 DAY AS due_at,
+           CASE WHEN due_at IS NULL THEN 'unknown' WHEN due_at < TIMESTAMP '2025-04-12' THEN 'overdue' ELSE 'fresh' END
+               AS status
+    FROM {_OBSERVED} LEFT JOIN compared ON compared.secret_id = resource_id
+    WHERE resource_type = 'secret' AND NOT regexp_full_match(coalesce(attr['deleted_epoch'], ''), '[0-9]{{1,10}}')
+    GROUP BY resource_id, account_id"""

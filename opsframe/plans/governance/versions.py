@@ -48,9 +48,14 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def deleted_epoch() -> Column:
+    """When a secret was deleted, in seconds since 1970; null if it was not."""
+    return digits_value(attribute("deleted_epoch"), 10)
+
+
 def deletion_states(resources: DataFrame, now: datetime, recovery_days: int = RECOVERY_DAYS) -> DataFrame:
     """Whether each secret is active, deleted but still recoverable (`pending`), or due to be `purged`."""
-    purge_at = from_epoch_seconds(digits_value(attribute("deleted_epoch"), 10) + recovery_days * DAY)
+    purge_at = from_epoch_seconds(deleted_epoch() + recovery_days * DAY)
     state = F.when(purge_at.isNull(), "active").when(purge_at <= moment(now), "purged").otherwise("pending")
     return observed(resources, "secret").select(
         F.col("resource_id").alias("secret_id"), state.alias("state"), purge_at.alias("purge_at")
@@ -58,7 +63,7 @@ def deletion_states(resources: DataFrame, now: datetime, recovery_days: int = RE
 
 
 def report_unreadable(versions: DataFrame, folder: str) -> None:
-    """List in `unreadable_versions` the ids of those that look like a JSON object but are cut or repeat a name."""
+    """List in `unreadable_versions` the ids of those that look like a JSON object but are broken."""
     latest = versions.groupBy("secret_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"))
     unreadable = versions.where(documents.is_unreadable_object("payload")).select("secret_id", "version_id")
     is_current = (F.col("version_id") == F.col("latest.version_id")).alias("is_current")
