@@ -23,8 +23,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_lock = threading.Lock()
-_users: dict[tuple[str, str], int] = {}
+
+class _Users(dict):
+    """How many threads rely on each default, by session and setting."""
+
+    def __init__(self):
+        super().__init__()
+        self.lock = threading.Lock()
+
+    def __reduce__(self):
+        """The library travels to tasks by value, which a lock cannot. Another process has no users anyway."""
+        return type(self), ()
+
+
+_users = _Users()
 
 
 def build_session(
@@ -44,14 +56,14 @@ def build_session(
 def by_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for a while, unless the session has chosen one. The last thread to leave unsets it."""
     key = spark._jsparkSession.sessionUUID(), name
-    with _lock:
+    with _users.lock:
         if is_ours := key in _users or spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
             _users[key] = _users.get(key, 0) + 1
     try:
         yield
     finally:
-        with _lock:
+        with _users.lock:
             if is_ours and (others := _users.pop(key) - 1):
                 _users[key] = others
             elif is_ours:
