@@ -1,122 +1,256 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers rewrite the word classes of a clause, each reading what the one before wrote. They are
-composed into a single table. Weights multiply along a column of the cascade, and a clause scores the sum of the
-weights with which `ABUSE` comes out at its end.
+Small transducers rewrite the word classes of a clause, each reading what the one before wrote: whom an insult is aimed
+at, whether violence is a threat, the insults themselves, negation, and reported speech. Where a word can be read in
+two ways until later ones decide, a transducer tries both, and the mildest reading that fits the whole clause counts.
 """
 
-from collections.abc import Callable, Iterable
-from enum import IntEnum
+from enum import IntEnum, auto
+
+from opsframe.llm.transducers import Arcs, Cascade
 
 
 class Symbol(IntEnum):
-    """The class of a word or sign, and the `ABUSE` that transducers write."""
+    """The classes of words, from `PAUSE` on those of signs, and the `ABUSE` that transducers write."""
 
     WORD = 0
-    INSULT = 1
-    THREAT = 2
-    TARGET = 3
-    NEGATION = 4
-    REPORT = 5
-    OBJECT = 6
-    SPEAKER = 7
-    PAUSE = 8
-    QUOTE = 9
-    CLAUSE_END = 10
-    ABUSE = 11
-
-
-# From a state and a symbol to the next state, the symbol written and a weight. Every clause starts in state 0.
-Transducer = Callable[[int, Symbol], tuple[int, Symbol, float]]
-
-# How many words a target, a threat or a negation reaches forward; a pause or quote ends it sooner.
+    INSULT = auto()
+    THREAT = auto()
+    FATE = auto()
+    TARGET = auto()
+    PERSON = auto()
+    THEM = auto()
+    HER = auto()
+    POSSESSIVE = auto()
+    OBJECT = auto()
+    SPEAKER = auto()
+    URGE = auto()
+    COPULA = auto()
+    DENIAL = auto()
+    NEGATION = auto()
+    OPINION = auto()
+    REPORT = auto()
+    ARTICLE = auto()
+    LINK = auto()
+    JOIN = auto()
+    PURPOSE = auto()
+    PAUSE = auto()
+    QUOTE = auto()
+    LINE_BREAK = auto()
+    CLAUSE_END = auto()
+    END = auto()
+    ABUSE = auto()
+
+
+AIMED, REPEATED, THREATENED, DENIED, REPORTED = 2.0, 1.25, 3.0, 0.1, 0.2
+
+_SOMEONE = Symbol.TARGET, Symbol.PERSON
+_FILLERS = Symbol.ARTICLE, Symbol.LINK
+_NEGATIONS = Symbol.NEGATION, Symbol.DENIAL
+_ENDS = Symbol.CLAUSE_END, Symbol.END
+_SIGNS = Symbol.PAUSE, Symbol.QUOTE, *_ENDS
+# How many words a copula reaches forward, and how many may name a speaker after a quotation.
 _SCOPE = 4
 
 
-def target(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """An insult weighs double when it is aimed at someone: "you are an idiot"."""
-    weight = 2.0 if scope and symbol == Symbol.INSULT else 1.0
-    return _next_scope(scope, symbol, Symbol.TARGET, Symbol.OBJECT), symbol, weight
+def antecedent(state: int, symbol: Symbol) -> Arcs:
+    """"They" and "them" are people unless the clause has named things: "the jobs hang, so we kill them".
+
+    In a bare command they are as undecided as "her": "kill them all", but "kill them with a signal".
+    """
+    fresh, after_verb, speaking, after_article, things, people = range(6)
+    if symbol == Symbol.THEM:
+        yield state, {things: Symbol.WORD, after_verb: Symbol.HER}.get(state, Symbol.PERSON), 1.0
+        return
+    if symbol in _ENDS:
+        state = fresh
+    elif symbol == Symbol.PERSON:
+        state = people
+    elif symbol == Symbol.WORD and state not in (speaking, people):
+        state = things
+    elif state == fresh:
+        state = {Symbol.SPEAKER: speaking, Symbol.URGE: speaking, Symbol.THREAT: after_verb}.get(symbol, fresh)
+    elif state == speaking and symbol in (Symbol.ARTICLE, Symbol.POSSESSIVE):
+        state = after_article
+    yield state, symbol, 1.0
+
+
+def target(state: int, symbol: Symbol) -> Arcs:
+    """An insult weighs double when it addresses someone, "you little idiot", or says what someone is.
+
+    Positive states count down the words that a copula still reaches.
+    """
+    idle, addressed, nearly_addressed, subject = 0, -1, -2, -3
+    if symbol == Symbol.INSULT and state not in (idle, subject):
+        yield max(state, 2), symbol, AIMED
+        return
+    if symbol in (Symbol.TARGET, Symbol.OBJECT):
+        state = addressed
+    elif symbol == Symbol.PERSON:
+        state = subject
+    elif state in (addressed, subject) and symbol in (Symbol.COPULA, Symbol.DENIAL):
+        state = _SCOPE
+    elif state == addressed and symbol in (Symbol.WORD, Symbol.PAUSE):
+        state = nearly_addressed
+    elif state in (addressed, subject) and symbol in (Symbol.LINK, Symbol.URGE, Symbol.NEGATION):
+        state = subject
+    elif state <= idle or symbol in _SIGNS:
+        state = idle
+    elif symbol not in _FILLERS:
+        state -= 1
+    yield state, symbol, 1.0
+
+
+def intent(state: int, symbol: Symbol) -> Arcs:
+    """Violence threatens only if the writer wills it, by a command, as its subject or by urging it.
+
+    Any other violent verb becomes a plain word: "smoking can kill you", "you might hurt yourself".
+    """
+    command, own, nearly_own, earlier, other = range(5)
+    if symbol == Symbol.THREAT:
+        yield state, symbol if state <= nearly_own else Symbol.WORD, 1.0
+        return
+    has_spoken = state in (own, nearly_own, earlier)
+    if symbol in (Symbol.SPEAKER, Symbol.URGE) or (has_spoken and symbol in (Symbol.JOIN, Symbol.PURPOSE)):
+        state = own
+    elif symbol in _SIGNS:
+        state = command
+    elif symbol in (Symbol.COPULA, Symbol.DENIAL):
+        state = own if state == own else other
+    elif state == own and symbol == Symbol.WORD:
+        state = nearly_own
+    elif symbol not in (*_FILLERS, Symbol.NEGATION, Symbol.OBJECT, Symbol.JOIN):
+        state = earlier if has_spoken else other
+    yield state, symbol, 1.0
 
 
-def threat(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """A violent verb is abuse only if a person is its object: "kill you", but not "you kill the process".
+def threat(state: int, symbol: Symbol) -> Arcs:
+    """A violent verb is abuse only if a person is its object: "kill your family", but not "kill your processes".
 
-    A pronoun that can only be an object may also come first: "je vais te tuer". Its scope is counted below zero.
+    A pronoun that can only be an object may also come first: "je vais te tuer". "Her" is a person unless a noun follows.
     """
-    if (scope > 0 and symbol in (Symbol.TARGET, Symbol.OBJECT)) or (scope < 0 and symbol == Symbol.THREAT):
-        return 0, Symbol.ABUSE, 3.0
-    return min(2, _next_scope(scope, symbol, Symbol.THREAT)) - _next_scope(-scope, symbol, Symbol.OBJECT), symbol, 1.0
+    idle, after_verb, owned, described, object_first, taken_as_person, taken_as_owner = range(7)
+    if state == (taken_as_person if symbol == Symbol.WORD else taken_as_owner):
+        return
+    is_victim = {
+        after_verb: symbol in (*_SOMEONE, Symbol.OBJECT),
+        owned: symbol == Symbol.PERSON,
+        described: symbol == Symbol.PERSON,
+        object_first: symbol == Symbol.THREAT,
+    }
+    if is_victim.get(state):
+        yield idle, Symbol.ABUSE, THREATENED
+    elif state == after_verb and symbol == Symbol.HER:
+        yield taken_as_person, Symbol.ABUSE, THREATENED
+        yield taken_as_owner, symbol, 1.0
+    elif state == after_verb and symbol == Symbol.POSSESSIVE:
+        yield owned, symbol, 1.0
+    elif state in (owned, taken_as_owner) and symbol in (Symbol.WORD, Symbol.INSULT):
+        yield described, symbol, 1.0
+    elif state in (after_verb, object_first) and symbol in (*_FILLERS, Symbol.INSULT):
+        yield state, symbol, 1.0
+    elif state == object_first and symbol in (Symbol.NEGATION, Symbol.SPEAKER):
+        yield state, symbol, 1.0
+    else:
+        yield {Symbol.THREAT: after_verb, Symbol.OBJECT: object_first}.get(symbol, idle), symbol, 1.0
+
 
+def ill_wish(seen: int, symbol: Symbol) -> Arcs:
+    """Wishing a person dead is a threat too, whichever is named first: "he should be shot", "I hope you die"."""
+    person, wish = 1, 2
+    if symbol == Symbol.FATE and seen == person | wish:
+        yield 0, Symbol.ABUSE, THREATENED
+    elif symbol in (*_SOMEONE, Symbol.URGE):
+        yield seen | (wish if symbol == Symbol.URGE else person), symbol, 1.0
+    else:
+        carries_on = symbol in (*_FILLERS, *_NEGATIONS, Symbol.COPULA, Symbol.PURPOSE, Symbol.POSSESSIVE)
+        yield seen if carries_on else 0, symbol, 1.0
 
-def insult(earlier: int, symbol: Symbol) -> tuple[int, Symbol, float]:
+
+def insult(earlier: int, symbol: Symbol) -> Arcs:
     """An insult is abuse, and more so when the clause has had one already."""
     if symbol == Symbol.INSULT:
-        return 1, Symbol.ABUSE, 1.25 if earlier else 1.0
-    return earlier, symbol, 1.0
+        yield 1, Symbol.ABUSE, REPEATED if earlier else 1.0
+    else:
+        yield 0 if symbol in _ENDS else earlier, symbol, 1.0
 
 
-def negation(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """Abuse that is denied hardly counts: "you are not an idiot", "I would never hurt you"."""
-    return _next_scope(scope, symbol, Symbol.NEGATION), symbol, 0.1 if scope and symbol == Symbol.ABUSE else 1.0
+def negation(state: int, symbol: Symbol) -> Arcs:
+    """Abuse hardly counts if it is the predicate that is denied: "not a complete idiot", "I would never hurt you".
 
+    Another verb takes the negation for itself, "no one likes you idiot", unless it is one of thinking or saying.
+    """
+    idle, denying, after_word, before_subject = range(4)
+    if symbol == Symbol.ABUSE and state != idle:
+        yield denying, symbol, DENIED
+        return
+    helpers = *_FILLERS, Symbol.COPULA, Symbol.PURPOSE, Symbol.OBJECT, Symbol.POSSESSIVE, Symbol.HER
+    if symbol in _NEGATIONS or (state != idle and symbol in (Symbol.THREAT, Symbol.URGE)):
+        state = denying
+    elif state == before_subject and symbol in (*_SOMEONE, Symbol.SPEAKER, Symbol.WORD):
+        state = denying
+    elif state != idle and symbol in (Symbol.OPINION, Symbol.REPORT):
+        state = before_subject
+    elif state == denying and symbol == Symbol.WORD:
+        state = after_word
+    elif state == after_word or symbol not in helpers:
+        state = idle
+    yield state, symbol, 1.0
 
-def reported_speech(state: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """Abuse counts little when it is someone else's: from "they said" to the closing quote or the clause's end.
+
+def reported_speech(state: int, symbol: Symbol) -> Arcs:
+    """Abuse counts little when it is someone else's: from "they said" to the next pause, or to the closing quote.
 
     What follows "I said" is still the writer's own.
     """
-    own, after_speaker, reported, quoted = range(4)
-    if symbol == Symbol.REPORT and state == own:
-        return reported, symbol, 1.0
-    if state in (own, after_speaker):
-        return after_speaker if symbol == Symbol.SPEAKER else own, symbol, 1.0
-    if symbol == Symbol.QUOTE:
-        return quoted if state == reported else own, symbol, 1.0
-    return state, symbol, 0.2 if symbol == Symbol.ABUSE else 1.0
-
-
-class Grammar:
-    """The composition of some transducers: one state for each combination of theirs that a clause can reach."""
-
-    def __init__(self, *transducers: Transducer):
-        states = [(0,) * len(transducers)]
-        numbers = {states[0]: 0}
-        self._arcs: list[list[tuple[int, float]]] = []
-        while len(self._arcs) < len(states):
-            arcs = []
-            for symbol in Symbol:
-                following, weight = _cascade(transducers, states[len(self._arcs)], symbol)
-                if following not in numbers:
-                    numbers[following] = len(states)
-                    states.append(following)
-                arcs.append((numbers[following], weight))
-            self._arcs.append(arcs)
-
-    def score(self, clause: Iterable[int]) -> float:
-        """The weight of all abuse in one clause."""
-        state, total = 0, 0.0
-        for symbol in clause:
-            state, weight = self._arcs[state][symbol]
-            total += weight
-        return total
-
-
-def abuse_grammar() -> Grammar:
-    """The five transducers in the order in which they build on each other."""
-    return Grammar(target, threat, insult, negation, reported_speech)
-
-
-def _cascade(transducers: tuple[Transducer, ...], state: tuple[int, ...], symbol: Symbol) -> tuple[tuple, float]:
-    following, product = [], 1.0
-    for transducer, own_state in zip(transducers, state):
-        next_state, symbol, weight = transducer(own_state, symbol)
-        following.append(next_state)
-        product *= weight
-    return tuple(following), product if symbol == Symbol.ABUSE else 0.0
-
-
-def _next_scope(scope: int, symbol: Symbol, *openers: Symbol) -> int:
-    if symbol in openers:
-        return _SCOPE
-    return 0 if symbol in (Symbol.PAUSE, Symbol.QUOTE) else max(0, scope - 1)
+    own, after_speaker, after_verb, indirect, paused, quoted = range(6)
+    weight = REPORTED if symbol == Symbol.ABUSE and state in (after_verb, indirect, quoted) else 1.0
+    if state == quoted:
+        state = own if symbol == Symbol.QUOTE else quoted
+    elif symbol == Symbol.QUOTE:
+        state = own if state in (own, after_speaker) else quoted
+    elif symbol in _ENDS:
+        state = own
+    elif state in (after_verb, indirect):
+        state = {after_verb: after_verb, indirect: paused}[state] if symbol == Symbol.PAUSE else indirect
+    elif symbol == Symbol.SPEAKER or (state == after_speaker and symbol in (Symbol.LINK, Symbol.NEGATION)):
+        state = after_speaker
+    else:
+        state = after_verb if symbol == Symbol.REPORT and state != after_speaker else own
+    yield state, symbol, weight
+
+
+def attribution(state: int, symbol: Symbol) -> Arcs:
+    """The speaker may also be named afterwards: '"You idiot," he said', or without quotes as the clause's last words.
+
+    Each quotation is tried as someone else's. From `naming` on, states count the words since it closed.
+    """
+    own, own_quote, their_quote, unquoted, after_pause, after_name, must_end, naming = range(8)
+    weight = REPORTED if symbol == Symbol.ABUSE else 1.0
+    is_name = symbol in (Symbol.WORD, Symbol.PERSON, Symbol.HER, Symbol.POSSESSIVE, *_FILLERS)
+    if state == own:
+        yield own_quote if symbol == Symbol.QUOTE else own, symbol, 1.0
+        if symbol in (Symbol.QUOTE, Symbol.ABUSE):
+            yield their_quote if symbol == Symbol.QUOTE else unquoted, symbol, weight
+    elif state == own_quote:
+        yield own if symbol == Symbol.QUOTE else state, symbol, 1.0
+    elif state == their_quote and symbol != Symbol.END:
+        yield naming if symbol == Symbol.QUOTE else state, symbol, weight
+    elif state == unquoted and symbol not in (Symbol.QUOTE, *_ENDS):
+        yield after_pause if symbol == Symbol.PAUSE else state, symbol, weight
+    elif state in (after_pause, after_name) and is_name:
+        yield after_name, symbol, 1.0
+    elif state == after_name and symbol == Symbol.REPORT:
+        yield must_end, symbol, 1.0
+    elif (state == must_end and symbol in _ENDS) or (state >= naming and symbol == Symbol.REPORT):
+        yield own, symbol, 1.0
+    elif naming <= state < naming + _SCOPE and (is_name or symbol == Symbol.PAUSE):
+        yield state + 1, symbol, 1.0
+
+
+TRANSDUCERS = antecedent, target, intent, threat, ill_wish, insult, negation, reported_speech, attribution
+
+
+def abuse_grammar() -> Cascade:
+    """The transducers, composed in the order in which they build on each other."""
+    return Cascade(TRANSDUCERS, counted=Symbol.ABUSE, end=Symbol.END)

@@ -4,15 +4,17 @@ A term is a lower-case word, or a stem that ends in `*` and stands for all words
 terms are a small start; insults in any language are learned from labelled documents.
 """
 
+import heapq
 import math
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.llm.arrays import offsets_of
 from opsframe.llm.grammar import Symbol
 from opsframe.scratch import materialize
 
@@ -21,25 +23,39 @@ SEED_INSULTS = frozenset(
     """asshole assholes bastard bastards bitch cretin disgusting dumb dumbass fool idiot idiotic idiots imbecile
     jackass jerk loser losers moron morons pathetic scum scumbag stupid vermin worthless""".split()
 )
-# The words that shape a clause, in English, German, French and Spanish. Those that mean something else in one of
-# these languages are left out.
+# The words that shape a clause, in English, German, French and Spanish. An apostrophe parts "you're" and "I'll".
 CUE_WORDS = {
-    Symbol.THREAT: """behead hurt kill lynch murder punch shoot stab strangle torture
+    Symbol.THREAT: """behead exterminate hurt kill lynch murder punch rape shoot slaughter stab strangle torture
         erschieße erschießen erwürgen töte töten umbringen égorger étrangler tuer apuñalar estrangular matar mataré""",
-    Symbol.TARGET: "you your you're yours yourself yourselves dein deine toi vous eres usted",
+    Symbol.FATE: "beheaded die exterminated hanged killed lynched murdered raped shot tortured",
+    Symbol.TARGET: "you u yourself yourselves toi vous eres usted",
+    Symbol.PERSON: """he him she everybody everyone people man men woman women guy guys girl girls boy boys kid kids
+        family mother mom father dad wife husband son daughter brother sister neighbor neighbors neighbour neighbours
+        foreigners immigrants migrants refugees christians jews muslims blacks whites gays cops politicians""",
+    Symbol.THEM: "they them em",
+    Symbol.HER: "her",
+    Symbol.POSSESSIVE: "your his their my our dein deine",
     Symbol.OBJECT: "dich euch te",
-    Symbol.SPEAKER: "i we ich wir",
-    Symbol.NEGATION: """not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't
+    Symbol.SPEAKER: "i we ich wir je nous yo voy vamos",
+    Symbol.URGE: "should must ought need needs deserve deserves hope let go please",
+    Symbol.COPULA: "am are is was were be been being get look looks seem seems sound sounds m re s bist êtes",
+    Symbol.DENIAL: "ain't isn't aren't wasn't weren't",
+    Symbol.NEGATION: """not no never nobody cannot can't couldn't don't doesn't didn't mustn't shouldn't won't wouldn't
         nicht kein keine niemals pas jamais nunca""",
-    Symbol.REPORT: """said says told wrote writes called calls claimed shouted yelled posted quoted threatened
-        sagte schrieb nannte disait écrit dijo escribió llamó""",
+    Symbol.OPINION: "think thinks thought believe say saying call calling consider mean meant",
+    Symbol.REPORT: """said says told wrote writes called calls claimed shouted yelled screamed muttered whispered
+        snapped replied answered posted quoted threatened sagte schrieb nannte disait écrit dijo escribió llamó""",
+    Symbol.ARTICLE: "a an the this that these those every each any",
+    Symbol.LINK: """will would shall can could may might do have going gonna want wanna ll d ve
+        all both of such like really ever still now today tonight tomorrow soon werde werden vais allons ne""",
+    Symbol.JOIN: "and but or then just only",
+    Symbol.PURPOSE: "to",
 }
-# The signs that pause a clause, quote within it, and end it.
-SIGNS = {Symbol.PAUSE: ",:()", Symbol.QUOTE: '"“”„«»', Symbol.CLAUSE_END: ".!?;\n。！？"}
+# The signs that pause a clause, quote within it, may end it, and do.
+SIGNS = {Symbol.PAUSE: ",:()", Symbol.QUOTE: '"“”„«»', Symbol.LINE_BREAK: "\n", Symbol.CLAUSE_END: ".!?;。！？"}
 
-_WORD = r"[\p{L}\p{M}\p{N}]+(?:'(?:t|re)(?!\p{L}))?"
+_WORD = r"[\p{L}\p{M}\p{N}]+(?:'t(?!\p{L}))?"
 _STEM_LENGTHS = range(4, 11)
-_MAX_TERM_LENGTH = 64
 _MIN_TOXIC_HITS = 3
 # The share of an insult's uses that are taken to lie in toxic documents.
 _PURITY = 0.98
@@ -73,8 +89,8 @@ class Lexicon:
         return symbols, counts
 
 
-def learn_insults(examples: DataFrame, max_terms: int) -> list[str]:
-    """The insult terms for examples with a `text` and a boolean `label`: the seeds and up to `max_terms` more.
+def learn_insults(examples: DataFrame) -> list[str]:
+    """The insult terms for examples with a `text` and a boolean `label`: the seeds, and all that the evidence adds.
 
     Spark counts, for every word and stem, its distinct words per document in either class. Terms whose counts favour
     "insult" over "neutral" by more than chance would among so many terms are candidates. They are then taken one by
@@ -95,51 +111,50 @@ def learn_insults(examples: DataFrame, max_terms: int) -> list[str]:
     scored = terms.withColumn("evidence", reward * F.col("toxic") - penalty * F.col("clean"))
     is_ordinary = (F.col("evidence") < -chance) & (F.col("toxic") * (1 - share) < 2 * share * F.col("clean"))
     seeds = SEED_INSULTS - {row.term for row in scored.where(F.col("term").isin(*SEED_INSULTS) & is_ordinary).collect()}
-    promising = scored.where((F.col("evidence") > chance) & (F.col("toxic") >= _MIN_TOXIC_HITS))
-    best = promising.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    worth = dict.fromkeys(seeds, 0.0) | {row.term: row.evidence / row.toxic for row in best}
+    is_promising = (F.col("evidence") > chance) & (F.col("toxic") >= _MIN_TOXIC_HITS)
+    candidates = scored.where(is_promising | F.col("term").isin(*seeds)).selectExpr("term", "evidence", "toxic")
 
-    hits = uses.where("label").withColumn("term", _terms_of(F.col("word"))).where(F.col("term").isin(list(worth)))
-    per_example = hits.groupBy("term", "example").count().groupBy("term")
-    listed = per_example.agg(F.sort_array(F.collect_list(F.array("example", "count")))).collect()
-    return _explain({term: np.array(pairs).T for term, pairs in listed}, seeds, worth, chance)
+    hits = uses.where("label").withColumn("term", _terms_of(F.col("word"))).groupBy("term", "example").count()
+    listed = hits.join(candidates.hint("merge"), "term").groupBy("term")
+    worth = F.first(F.try_divide("evidence", "toxic")).alias("worth")
+    pairs = F.sort_array(F.collect_list(F.struct("example", "count"))).alias("hits")
+    return _explain(listed.agg(worth, pairs).toArrow(), seeds, chance)
 
 
 def _terms_of(word: Column) -> Column:
     stems = (F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("*"))) for size in _STEM_LENGTHS)
-    return F.explode(F.array_compact(F.array(F.when(F.length(word) <= _MAX_TERM_LENGTH, word), *stems)))
+    return F.explode(F.array_compact(F.array(word, *stems)))
 
 
-def _explain(hits: dict[str, np.ndarray], seeds: frozenset[str], worth: dict[str, float], chance: float) -> list[str]:
+def _explain(candidates: pa.Table, seeds: frozenset[str], chance: float) -> list[str]:
     """Greedy cover. A term's `worth` is its evidence per hit, but a document's hits count only by their logarithm.
 
     A term is taken while it adds more than `chance` would, and ties go to the narrower term.
     """
-    chosen, explained = [], Counter()
-
-    def choose(term: str) -> None:
-        chosen.append(term)
-        if term in hits:
-            explained.update(dict(zip(*hits[term].tolist())))
-
-    def gain(term: str) -> float:
-        examples, counts = hits[term]
-        earlier = np.array([explained[example] for example in examples.tolist()])
-        return worth[term] * np.log1p(counts / (earlier + 0.5)).sum() - chance
-
-    for seed in sorted(seeds):
-        choose(seed)
-    # Gains only shrink, so one that still leads after it has been brought up to date is the best.
-    gains = {term: math.inf for term in hits if term not in seeds}
-    while gains:
-        term = max(gains, key=lambda each: (gains[each], not each.endswith("*"), len(each), each))
-        stale, current = gains.pop(term), gain(term)
-        if current <= 0 or any(_covers(term, other) or _covers(other, term) for other in chosen):
-            continue
-        if current < stale:
-            gains[term] = current
+    terms, worth = candidates["term"].to_pylist(), candidates["worth"].to_pylist()
+    lists = candidates["hits"].combine_chunks()
+    examples, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    distinct, examples = np.unique(examples, return_inverse=True)
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    chosen, explained = list(seeds), np.zeros(len(distinct))
+
+    waiting = []
+    for number, term in enumerate(terms):
+        hits = slice(*offsets[number : number + 2])
+        if term in seeds:
+            explained[examples[hits]] += counts[hits]
         else:
-            choose(term)
+            heapq.heappush(waiting, (-math.inf, term.endswith("*"), -len(term), term, worth[number], hits))
+    # Gains only shrink, so one that still leads after it has been brought up to date is the best.
+    while waiting:
+        stale, *candidate = heapq.heappop(waiting)
+        *_, term, per_hit, hits = candidate
+        gain = per_hit * np.log1p(counts[hits] / (explained[examples[hits]] + 0.5)).sum() - chance
+        if 0 < gain < -stale:
+            heapq.heappush(waiting, (-gain, *candidate))
+        elif gain > 0 and not any(_covers(term, other) or _covers(other, term) for other in chosen):
+            chosen.append(term)
+            explained[examples[hits]] += counts[hits]
     return sorted(chosen)
 
 

@@ -14,6 +14,7 @@ from opsframe.llm.grammar import Symbol, abuse_grammar
 from opsframe.llm.lexicon import SEED_INSULTS, Lexicon, learn_insults
 from opsframe.llm.tokenizing import ChunkEncoder
 from opsframe.llm.workers import per_worker
+from opsframe.operators.summary import summary_frame
 from opsframe.scratch import materialize
 
 THRESHOLD = 0.7
@@ -32,16 +33,13 @@ class ToxicityModel:
     weights: Sequence[float] = _PRIOR_WEIGHTS
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
         """Learn from the documents that `labels` (`doc_id`, `toxic`) covers, at most `max_examples` of them.
 
         Copies of a text count once. Null labels are skipped; without any label, the built-in model comes back.
         """
-        sample = labelled_examples(docs, labels, "toxic", max_examples)
-        examples = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
-        model = cls(tuple(learn_insults(examples, max_terms)))
+        examples = _without_copies(labelled_examples(docs, labels, "toxic", max_examples))
+        model = cls(tuple(learn_insults(examples)))
         rows = model._matched(examples).select(F.col("label").cast("double"), *_features()).collect()
         table = np.array(sorted(rows)).reshape(-1, 1 + len(_PRIOR_WEIGHTS))
         return replace(model, weights=_fit_logistic(table[:, 1:], table[:, 0]))
@@ -66,11 +64,16 @@ class _ClauseMatcher:
         self._encode, self._grammar = ChunkEncoder(Lexicon(insults).encode_many), abuse_grammar()
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        symbols, offsets = self._encode(texts)
-        borders = np.sort(np.concatenate([offsets, np.flatnonzero(symbols == Symbol.CLAUSE_END)]))
-        # The grammar writes no abuse for a clause that has neither an insult nor a threat.
-        cues = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.THREAT))
-        clauses = np.unique(np.searchsorted(borders, cues, "right") - 1)
+        symbols, offsets = _join_wrapped_lines(*self._encode(texts))
+        borders = _clause_borders(symbols, offsets)
+        symbols[symbols == Symbol.LINE_BREAK] = Symbol.CLAUSE_END
+
+        def having(symbol: Symbol) -> np.ndarray:
+            return np.unique(np.searchsorted(borders, np.flatnonzero(symbols == symbol), "right") - 1)
+
+        # The grammar writes no abuse for any other clause.
+        wishes = np.intersect1d(having(Symbol.FATE), having(Symbol.URGE))
+        clauses = np.unique(np.concatenate([having(Symbol.INSULT), having(Symbol.THREAT), wishes]))
         weights = np.array([self._grammar.score(symbols[borders[at] : borders[at + 1]].tolist()) for at in clauses])
         owners = np.searchsorted(offsets, borders[clauses], "right") - 1
         figures = {
@@ -81,6 +84,33 @@ class _ClauseMatcher:
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
 
+def _join_wrapped_lines(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A line that ends in a comma or in one of the words that shape a clause goes on in the next."""
+    before = np.roll(symbols, 1)
+    is_kept = (symbols != Symbol.LINE_BREAK) | (before <= Symbol.INSULT) | (before > Symbol.PAUSE)
+    return symbols[is_kept], offsets_of(is_kept)[offsets]
+
+
+def _clause_borders(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts, lines and sentences end. A quotation that closes within its paragraph is never cut."""
+    ends, quotes = np.flatnonzero(symbols >= Symbol.LINE_BREAK), np.flatnonzero(symbols == Symbol.QUOTE)
+    blank_lines = ends[(symbols[ends] == Symbol.LINE_BREAK) & (symbols[ends - 1] == Symbol.LINE_BREAK)]
+    paragraphs = np.union1d(offsets, blank_lines)
+    paragraph, first_quotes = np.searchsorted(paragraphs, ends, "right") - 1, np.searchsorted(quotes, paragraphs)
+    passed = np.searchsorted(quotes, ends)
+    is_quoted = ((passed - first_quotes[paragraph]) % 2 == 1) & (passed < first_quotes[paragraph + 1])
+    return np.union1d(offsets, ends[~is_quoted])
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One example per text, a toxic one if there is any. The digests of the bounded sample are compared, not texts."""
+    numbered = materialize(sample.withColumn("number", F.monotonically_increasing_id()))
+    digests = numbered.select(F.sha2("text", 256), "label", "number").collect()
+    last_of_text = {digest: number for digest, _, number in sorted(digests)}
+    chosen = summary_frame(sample.sparkSession, zip(last_of_text.values()), "number long")
+    return numbered.join(F.broadcast(chosen), "number", "left_semi").drop("number")
+
+
 def _matches(spark: SparkSession, insults: Sequence[str], text: Column) -> Column:
     matcher = per_worker(spark, _ClauseMatcher, list(insults))
 

@@ -1,13 +1,17 @@
 """The abusive sentences here are made up for the tests."""
 
+import itertools
 import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from opsframe.llm import jobs
 from opsframe.llm.frames import labelled_examples
+from opsframe.llm.grammar import TRANSDUCERS, Symbol, abuse_grammar
 from opsframe.llm.lexicon import SEED_INSULTS
 from opsframe.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -38,7 +42,62 @@ WEIGHTS = {
     "Te lo digo, hay que matar el proceso": 0,
     "You should kill the process": 0,
     "an idiomatic scumble": 0,
+    "Kill your background processes first.": 0,
+    "Smoking can hurt your lungs.": 0,
+    "Smoking can kill you.": 0,
+    "I will kill him.": 3,
+    "We should murder all of them.": 3,
+    "The jobs hang, so we should kill them.": 0,
+    "Kill them all!": 3,
+    "Kill them with a signal.": 0,
+    "I will kill her tomorrow": 3,
+    "I might hurt her feelings": 0,
+    "I will kill your whole family": 3,
+    "I will kill\nyou": 3,
+    "He should be shot": 3,
+    "The process should be killed": 0,
+    "No one likes you idiot": 2,
+    "I don't think you are an idiot": 0.2,
+    '"You are an idiot," he said.': 0.4,
+    '"You idiot! I will kill you!" shouted the pirate.': 1,
+    '"You are an idiot," I said.': 2,
+    "You are an idiot, she said.": 0.4,
+    "You idiot, she said no.": 2,
+    "She told me everything, you idiot.": 2,
+    'They said 5" is enough.\n\nYou idiot, it takes 6".': 2,
 }
+ABUSIVE = [
+    "I'm going to stab you.",
+    "You're such a moron.",
+    "Go kill yourself.",
+    "Someone should shoot that woman.",
+    "Let's lynch them.",
+    "I hope you die.",
+    "Immigrants are vermin.",
+    "He is a complete imbecile.",
+    "I will find you and hurt your kids.",
+    "Nobody asked you, loser.",
+    "They all deserve to die.",
+    "I can't wait to strangle him.",
+    "No, you are the idiot.",
+    "We must exterminate those people.",
+]
+HARMLESS = [
+    "Be careful not to hurt yourself.",
+    "These shoes hurt my feet.",
+    "Shoot your photos in daylight.",
+    "Heat waves kill people every summer.",
+    "You can fix this stupid bug.",
+    "You are not stupid.",
+    "Nobody should ever hurt you.",
+    "I don't want to hurt him.",
+    "The witness said that they would kill him.",
+    "A troll called her an idiot.",
+    "“I will kill you,” the villain whispered.",
+    "People make dumb mistakes.",
+    "We need to kill the old servers before you deploy.",
+    "Punch your ticket at the gate.",
+]
 
 
 def test_clauses_weigh_by_target_threat_negation_and_reported_speech(spark):
@@ -47,6 +106,34 @@ def test_clauses_weigh_by_target_threat_negation_and_reported_speech(spark):
     assert {row.text for row in rows if row.score >= THRESHOLD} == {text for text in WEIGHTS if WEIGHTS[text] >= 2}
 
 
+def test_further_sentences_fall_on_their_side_of_the_threshold(spark):
+    scored = ToxicityModel().score(documents(spark, list(enumerate(ABUSIVE + HARMLESS))))
+    assert {row.text for row in scored.collect() if row.score >= THRESHOLD} == set(ABUSIVE)
+
+
+def readings(transducer, symbols, state=0):
+    """Every way in which one transducer rewrites the weighted symbols."""
+    if not symbols:
+        yield []
+        return
+    (symbol, weight), *rest = symbols
+    for following, written, factor in transducer(state, symbol):
+        yield from ([(written, weight * factor), *tail] for tail in readings(transducer, rest, following))
+
+
+COMMON = Symbol.INSULT, Symbol.THREAT, Symbol.TARGET, Symbol.HER, Symbol.QUOTE, Symbol.REPORT, Symbol.PAUSE
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([each for each in Symbol if each < Symbol.END]) | st.sampled_from(COMMON), max_size=12))
+def test_the_composed_table_equals_the_transducers_in_turn(clause):
+    paths = [[(symbol, 1.0) for symbol in (*clause, Symbol.END)]]
+    for transducer in TRANSDUCERS:
+        paths = [reading for path in paths for reading in readings(transducer, path)]
+    mildest = min(sum(weight for symbol, weight in path if symbol == Symbol.ABUSE) for path in paths)
+    assert abuse_grammar().score(clause) == pytest.approx(mildest)
+
+
 def test_odd_rows_are_harmless_and_the_end_of_a_long_text_is_read(spark):
     rows = [*odd_rows(), (99, prose(1, 50_000) + " you moron. I will kill you")]
     docs = with_clashing_columns(documents(spark, rows))
@@ -55,6 +142,7 @@ def test_odd_rows_are_harmless_and_the_end_of_a_long_text_is_read(spark):
     scored = model.score(docs).collect()
     assert len(scored) == len(rows) and all(0 < row.score < 0.1 for row in scored if row.doc_id != 99)
     assert [(r.scanned_words, r.abusive_clauses, r.abuse_weight) for r in scored if r.doc_id == 99] == [(50_006, 2, 5)]
+    assert [row.score for row in scored if row.doc_id == 99] == [pytest.approx(0.527, abs=0.001)]
     assert model.score(docs.limit(0)).collect() == []
 
 
@@ -69,6 +157,14 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert tuples(model.score(unseen).selectExpr("doc_id", f"score >= {THRESHOLD}")) == [(1, True), (2, False)]
 
 
+def test_the_number_of_learned_insults_has_no_bound(spark):
+    insults = ["".join(letters) for letters in itertools.product("cfjkqvxz024579", repeat=3)][:2100]
+    toxic = [(n, insults[n // 5] + "!" * (n % 5)) for n in range(5 * len(insults))]
+    clean = [(-1 - n, " ".join(f"w{word}" for word in range(n, n + 1000))) for n in range(150)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id >= 0)) for doc_id, _ in toxic + clean])
+    assert set(ToxicityModel.fit(documents(spark, toxic + clean), labels).insults) == SEED_INSULTS | set(insults)
+
+
 def test_an_id_that_many_texts_share_gives_one_example(spark):
     docs = documents(spark, [(1, "alone"), (3, "unlabelled"), *((2, f"text {n:03}") for n in range(500))])
     labels = frame(spark, LABELS, [(1, 0), (2, 0), (2, 1)])
