@@ -1,203 +1,111 @@
-"""Nearest neighbours by inner product, found by counting collisions in query-centred windows.
+"""Nearest neighbours by inner product, over blocks of vectors that are each searched by counting collisions.
 
-Vectors are scaled and given one more component so that they lie on the unit sphere, where the largest inner product
-is the smallest distance. Each hash table is the vectors sorted along one random direction. A vector collides with a
-query in a table if it lies in the window around the query's own projection, and one that collides in enough tables
-is verified exactly. The windows widen with the search radius (virtual rehashing) until the neighbours found lie
-within that radius. The method is QALSH, by Huang et al. (VLDB 2015).
+A query first searches the one block that is likeliest to hold its neighbours. The worst of those it finds is its
+floor. It then goes only to the blocks whose bound reaches that floor, and looks there no farther than the floor asks.
 """
 
 import math
-from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.functions.columns import ceil_div
+from opsframe.llm.collision_index import CollisionIndex, Hashing
+from opsframe.llm.vector_blocks import SAMPLE_COMPONENTS, VectorBlocks, as_matrix
+from opsframe.operators.joins import SideTable
 from opsframe.operators.ordering import first_in_groups
 from opsframe.scratch import materialize
 
-# A window reaches this many search radii to each side; near this value, collisions tell distances apart best.
-_HALF_WIDTH = 1.5
-_SMALLEST_RADIUS, _DIAMETER = 1 / 64, 2.0
-_PAGES = 255
-_PILOT_VECTORS = 16
-_COUNTERS_AT_ONCE = 2**18
-_QUERIES_AT_ONCE = 256
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# Fewer queries would not repay building a block's index again, and more would make a task long.
+_LEAST_TILE_QUERIES, _MOST_TILE_QUERIES = 256, 16_384
 
 
-@dataclass(frozen=True)
-class Hashing:
-    """How hard to search. `miss_rate` bounds the chance that a vector within the search radius is not verified."""
+class SearchCosts:
+    """Accumulators for tuning: the `visits` of queries to blocks, the table entries `counted`, the vectors `verified`."""
 
-    tables: int = 128
-    miss_rate: float = 0.05
-    growth: float = 2.0
-    seed: int = 0
-
-    def __post_init__(self):
-        if self.tables < 1 or not 0 < self.miss_rate < 1 or self.growth <= 1:
-            raise ValueError("hashing needs a table, a miss rate between 0 and 1 and a growth above 1")
-
-    @property
-    def threshold(self) -> int:
-        """The collisions that make a vector a candidate."""
-        chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
-        collisions = NormalDist(self.tables * chance, math.sqrt(self.tables * chance * (1 - chance)))
-        return min(self.tables, max(0, math.ceil(collisions.inv_cdf(self.miss_rate))))
+    def __init__(self, spark: SparkSession):
+        self.visits, self.counted, self.verified = (spark.sparkContext.accumulator(0) for _ in range(3))
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, hashing: Hashing = Hashing(), block_rows: int = 32_768
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 20,
+    hashing: Hashing = Hashing(),
+    block_rows: int = 8192,
+    sample_components: int = SAMPLE_COMPONENTS,
+    costs: SearchCosts | None = None,
 ) -> DataFrame:
     """The `k` vectors found with the largest inner product for each query: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Scores are exact, in double precision, and
     ties go to the smaller id. A query is never given its own id, and gets all vectors if there are at most `k`.
     Rows with a null id, or whose vector is null, empty, zero or has a null or non-finite component, take no part.
-    Rows that share an id count once, with the smallest of their vectors. Only vectors of equal length are compared.
+    Rows that share an id count once, with the smallest of their vectors. Only vectors of equal length are compared,
+    and if either input is empty, so is the result.
 
-    Every vector is indexed, in blocks of about `block_rows` that are cut by id, so that copies of one vector spread
-    evenly. A task searches one block for one block of queries.
+    Every vector is indexed, in blocks of about `block_rows`. Their centres are fitted on a sample of about
+    `sample_components` numbers. A task searches one block for some of the queries that visit it.
     """
-    queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    vector_blocks = max(1, math.ceil(vectors.count() / block_rows))
-    tasks = vectors.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(math.ceil(queries.count() / block_rows), math.ceil(tasks / vector_blocks))
-
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        return rows.select(
-            "*",
-            F.size("embedding").alias("dimension"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-        ).groupBy("dimension", "query_block", "vector_block")
+    blocks = VectorBlocks(materialize(_usable(vectors)), block_rows, sample_components)
+    costs, embedding = costs or SearchCosts(vectors.sparkSession), F.col("embedding")
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return _search_block(asked, indexed, k, hashing)
-
-    found = (
-        tiled(queries, "query_block", query_blocks, "vector_block", vector_blocks)
-        .cogroup(tiled(vectors, "vector_block", vector_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+        return _search_block(asked, indexed, k, hashing, costs)
+
+    def visit(routed: DataFrame) -> DataFrame:
+        asked, indexed = _tiled(routed.withColumn("block", F.explode("blocks")).drop("blocks"), blocks.vectors)
+        tiles = asked.groupBy("block", "tile").cogroup(indexed.groupBy("block", "tile"))
+        return tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+
+    queries = materialize(_usable(queries).withColumn("blocks", blocks.likeliest(F.col("vec_id"), embedding, k)))
+    nearby = materialize(visit(queries.withColumn("floor", F.lit(-math.inf))))
+    worst = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(worst)
+    floored = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    others = F.array_except(blocks.reaching(embedding, F.col("floor")), "blocks")
+    found = nearby.union(visit(materialize(floored.withColumn("blocks", others))))
     best = first_in_groups(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-class CollisionIndex:
-    """The hash tables of one block of vectors."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
-        self._ids, self._vectors, self._hashing = ids, vectors, hashing
-        scaled = vectors / np.abs(vectors).max()
-        self._scaled = scaled / np.linalg.norm(scaled, axis=1).max()
-        rest = np.sqrt(np.maximum(0, 1 - np.square(self._scaled).sum(axis=1)))
-        directions = _directions(hashing, vectors.shape[1] + 1)
-        self._directions = directions[:, :-1]
-        self._sorted = self._directions @ self._scaled.T + np.outer(directions[:, -1], rest)
-        # Windows are rounded outwards to pages of a table, so one byte per vector tells whether it lies in one.
-        self._pages = np.empty(self._sorted.shape, np.uint8)
-        page_at = np.arange(len(ids)) * _PAGES // len(ids)
-        for table, pages in zip(self._sorted, self._pages):
-            order = np.argsort(table)
-            table[:], pages[order] = table[order], page_at
-        self.verified = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and scores of each query's best `k`, best first."""
-        units = _unit(queries)
-        centres = self._directions @ units.T
-        radii = np.full(len(queries), self._first_radius(k))
-        is_seen = query_ids[:, None] == self._ids
-        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
-        active = list(range(len(queries)))
-        while active:
-            is_candidate = self._collisions(centres[:, active], radii[active]) >= self._hashing.threshold
-            searched, active = active, []
-            for query, candidates in zip(searched, is_candidate):
-                fresh = np.flatnonzero(candidates & ~is_seen[query])
-                is_seen[query, fresh] = True
-                rows, _ = best[query] = self._verify(queries[query], fresh, *best[query], k)
-                needed = _distance(self._scaled[rows[-1]] @ units[query]) if len(rows) == k else _DIAMETER
-                if needed > radii[query]:
-                    radii[query] = min(needed, radii[query] * self._hashing.growth)
-                    active.append(query)
-        return [(self._ids[rows], scores) for rows, scores in best]
-
-    def _first_radius(self, k: int) -> float:
-        """One step below the radius that a few of the block's own vectors would need; smaller ones find nothing."""
-        pilots = _unit(self._vectors[:: math.ceil(len(self._ids) / _PILOT_VECTORS)])
-        place = max(0, len(self._ids) - 1 - k)
-        products = np.partition(pilots @ self._scaled.T, place, axis=1)[:, place]
-        return max(_SMALLEST_RADIUS, _distance(np.median(products)) / self._hashing.growth)
-
-    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of tables in which the vector lies in the query's window."""
-        size = len(self._ids)
-        reach = np.where(radii < _DIAMETER, _HALF_WIDTH * radii, np.inf)
-        lows = np.array([table.searchsorted(at - reach) for table, at in zip(self._sorted, centres)])
-        highs = np.array([table.searchsorted(at + reach, "right") for table, at in zip(self._sorted, centres)])
-        first_pages = (lows * _PAGES // size).astype(np.uint8)
-        page_counts = np.where(highs > lows, (highs - 1) * _PAGES // size + 1 - first_pages, 0).astype(np.uint8)
-        collisions = np.zeros((len(radii), size), np.min_scalar_type(self._hashing.tables))
-        step = max(1, _COUNTERS_AT_ONCE // size)
-        for some in (slice(start, start + step) for start in range(0, len(radii), step)):
-            counters = collisions[some]
-            for pages, first, count in zip(self._pages, first_pages[:, some, None], page_counts[:, some, None]):
-                counters += (pages - first < count).view(np.uint8)
-        return collisions
-
-    def _verify(
-        self, query: np.ndarray, fresh: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        self.verified += len(fresh)
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = np.concatenate([scores, (self._vectors[fresh] * query).sum(axis=1)])
-        rows = np.concatenate([rows, fresh])
-        order = np.lexsort((self._ids[rows], -scores))[:k]
-        return rows[order], scores[order]
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
     valid = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
     return valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _search_block(asked: pa.Table, indexed: pa.Table, k: int, hashing: Hashing) -> pa.Table:
-    if not asked.num_rows or not indexed.num_rows:
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    index = CollisionIndex(*_as_matrix(indexed.sort_by("vec_id")), hashing)
-    query_ids, queries = _as_matrix(asked)
-    answers = []
-    for some in (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE)):
-        answers += index.search(query_ids[some], queries[some], k)
-    ids, scores = zip(*answers)
-    askers = np.repeat(query_ids, list(map(len, ids)))
-    return pa.table({"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64(), safe=False).to_numpy()
-    return rows["vec_id"].to_numpy(), components.reshape(rows.num_rows, -1)
-
-
-def _directions(hashing: Hashing, dimension: int) -> np.ndarray:
-    """Random directions, as long as a Gaussian vector. Making them orthogonal steadies the collision counts."""
-    random = np.random.default_rng(hashing.seed)
-    shape = dimension, min(dimension, hashing.tables)
-    bases = [np.linalg.qr(random.standard_normal(shape))[0].T for _ in range(math.ceil(hashing.tables / dimension))]
-    return np.vstack(bases)[: hashing.tables] * math.sqrt(dimension)
+def _tiled(visits: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each block's visitors into tiles and copy the block to each. A block without visitors is not shuffled."""
+    cores, total = visits.sparkSession.sparkContext.defaultParallelism, visits.count()
+    tile_queries = min(max(total // cores, _LEAST_TILE_QUERIES), _MOST_TILE_QUERIES)
+    tiles = SideTable(visits.groupBy("block").agg(ceil_div(F.count("*"), tile_queries).alias("tiles")))
+    tasks = max(2 * cores, tiles.rows.agg(F.sum("tiles")).first()[0] or 0)
+    own_tile = F.pmod(F.xxhash64("vec_id", "block"), "tiles")
+    every_tile = F.explode(F.sequence(F.expr("0L"), F.col("tiles") - 1))
+    return tuple(
+        tiles.join_to(rows, ["block"], "inner", salt_by=["vec_id"])
+        .select(*rows.columns, tile.alias("tile"))
+        .repartition(tasks, "block", "tile")
+        for rows, tile in ((visits, own_tile), (vectors, every_tile))
+    )
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def _search_block(asked: pa.Table, indexed: pa.Table, k: int, hashing: Hashing, costs: SearchCosts) -> pa.Table:
+    if not asked.num_rows or not indexed.num_rows:
+        return _FOUND.empty_table()
+    index = CollisionIndex(*_ids_and_vectors(indexed.sort_by("vec_id")), hashing)
+    query_ids, queries = _ids_and_vectors(asked)
+    ids, scores = zip(*index.search(query_ids, queries, k, asked["floor"].to_numpy()))
+    costs.visits.add(len(queries))
+    costs.counted.add(index.counted)
+    costs.verified.add(index.verified)
+    askers = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
 
-def _distance(product: float) -> float:
-    """The distance between two unit vectors with this inner product."""
-    return min(_DIAMETER, math.sqrt(max(0, 2 - 2 * product)))
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"].combine_chunks())

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from opsframe.llm import jobs
-from opsframe.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours
+from opsframe.llm.collision_index import CollisionIndex, Hashing
+from opsframe.llm.neighbours import SearchCosts, nearest_neighbours
 from tests.support import frame, read_rows, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -50,6 +51,31 @@ def test_only_a_small_share_of_the_vectors_is_verified():
     assert index.verified < 0.02 * 4000 * len(asked)
 
 
+def clustered(clusters, members, spread):
+    rng = np.random.default_rng(3)
+    matrix = np.repeat(rng.standard_normal((clusters, 32)), members, axis=0)
+    matrix += spread * rng.standard_normal(matrix.shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_narrow_windows_touch_few_table_entries():
+    matrix, asked = clustered(100, 40, spread=0.05), np.arange(0, 4000, 100)
+    index = CollisionIndex(np.arange(4000), matrix, Hashing())
+    index.search(asked, matrix[asked], 10)
+    assert index.counted < 0.1 * Hashing().tables * 4000 * len(asked)
+
+
+def test_queries_skip_blocks_and_one_long_vector_spoils_only_its_own(spark):
+    matrix, asked, costs = clustered(40, 100, spread=0.1), range(0, 4000, 50), SearchCosts(spark)
+    matrix[7] *= 10
+    rows = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    found = tuples(nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, k=10, block_rows=400, costs=costs))
+    assert recall(found, dict(enumerate(matrix)), asked, 10) >= 0.95
+    assert costs.visits.value <= 2 * len(asked), "there are over ten blocks"
+    assert costs.verified.value < 0.03 * 4000 * len(asked)
+    assert costs.counted.value < 0.05 * Hashing().tables * 4000 * len(asked)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
