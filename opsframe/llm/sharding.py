@@ -34,6 +34,11 @@ class _Bin:
     rows: int
     largest: int
 
+    @property
+    def text_hash(self) -> int | None:
+        """The hash of their text, if all have the same."""
+        return self.low // _IDS if self.low // _IDS == self.high // _IDS else None
+
 
 @dataclass
 class _Slice:
@@ -46,12 +51,16 @@ class _Slice:
     rows: int = 0
 
 
-def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, slice_bytes: int = 1024**3) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, tolerance: float = 0.001, slice_bytes: int = 1024**3, group_share: float = 0.05
+) -> DataFrame:
     """Add `size` (the text's UTF-8 bytes plus 8), `shard` and `slot`, which numbers a shard's rows from 0.
 
-    A border misses its ideal place by at most `tolerance` times the mean shard, or by half the largest document.
-    Within that bound equal texts stay together; a heavier group is cut. Only rows that are equal in both id and
-    text cannot be parted, and they take consecutive slots. A null id sorts as 0. Shards may stay empty.
+    Equal texts stay together if they weigh at most `group_share` of the mean shard, or at most as much as the largest
+    document. A share of 1 keeps every group that fits a shard. A border misses its ideal place by at most `tolerance`
+    times the mean shard, or by half of the document or group that lies there. Only rows that are equal in both id and
+    text can never be parted, and they take consecutive slots. A null id sorts as 0. Shards may stay empty, as all do
+    for an empty table.
 
     The rows come back sorted, in partitions of up to `slice_bytes` of one shard, so no task handles a whole shard.
     """
@@ -60,7 +69,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, slice_
     size = F.octet_length(whole_text()).cast("long") + ID_BYTES
     sizes = materialize(docs.select(_sort_key().alias("key"), size.alias("size")))
     bins = _histogram(sizes, [0])
-    while probes := _next_probes(bins, shards, tolerance, slice_bytes):
+    while probes := _next_probes(bins, shards, tolerance, slice_bytes, group_share):
         bins = _histogram(sizes, sorted({*probes, *(each.low for each in bins)}))
     slices = _slices(bins, shards, slice_bytes)
 
@@ -76,7 +85,10 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, slice_
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, with a subfolder per shard and a file per slice."""
+    """Write the result of `assign_shards` to a new folder, with a subfolder per shard and a file per slice.
+
+    Rows are written as they are, nulls and repeats included. An empty shard gets no subfolder.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -94,16 +106,21 @@ def _histogram(sizes: DataFrame, starts: list[int]) -> list[_Bin]:
     return [_Bin(*map(int, row[1:])) for row in sorted(rows)]
 
 
-def _next_probes(bins: list[_Bin], shards: int, tolerance: float, slice_bytes: int) -> list[int]:
+def _next_probes(bins: list[_Bin], shards: int, tolerance: float, slice_bytes: int, group_share: float) -> list[int]:
     """Evenly spaced keys inside the bins that hide a border or are too large for one task."""
     if not bins:
         return []
     before = [0, *accumulate(each.size for each in bins)]
-    mean, largest = before[-1] / shards, max(each.largest for each in bins)
+    mean = before[-1] / shards
+    light = max(group_share * mean, *(each.largest for each in bins))
+    # Earlier probes may have cut a group of copies into several bins.
+    group_sizes = Counter()
+    for each in bins:
+        group_sizes[each.text_hash] += each.size
     wanted = Counter({each: math.ceil(2 * each.size / slice_bytes) for each in bins if each.size > slice_bytes})
     for border in (number * mean for number in range(1, shards)):
         at = bisect_right(before, border) - 1
-        is_light_group = bins[at].low // _IDS == bins[at].high // _IDS and bins[at].size <= largest
+        is_light_group = bins[at].text_hash is not None and group_sizes[bins[at].text_hash] <= light
         if min(border - before[at], before[at + 1] - border) > tolerance * mean and not is_light_group:
             wanted[bins[at]] += _PROBES_PER_BORDER
     return [

@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from opsframe.llm import jobs
 from opsframe.llm.sharding import assign_shards, write_shards
@@ -9,7 +10,7 @@ from tests.llm.corpus import DOCS, documents, odd_rows, prose, with_clashing_col
 from tests.support import assert_same_rows, frame, plan_of, read_rows, tuples
 
 
-def assert_balanced_and_gapless(rows, shards):
+def assert_balanced_and_gapless(rows, shards, largest_group=0):
     members = defaultdict(list)
     for row in rows:
         members[row.shard].append(row)
@@ -17,7 +18,7 @@ def assert_balanced_and_gapless(rows, shards):
     mean, largest = sum(row.size for row in rows) / shards, max(row.size for row in rows)
     for shard in range(shards):
         assert sorted(row.slot for row in members[shard]) == list(range(len(members[shard])))
-        assert abs(sum(row.size for row in members[shard]) - mean) <= max(0.002 * mean, largest)
+        assert abs(sum(row.size for row in members[shard]) - mean) <= max(0.002 * mean, largest, largest_group)
 
 
 def test_the_job_places_every_document_with_one_exchange(spark, sample_dir):
@@ -49,6 +50,24 @@ def test_a_heavy_group_of_copies_is_cut_and_no_task_gets_a_whole_shard(spark, tm
     assert_same_rows([tuple(row.values()) for row in stored], [(row.doc_id, row.shard, row.slot) for row in placed])
 
 
+def test_small_groups_of_copies_stay_whole_as_in_a_plain_sort(spark):
+    docs = documents(spark, [(n, f"text {n // 5:04}") for n in range(5000)]).withColumn("order", F.xxhash64("text"))
+    placed = assign_shards(docs, 24, tolerance=0).collect()
+    assert_balanced_and_gapless(placed, 24, largest_group=5 * 17)
+
+    expected, filled = [], defaultdict(int)
+    for rank, row in enumerate(sorted(placed, key=lambda row: (row.order % 2**64, row.doc_id))):
+        shard = int((rank // 5 * 5 + 2.5) * 24 // 5000)
+        expected.append((row.doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    assert_same_rows([(row.doc_id, row.shard, row.slot) for row in placed], expected)
+
+
+def test_an_empty_table_is_written_without_shards(spark, tmp_path):
+    write_shards(assign_shards(documents(spark, []), 3), str(tmp_path / "shards"))
+    assert not list(tmp_path.glob("shards/shard=*"))
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     sharded = assign_shards(with_clashing_columns(documents(spark, odd_rows())), 40)
     rows = sharded.collect()
