@@ -1,5 +1,6 @@
 """Decision lists, learned by sequential covering with reduced-error pruning (Cohen, ICML 1995)."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -50,8 +51,8 @@ class DecisionList:
         cls,
         statistics: Statistics,
         is_positive: np.ndarray,
-        max_rules: int = 32,
-        max_conditions: int = 4,
+        max_rules: float = math.inf,
+        max_conditions: float = math.inf,
         min_covered: int = 3,
         min_precision: float = 0.9,
     ) -> "DecisionList":
@@ -59,6 +60,7 @@ class DecisionList:
 
         Each rule is grown on two thirds of the examples that are still uncovered, and pruned on the other third.
         Learning ends when no choice of that third gives a rule that covers enough positives precisely enough.
+        There is no bound on the rules or their conditions unless one is asked for.
         """
         rules, remaining = [], np.arange(len(is_positive))
         while len(rules) < max_rules and is_positive[remaining].any():
@@ -96,7 +98,7 @@ def _covers(rule: Rule, statistics: Statistics | Column) -> np.ndarray | Column:
     return reduce(and_, (condition.holds(statistics) for condition in rule))
 
 
-def _grow(examples: _Examples, max_conditions: int) -> Rule:
+def _grow(examples: _Examples, max_conditions: float) -> Rule:
     """Add the condition with the best information gain until no negative is covered."""
     rule = ()
     while len(rule) < max_conditions and 0 < examples.is_positive.sum() < len(examples.is_positive):

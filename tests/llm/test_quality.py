@@ -1,6 +1,9 @@
+import itertools
+import math
 import random
 
 import numpy as np
+import pytest
 
 from opsframe.llm import expected_sql, jobs
 from opsframe.llm.decision_list import Condition, DecisionList
@@ -54,6 +57,63 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels():
     assert (matched == truth).mean() > 0.99 and len(rules) <= 6
 
 
+def plain_rules(examples):
+    """Sequential covering that tries every threshold on every example, for pairs of statistics and a label."""
+
+    def covered(rule, some):
+        return [example for example in some if all(condition.holds(example[0]) for condition in rule)]
+
+    def positives(some):
+        return sum(label for _, label in some)
+
+    def gain(condition, some):
+        right = positives(inside := covered([condition], some))
+        return right * math.log2(right / len(inside) / (positives(some) / len(some))) if right else 0
+
+    def grow(some):
+        if not 0 < positives(some) < len(some):
+            return ()
+        options = []
+        for name, is_above in itertools.product(some[0][0], (True, False)):
+            values = sorted({statistics[name] for statistics, _ in some}, reverse=is_above)
+            cuts = {Condition(name, is_above, (a + b) / 2): abs(a - b) / (a + b) for a, b in itertools.pairwise(values)}
+            best = max(cuts, key=lambda cut: gain(cut, some))
+            options.append((gain(best, some), cuts[best], best))
+        most, _, best = max(options, key=lambda option: option[:2])
+        return (best, *grow(covered([best], some))) if most > 0 else ()
+
+    def prune(rule, some):
+        options = [(covered(rule[:length], some), rule[:length]) for length in range(len(rule), 0, -1)] or [([], ())]
+        return max(options, key=lambda option: (positives(option[0]) + 1) / (len(option[0]) + 2))[1]
+
+    dealt = sorted(examples, key=lambda example: example[1])
+    for third in range(3):
+        rule = prune(grow([each for place, each in enumerate(dealt) if place % 3 != third]), dealt[third::3])
+        inside = covered(rule, examples)
+        if rule and positives(inside) >= max(3, 0.9 * len(inside)):
+            return (rule, *plain_rules([example for example in examples if example not in inside]))
+    return ()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_learning_equals_a_plain_learner(seed):
+    rng = np.random.default_rng(seed)
+    a, b, c = values = rng.random((3, 150))
+    labels = ((a > 0.6) & (b <= 0.5) | (c > 0.85)) ^ (rng.random(150) < 0.03)
+    examples = [(dict(zip("abc", row)), label) for row, label in zip(values.T.tolist(), labels.tolist())]
+    assert DecisionList.learn(dict(zip("abc", values)), labels).rules == plain_rules(examples) != ()
+
+
+def test_neither_the_rules_nor_their_conditions_are_bounded_unless_asked():
+    flags = np.tile(np.eye(40, 41), 6)
+    one_of_many = {f"s{number}": row for number, row in enumerate(flags)}
+    assert len(DecisionList.learn(one_of_many, flags.any(axis=0)).rules) == 40
+    assert len(DecisionList.learn(one_of_many, flags.any(axis=0), max_rules=5).rules) == 5
+    flags = np.tile(1 - np.eye(7, 8), 9)
+    all_of_many = {f"s{number}": row for number, row in enumerate(flags)}
+    assert list(map(len, DecisionList.learn(all_of_many, flags.all(axis=0)).rules)) == [7]
+
+
 def test_rules_hold_on_documents_that_they_were_not_learned_from(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_examples=150))
