@@ -24,6 +24,15 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
 
 
+def size_and_seed(docs: DataFrame) -> tuple[int, int]:
+    """The `text_bytes`, and a seed for hashing words that comes from all texts together.
+
+    It is the same in every run, and yet no writer can craft words that collide under it: adding them changes it.
+    """
+    size, seed = docs.agg(F.sum(F.octet_length(whole_text())), F.bit_xor(F.xxhash64(whole_text()))).first()
+    return size or 0, (seed or 0) + (size or 0)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of the rows has."""
     taken = {column.lower() for column in rows.columns}

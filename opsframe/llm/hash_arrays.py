@@ -1,6 +1,6 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,6 @@ from opsframe.llm.arrays import narrowest, offsets_of, run_starts
 from opsframe.llm.workers import map_arrays, save_arrays
 
 _SLOT_BITS = 4
-# A process may hold only some 65,000 mappings.
-_MAX_MAPPED_SHARDS = 8192
 
 
 @dataclass
@@ -26,8 +24,13 @@ class HashArrays:
     shard_bits: int
     width: int
     key_bits: int = 32
+    is_shared: bool = True
     _mapped: dict[int, dict[str, np.ndarray]] = field(default_factory=dict, repr=False)
 
+    def in_passing(self) -> "HashArrays":
+        """The same table for a short use: what it maps or copies ends with it."""
+        return replace(self, is_shared=False, _mapped={})
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The file in which each hash belongs."""
         return _leading(hashes, self.shard_bits)
@@ -83,9 +86,7 @@ class HashArrays:
 
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            if len(self._mapped) >= _MAX_MAPPED_SHARDS:
-                self._mapped.popitem()
-            self._mapped[shard] = map_arrays(self._file(shard))
+            self._mapped[shard] = map_arrays(self._file(shard), self.is_shared)
         return self._mapped[shard]
 
     def _file(self, shard: int) -> str:

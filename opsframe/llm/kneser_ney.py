@@ -5,7 +5,8 @@ Nothing is pruned. Training first counts and numbers the words, and then counts
 Each distinct n-gram reports to the two shorter ones inside it: to its suffix that it has one more predecessor,
 and to its prefix how often it follows. Every shuffle is thus a sum by the hash of a whole n-gram, added up in each
 task first, so no frequent word or context gathers in one task. The task that sums a shard writes it as a sorted hash
-array. Scoring maps those files and needs no shuffle.
+array. Scoring maps those files and needs no shuffle. Of a model that is too large for one machine, each task maps a
+single shard instead, and the texts are brought excerpts.
 
 Most of the longest n-grams occur once, and in a text the suffix of one is the prefix of the next. Their reports are
 therefore taken from the texts, two in one record, and only the n-grams that turn out to repeat send corrections.
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, offsets_of, ranges, run_starts
-from opsframe.llm.frames import add_fields, text_bytes, whole_text
+from opsframe.llm.excerpts import Bundles, Excerpts
+from opsframe.llm.frames import add_fields, size_and_seed, spare_name, whole_text, with_row_key
 from opsframe.llm.hash_arrays import HashArrays
 from opsframe.llm.parcels import PARCELS, Exchange, Reduce
 from opsframe.llm.words import Words
@@ -34,8 +36,11 @@ from opsframe.sinks.files import Folder
 
 # At most about a million n-grams per shard, which one task sums in memory.
 SHARD_BYTES = 8 * 1024**2
+# So many shards take at most some 12 GB, which every worker may map.
+MAPPED_SHARDS = 1024
 
 _MANIFEST = "model.json"
+_FIGURES = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
 # Word ids: 0 is any unknown word, 1 the start token. The end token is counted like a word, under a hash of its own.
 _START, _FIRST_WORD_ID, _END_HASH = 1, 2, 0
 # For counts of 1, 2 and more, where the counts of counts are too few to estimate the discounts.
@@ -43,6 +48,8 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Besides its own count, a shorter n-gram has the total count of what follows it, and how many tokens follow it
 # once, twice and more often.
 _CONTEXT_COLUMNS = 4
+# The tables of n-grams are numbered by their length.
+_WORDS = 0
 
 
 @dataclass(frozen=True)
@@ -52,28 +59,41 @@ class NgramModel:
     path: str
     order: int
     shard_bits: int
+    key_bits: int
+    seed: int
     train_tokens: int = 0
     vocabulary_size: int = 0
     discounts: Sequence[Sequence[float]] = ()
     empty_context: Sequence[int] = ()
 
     @classmethod
-    def train(cls, docs: DataFrame, path: str, order: int = 3, shard_bytes: int = SHARD_BYTES) -> "NgramModel":
+    def train(
+        cls,
+        docs: DataFrame,
+        path: str,
+        order: int = 3,
+        shard_bytes: int = SHARD_BYTES,
+        key_bits: int = 32,
+        mapped_shards: int = MAPPED_SHARDS,
+    ) -> "NgramModel":
         """Count all n-grams of all texts into a shared folder, which must not hold a model yet.
 
         Only `text` is read. A null or empty one is just the end token, and repeated rows count each time. Without
         any row, every token is unknown and has probability 1. `shard_bytes` is the text per file and task.
+        With 32 `key_bits`, one lookup in 300 million takes an unseen n-gram for another; 64 keep the whole hash.
+        `mapped_shards` is as for `score`.
         """
         spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
-        if order < 1:
-            raise ValueError("the order must be at least 1")
+        if order < 1 or key_bits not in (32, 64):
+            raise ValueError("the order must be at least 1, and keys have 32 or 64 bits")
         if folder.exists(_MANIFEST):
             raise FileExistsError(f"{path} already holds a model")
         texts = docs.select(whole_text().alias("text"))
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(texts) / shard_bytes))
-        model = cls(folder.uri, order, (shards - 1).bit_length())
+        size, seed = size_and_seed(texts)
+        shards = max(min(spark.sparkContext.defaultParallelism, MAPPED_SHARDS), math.ceil(size / shard_bytes))
+        model = cls(folder.uri, order, (shards - 1).bit_length(), key_bits, seed)
         counter = _Counter(model)
-        counter.count(texts)
+        counter.count(texts, is_mapped=2**model.shard_bits <= mapped_shards)
         model = counter.summarize(spark)
         folder.publish_json(_MANIFEST, asdict(replace(model, path="")))
         return model
@@ -84,27 +104,45 @@ class NgramModel:
         folder = Folder(spark, path)
         return cls(**folder.read_json(_MANIFEST) | {"path": folder.uri})
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, mapped_shards: int = MAPPED_SHARDS) -> DataFrame:
         """Add, for each whole text, `score` (its log10 probability) and `perplexity` (per token).
 
         Also added are `n_tokens`, with the end token, so 1 for a null or empty text; `n_known`, those seen in
         training; and `base_score`, the log10 probability under add-one word frequencies, to compare with.
+
+        Every worker maps a model of up to `mapped_shards` shards. A larger one is asked through shuffles, which
+        gives the same figures and keeps what a machine holds from growing with the model.
         """
+        scored = self._score_mapped(docs) if 2**self.shard_bits <= mapped_shards else self._score_by_excerpts(docs)
+        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+    def _score_mapped(self, docs: DataFrame) -> DataFrame:
         scorer = per_worker(docs.sparkSession, lambda fields: _Scorer(NgramModel(**fields)), asdict(self))
 
-        @F.arrow_udf("struct<n_tokens: long, n_known: long, base_score: double, score: double>")
+        @F.arrow_udf(_FIGURES)
         def log_probability(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([scorer().score(texts[rows]) for rows in blocks(texts)])
 
-        scored = add_fields(docs, log_probability(whole_text()))
-        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+        return add_fields(docs, log_probability(whole_text()))
+
+    def _score_by_excerpts(self, docs: DataFrame) -> DataFrame:
+        def log_probability(bundle: pa.RecordBatch, excerpts: Excerpts) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"doc": bundle["doc"], "figures": _Scorer(self, excerpts).score(bundle["text"])})
+
+        keyed, key = with_row_key(docs)
+        tables, figures = _Tables(self), spare_name(keyed, "figures")
+        bundles = tables.with_words(keyed.select(F.col(key).alias("doc"), whole_text().alias("text")))
+        bundles = bundles.fetch(tables.grams, lambda texts, excerpts: _Scorer(self, excerpts).gram_hashes(texts))
+        found = bundles.apply(log_probability, f"doc long, figures {_FIGURES}").toDF(key, figures)
+        return add_fields(keyed.join(found.hint("merge"), key), F.col(figures)).drop(key, figures)
 
 
 @dataclass
 class _Tables:
-    """A model's hash arrays, and the way from texts to word ids."""
+    """A model's hash arrays, and the way from texts to word ids. Lookups go to the `excerpts`, if there are any."""
 
     model: NgramModel
+    excerpts: Excerpts | None = None
 
     @cached_property
     def vocabulary(self) -> HashArrays:
@@ -114,14 +152,31 @@ class _Tables:
     @cached_property
     def grams(self) -> dict[int, HashArrays]:
         """By length, from the hash of some word ids to their count and, below the model's order, their context."""
-        path, order, shard_bits = self.model.path, self.model.order, self.model.shard_bits
-        widths = dict.fromkeys(range(1, order), 1 + _CONTEXT_COLUMNS) | {order: 1}
-        return {length: HashArrays(f"{path}/{length}-grams", shard_bits, width) for length, width in widths.items()}
+        model = self.model
+        widths = dict.fromkeys(range(1, model.order), 1 + _CONTEXT_COLUMNS) | {model.order: 1}
+        return {
+            length: HashArrays(f"{model.path}/{length}-grams", model.shard_bits, width, model.key_bits)
+            for length, width in widths.items()
+        }
+
+    def look_up(self, table: int, hashes: np.ndarray) -> np.ndarray:
+        """The rows of some words, or of some n-grams of one length."""
+        return (self.excerpts or {_WORDS: self.vocabulary} | self.grams)[table].get(hashes)
+
+    def with_words(self, texts: DataFrame) -> Bundles:
+        """The texts in bundles, each with its excerpt of the vocabulary."""
+        bundles = Bundles.of(texts)
+        return bundles.fetch({_WORDS: self.vocabulary}, lambda some, _: {_WORDS: self.read_tokens(some)[1]}).stored()
+
+    def read_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The word ids of the texts with their start tokens, and where the other tokens are."""
+        lengths, hashes, codes = self.read_tokens(texts)
+        return self.with_start_tokens(self.look_up(_WORDS, hashes)[:, 1].astype(np.uint64)[codes], lengths, _START)
 
     def read_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of tokens of each text, the distinct token hashes, and each token's index among those."""
         words = Words(pc.ascii_lower(texts))
-        codes, distinct = pd.factorize(np.insert(words.hashes(), words.first[1:], _END_HASH))
+        codes, distinct = pd.factorize(np.insert(words.hashes(self.model.seed), words.first[1:], _END_HASH))
         return words.counts + 1, distinct, codes
 
     def with_start_tokens(self, values: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,13 +191,20 @@ class _Tables:
 class _Counter(_Tables):
     """Training. A record is a word's hash or an n-gram's word ids, followed by the counts to be summed."""
 
-    def count(self, texts: DataFrame) -> None:
+    def count(self, texts: DataFrame, is_mapped: bool) -> None:
         """Write all hash arrays. The last step of each chain sends nothing on, and staging it runs the chain."""
         stage(self._per_shard(texts.mapInArrow(self._send_words, PARCELS), 2, self._store_words))
-        parcels = texts.mapInArrow(self._send_grams, PARCELS)
+        bundles = None if is_mapped else self.with_words(texts)
+
+        def from_texts(send: Callable) -> DataFrame:
+            if is_mapped:
+                return texts.mapInArrow(partial(send, self), PARCELS)
+            return bundles.apply(lambda bundle, excerpts: send(replace(self, excerpts=excerpts), [bundle]), PARCELS)
+
+        parcels = from_texts(_Counter._send_grams)
         for length in range(self.model.order, 0, -1):
             if length == self.model.order - 1:
-                parcels = parcels.union(texts.mapInArrow(self._send_reports, PARCELS))
+                parcels = parcels.union(from_texts(_Counter._send_reports))
             parcels = self._per_shard(parcels, length + self.grams[length].width, partial(self._store_grams, length))
         stage(parcels)
 
@@ -183,23 +245,18 @@ class _Counter(_Tables):
         self.vocabulary.write(shard, hashes, np.stack([counts, ids]))
         return iter(())
 
-    def _read_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Block by block, the word ids of the texts with their start tokens, and where the other tokens are."""
-        for block in in_blocks(batches):
-            lengths, hashes, codes = self.read_tokens(block["text"])
-            word_ids = self.vocabulary.get(hashes)[:, 1].astype(np.uint64)
-            yield self.with_start_tokens(word_ids[codes], lengths, _START)
-
     def _send_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = self.model.order
-        for ids, places in self._read_ids(batches):
+        for block in in_blocks(batches):
+            ids, places = self.read_ids(block["text"])
             columns = [ids[places - back] for back in reversed(range(order))]
             yield from self._send(order, np.stack([*columns, np.ones_like(places, np.uint64)]))
 
     def _send_reports(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the longest n-grams would report to their suffixes and prefixes if none of them occurred twice."""
         length = self.model.order - 1
-        for ids, places in self._read_ids(batches):
+        for block in in_blocks(batches):
+            ids, places = self.read_ids(block["text"])
             is_suffix, is_prefix = np.zeros((2, len(ids)), bool)
             is_suffix[places] = is_prefix[places - 1] = True
             ends = np.flatnonzero(is_suffix | is_prefix)
@@ -230,8 +287,8 @@ class _Counter(_Tables):
     def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per table (0 for the words) and count (5 for any above 4): the entries and the sum of their counts."""
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length, table in ({0: self.vocabulary} | self.grams).items():
-                rows, entries = table.distinct_rows(shard)
+            for length, table in ({_WORDS: self.vocabulary} | self.grams).items():
+                rows, entries = table.in_passing().distinct_rows(shard)
                 columns = [np.full(len(rows), length), np.minimum(rows[:, 0], 5), entries, rows[:, 0] * entries]
                 yield pa.record_batch(columns, ["length", "count", "entries", "total"])
 
@@ -242,7 +299,7 @@ class _Scorer(_Tables):
     def score(self, texts: pa.Array) -> pa.StructArray:
         model = self.model
         lengths, hashes, codes = self.read_tokens(texts)
-        counts, word_ids = self.vocabulary.get(hashes).T
+        counts, word_ids = self.look_up(_WORDS, hashes).T
         per_token = {
             "n_known": (counts > 0).astype(np.int64)[codes],
             "base_score": np.log10((counts + 1) / (model.train_tokens + model.vocabulary_size + 1))[codes],
@@ -251,11 +308,19 @@ class _Scorer(_Tables):
         sums = [np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token.values()]
         return pa.StructArray.from_arrays([lengths, *sums], ["n_tokens", *per_token])
 
+    def gram_hashes(self, texts: pa.Array) -> dict[int, np.ndarray]:
+        """By length, the hashes of all n-grams that scoring the texts looks up."""
+        ids, _ = self.read_ids(texts)
+        hashes = {1: mix(ids)}
+        for length in range(2, self.model.order + 1):
+            hashes[length] = mix_pair(np.roll(hashes[length - 1], 1), ids)
+        return hashes
+
     def _probabilities(self, word_ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """From the uniform distribution over the known tokens and "unknown", interpolate one length after another."""
         codes, places = self.with_start_tokens(codes, lengths, start=len(word_ids) - 1)
         hashes = mix(word_ids)
-        rows = self.grams[1].get(hashes)
+        rows = self.look_up(1, hashes)
         uniform, empty_context = 1 / (self.model.vocabulary_size + 1), np.array([self.model.empty_context])
         chances = self._interpolate(1, rows[:, 0], empty_context, uniform)[codes[places]]
         # Entry i of `hashes` and `rows` belongs to the n-gram that ends at position i.
@@ -263,7 +328,7 @@ class _Scorer(_Tables):
         for length in range(2, self.model.order + 1):
             contexts = rows.take(places - 1, axis=0)[:, 1:]
             hashes = mix_pair(np.roll(hashes, 1), ids)
-            rows = self.grams[length].get(hashes)
+            rows = self.look_up(length, hashes)
             chances = self._interpolate(length, rows[places, 0], contexts, chances)
         return chances
 

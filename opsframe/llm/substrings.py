@@ -5,7 +5,8 @@ windows of the corpus. Only the passages made of repeated ones go on to windows
 the wanted length is reached or no passage is left.
 
 Windows are compared by hash. The early levels send 32 bits, since a false match there only keeps a passage one level
-longer. The last level sends 96, so that even 10^13 windows have a false match with a chance below one in a billion.
+longer. The last level sends 96, from two independent hashes of every word, so that even 10^13 windows have a false
+match with a chance below one in a billion. The seeds come from the corpus, so a false match cannot be planted either.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, ranges, run_starts
-from opsframe.llm.frames import add_fields, spare_name, text_bytes, whole_text, with_row_key
+from opsframe.llm.frames import add_fields, size_and_seed, spare_name, whole_text, with_row_key
 from opsframe.llm.parcels import PARCELS, Exchange
 from opsframe.llm.words import Words
 from opsframe.scratch import stage
@@ -57,8 +58,9 @@ def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int
     candidates = texts.selectExpr("doc", "array(struct(0L AS first_word, text)) AS passages")
     while True:
         passages = candidates.select("doc", F.inline("passages"))
-        exchange = Exchange(max(tasks, math.ceil(text_bytes(passages) / group_bytes)))
-        level = _Level(length, window, exchange)
+        size, seed = size_and_seed(passages)
+        exchange = Exchange(max(tasks, math.ceil(size / group_bytes)))
+        level = _Level(length, window, exchange, seed)
         # Where a copy is sent depends on its block, so a task that runs again must cut the same blocks.
         windows = passages.sortWithinPartitions("doc", "first_word").mapInArrow(level.send_windows, PARCELS)
         places = exchange.per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
@@ -81,6 +83,7 @@ class _Level:
     length: int
     window: int
     exchange: Exchange
+    seed: int
 
     @property
     def is_last(self) -> bool:
@@ -99,8 +102,8 @@ class _Level:
         for block in in_blocks(batches):
             words = Words(block["text"])
             counts = np.maximum(words.counts - self.length + 1, 0)
-            starts, word_hashes = ranges(words.first[:-1], counts), words.hashes()
-            hashes = [_window_hashes(word_hashes, self.length, seed)[starts] for seed in range(self.key_columns)]
+            starts, seeds = ranges(words.first[:-1], counts), range(self.seed, self.seed + self.key_columns)
+            hashes = [_window_hashes(words.hashes(seed), self.length)[starts] for seed in seeds]
             docs = np.repeat(block["doc"].to_numpy().view(np.uint64), counts)
             groups = self._group_of(hashes[0])
             is_copy = _duplicated(hashes, keep="first")
@@ -142,9 +145,9 @@ class _Level:
         return (hashes >> 32) * self.exchange.groups >> 32
 
 
-def _window_hashes(word_hashes: np.ndarray, length: int, seed: int) -> np.ndarray:
+def _window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of the `length` words from each position on, built from those of its halves."""
-    hashes, covered = word_hashes + np.uint64(seed), 1
+    hashes, covered = word_hashes, 1
     while covered < length:
         step = min(covered, length - covered)
         hashes, covered = mix_pair(hashes[:-step], hashes[step:]), covered + step

@@ -1,9 +1,10 @@
 """Words: the longest runs of characters other than the blank and U+0009 to U+000D."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,16 +57,22 @@ class Words:
         spaced[offsets[1:] - 1] = 0x20
         return spaced.tobytes(), offsets
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word. Words of up to 16 bytes, nearly all, are hashed side by side."""
+    def hashes(self, seed: int) -> np.ndarray:
+        """A 64-bit hash of every word. Words of up to 16 bytes, nearly all, are hashed side by side.
+
+        Every byte is scrambled under the seed, so words that collide under one seed say nothing about another.
+        """
+        key = hashlib.blake2b(str(seed).encode(), digest_size=16).digest()
+        head_key, tail_key = np.frombuffer(key, "<u8")
         lengths = self.ends - self.starts
         padded = self.data.tobytes() + bytes(8)
         eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         heads = eight_bytes_at[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
-        hashes = mix(mix(heads) + lengths.view(np.uint64))
+        hashes = mix(mix(heads ^ head_key) + lengths.view(np.uint64))
         longer = np.flatnonzero(lengths > 8)
-        hashes[longer] = mix_pair(hashes[longer], eight_bytes_at[self.ends[longer] - 8])
+        hashes[longer] = mix_pair(hashes[longer], mix(eight_bytes_at[self.ends[longer] - 8] ^ tail_key))
         longest = longer[lengths[longer] > 16]
         places = zip(self.starts[longest].tolist(), self.ends[longest].tolist())
-        hashes[longest] = np.fromiter((xxhash.xxh64_intdigest(padded[start:end]) for start, end in places), np.uint64)
+        digests = (hashlib.blake2b(key + padded[start:end], digest_size=8).digest() for start, end in places)
+        hashes[longest] = np.frombuffer(b"".join(digests), "<u8")
         return hashes

@@ -1,6 +1,8 @@
 """What Python workers keep between tasks, and the files that they share."""
 
-import mmap
+import hashlib
+import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -19,6 +21,9 @@ from opsframe.llm.arrays import BLOCK_BYTES
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Spark sets this variable for its Python workers.
+_EXECUTOR_FOLDERS = "SPARK_LOCAL_DIRS"
+
 Built = TypeVar("Built")
 
 
@@ -68,27 +73,45 @@ def save_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
         writer.write_batch(row)
 
 
-def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """Memory-map the arrays of `save_arrays`.
+def map_arrays(path: str, is_shared: bool = False) -> dict[str, np.ndarray]:
+    """Memory-map the arrays of `save_arrays`. A mapping holds no file descriptor.
 
-    All workers of a machine share the pages of a mounted file. A file in a remote store is first copied to a
-    nameless local one, which ends with the mapping.
+    All workers of a machine share the pages of a mounted file. A file in a remote store is copied first: with
+    `is_shared` once for all workers of an executor, and otherwise to a file that ends with the mapping.
     """
     system, name = _locate(path)
     if isinstance(system, fs.LocalFileSystem):
-        with pa.memory_map(name) as mapped:
-            content = mapped.read_buffer()
+        content = _mapped(name)
+    elif is_shared and _EXECUTOR_FOLDERS in os.environ:
+        content = _mapped(_executor_copy(path))
     else:
-        with system.open_input_file(name) as remote, tempfile.TemporaryFile() as local:
+        with system.open_input_file(name) as remote, tempfile.NamedTemporaryFile() as local:
             shutil.copyfileobj(remote, local)
             local.flush()
-            content = pa.py_buffer(mmap.mmap(local.fileno(), 0, access=mmap.ACCESS_READ))
+            content = _mapped(local.name)
     row = pa.ipc.open_file(content).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
+def _mapped(name: str) -> pa.Buffer:
+    with pa.memory_map(name) as mapped:
+        return mapped.read_buffer()
+
+
+def _executor_copy(path: str) -> str:
+    """A cached copy of a remote file. It lies with the executor's spill files, which Spark removes when that ends."""
+    system, name = _locate(path)
+    found = system.get_file_info(name)
+    version = hashlib.sha256(f"{path} {found.size} {found.mtime_ns}".encode()).hexdigest()
+    copy = Path(os.environ[_EXECUTOR_FOLDERS].split(",")[0], "mapped-arrays", version)
+    if not copy.exists():
+        with system.open_input_file(name) as remote, create_file(str(copy)) as local:
+            shutil.copyfileobj(remote, local)
+    return str(copy)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Paths are spelled as Hadoop spells them, so a local one is not percent-encoded."""
+    """Paths are spelled as Hadoop spells them: a local one is not percent-encoded, and S3 has schemes of its own."""
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), str(Path(path.removeprefix("file:")).absolute())
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

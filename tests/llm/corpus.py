@@ -8,6 +8,8 @@ from tests.support import frame
 
 DOCS = "doc_id bigint, text string"
 
+# A hash without a seed that adds a word's last eight bytes unmixed gives these two the same value.
+CRAFTED_WORDS = "iumrcidbaaaaaaaa", "btvzbvrs6piJAUrJ"
 ODD_TEXTS = [
     None,
     "",

@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 from collections import Counter, defaultdict
 from unittest import mock
@@ -81,6 +82,15 @@ def test_odd_rows_score_as_in_the_plain_model(spark, monkeypatch, tmp_path, orde
     assert_same_rows(tuples(result, *FIGURES), PlainModel([text for _, text in training], order).figures(scored))
 
 
+@pytest.mark.parametrize(("order", "training"), [(3, odd_rows()), (1, [])])
+def test_a_model_too_large_to_map_gives_the_same_figures(spark, monkeypatch, tmp_path, order, training):
+    monkeypatch.setattr(parcels, "_RECORDS_AT_ONCE", 5000)
+    scored = [*odd_rows(), (7, "never seen w1 W1 w2 at all"), (8, prose(1000, 300))]
+    model = NgramModel.train(documents(spark, training), str(tmp_path), order, key_bits=64, mapped_shards=0)
+    result = model.score(with_clashing_columns(documents(spark, scored)), mapped_shards=0)
+    assert_same_rows(tuples(result, *FIGURES), PlainModel([text for _, text in training], order).figures(scored))
+
+
 def test_the_job_learns_from_the_training_documents_alone(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
@@ -111,3 +121,18 @@ def test_hash_arrays_in_a_store_that_is_not_mounted(tmp_path, shard_bits, key_bi
             chosen = is_stored & (table.shard_of(hashes) == shard)
             table.write(shard, hashes[chosen], counts[:, chosen])
         assert np.array_equal(table.get(hashes[::-1]), (counts * is_stored).T[::-1])
+
+
+@pytest.mark.parametrize("is_shared", [True, False])
+def test_remote_shards_hold_no_descriptors_and_leave_at_most_one_copy(monkeypatch, tmp_path, is_shared):
+    remote, locate = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), workers._locate
+    monkeypatch.setattr(workers, "_locate", lambda path: (remote, path) if path.startswith("table") else locate(path))
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path / "executor"))
+    hashes = np.arange(2048, dtype=np.uint64) << 53
+    of_two_workers = [HashArrays("table", shard_bits=11, width=1, is_shared=is_shared) for _ in range(2)]
+    for shard in range(2048):
+        of_two_workers[0].write(shard, hashes[shard : shard + 1], np.array([[shard + 1]], np.uint64))
+    descriptors = len(os.listdir("/dev/fd"))
+    assert all(table.get(hashes)[:, 0].tolist() == list(range(1, 2049)) for table in of_two_workers)
+    assert len(os.listdir("/dev/fd")) < descriptors + 20
+    assert len(list(tmp_path.glob("executor/*/*"))) == (2048 if is_shared else 0)

@@ -6,7 +6,7 @@ import pytest
 
 from opsframe.llm import expected_sql, jobs, parcels
 from opsframe.llm.substrings import remove_repeats
-from tests.llm.corpus import documents, odd_rows, prose, split_words, with_clashing_columns
+from tests.llm.corpus import CRAFTED_WORDS, documents, odd_rows, prose, split_words, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
@@ -47,6 +47,11 @@ def test_chance_repeats_and_a_hot_passage_in_many_portions_and_hops(spark, monke
     assert_same_rows(removal(cleaned), plain_removal(rows, window))
 
 
+def test_words_that_were_crafted_to_collide_stay_distinct(spark):
+    rows = [(n, f"{prose(1, 17)} {word} {prose(2, 17)}") for n, word in enumerate(CRAFTED_WORDS)]
+    assert tuples(remove_repeats(documents(spark, rows)), "n_words", "n_removed") == [(35, 0), (35, 0)]
+
+
 def test_what_is_left_keeps_its_layout(spark):
     rows = [(1, "Title\n\nx y  z\nEnd.\n"), (2, " x\ty z"), (3, None), (4, "x y\n")]
     cleaned = remove_repeats(documents(spark, rows), window=3)
