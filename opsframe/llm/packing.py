@@ -106,7 +106,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids`, padded to `capacity`, and its pieces' `doc_ids` and `lengths` for masking."""
+    """One row per sequence: its `ids`, padded to `capacity`, and its pieces' `doc_ids` and `lengths` for masking.
+
+    Null and repeated ids are listed as they are, other columns are ignored, and no pieces give no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padding = F.lit(pad_id.to_bytes(ID.itemsize, "little"))

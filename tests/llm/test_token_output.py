@@ -122,6 +122,24 @@ def test_a_plan_places_every_piece_once_in_few_patterns(histogram):
     assert placed == histogram and len(patterns) <= 2 * len(histogram)
 
 
+def plain_packing(lengths, capacity):
+    """How full each sequence gets when the pieces are placed one by one."""
+    used = []
+    for length in sorted(lengths, reverse=True):
+        if used and min(used) + length <= capacity:
+            used[used.index(min(used))] += length
+        else:
+            used.append(length)
+    return sorted(used)
+
+
+@quick
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 12)))
+def test_a_plan_fills_sequences_as_placing_piece_by_piece_does(histogram):
+    used = [pattern.used for pattern in plan_patterns(histogram, 32) for _ in range(pattern.count)]
+    assert sorted(used) == plain_packing(Counter(histogram).elements(), 32)
+
+
 def sequence_lengths(pieces, capacity):
     ends = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -151,7 +169,8 @@ def test_sequences_hold_every_id_of_odd_rows_and_of_a_hot_length(spark, like_a_c
 
 def test_packing_nothing_and_pieces_that_cannot_fit(spark):
     without_ids = frame(spark, "doc_id long, ids binary", [(1, None), (2, b"")])
-    assert pack_pieces(cut_pieces(without_ids, 8), 8).collect() == []
+    packed = pack_pieces(cut_pieces(without_ids, 8), 8)
+    assert packed.collect() == assemble_sequences(packed, 8).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, "doc_id long, start long, length long", [(1, 0, 9), (2, 0, None), (3, 0, 8)]), 8)
 
@@ -165,4 +184,5 @@ def test_the_packing_job_covers_the_corpus_with_little_padding(spark, sample_dir
     ]
     assert sorted(tuple(piece)[:5] for piece in pieces) == expected
     ends = sequence_lengths(pieces, 2048)
+    assert sorted(ends.values()) == plain_packing([piece.length for piece in pieces], 2048)
     assert sum(ends.values()) > 0.98 * 2048 * len(ends)
