@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from opsframe.llm import pipeline
 from opsframe.llm.arrays import BLOCK_BYTES
 from opsframe.llm.tokenizing import tokenizer_file
 from opsframe.llm.workers import BATCH_SETTING, use_small_batches
@@ -37,7 +38,7 @@ def test_the_packed_ids_spell_exactly_what_should_survive(spark, tables):
     ids = {}
     for piece in sorted(corpus_pipeline.run(spark, tables).collect()):
         ids.setdefault(piece.doc_id, []).extend(id_list(piece.ids))
-    tokenizer = Tokenizer.from_file(tokenizer_file(corpus_pipeline.TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file(pipeline.TOKENIZER))
     expected = CLEAN | {400: COPIES[400]} | {n: QUOTING[n].replace(f"{SHARED}\n", "") for n in (500, 501)}
     assert {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()} == expected
 
@@ -54,12 +55,12 @@ def test_each_filter_keeps_the_columns_of_odd_rows_and_of_none(spark, tables, nu
 
 def test_packing_odd_rows_and_none(spark, tables):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    assert corpus_pipeline.pack_sequences(spark, docs, tables).where("start = 0").count() == len(odd_rows())
-    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), tables).collect() == []
+    assert pipeline.pack_sequences(spark, docs, tables).where("start = 0").count() == len(odd_rows())
+    assert pipeline.pack_sequences(spark, docs.limit(0), tables).collect() == []
 
 
 def test_the_length_of_a_shortened_text_is_brought_up_to_date(spark, tables):
-    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    cut = pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
     rows = tuples(cut, "doc_id", "text", "n_chars")
     assert all(n_chars == len(text) for _, text, n_chars in rows)
     assert [doc_id for doc_id, text, _ in rows if text != TEXTS[doc_id]] == [500, 501]
