@@ -2,92 +2,21 @@
 
 A stage is a function `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables and supplies the
 labels. It works on all that the stage before it kept. All but the last return the columns of their input.
-Those that run Python in tasks lower the session's Arrow batch size, unless it has been set.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from opsframe.llm.jobs import END_ID
-from opsframe.llm.packing import cut_pieces, pack_pieces
-from opsframe.llm.quality import judge_quality, learn_quality_rules
-from opsframe.llm.simhash import drop_near_duplicates
-from opsframe.llm.substrings import remove_repeats
-from opsframe.llm.tokenizing import TextTokenizer, tokenizer_file
-from opsframe.llm.toxicity import THRESHOLD, ToxicityModel
-from opsframe.llm.workers import use_small_batches
-from opsframe.scratch import stage
-from opsframe.sources.tables import read_table
-
-SEQUENCE_TOKENS = 2048
-TOKENIZER = "byte_bpe_50k.json"
-
-
-def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that fail the base rules, as null and empty texts do, or a rule learned from the labels."""
-    rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return _unwrapped(judge_quality(_wrapped(docs), rules).where("kept"))
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose toxicity score is 0.7 or more. Null and empty texts stay; repeated rows share a fate."""
-    use_small_batches(spark)
-    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
-    return _unwrapped(model.score(_wrapped(docs)).where(F.col("score") < THRESHOLD))
-
-
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. All texts without words are one group."""
-    use_small_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
-
-
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 35 words that occurs twice, and drop the rows that lose all their words that way.
-
-    `n_chars`, if there is such a column, follows a shortened text. Other rows, null texts too, stay as they are.
-    """
-    use_small_batches(spark)
-    cleaned = remove_repeats(_wrapped(docs), window=35).where("n_removed = 0 OR n_removed < n_words")
-    if "n_chars" not in docs.columns:
-        return _unwrapped(cleaned)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-    return _unwrapped(cleaned, n_chars=length.otherwise(F.col("document.n_chars")))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its `ids` and its place in a sequence. An empty text is just the end id."""
-    use_small_batches(spark)
-    encoded = TextTokenizer(spark, tokenizer_file(TOKENIZER), END_ID).encode(docs)
-    packed = pack_pieces(cut_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+from pyspark.sql import DataFrame, SparkSession
 
+from opsframe.llm import pipeline
 
 STAGES = [
-    ("quality_rules", keep_good_quality),
-    ("toxicity", drop_toxic),
-    ("simhash_near_dedup", drop_near_copies),
-    ("substring_dedup", cut_repeated_passages),
-    ("packing", pack_sequences),
+    ("quality_rules", pipeline.keep_good_quality),
+    ("toxicity", pipeline.drop_toxic),
+    ("simhash_near_dedup", pipeline.drop_near_copies),
+    ("substring_dedup", pipeline.cut_repeated_passages),
+    ("packing", pipeline.pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table. Each result is written as Parquet to shared scratch and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text`, and the rest of each row inside one column, where nothing that an operator adds replaces it."""
-    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
-
-
-def _unwrapped(rows: DataFrame, **changed: Column) -> DataFrame:
-    document = F.col("document")
-    for name, value in {"text": F.col("text"), **changed}.items():
-        document = document.withField(name, value)
-    return rows.select(document.alias("document")).select("document.*")
+    return pipeline.run_stages(spark, sf_dir, [function for _, function in STAGES])
