@@ -91,3 +91,15 @@ ORDERS_NEWEST_FIRST = """
               row_number() OVER (PARTITION BY c_custkey ORDER BY o_orderdate DESC NULLS FIRST, o_orderkey)) AS position,
            o_orderkey, o_orderdate, o_totalprice
     FROM customer LEFT JOIN orders ON o_custkey = c_custkey"""
+
+CUSTOMERS_BY_ORDER_VALUE = """
+SELECT row_number() OVER (ORDER BY total_price DESC, c_custkey) AS position, *
+FROM (
+    SELECT c_custkey, c_name, count(o_orderkey) AS order_count,
+        coalesce(sum(TRY_CAST(o_totalprice AS DECIMAL(18, 2))), 0) AS total_price
+    FROM customer LEFT JOIN orders ON o_custkey = c_custkey GROUP BY ALL)"""
+
+DEAREST_ORDERS = """
+SELECT row_number() OVER (ORDER BY o_orderdate DESC NULLS FIRST, c_name NULLS LAST, o_orderkey) AS position,
+    c_custkey, c_name, o_orderkey, o_orderdate, o_totalprice
+FROM customer JOIN orders ON o_custkey = c_custkey WHERE o_totalprice > 400000"""

@@ -6,7 +6,7 @@ buckets, and its one row is copied into each of them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from opsframe.functions.columns import floor_div
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable, lookup
-from opsframe.operators.ordering import number_in_groups
-from opsframe.scratch import output_folder, stage
+from opsframe.operators.ordering import number_in_groups, number_rows
+from opsframe.scratch import materialize, output_folder, stage
 from opsframe.sinks.bucketed import BucketedTable
 from opsframe.sinks.merge import insert_absent
 from opsframe.sinks.table import BUCKETS_SETTING, Table
@@ -26,6 +26,7 @@ BUCKET_ORDERS = 20_000_000
 
 _MIN_BUCKETS = 8
 _LANE = "customer_lane"
+_Step = Callable[[DataFrame], DataFrame]
 
 
 class OrderStore:
@@ -82,24 +83,52 @@ class OrderStore:
         newest_first = [F.desc_nulls_first("o_orderdate"), "o_orderkey"]
         rows = self.joined().select(_LANE, "c_custkey", "c_name", *order_columns)
         in_lane = F.row_number().over(Window.partitionBy(_LANE).orderBy(*newest_first)).cast("long")
-        if self.extra_lanes.parts:
-            large = F.broadcast(self.extra_lanes.read().selectExpr("customer AS c_custkey"))
-            numbered = rows.join(large, "c_custkey", "left_anti").withColumn("position", in_lane).unionByName(
-                number_in_groups(rows.join(large, "c_custkey", "left_semi"), ["c_custkey"], newest_first, "position")
-            )
-        else:
-            numbered = rows.withColumn("position", in_lane)
+        numbered = self._per_customer(
+            rows,
+            lambda some: some.withColumn("position", in_lane),
+            lambda some: number_in_groups(some, ["c_custkey"], newest_first, "position"),
+        )
         position = F.when(F.isnotnull("o_orderkey"), F.col("position")).alias("position")
         return numbered.select("c_custkey", "c_name", position, *order_columns)
 
+    def totals(self) -> DataFrame:
+        """Every customer's `order_count` and `total_price` in whole cents, both 0 without orders. No order is shuffled.
+
+        A price that is null or no finite amount adds nothing.
+        """
+        price = F.col("o_totalprice").try_cast("decimal(18,2)")
+        per_lane = self.orders.read().groupBy(_LANE).agg(F.count("*").alias("orders"), F.sum(price).alias("price"))
+        matched = self.customers.read().join(per_lane.hint("merge"), _LANE, "left")
+        sums = (F.sum(name).alias(name) for name in ("orders", "price"))
+        summed = self._per_customer(
+            matched.select("c_custkey", "c_name", "orders", "price"),
+            lambda some: some,
+            lambda some: some.groupBy("c_custkey", "c_name").agg(*sums),
+        )
+        total_price = F.zeroifnull("price").cast("decimal(38,2)").alias("total_price")
+        return summed.select("c_custkey", "c_name", F.zeroifnull("orders").alias("order_count"), total_price)
+
+    def orders_above(self, price: float) -> DataFrame:
+        """The orders that cost more than a price, with their customers. The filter reaches the files."""
+        dear = self.orders.read().where(F.col("o_totalprice") > price)
+        return self.customers.read().join(dear.hint("merge"), _LANE).drop(_LANE)
+
+    def _per_customer(self, rows: DataFrame, in_one_lane: _Step, across_lanes: _Step) -> DataFrame:
+        """Apply one step to the rows of ordinary customers, and another to the few that span buckets."""
+        if not self.extra_lanes.parts:
+            return in_one_lane(rows)
+        large = F.broadcast(self.extra_lanes.read().selectExpr("customer AS c_custkey"))
+        ordinary, spanning = (rows.join(large, "c_custkey", how) for how in ("left_anti", "left_semi"))
+        return in_one_lane(ordinary).unionByName(across_lanes(spanning))
+
     def _place(self, orders: DataFrame, lane_orders: int) -> DataFrame:
         """New orders with their lanes, which are recorded first.
 
         A hash stands in for an order's rank in the delivery, so lanes fill evenly without a sort. One order of each
         delivery goes to lane 0, whose being empty therefore always means that the customer has no orders.
         """
-        counted = self.orders.read().select("o_custkey").unionByName(orders.select("o_custkey", "o_orderkey"), True)
         key = F.col("o_orderkey")
+        counted = self._stored_customers_of(orders).unionByName(orders.select("o_custkey", key), True)
         figures = F.count_if(key.isNull()).alias("_stored"), F.count(key).alias("_new"), F.min(key).alias("_first")
         last_lane = floor_div(F.col("_stored") + F.col("_new") - 1, lane_orders)
         large = SideTable(counted.groupBy("o_custkey").agg(*figures).where((F.col("_new") > 0) & (last_lane > 0)))
@@ -111,6 +140,13 @@ class OrderStore:
         ranked = lookup(orders, F.broadcast(large.rows), ["o_custkey"], "left")
         return ranked.withColumn(_LANE, _lane("o_custkey", floor_div(rank, lane_orders)))
 
+    def _stored_customers_of(self, orders: DataFrame) -> DataFrame:
+        """`o_custkey` of each stored order whose customer has one of these too, so that no other is shuffled."""
+        stored, customer = self.orders.read(), _lane("o_custkey", 0).alias("_customer")
+        if stored.inputFiles():
+            stored = SideTable(orders.select(customer).distinct()).narrow(stored.select("o_custkey", _LANE, customer))
+        return stored.select("o_custkey")
+
 
 def _lane(customer_key: str, number: Column | int) -> Column:
     """One column, because Spark prunes buckets only by a single one. Orders without a customer have lanes too."""
@@ -128,10 +164,37 @@ def _absent(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     return stage(offered.join(SideTable(offered.select(*key)).narrow(stored.select(*key)), list(key), "left_anti"))
 
 
+def store_path(output_dir: str) -> str:
+    """Where the jobs keep their store."""
+    return f"{output_dir}/order_store"
+
+
+def _brought_up_to_date(spark: SparkSession, data_dir: str, output_dir: str | None) -> OrderStore:
+    customers, orders = read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders")
+    store = OrderStore.create(store_path(output_folder(spark, output_dir)), customers, orders)
+    store.deliver(customers, orders)
+    return store
+
+
 @job
 def orders_indexed_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the new customers and orders to their bucketed store, and list every customer's orders, newest first."""
-    customers, orders = read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders")
-    store = OrderStore.create(f"{output_folder(spark, output_dir)}/order_store", customers, orders)
-    store.deliver(customers, orders)
-    return store.listing()
+    return _brought_up_to_date(spark, data_dir, output_dir).listing()
+
+
+@job
+def orders_indexed_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the bucketed store up to date, and rank all customers by order value, including those without orders."""
+    totals = materialize(_brought_up_to_date(spark, data_dir, output_dir).totals())
+    return number_rows(totals, [F.desc("total_price"), "c_custkey"], "position").select("position", *totals.columns)
+
+
+@job
+def orders_indexed_large(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, above: float = 400_000.0
+) -> DataFrame:
+    """Bring the bucketed store up to date, and list the orders above a price with their customers, newest first."""
+    columns = "c_custkey", "c_name", "o_orderkey", "o_orderdate", "o_totalprice"
+    large = materialize(_brought_up_to_date(spark, data_dir, output_dir).orders_above(above).select(*columns))
+    order = [F.desc_nulls_first("o_orderdate"), F.asc_nulls_last("c_name"), "o_orderkey"]
+    return number_rows(large, order, "position").select("position", *columns)

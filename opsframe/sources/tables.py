@@ -23,4 +23,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
     # By default a file is ignored if it is a week older than the newest one, as a backfilled file may well be.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[name]).parquet(pattern)
+    return reader.schema(SCHEMAS.get(name) or read_table(spark, data_dir, name).schema).parquet(pattern)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from opsframe.plans.shop import expected_sql
 from opsframe.plans.shop.order_store import OrderStore, orders_indexed_join
 from opsframe.sinks.bucketed import BucketedTable
+from opsframe.streaming.orders import stream_order_deliveries
 from tests.support import Stopped, assert_matches_sql, at, frame, plan_of, stop, tuples, write_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -39,6 +40,9 @@ def test_later_deliveries_add_files_and_the_join_still_shuffles_nothing(spark, t
     assert tuples(store.orders.read().drop("customer_lane")) == tuples(frame(spark, "orders", ORDERS))
     assert store.customers.read().count() == len(CUSTOMERS)
 
+    assert "Exchange" not in plan_of(store.totals()) + plan_of(store.orders_above(224))
+    assert tuples(store.orders_above(224), "c_custkey", "o_totalprice") == [(19, 224.25), (20, 224.5), (21, 224.75)]
+
     own = store.orders_of(12)
     assert tuples(own) == [order for order in ORDERS if order[1] == 12]
     scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -60,6 +64,26 @@ def test_a_hot_customer_is_spread_over_buckets_even_if_it_comes_last_or_a_delive
     per_task = store.joined().where("c_custkey = 1").groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in tuples(per_task)) < 120
     assert store.orders_of(1).count() == 300
+    prices = {key: [order[2] for order in ORDERS if order[1] == key] for key, _, _ in CUSTOMERS}
+    assert tuples(store.totals()) == [(key, "same name", len(own), sum(own)) for key, own in prices.items()]
+
+
+def test_the_stream_takes_late_customers_and_repeated_orders_through_a_crash(spark, tmp_path, monkeypatch):
+    out = tmp_path / "out"
+    stream_order_deliveries(spark, write_tables(tmp_path, customer=CUSTOMERS[20:], orders=ORDERS[:500] * 2), out)
+    first, append = stored_files(out), BucketedTable.append
+
+    def stop_before_orders(table, rows):
+        (stop if "o_orderkey" in rows.columns else append)(table, rows)
+
+    write_tables(tmp_path, customer=CUSTOMERS[:30], orders=ORDERS[400:])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="on purpose"):
+        patched.setattr(BucketedTable, "append", stop_before_orders)
+        stream_order_deliveries(spark, tmp_path, out)
+    listing = stream_order_deliveries(spark, tmp_path, out)
+    at_once = write_tables(tmp_path / "at_once", customer=CUSTOMERS, orders=ORDERS)
+    assert_matches_sql(listing, expected_sql.ORDERS_NEWEST_FIRST, at_once)
+    assert "Exchange" not in plan_of(listing) and first.items() < stored_files(out).items()
 
 
 def test_empty_tables_and_other_columns(spark, tmp_path):
