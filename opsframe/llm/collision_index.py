@@ -9,7 +9,6 @@ within that radius. The method is QALSH, by Huang et al. (VLDB 2015).
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
@@ -35,11 +34,15 @@ class Hashing:
         if self.tables < 1 or not 0 < self.miss_rate < 1 or self.growth <= 1:
             raise ValueError("hashing needs a table, a miss rate between 0 and 1 and a growth above 1")
 
-    @cached_property
-    def threshold(self) -> int:
-        """The collisions that make a vector a candidate."""
-        chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
-        collisions = NormalDist(self.tables * chance, math.sqrt(self.tables * chance * (1 - chance)))
+    def threshold(self, dimension: int) -> int:
+        """The collisions that make a vector a candidate.
+
+        A vector's squared projections on an orthogonal basis have a fixed sum, so its collisions vary less than they
+        would in independent tables.
+        """
+        chance, tie = 2 * NormalDist().cdf(_HALF_WIDTH) - 1, _HALF_WIDTH * NormalDist().pdf(_HALF_WIDTH)
+        variance = chance * (1 - chance) - 2 * tie**2 * min(1, self.tables / dimension)
+        collisions = NormalDist(self.tables * chance, math.sqrt(self.tables * variance))
         return min(self.tables, max(0, math.ceil(collisions.inv_cdf(self.miss_rate))))
 
 
@@ -52,8 +55,9 @@ class CollisionIndex:
         self._longest = float(lengths.max())
         shares = lengths / self._longest
         self._scaled = units * shares[:, None]
+        self._rounded = self._scaled.astype(np.float32)
         directions = _directions(hashing, vectors.shape[1] + 1)
-        self._directions = directions[:, :-1]
+        self._directions, self._threshold = directions[:, :-1], hashing.threshold(directions.shape[1])
         projections = self._directions @ self._scaled.T + np.outer(directions[:, -1], np.sqrt(1 - np.square(shares)))
         order = np.argsort(projections, axis=1)
         # The tables lie end to end in one sorted array, each shifted so far that no window reaches the next.
@@ -83,9 +87,9 @@ class CollisionIndex:
             is_fresh = ~is_seen
             if radius < _DIAMETER:
                 windows, collisions = self._widen(windows, collisions, centres, _HALF_WIDTH * radius)
-                is_fresh &= collisions >= self._hashing.threshold
+                is_fresh &= collisions >= self._threshold
             is_seen |= is_fresh
-            rows, scores = self._verify(query, np.flatnonzero(is_fresh), rows, scores, k)
+            rows, scores = self._rank(query, self._verify(unit, np.flatnonzero(is_fresh), k), rows, scores, k)
             if len(rows) == k:
                 needed = min(needed, _distance(self._scaled[rows[-1]] @ unit))
             if needed <= radius:
@@ -118,17 +122,20 @@ class CollisionIndex:
         self.counted += len(entries)
         return np.bincount(entries, minlength=len(self._ids))
 
-    def _verify(
+    def _verify(self, unit: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+        """The best `k` candidates in single precision, and all that its rounding may have put behind them."""
+        self.verified += len(candidates)
+        if len(candidates) <= k:
+            return candidates
+        products = self._rounded.take(candidates, axis=0) @ unit.astype(np.float32)
+        return candidates[products >= np.partition(products, -k)[-k] - 2 * (len(unit) + 2) * np.finfo(np.float32).eps]
+
+    def _rank(
         self, query: np.ndarray, fresh: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        self.verified += len(fresh)
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        products = self._vectors.take(fresh, axis=0)
-        products *= query
-        rows, scores = np.concatenate([rows, fresh]), np.concatenate([scores, products.sum(axis=1)])
-        if len(rows) > k:
-            can_place = ~(scores < np.partition(scores, -k)[-k])
-            rows, scores = rows[can_place], scores[can_place]
+        scores = np.concatenate([scores, (self._vectors[fresh] * query).sum(axis=1)])
+        rows = np.concatenate([rows, fresh])
         order = np.lexsort((self._ids[rows], -scores))[:k]
         return rows[order], scores[order]
 

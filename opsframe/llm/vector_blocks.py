@@ -26,6 +26,8 @@ SAMPLE_COMPONENTS = 2_000_000
 # So there are at most 33 bands and 33,792 cells per dimension, whatever the number of vectors.
 _MAX_CENTRES, _BANDS_PER_DOUBLING, _OUTERMOST_BAND = 1024, 2, 16
 _CELLS_PER_BLOCK = 32
+# A small table gets smaller blocks, down to this size, so that every core has one.
+_LEAST_BLOCK_ROWS = 1024
 _CELL = ["dimension", "band", "centre"]
 _PRODUCTS_AT_ONCE = 2**20
 _ROUNDING = 1e-7
@@ -40,7 +42,9 @@ class VectorBlocks:
 
     def __init__(self, vectors: DataFrame, block_rows: int, sample_components: int = SAMPLE_COMPONENTS):
         spark = vectors.sparkSession
-        fitted = _fit(vectors, block_rows, sample_components)
+        rows, components = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+        block_rows = min(block_rows, max(rows // spark.sparkContext.defaultParallelism, _LEAST_BLOCK_ROWS))
+        fitted = _fit(vectors, block_rows, step=math.ceil((components or 1) / sample_components))
         shared = per_worker(spark, dict, fitted)
 
         @F.arrow_udf("struct<dimension: long, band: long, centre: long, cosine: double, length: double>")
@@ -105,9 +109,8 @@ def as_matrix(embeddings: pa.Array) -> np.ndarray:
     return embeddings.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(embeddings), -1)
 
 
-def _fit(vectors: DataFrame, block_rows: int, sample_components: int) -> dict[int, tuple[np.ndarray, float]]:
+def _fit(vectors: DataFrame, block_rows: int, step: int) -> dict[int, tuple[np.ndarray, float]]:
     """Per dimension the centres and the median length. Each centre is the sampled direction farthest from all before."""
-    step = math.ceil((vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1) / sample_components)
     sample = vectors.where(F.xxhash64("vec_id", F.lit("sample")) % step == 0).toArrow().sort_by("vec_id")
     fitted = {}
     for _, units, lengths in _by_dimension(sample["embedding"].combine_chunks(), len(sample)):
