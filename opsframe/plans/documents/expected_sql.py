@@ -93,3 +93,24 @@ MID_PRICED_ELECTRONICS = f"""
 SELECT dense_rank() OVER (ORDER BY position) AS position, item_key, attribute_name, text_value, number_value
 FROM ({INDEX_ENTRIES})
 WHERE hash_value = 'Electronics' AND range_value BETWEEN 100 AND 500 AND attribute_name IN ('Name', 'Price')"""
+
+ATTRIBUTE_CHANGES = f"""{_replayed(_PLAIN_ASSIGNMENTS)},
+held AS (SELECT item_key, step, unnest(item, recursive := true) FROM images),
+compared AS (
+    SELECT item_key, step, name AS attribute_name,
+        CASE WHEN earlier.name IS NULL THEN 'added' WHEN later.name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+        earlier.text AS old_text, earlier.number AS old_number, later.text AS new_text, later.number AS new_number
+    FROM (SELECT * REPLACE (step + 1 AS step) FROM held) AS earlier
+    FULL JOIN held AS later USING (item_key, step, name))
+SELECT seq, call_type, compared.* EXCLUDE (step) FROM compared JOIN steps USING (item_key, step)
+WHERE old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number"""
+
+ITEMS_TO_RESTOCK = f"""{_replayed(_PLAIN_ASSIGNMENTS)},
+found AS (
+    SELECT item_key, [a FOR a IN item IF a.name IN ('Name', 'Price', 'Stock')] AS shown FROM items
+    WHERE list_max([a.number FOR a IN item IF a.name = 'Stock']) < 10
+            AND list_max([a.number FOR a IN item IF a.name = 'Price']) >= 20
+        OR len(item) > 0 AND NOT list_contains([a.name FOR a IN item], 'Stock'))
+SELECT item_key, {_LISTED}, (SELECT count(*) FROM items WHERE len(item) > 0) AS scanned_count,
+    (SELECT count(*) FROM found) AS returned_count
+FROM (SELECT item_key, unnest(if(len(shown) > 0, shown, [NULL])) AS each FROM found)"""

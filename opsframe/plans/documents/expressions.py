@@ -1,4 +1,4 @@
-"""Update expressions, key conditions and projections, with placeholders for names and values.
+"""Update expressions, key conditions, filters and projections, with placeholders for names and values.
 
 An attribute is a plain word, or `#word` for the name that `names` gives it. That name is taken whole, dots and all.
 A value is always a `:word` of `values`. The text is only matched against patterns: names and values reach Spark as
@@ -8,9 +8,10 @@ literals, so nothing in them is ever run. Whatever does not fit raises a `ValueE
 import json
 import operator
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ _RANGE_TESTS = (
     rf"(?P<name>{_NAME})\s+(?P<test>BETWEEN)\s+(?P<first>{_VALUE})\s+AND\s+(?P<second>{_VALUE})",
     rf"(?P<test>begins_with)\s*\(\s*(?P<name>{_NAME})\s*,\s*(?P<first>{_VALUE})\s*\)",
 )
+_OPERAND = rf"(?:{_NAME}|{_VALUE})"
+_FILTER_TESTS = (
+    rf"(?P<left>{_OPERAND})\s*(?P<test><>|<=|>=|<|>|=)\s*(?P<right>{_OPERAND})",
+    rf"(?P<left>{_OPERAND})\s+(?P<test>BETWEEN)\s+(?P<right>{_OPERAND}\s+AND\s+{_OPERAND})",
+    rf"(?P<left>{_OPERAND})\s+(?P<test>IN)\s*\(\s*(?P<right>{_OPERAND}(?:\s*,\s*{_OPERAND})*)\s*\)",
+    rf"(?P<test>begins_with|contains)\s*\(\s*(?P<left>{_NAME})\s*,\s*(?P<right>{_OPERAND})\s*\)",
+    rf"(?P<test>attribute_(?:not_)?exists)\s*\(\s*(?P<left>{_NAME})(?P<right>)\s*\)",
+)
 _TESTS = {
     "=": operator.eq,
     "<": operator.lt,
@@ -81,7 +90,10 @@ class Placeholders:
 
 @dataclass(frozen=True)
 class Clause:
-    """An attribute becomes the sum of its signed `terms`, which with `is_delta` are added to its present number."""
+    """An attribute becomes the sum of its signed `terms`, which with `is_delta` are added to its present number.
+
+    A clause without terms removes its attribute.
+    """
 
     attribute: str
     terms: tuple[tuple[str, Value], ...]
@@ -89,6 +101,8 @@ class Clause:
 
     def assignment(self) -> Column:
         """What the clause does in an update; null if the update does not carry one of its values."""
+        if not self.terms:
+            return assignment(F.lit(self.attribute), F.lit(None).cast("string"), F.lit(None), F.lit(False))
         values = [_value_column(value) for _, value in self.terms]
         numbers = [value["number"].cast(OPERAND) for value in values]
         signed = [-number if sign == "-" else number for (sign, _), number in zip(self.terms, numbers)]
@@ -117,21 +131,24 @@ class KeyCondition:
 
 
 def parse_update(text: str, placeholders: Placeholders) -> list[Clause]:
-    """The clauses of `SET a = :v, #n = #n + :x, c = c - :y, d = :x + :y`.
+    """The clauses of `SET a = :v, #n = #n + :x, c = c - :y, d = :x + :y REMOVE e, #f`; either section may be missing.
 
-    An attribute is set, raised or lowered. It cannot be computed from another attribute, or be named in two clauses.
+    An attribute is set, raised, lowered or removed, and removing an absent one does nothing. It cannot be computed from
+    another attribute, or be named in two clauses. One that is called `set` or `remove` needs a placeholder.
     """
+    lead, *sections = re.split(r"(?i)(?<!\S)(SET|REMOVE)\s", text)
+    keywords = [keyword.upper() for keyword in sections[::2]]
+    if lead.strip() or not keywords or len(set(keywords)) < len(keywords):
+        raise ValueError(f"malformed update expression: {text.strip()!r}")
     clauses = []
-    for part in _match(r"SET\s(.*)", text, "update expression")[1].split(","):
-        target, left, sign, right = _match(_CLAUSE, part, "clause").groups()
-        attribute, operands = placeholders.name(target), [("+", left), (sign, right)][: 2 if sign else 1]
-        terms = tuple((sign, placeholders.value(word)) for sign, word in operands if word.startswith(":"))
-        read = [(sign, placeholders.name(word)) for sign, word in operands if not word.startswith(":")]
-        if not terms or read not in ([], [("+", attribute)]):
-            raise ValueError(f"a clause must set, raise or lower its attribute by a value: {part.strip()!r}")
-        if any(clause.attribute == attribute for clause in clauses):
-            raise ValueError(f"two clauses change {attribute!r}")
-        clauses.append(Clause(attribute, terms, is_delta=bool(read)))
+    for keyword, section in zip(keywords, sections[1::2]):
+        if keyword == "SET":
+            clauses += [_set_clause(part, placeholders) for part in section.split(",")]
+        else:
+            clauses += [Clause(name, (), is_delta=False) for name in parse_projection(section, placeholders)]
+    names = [clause.attribute for clause in clauses]
+    if repeated := [name for name in names if names.count(name) > 1]:
+        raise ValueError(f"two clauses change {repeated[0]!r}")
     return clauses
 
 
@@ -147,13 +164,32 @@ def parse_key_condition(text: str, placeholders: Placeholders) -> KeyCondition:
     return KeyCondition(*equality, placeholders.name(parts["name"]), parts["test"].lower(), bounds)
 
 
+def parse_filter(text: str, placeholders: Placeholders) -> Column:
+    """Whether an item passes tests that `AND` and, binding less tightly, `OR` join. Any test may follow a `NOT`.
+
+    A test is a comparison, `a BETWEEN :x AND :y`, `a IN (:x, :y)`, `begins_with(a, :x)`, `contains(a, :x)`,
+    `attribute_exists(a)` or `attribute_not_exists(a)`, and an attribute may stand for any value. An absent attribute,
+    or one of another type, is unequal to everything and neither less nor greater. The result is never null.
+    """
+    alternatives, rest = [F.lit(True)], text
+    while rest is not None:
+        patterns = [rf"(?P<not>NOT\s+)?{test}(?:\s+(?P<joiner>AND|OR)\s+(?P<rest>.+))?" for test in _FILTER_TESTS]
+        parts = _match(next((each for each in patterns if _fits(each, rest)), patterns[0]), rest, "filter")
+        words = filter(None, [parts["left"], *re.split(r"(?i)\s*,\s*|\s+AND\s+", parts["right"])])
+        holds = _filter_test(parts["test"].lower(), *(_filter_operand(word, placeholders) for word in words))
+        alternatives[-1] &= ~holds if parts["not"] else holds
+        if (rest := parts["rest"]) and parts["joiner"].upper() == "OR":
+            alternatives.append(F.lit(True))
+    return reduce(operator.or_, alternatives)
+
+
 def parse_projection(text: str, placeholders: Placeholders) -> list[str]:
     """The attributes of a list such as `#n, Price`."""
-    return [placeholders.name(_match(f"({_NAME})", part, "projection")[1]) for part in text.split(",")]
+    return [placeholders.name(_match(f"({_NAME})", part, "list of attributes")[1]) for part in text.split(",")]
 
 
 def assignment(name: Column, text: Column, number: Column, is_delta: Column) -> Column:
-    """An attribute as a call writes it: its new value or, with `is_delta`, the number to add to it."""
+    """An attribute as a call writes it: its new value, none to remove it or, with `is_delta`, a number to add."""
     fields = {"name": name, "text": text, "number": number.cast(NUMBER), "is_delta": is_delta}
     return F.struct(*(value.alias(label) for label, value in fields.items()))
 
@@ -163,6 +199,47 @@ def arithmetic(name: str, number: Column, is_delta: Column) -> Column:
     return assignment(F.lit(name), F.lit(None).cast("string"), number, is_delta | number.isNull())
 
 
+def _set_clause(text: str, placeholders: Placeholders) -> Clause:
+    target, left, sign, right = _match(_CLAUSE, text, "clause").groups()
+    attribute, operands = placeholders.name(target), [("+", left), (sign, right)][: 2 if sign else 1]
+    terms = tuple((sign, placeholders.value(word)) for sign, word in operands if word.startswith(":"))
+    read = [(sign, placeholders.name(word)) for sign, word in operands if not word.startswith(":")]
+    if not terms or read not in ([], [("+", attribute)]):
+        raise ValueError(f"a clause must set, raise or lower its attribute by a value: {text.strip()!r}")
+    return Clause(attribute, terms, is_delta=bool(read))
+
+
+def _filter_operand(word: str, placeholders: Placeholders) -> Column:
+    if not word.startswith(":"):
+        return named(placeholders.name(word))
+    if isinstance(value := placeholders.value(word), Carried):
+        raise ValueError(f"{word} is a carried value, which only an update has")
+    return _value_column(value)
+
+
+def _filter_test(test: str, left: Column, *others: Column) -> Column:
+    def compared(holds: Callable[[Column, Column], Column], right: Column) -> Column:
+        return F.coalesce(holds(left["text"], right["text"]), holds(left["number"], right["number"]), F.lit(False))
+
+    match test:
+        case "attribute_exists":
+            return left.isNotNull()
+        case "attribute_not_exists":
+            return left.isNull()
+        case "begins_with":
+            return left["text"].startswith(others[0]["text"]).eqNullSafe(True)
+        case "contains":
+            return left["text"].contains(others[0]["text"]).eqNullSafe(True)
+        case "between":
+            return compared(operator.ge, others[0]) & compared(operator.le, others[1])
+        case "in":
+            return F.array_contains(F.array(*(compared(operator.eq, other) for other in others)), True)
+        case "<>":
+            return ~compared(operator.eq, others[0])
+        case _:
+            return compared(_TESTS[test], others[0])
+
+
 def _constant(value: Constant) -> Column:
     return F.lit(value) if isinstance(value, str) else F.lit(f"{Decimal(value):f}").cast(NUMBER)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators.ordering import number_in_groups
@@ -47,6 +47,21 @@ class Index:
         if condition.test == "begins_with" and is_numeric(self.range_key):
             raise ValueError("only a text can begin with something")
 
+    def page(
+        self, entries: DataFrame, condition: KeyCondition, descending: bool, limit: int | None, start_after: Row | None
+    ) -> DataFrame:
+        """Of one hash value's entries, those that meet a condition and follow `start_after`, with their `position`.
+
+        That is the last row of the page before. Only its keys count, so its item may have changed or gone since.
+        """
+        found = entries.where(condition.holds_for(F.col("range_value")))
+        if start_after is not None:
+            last = F.struct(*(F.lit(start_after[name]).cast(entries.schema[name].dataType) for name in _ORDER))
+            found = found.where(F.struct(*_ORDER) < last if descending else F.struct(*_ORDER) > last)
+        order = [F.desc(name) if descending else F.asc(name) for name in _ORDER]
+        found = found if limit is None else found.orderBy(*order).limit(limit)
+        return number_in_groups(found, ["hash_value"], order, "position")
+
     def _range_value(self) -> Column:
         field = "number" if is_numeric(self.range_key) else "text"
         value = attributes.named(key_name(self.range_key))[field] if self.range_key else F.lit(None)
@@ -79,14 +94,13 @@ class StoredIndex:
         """All entries, each with its `position` among those of its hash value."""
         return number_in_groups(self.entries.read(), ["hash_value"], _ORDER, "position")
 
-    def query(self, condition: KeyCondition, descending: bool = False, limit: int | None = None) -> DataFrame:
+    def query(
+        self, condition: KeyCondition, descending: bool = False, limit: int | None = None, start_after: Row | None = None
+    ) -> DataFrame:
         """The entries that meet a condition, with their `position`. Only the bucket of its hash value is read."""
         self.index.require_fit(condition)
         hash_value = attributes.text_of_constant(self.index.hash_key, condition.hash_value)
-        found = self.entries.read_key(hash_value=hash_value).where(condition.holds_for(F.col("range_value")))
-        order = [F.desc(name) if descending else F.asc(name) for name in _ORDER]
-        found = found if limit is None else found.orderBy(*order).limit(limit)
-        return number_in_groups(found, ["hash_value"], order, "position")
+        return self.index.page(self.entries.read_key(hash_value=hash_value), condition, descending, limit, start_after)
 
     def _sync(self, old_entries: DataFrame, new_items: DataFrame, items: KeyedTable) -> None:
         marks = {_DEFINITION: asdict(self.index), _ITEMS_VERSION: items.log.version}

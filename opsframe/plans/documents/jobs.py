@@ -11,7 +11,7 @@ from opsframe.operators.summary import union_all
 from opsframe.plans.documents.attributes import listed
 from opsframe.plans.documents.expressions import Placeholders, parse_update
 from opsframe.plans.documents.indexes import Index
-from opsframe.plans.documents.replay import update_responses
+from opsframe.plans.documents.replay import attribute_changes, update_responses
 from opsframe.plans.documents.table import DocumentTable
 from opsframe.scratch import output_folder
 from opsframe.sources.tables import read_table
@@ -53,7 +53,7 @@ def document_update_expressions(
     hash_key: str = "ProductID",
     range_key: str | None = None,
 ) -> DataFrame:
-    """Apply the calls with every update running a SET expression, and list each update's new image.
+    """Apply the calls with every update running a SET and REMOVE expression, and list each update's new image.
 
     A placeholder is `#name=Attribute`, `:value=5`, `:value="text"`, or `:value=@Attribute` for what the update
     carries. A clause is left out of the updates that do not carry its value.
@@ -116,3 +116,47 @@ def document_index_query(
     name = table.add_index(Index(*index.split(","))).index.name
     found = table.query(name, key_condition, Placeholders.of(placeholders), projection)
     return found.select("position", *_item_key(range_key), listed())
+
+
+@job
+def document_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expression: str | None = None,
+    placeholders: Sequence[str] = UPDATE_PLACEHOLDERS,
+    hash_key: str = "ProductID",
+    range_key: str | None = None,
+) -> DataFrame:
+    """Apply the calls, and list every attribute that one added, changed or removed, with its old and new value.
+
+    This is the audit trail of the offered keys, and what a copy of the table needs to follow it. With an `expression`,
+    updates run that instead of setting what they carry.
+    """
+    clauses = None if expression is None else parse_update(expression, Placeholders.of(placeholders))
+    table = _open(spark, output_dir, "expression_table" if clauses else "document_table", hash_key, range_key)
+    changes = attribute_changes(table.apply(read_table(spark, data_dir, "product_calls"), clauses))
+    values = "change", "old_text", "old_number", "new_text", "new_number"
+    return changes.select("seq", "call_type", *_item_key(range_key), F.col("name").alias("attribute_name"), *values)
+
+
+@job
+def document_filtered_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    item_filter: str = "Stock < :few AND Price >= :dear OR attribute_not_exists(Stock)",
+    projection: str = "#n, Price, Stock",
+    placeholders: Sequence[str] = ("#n=Name", ":few=10", ":dear=20"),
+    hash_key: str = "ProductID",
+    range_key: str | None = None,
+) -> DataFrame:
+    """Scan the schemaless table, which is filled if it is new, for the items that pass a filter on any attributes.
+
+    By default those are the dear items that are running out, and the ones whose stock is unknown.
+    """
+    table = _open(spark, output_dir, "document_table", hash_key, range_key)
+    if not table.items.log.exists:
+        table.apply(read_table(spark, data_dir, "product_calls"))
+    found = table.scan(item_filter, Placeholders.of(placeholders), projection)
+    return found.select(*_item_key(range_key), listed(), "scanned_count", "returned_count")

@@ -1,8 +1,9 @@
 """What a history of calls does to the items, without stepping through any key's calls in one task.
 
-A call's `attributes` are assignments, each a new value or a delta. A load, put or delete *resets* its item and opens a
-new `epoch`. An update fails as a whole unless each of its deltas is a number and finds one. So first the failures are
-settled, which takes only the types of the attributes. After that, every value is its last assignment plus a sum.
+A call's `attributes` are assignments, each a new value, a delta, or no value for a removal. A load, put or delete
+*resets* its item and opens a new `epoch`. An update fails as a whole unless each of its deltas is a number and finds
+one. So first the failures are settled, which takes only the types of the attributes. After that, every value is its
+last assignment plus a sum.
 """
 
 from collections.abc import Callable, Sequence
@@ -69,18 +70,56 @@ def update_responses(judged: DataFrame) -> DataFrame:
     writes, updates = _writes(judged), judged.where("call_type = 'update'").select(*life, "seq", "failed")
     names = writes.groupBy(*life, "name").agg(F.min("seq").alias("since"))
     questions = lookup(updates.where("NOT failed"), names, life).where("seq >= since").select(*life, "seq", "name")
+    is_question = F.isnull("is_delta")
+    scanned = _with_old_values(writes.unionByName(questions, allowMissingColumns=True), life, ["seq", is_question])
+    answers = scanned.where(is_question).selectExpr(*KEY, "seq", "name", "old_text AS text", "old_number AS number")
+    images = answers.groupBy(*KEY, "seq").agg(_gathered()).withColumn("failed", F.lit(False))
+    return images.unionByName(updates.where("failed").drop("epoch"), allowMissingColumns=True)
+
+
+def attribute_changes(judged: DataFrame) -> DataFrame:
+    """Each attribute that a call `added`, `changed` or `removed`, with its old and its new value.
+
+    The rows of a delete are the item as it was. A failed update has none, and nor has a value that is written again.
+    Unlike whole images, which repeat every attribute, the changes are at most twice as many as the assignments.
+    """
+    life, writes = [*KEY, "epoch"], _writes(judged)
+    # A reset removes what the epoch before it wrote, unless it writes that attribute itself.
+    ends = judged.where(_is_reset()).select(*KEY, (F.col("epoch") - 1).alias("epoch"), "seq", "call_type")
+    removals = lookup(writes.select(*life, "name").distinct(), ends, life).withColumn("is_delta", F.lit(False))
+    events = (
+        writes.unionByName(removals, allowMissingColumns=True)
+        .groupBy(*KEY, "seq", "call_type", "name")
+        .agg(*(F.max(column).alias(column) for column in ("text", "number", "is_delta")))
+    )
+    raised = F.col("old_number").cast(OPERAND) + F.col("number").cast(OPERAND)
+    values = {"new_text": F.col("text"), "new_number": F.when(F.col("is_delta"), raised).otherwise(F.col("number"))}
+    change = (
+        F.when(F.isnull("old_text") & F.isnull("old_number"), "added")
+        .when(F.isnull("new_text") & F.isnull("new_number"), "removed")
+        .otherwise("changed")
+    )
+    return (
+        _with_old_values(events, KEY, ["seq"])
+        .withColumns(values)
+        .where("NOT (old_text <=> new_text AND old_number <=> new_number)")
+        .select(*KEY, "seq", "call_type", "name", change.alias("change"), "old_text", "old_number", *values)
+    )
+
+
+def _with_old_values(rows: DataFrame, item: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `old_text` and `old_number`: what the assignments before a row have made of its attribute."""
     number, added, is_delta = F.col("number").cast(OPERAND), F.col("added").cast(OPERAND), F.col("is_delta")
     scanned = scan_groups(
-        writes.unionByName(questions, allowMissingColumns=True),
-        [*life, "name"],
-        ["seq", is_delta.isNull()],
+        rows,
+        [*item, "name"],
+        order,
         {"added": Total(F.when(is_delta, number), OPERAND)},
         {"base": Earlier(F.when(~is_delta, F.struct("text", (number - added).cast(OPERAND).alias("number"))))},
     )
-    value = "base.text", (F.col("base.number") + added).cast(NUMBER).alias("number")
-    answers = scanned.where(is_delta.isNull()).select(*KEY, "seq", "name", *value)
-    images = answers.groupBy(*KEY, "seq").agg(_gathered()).withColumn("failed", F.lit(False))
-    return images.unionByName(updates.where("failed").drop("epoch"), allowMissingColumns=True)
+    added_before = F.when(is_delta, added - number).otherwise(added).cast(OPERAND)
+    old = {"old_text": F.col("base.text"), "old_number": (F.col("base.number") + added_before).cast(NUMBER)}
+    return scanned.withColumns(old).drop("added", "base")
 
 
 def _fail_by_state(judged: DataFrame, entangled: Sequence[str]) -> DataFrame:
@@ -114,8 +153,9 @@ def _is_reset() -> Column:
 
 
 def _writes(judged: DataFrame) -> DataFrame:
-    return judged.where("NOT failed").select(*KEY, "epoch", "seq", F.inline("attributes"))
+    return judged.where("NOT failed").select(*KEY, "epoch", "seq", "call_type", F.inline("attributes"))
 
 
 def _gathered() -> Column:
-    return F.sort_array(F.collect_list(F.struct("name", "text", "number"))).alias("attributes")
+    present = F.when(F.isnotnull("text") | F.isnotnull("number"), F.struct("name", "text", "number"))
+    return F.sort_array(F.collect_list(present)).alias("attributes")

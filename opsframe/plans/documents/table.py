@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.concurrency import run_together
@@ -20,13 +20,16 @@ from opsframe.plans.documents import attributes
 from opsframe.plans.documents.attributes import ATTRIBUTE_FIELDS, ITEM_SCHEMA, KEY, KEY_SCHEMA, OPERAND, Constant, named
 from opsframe.plans.documents.expressions import (
     Clause,
+    KeyCondition,
     Placeholders,
     arithmetic,
+    parse_filter,
     parse_key_condition,
     parse_projection,
 )
 from opsframe.plans.documents.indexes import Index, StoredIndex
 from opsframe.plans.documents.replay import final_items, judge_calls
+from opsframe.plans.products import reads
 from opsframe.plans.products.changes import WRITES
 from opsframe.plans.products.store import QUARANTINE_SCHEMA
 from opsframe.scratch import materialize
@@ -107,22 +110,41 @@ class DocumentTable:
 
     def query(
         self,
-        index_name: str,
+        index_name: str | None,
         key_condition: str,
         placeholders: Placeholders,
         projection: str | None = None,
         descending: bool = False,
         limit: int | None = None,
+        start_after: Row | None = None,
     ) -> DataFrame:
-        """The items of an index that meet a key condition, each with its `position` and the projected attributes."""
-        if index_name not in self.indexes:
+        """The items that meet a key condition, each with its `position` and the projected attributes.
+
+        The keys are those of an index or, without a name, the table's own. For the next page, pass the last row of this
+        one as `start_after`.
+        """
+        if index_name is not None and index_name not in self.indexes:
             raise ValueError(f"the table has no index {index_name!r}")
         condition = parse_key_condition(key_condition, placeholders)
-        shown = None if projection is None else parse_projection(projection, placeholders)
-        found = self.indexes[index_name].query(condition, descending, limit)
-        if shown is None:
-            return found
-        return found.withColumn("attributes", F.filter("attributes", lambda each: each["name"].isin(shown)))
+        shown = _projected(projection, placeholders)
+        answer = self._query_items if index_name is None else self.indexes[index_name].query
+        return answer(condition, descending, limit, start_after).withColumn("attributes", shown)
+
+    def scan(self, item_filter: str, placeholders: Placeholders, projection: str | None = None) -> DataFrame:
+        """The items that pass a filter on any attributes, each with `scanned_count` and `returned_count`.
+
+        The filter sees the whole item, whatever is projected. One pass gives the matches and both counts.
+        """
+        condition, shown = parse_filter(item_filter, placeholders), _projected(projection, placeholders)
+        return reads.scan(self.items.read(), condition).withColumn("attributes", shown)
+
+    def _query_items(
+        self, condition: KeyCondition, descending: bool, limit: int | None, start_after: Row | None
+    ) -> DataFrame:
+        own_keys = Index("primary", *self._key_attributes)
+        own_keys.require_fit(condition)
+        items = self.items.read_key(hash_key=attributes.text_of_constant(own_keys.hash_key, condition.hash_value))
+        return own_keys.page(own_keys.entries(items), condition, descending, limit, start_after)
 
     def _replace_items(self, scope: SideTable, new: DataFrame) -> None:
         old = self.items.read(self.items.log.parts_of(scope.rows), scope.narrow)
@@ -156,6 +178,13 @@ class DocumentTable:
         return F.concat(F.filter(as_given, lambda each: each["name"].isin(keys)), assigned)
 
 
+def _projected(projection: str | None, placeholders: Placeholders) -> Column:
+    if projection is None:
+        return F.col("attributes")
+    shown = parse_projection(projection, placeholders)
+    return F.filter("attributes", lambda each: each["name"].isin(shown))
+
+
 def _plain_update(as_given: Column) -> Column:
     stock, decrement = named(STOCK), named(DECREMENT)
     before = F.when(stock.isNull(), 0).otherwise(stock["number"]).cast(OPERAND)

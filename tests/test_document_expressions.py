@@ -134,7 +134,8 @@ def test_names_and_values_are_never_code_and_a_rerun_applies_nothing_twice(spark
         *[(text, "malformed") for text in ("SET a = a * :v", "SET a = upper(:v)", "SET a = :v; SET b = :v")],
         *[(text, "not defined") for text in ("SET #m = :v", "SET a = :w", "SET a = #m + :v")],
         *[(text, "raise or lower") for text in ("SET a = b", "SET a = b + :v", "SET a = :v - a", "SET a = a + a")],
-        ("SET a = :v, #n = :v", "two clauses"),
+        *[(text, "malformed") for text in ("REMOVE", "REMOVE :v", "REMOVE a,", "REMOVE a REMOVE b", "b REMOVE a")],
+        *[(text, "two clauses") for text in ("SET a = :v, #n = :v", "SET a = :v REMOVE #n")],
         ("SET a = :float", "must be a text"),
     ],
 )
