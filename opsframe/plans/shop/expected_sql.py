@@ -103,3 +103,7 @@ DEAREST_ORDERS = """
 SELECT row_number() OVER (ORDER BY o_orderdate DESC NULLS FIRST, c_name NULLS LAST, o_orderkey) AS position,
     c_custkey, c_name, o_orderkey, o_orderdate, o_totalprice
 FROM customer JOIN orders ON o_custkey = c_custkey WHERE o_totalprice > 400000"""
+
+ORDERS_OF_LOW_BALANCES = """
+SELECT o_custkey, o_orderkey, o_orderdate, o_totalprice FROM orders
+WHERE o_custkey IN (SELECT c_custkey FROM customer WHERE c_acctbal < 1000)"""

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.columns import floor_div
 from opsframe.jobs import job
+from opsframe.operators.compare import fingerprint
 from opsframe.operators.joins import SideTable, lookup
 from opsframe.operators.ordering import number_in_groups, number_rows
+from opsframe.operators.summary import summary_frame
 from opsframe.scratch import materialize, output_folder, stage
 from opsframe.sinks.bucketed import BucketedTable
 from opsframe.sinks.merge import insert_absent
@@ -23,6 +25,8 @@ from opsframe.sources.tables import read_table
 
 LANE_ORDERS = 5_000_000
 BUCKET_ORDERS = 20_000_000
+# So many lanes are still named in a filter, which opens only their buckets.
+LISTED_LANES = 1000
 
 _MIN_BUCKETS = 8
 _LANE = "customer_lane"
@@ -41,10 +45,11 @@ class OrderStore:
         self.extra_lanes = Table(spark, f"{path}/extra_lanes", "customer bigint, lane bigint")
 
     @classmethod
-    def create(cls, path: str, customers: DataFrame, orders: DataFrame) -> "OrderStore":
-        """Open the store, making it if need be with the columns of these rows and enough buckets for these orders."""
+    def create(cls, path: str, customers: DataFrame, orders: DataFrame, buckets: int | None = None) -> "OrderStore":
+        """Open the store, making it if need be with these rows' columns and by default enough buckets for them."""
         spark = orders.sparkSession
-        buckets = spark.conf.get(BUCKETS_SETTING, None) or max(math.ceil(orders.count() / BUCKET_ORDERS), _MIN_BUCKETS)
+        buckets = buckets or spark.conf.get(BUCKETS_SETTING, None)
+        buckets = buckets or max(math.ceil(orders.count() / BUCKET_ORDERS), _MIN_BUCKETS)
         for name, rows in (("customers", customers), ("orders", orders)):
             schema = rows.withColumn(_LANE, F.lit("")).schema
             buckets = BucketedTable(spark, f"{path}/{name}", schema, _LANE, int(buckets)).buckets
@@ -63,6 +68,20 @@ class OrderStore:
         self.customers.append(_absent(offered, stored, [_LANE]))
         self.orders.append(placed)
 
+    def content(self) -> tuple[DataFrame, DataFrame]:
+        """The customers and the orders as they were delivered, each once."""
+        return self.customers.read().where(_is_first_lane()).drop(_LANE), self.orders.read().drop(_LANE)
+
+    def rebuilt(self, path: str, buckets: int | None = None, lane_orders: int = LANE_ORDERS) -> "OrderStore":
+        """A copy in another folder, with one file per bucket, even lanes and by default buckets for its present size.
+
+        This store is only read, so it can serve and take deliveries meanwhile. Calling again adds to the copy what it
+        lacks, be that after a failure or after such deliveries.
+        """
+        copy = OrderStore.create(path, *self.content(), buckets)
+        copy.deliver(*self.content(), lane_orders)
+        return copy
+
     def joined(self) -> DataFrame:
         """Every customer with each of its orders, or once with nulls if it has none. Bucket meets bucket."""
         matched = self.customers.read().join(self.orders.read().hint("merge"), _LANE, "left")
@@ -74,6 +93,19 @@ class OrderStore:
         lanes = [f"{customer_key}/{lane}" for lane in range((last_lane or 0) + 1)]
         return self.orders.read().where(F.col(_LANE).isin(lanes)).drop(_LANE)
 
+    def orders_for(self, customers: DataFrame, listed_lanes: int = LISTED_LANES) -> DataFrame:
+        """The orders of any number of `c_custkey`s, each once. Null and unknown keys have none.
+
+        A few keys open only their own buckets. More are shuffled to the buckets, and the orders stay where they are.
+        """
+        keys = customers.select(F.col("c_custkey").cast("long").alias("customer")).dropna().distinct()
+        extra = keys.join(F.broadcast(self.extra_lanes.read()), "customer")
+        numbered = keys.withColumn("lane", F.lit(0)).unionByName(extra)
+        lanes, orders = materialize(numbered.select(_lane("customer", F.col("lane")).alias(_LANE))), self.orders.read()
+        if len(listed := lanes.take(listed_lanes + 1)) <= listed_lanes:
+            return orders.where(F.col(_LANE).isin([lane for (lane,) in listed])).drop(_LANE)
+        return orders.join(lanes.repartition(self.orders.buckets, _LANE).hint("merge"), _LANE, "left_semi").drop(_LANE)
+
     def listing(self) -> DataFrame:
         """The join, with each customer's orders numbered from the newest; undated ones come first.
 
@@ -198,3 +230,39 @@ def orders_indexed_large(
     large = materialize(_brought_up_to_date(spark, data_dir, output_dir).orders_above(above).select(*columns))
     order = [F.desc_nulls_first("o_orderdate"), F.asc_nulls_last("c_name"), "o_orderkey"]
     return number_rows(large, order, "position").select("position", *columns)
+
+
+@job
+def orders_indexed_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, balance_below: float = 1000.0
+) -> DataFrame:
+    """Bring the bucketed store up to date, and fetch the orders of all customers whose balance is low."""
+    wanted = read_table(spark, data_dir, "customer").where(F.col("c_acctbal") < balance_below)
+    found = _brought_up_to_date(spark, data_dir, output_dir).orders_for(wanted)
+    return found.select("o_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
+
+
+@job
+def orders_index_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuilt_dir: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Copy the bucketed store, once it has many small files or too few buckets, and prove that the copy is whole.
+
+    The result has each table's rows, and its buckets and files before and after. From then on, give the other jobs
+    `rebuilt_dir` as their output folder.
+    """
+    old = _brought_up_to_date(spark, data_dir, output_dir)
+    new = old.rebuilt(store_path(output_folder(spark, rebuilt_dir)), buckets)
+    layouts = {"customers": (old.customers, new.customers), "orders": (old.orders, new.orders)}
+    figures = []
+    for (name, tables), before, after in zip(layouts.items(), old.content(), new.content()):
+        if (copied := fingerprint(after)) != fingerprint(before):
+            raise ValueError(f"the rebuilt store holds other {name} than the old one")
+        files = (len(table.read().inputFiles()) for table in tables)
+        figures.append((name, copied[0], *(table.buckets for table in tables), *files))
+    layout_columns = "buckets_before int, buckets_after int, files_before bigint, files_after bigint"
+    return summary_frame(spark, figures, f"table_name string, row_count bigint, {layout_columns}")

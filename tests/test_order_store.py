@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.plans.shop import expected_sql
-from opsframe.plans.shop.order_store import OrderStore, orders_indexed_join
+from opsframe.plans.shop.order_store import OrderStore, orders_index_rebuild, orders_indexed_join
 from opsframe.sinks.bucketed import BucketedTable
 from opsframe.streaming.orders import stream_order_deliveries
 from tests.support import Stopped, assert_matches_sql, at, frame, plan_of, stop, tuples, write_tables
@@ -86,6 +86,43 @@ def test_the_stream_takes_late_customers_and_repeated_orders_through_a_crash(spa
     assert "Exchange" not in plan_of(listing) and first.items() < stored_files(out).items()
 
 
+def test_a_few_keys_open_their_buckets_and_many_are_shuffled_to_the_orders(spark, tmp_path):
+    customers, orders = frame(spark, "customer", CUSTOMERS), frame(spark, "orders", ORDERS)
+    store = OrderStore.create(tmp_path, customers, orders, buckets=16)
+    store.deliver(customers, orders, lane_orders=100)
+    keys = frame(spark, "c_custkey int", [(1,), (12,), (12,), (45,), (0,), (999,), (None,)])
+    few, many = store.orders_for(keys), store.orders_for(keys, listed_lanes=2)
+    assert plan_of(many).count("Exchange") == 1 and "Bucketed: true" in plan_of(many)
+    assert tuples(few) == tuples(many) == [order for order in ORDERS if order[1] in (1, 12, 45)]
+    scan = few._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.optionalBucketSet().get().cardinality() <= 7
+    assert store.orders_for(keys.limit(0)).collect() == []
+
+
+def test_a_rebuild_merges_files_survives_a_failure_and_refuses_a_foreign_store(spark, tmp_path, monkeypatch):
+    old, new, append = tmp_path / "old", tmp_path / "new", BucketedTable.append
+    orders_indexed_join(spark, write_tables(tmp_path, customer=CUSTOMERS, orders=ORDERS[::2]), old)
+    write_tables(tmp_path, orders=ORDERS[1::2])
+
+    def stop_before_copying_orders(table, rows):
+        (stop if table.buckets == 3 and "o_orderkey" in rows.columns else append)(table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(BucketedTable, "append", stop_before_copying_orders)
+        orders_index_rebuild(spark, tmp_path, old, new, buckets=3)
+    untouched = stored_files(old)
+    _, orders = orders_index_rebuild(spark, tmp_path, old, new, buckets=3).collect()
+    assert (orders.row_count, orders.buckets_before, orders.buckets_after, orders.files_after) == (900, 8, 3, 3)
+    assert orders.files_before > 8 and untouched.items() <= stored_files(old).items()
+    listing = OrderStore(spark, new / "order_store").listing()
+    assert_matches_sql(listing, expected_sql.ORDERS_NEWEST_FIRST, tmp_path)
+    assert "Exchange" not in plan_of(listing)
+
+    fewer = write_tables(tmp_path / "fewer", customer=CUSTOMERS, orders=ORDERS[:5])
+    with pytest.raises(ValueError, match="other orders"):
+        orders_index_rebuild(spark, fewer, tmp_path / "other", new)
+
+
 def test_empty_tables_and_other_columns(spark, tmp_path):
     assert orders_indexed_join(spark, write_tables(tmp_path, customer=[], orders=[]), tmp_path).collect() == []
     with pytest.raises(ValueError, match="holds"):
