@@ -53,6 +53,17 @@ def judge_urls(
     return judged.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
 
 
+def rule_usage(judged: DataFrame, rules: DataFrame) -> DataFrame:
+    """How many of the judged pages each `rule` and `verdict` decided, as `n_pages`, to keep a long list short.
+
+    A usable rule that fits no page, or that a longer one always overrides, has 0. The pages that no rule fits are
+    counted under a null rule. Each task sends one count per rule, however many pages share it.
+    """
+    listed = _usable(rules).select(F.concat("host", "path").alias("rule"), "verdict", F.lit(0).alias("n_pages"))
+    both = listed.union(judged.select("rule", "verdict", F.lit(1)))
+    return both.groupBy("rule", "verdict").agg(F.sum("n_pages").alias("n_pages"))
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     host = F.substring_index("rule", "/", 1)
     parts = ascii_lower(host).alias("host"), F.substr("rule", F.length(host) + 1).alias("path")

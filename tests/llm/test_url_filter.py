@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opsframe.llm import expected_sql, jobs
 from opsframe.llm.bloom_cascade import BloomCascade
-from opsframe.llm.url_filter import judge_urls
+from opsframe.llm.url_filter import judge_urls, rule_usage
 from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, tuples
 
 PAGES, RULES = "page_id bigint, url string", "verdict string, rule string"
@@ -90,3 +90,11 @@ def test_no_pages_or_no_rules(spark):
     pages, rules = frame(spark, PAGES, [(1, "http://a.org/")]), frame(spark, RULES, [("block", "org")])
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert tuples(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")]
+
+
+def test_usage_shows_the_rules_that_decide_nothing(spark):
+    listed = [("allow", "a.test/"), ("block", "A.test/x"), ("block", "a.test/x"), ("allow", "b.test"), (None, None)]
+    urls = ["http://a.test/x1", "http://w.a.test/x", "http://w.a.test/x", "http://c.test/", None]
+    rules, pages = frame(spark, RULES, listed), frame(spark, PAGES, enumerate(urls))
+    used = [(None, "allow", 2), ("a.test/", "allow", 0), ("a.test/x", "block", 3), ("b.test", "allow", 0)]
+    assert tuples(rule_usage(judge_urls(pages, rules), rules)) == used
