@@ -95,7 +95,11 @@ class StoredIndex:
         return number_in_groups(self.entries.read(), ["hash_value"], _ORDER, "position")
 
     def query(
-        self, condition: KeyCondition, descending: bool = False, limit: int | None = None, start_after: Row | None = None
+        self,
+        condition: KeyCondition,
+        descending: bool = False,
+        limit: int | None = None,
+        start_after: Row | None = None,
     ) -> DataFrame:
         """The entries that meet a condition, with their `position`. Only the bucket of its hash value is read."""
         self.index.require_fit(condition)
