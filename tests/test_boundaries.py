@@ -231,8 +231,10 @@ def test_equal_prices_across_a_page_border(run):
 
 
 def test_a_json_array_may_be_larger_than_one_variant(spark, tmp_path):
-    (tmp_path / "large.json").write_text(json.dumps([{"Text": {"S": "x" * 2**20}}] * 130))
-    assert read_json_arrays(spark, str(tmp_path)).selectExpr("count(*)", "max(seq)").first() == (130, 130)
+    entry = json.dumps({"Text": {"S": "x" * 2**20}})
+    (tmp_path / "large.json").write_text(f"[{','.join([entry] * 130)}]")
+    entries = read_json_arrays(spark, str(tmp_path)).selectExpr("offset", "length(body)")
+    assert tuples(entries) == [(1 + place * (len(entry) + 1), len(entry)) for place in range(130)]
 
 
 def test_images_with_equal_and_unknown_times(run):
