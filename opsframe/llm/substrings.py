@@ -11,7 +11,7 @@ match with a chance below one in a billion. The seeds come from the corpus, so a
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, ranges, run_starts
 from opsframe.llm.frames import add_fields, size_and_seed, spare_name, whole_text, with_row_key
 from opsframe.llm.parcels import PARCELS, Exchange
+from opsframe.llm.sparse_join import Findings
 from opsframe.llm.words import Words
 from opsframe.scratch import stage
 
 _SPANS = "array<struct<start: long, stop: long>>"
+_WORD_BYTES = 6
 # About a million windows, which one task compares in memory.
-GROUP_BYTES = 6 * 1024**2
+GROUP_BYTES = _WORD_BYTES * 1024**2
 
 
 def remove_repeats(
@@ -47,30 +49,36 @@ def remove_repeats(
     keyed, key = with_row_key(docs)
     texts = keyed.select(F.col(key).alias("doc"), whole_text().alias("text"))
     spans = spare_name(keyed, "spans")
-    found = _repeated_spans(texts, window, min(first_window, window), group_bytes).toDF(key, spans)
-    return add_fields(keyed.join(found, key, "left"), _without(F.col("text"), F.col(spans))).drop(key, spans)
+    found = _repeated_spans(texts, window, min(first_window, window), group_bytes)
+    marked = replace(found, rows=found.rows.toDF(key, spans)).join_onto(keyed, keep_others=True)
+    return add_fields(marked, _without(F.col("text"), F.col(spans))).drop(key, spans)
 
 
-def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, length: int, group_bytes: int) -> Findings:
     """`doc` and `spans` of the documents that have repeats."""
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     # One row per document, whose `passages` are parts of its text, each with the number of its first word.
     candidates = texts.selectExpr("doc", "array(struct(0L AS first_word, text)) AS passages")
+    size, seed = size_and_seed(texts)
     while True:
         passages = candidates.select("doc", F.inline("passages"))
-        size, seed = size_and_seed(passages)
         exchange = Exchange(max(tasks, math.ceil(size / group_bytes)))
         level = _Level(length, window, exchange, seed)
         # Where a copy is sent depends on its block, so a task that runs again must cut the same blocks.
         windows = passages.sortWithinPartitions("doc", "first_word").mapInArrow(level.send_windows, PARCELS)
         places = exchange.per_group(windows, 3 + level.key_columns, level.send_repeats, PARCELS)
-        # Spans grow with the corpus, and their files are far smaller than they are in memory: never broadcast them.
-        spans = stage(exchange.per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}")).hint("merge")
-        if level.is_last or spans.isEmpty():
-            return spans
-        survivors = candidates.join(spans, "doc")
+        spans = stage(exchange.per_group(places, 2, level.merge_places, f"doc long, spans {_SPANS}"))
+        n_docs, n_words = spans.agg(F.count("*"), F.sum(_words_in(F.col("spans")))).first()
+        found = Findings(spans, n_docs)
+        if level.is_last or not n_docs:
+            return found
+        survivors = found.join_onto(candidates)
         candidates = stage(survivors.select("doc", _cut(F.col("passages"), F.col("spans")).alias("passages")))
-        length = min(2 * length, window)
+        length, size = min(2 * length, window), n_words * _WORD_BYTES
+
+
+def _words_in(spans: Column) -> Column:
+    return F.aggregate(spans, F.expr("0L"), lambda total, span: total + span["stop"] - span["start"])
 
 
 @dataclass(frozen=True)
@@ -206,5 +214,5 @@ def _without(text: Column, spans: Column) -> Column:
         return pa.concat_arrays([remove_block(texts[rows], spans[rows]) for rows in blocks(texts)])
 
     removed = F.coalesce(spans, F.array().cast(_SPANS))
-    count = F.aggregate(removed, F.expr("0L"), lambda total, span: total + span["stop"] - span["start"])
-    return remove_spans(text.cast("string"), spans).withField("n_removed", count).withField("removed_spans", removed)
+    rest = remove_spans(text.cast("string"), spans)
+    return rest.withField("n_removed", _words_in(removed)).withField("removed_spans", removed)
