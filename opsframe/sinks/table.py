@@ -33,6 +33,8 @@ MAX_FOLDERS_PER_PART = 32
 _MIN_BUCKETS = 8
 _BUCKET_BYTES = 4 * 1024**3
 _PART = "part"
+# A lookup in sorted files reads whole Parquet pages, which by default hold 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 Marks = Mapping[str, Any]
 
@@ -224,7 +226,8 @@ class Table:
             # Rebalancing gathers the rows of a small part into one file and splits a large part over many tasks.
             filed = filed.hint("rebalance", _PART)
         write = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        filed.write.partitionBy(_PART).parquet(self._folder.child(f"data/{write}"))
+        options = _SMALL_PAGES if self.layout.sort_by else {}
+        filed.write.options(**options).partitionBy(_PART).parquet(self._folder.child(f"data/{write}"))
         return self._written(write)
 
     def _written(self, write: str) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.concurrency import run_together
-from opsframe.functions.times import moment, seconds
+from opsframe.functions.times import epoch_seconds, moment, seconds
 from opsframe.jobs import job
 from opsframe.operators.joins import SideTable
 from opsframe.plans.invocations.attempts import REQUEST
@@ -40,6 +40,24 @@ def letters_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
     return KeyedTable(spark, f"{run.output_dir}/dead_letters", _LETTERS_SCHEMA, REQUEST, _by_request(spark))
 
 
+def deadlines_table(spark: SparkSession, run: StreamRun) -> Table:
+    """When each unresolved request must be judged again.
+
+    `due_s` repeats `due_at` in epoch seconds, because Spark hands no filter on a `timestamp_ntz` to Parquet.
+    """
+    schema = f"{_REQUEST_SCHEMA}, due_at timestamp_ntz, due_s bigint"
+    by_time = replace(by_day("due_at"), sort_by=["due_s", "request_id"])
+    return Table(spark, f"{run.state_dir}/deadlines", schema, by_time)
+
+
+def due_between(deadlines: Table, start: datetime, end: datetime) -> DataFrame:
+    """The deadlines from `start` to `end`, both included. Only their days are opened, and there only their pages."""
+    days = [day for day in deadlines.parts if start.date().isoformat() <= day <= end.date().isoformat()]
+    first, last = moment(start), moment(end)
+    in_seconds = F.col("due_s").between(epoch_seconds(first), epoch_seconds(last))
+    return deadlines.read(days).where(in_seconds & F.col("due_at").between(first, last))
+
+
 def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the dead and the succeeded requests in separate tables.
 
@@ -49,18 +67,15 @@ def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
     """
     spark = logs.sparkSession
     unresolved = KeyedTable(spark, f"{run.state_dir}/unresolved_requests", _SUMMARY_SCHEMA, REQUEST, _by_request(spark))
-    by_time = replace(by_day("due_at"), sort_by=["due_at", "request_id"])
-    deadlines = Table(spark, f"{run.state_dir}/deadlines", f"{_REQUEST_SCHEMA}, due_at timestamp_ntz", by_time)
     succeeded = KeyedTable(spark, f"{run.output_dir}/succeeded_requests", _REQUEST_SCHEMA, REQUEST)
-    letters = letters_table(spark, run)
+    deadlines, letters = deadlines_table(spark, run), letters_table(spark, run)
 
     def apply(batch: Batch) -> None:
         clock = batch.rows.agg(F.max("last_ts")).first()[0]
         if clock is None:
             return
         old_clock = datetime.fromisoformat(letters.log.marks.get(_CLOCK, clock.isoformat()))
-        days = [day for day in deadlines.parts if old_clock.date().isoformat() <= day <= clock.date().isoformat()]
-        due = deadlines.read(days).where(F.col("due_at").between(moment(old_clock), moment(clock)))
+        due = due_between(deadlines, old_clock, clock)
 
         changed = batch.rows.where(F.isnotnull("log_group"))
         scope = SideTable(changed.select(*REQUEST).union(due.select(*REQUEST)).distinct())
@@ -68,11 +83,12 @@ def follow_dead_letters(logs: DataFrame, run: StreamRun) -> StreamingQuery:
         still_open = known.join(changed, REQUEST, "left_anti").unionByName(changed.where("NOT succeeded"))
         too_old_at, expires_at = F.col("first_ts") + seconds(MAX_AGE_S), F.col("last_ts") + seconds(QUEUE_RETENTION_S)
         due_at = F.when(too_old_at >= moment(clock), too_old_at).otherwise(expires_at)
+        upcoming = still_open.withColumn("due_at", due_at).where(due_at >= moment(clock))
         run_together(
             spark,
             partial(succeeded.put, changed.where("succeeded")),
             partial(unresolved.sync, known, still_open),
-            partial(batch.append, deadlines, still_open.withColumn("due_at", due_at).where(due_at >= moment(clock))),
+            partial(batch.append, deadlines, upcoming.withColumn("due_s", epoch_seconds("due_at"))),
         )
         dead = dead_letters(judge_summaries(still_open, moment(clock)))
         # The clock moves last, so a batch that is tried again finds the same requests due.
