@@ -2,10 +2,15 @@
 
 Texts are tied into bundles. A bundle sends its distinct hashes to the tasks that map their shards, one shard at a time,
 and gets back an excerpt with the rows that exist. However common a hash is, a bundle asks for it once.
+
+Questions and answers are many times the size of the texts, so only a slice of the bundles asks at a time.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,14 +18,18 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opsframe.llm.arrays import in_blocks, mix, run_starts
 from opsframe.llm.hash_arrays import HashArrays
 from opsframe.llm.parcels import PARCELS, Exchange
 from opsframe.operators.summary import summary_frame
-from opsframe.scratch import materialize, stage
+from opsframe.scratch import stage
 
 _PIECES = "bundle long, table long, records binary"
+_SLICE_BUNDLES = 32
+# Every slice reads all shards, so beyond this number the slices grow instead.
+_MAX_SLICES = 64
 
 
 class Excerpt:
@@ -110,6 +119,14 @@ class Bundles:
         pieces = to_bundles.per_group(answers, 3 + max(widths.values()), collect, _PIECES)
         return replace(self, pieces=self.pieces.union(pieces), widths={**self.widths, **widths})
 
-    def stored(self) -> "Bundles":
-        """The same bundles with their excerpts computed now, for more than one use."""
-        return replace(self, pieces=materialize(self.pieces))
+    def in_slices(self, work: Callable[["Bundles"], DataFrame]) -> DataFrame:
+        """What `work` makes of all bundles. It is stored slice by slice, which frees the shuffles of each in turn."""
+        slices = min(math.ceil(self.count / _SLICE_BUNDLES), _MAX_SLICES)
+        shares = [(number + 1) / slices for number in range(slices)]
+        lasts = self.rows.select("bundle").distinct().agg(F.percentile_approx("bundle", shares)).first()[0] or []
+        results = []
+        # A file holds consecutive bundles, so a slice skips the files of the others.
+        for before, last in pairwise([-1, *lasts[:-1], 2**63 - 1]):
+            rows, pieces = (some.where(F.col("bundle").between(before + 1, last)) for some in (self.rows, self.pieces))
+            results.append(stage(work(Bundles(rows, math.ceil(self.count / slices), pieces, self.widths))))
+        return reduce(DataFrame.union, results)

@@ -1,14 +1,17 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 
 from opsframe.llm.arrays import narrowest, offsets_of, run_starts
-from opsframe.llm.workers import map_arrays, save_arrays
+from opsframe.llm.workers import folder_bytes, map_arrays, save_arrays
 
 _SLOT_BITS = 4
+# The keys that so many searches probe stay in the processor's cache from one step to the next.
+_SEARCHES_AT_ONCE = 8192
 
 
 @dataclass
@@ -35,6 +38,10 @@ class HashArrays:
         """The file in which each hash belongs."""
         return _leading(hashes, self.shard_bits)
 
+    def stored_bytes(self) -> int:
+        """The size of all shards together."""
+        return folder_bytes(self.path)
+
     def write(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
         """Store one shard, from ascending hashes and a matrix with a row for each column of counts."""
         slot_bits = max(0, len(hashes).bit_length() - _SLOT_BITS)
@@ -51,47 +58,56 @@ class HashArrays:
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """A matrix with the row of counts of each hash, which is all zeros for an absent one."""
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        shards = self.shard_of(hashes)
-        starts = run_starts(shards).tolist()
+        order = np.argsort(narrowest(self.shard_of(hashes)), kind="stable")
         found = np.zeros((len(hashes), self.width), np.int64)
-        for start, stop in zip(starts, [*starts[1:], len(hashes)]):
-            present, rows = self._search(int(shards[start]), hashes[start:stop])
-            found[order[start + present]] = rows
+        for start in range(0, len(hashes), _SEARCHES_AT_ONCE):
+            chosen = order[start : start + _SEARCHES_AT_ONCE]
+            present, rows = self._search(hashes.take(chosen))
+            found[chosen[present]] = rows
         return found
 
     def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of counts, and how many keys have each."""
         arrays = self._arrays(shard)
-        return arrays["rows"].reshape(-1, self.width).astype(np.int64), np.bincount(arrays["codes"])
+        return arrays["rows"].astype(np.int64), np.bincount(arrays["codes"])
 
-    def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        arrays = self._arrays(shard)
-        directory, keys = arrays["directory"], arrays["keys"]
-        slots, wanted = self._split(hashes, (len(directory) - 1).bit_length() - 1)
-        places, lasts = directory.take(slots).astype(np.int64), directory.take(slots + 1).astype(np.int64) - 1
-        is_present = places <= lasts
-        if is_present.any():
-            for power in reversed(range(int((lasts - places).max()).bit_length())):
-                probes = np.minimum(places + 2**power, lasts)
-                places = np.where(keys.take(probes, mode="clip") <= wanted, probes, places)
-            is_present &= keys.take(places, mode="clip") == wanted
-        present = np.flatnonzero(is_present)
-        return present, arrays["rows"].reshape(-1, self.width).take(arrays["codes"].take(places[present]), axis=0)
-
-    def _split(self, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are present, and their rows. All shards are searched side by side, as each may get only few."""
+        shards = self.shard_of(hashes)
+        starts = run_starts(shards)
+        slot_bits = [(len(self._arrays(shard)["directory"]) - 1).bit_length() - 1 for shard in shards[starts].tolist()]
+        slots, wanted = self._split(hashes, np.array(slot_bits, np.uint64).repeat(np.diff(starts, append=len(shards))))
+        places, stops = self._reader("directory", shards)(slots[:, None] + [0, 1]).astype(np.int64).T
+        filled = np.flatnonzero(places < stops)
+        shards, wanted, places, lasts = shards[filled], wanted[filled], places[filled], stops[filled] - 1
+        keys_at = self._reader("keys", shards)
+        for power in reversed(range(int((lasts - places).max(initial=0)).bit_length())):
+            probes = np.minimum(places + 2**power, lasts)
+            places += (probes - places) * (keys_at(probes) <= wanted)
+        present = np.flatnonzero(keys_at(places) == wanted)
+        codes = self._reader("codes", shards[present])(places[present])
+        return filled[present], self._reader("rows", shards[present])(codes).reshape(-1, self.width)
+
+    def _reader(self, name: str, shards: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from a place in each of the ascending `shards` to what their array of that name holds there."""
+        starts = run_starts(shards).tolist()
+        arrays = [self._arrays(shard)[name] for shard in shards[starts].tolist()]
+        runs = list(zip(arrays, map(slice, starts, [*starts[1:], None])))
+        return lambda places: np.concatenate([array.take(places[run], 0) for array, run in runs] or [places])
+
+    def _split(self, hashes: np.ndarray, slot_bits: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = hashes << self.shard_bits
         return _leading(inside, slot_bits), _leading(inside << slot_bits, self.key_bits).astype(f"uint{self.key_bits}")
 
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            self._mapped[shard] = map_arrays(self._file(shard), self.is_shared)
+            arrays = map_arrays(self._file(shard), self.is_shared)
+            self._mapped[shard] = arrays | {"rows": arrays["rows"].reshape(-1, self.width)}
         return self._mapped[shard]
 
     def _file(self, shard: int) -> str:
         return f"{self.path}/{shard:08d}.arrow"
 
 
-def _leading(hashes: np.ndarray, bits: int) -> np.ndarray:
+def _leading(hashes: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
     return (hashes >> 64 - bits).view(np.int64)

@@ -10,17 +10,21 @@ single shard instead, and the texts are brought excerpts.
 
 Most of the longest n-grams occur once, and in a text the suffix of one is the prefix of the next. Their reports are
 therefore taken from the texts, two in one record, and only the n-grams that turn out to repeat send corrections.
+
+The records of all n-grams take more disk than the model. So the texts are turned into word ids once, and each length
+is counted from those in a few passes, for a share of the shards each. Only one pass has its shuffle on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +32,7 @@ from opsframe.llm.arrays import blocks, in_blocks, mix, mix_pair, offsets_of, ra
 from opsframe.llm.excerpts import Bundles, Excerpts
 from opsframe.llm.frames import add_fields, size_and_seed, spare_name, whole_text, with_row_key
 from opsframe.llm.hash_arrays import HashArrays
-from opsframe.llm.parcels import PARCELS, Exchange, Reduce
+from opsframe.llm.parcels import PARCELS, Exchange, portions_of
 from opsframe.llm.words import Words
 from opsframe.llm.workers import per_worker
 from opsframe.scratch import stage
@@ -39,6 +43,13 @@ SHARD_BYTES = 8 * 1024**2
 # So many shards take at most some 12 GB, which every worker may map.
 MAPPED_SHARDS = 1024
 
+# What a full shard takes in all tables. Most take less, since their number is rounded up to a power of two.
+_FULL_SHARD_BYTES = 11 * 1024**2
+# Half of the mappings that Linux allows a process.
+_MAPPED_FILES = 2**15
+_PASS_SHARDS = 32
+# Every pass reads all word ids, so beyond this number the passes grow instead.
+_MAX_PASSES = 4
 _MANIFEST = "model.json"
 _FIGURES = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
 # Word ids: 0 is any unknown word, 1 the start token. The end token is counted like a word, under a hash of its own.
@@ -90,10 +101,11 @@ class NgramModel:
             raise FileExistsError(f"{path} already holds a model")
         texts = docs.select(whole_text().alias("text"))
         size, seed = size_and_seed(texts)
-        shards = max(min(spark.sparkContext.defaultParallelism, MAPPED_SHARDS), math.ceil(size / shard_bytes))
+        filled = max(math.ceil(size / shard_bytes), 1)
+        shards = max(min(spark.sparkContext.defaultParallelism, MAPPED_SHARDS), filled)
         model = cls(folder.uri, order, (shards - 1).bit_length(), key_bits, seed)
         counter = _Counter(model)
-        counter.count(texts, is_mapped=2**model.shard_bits <= mapped_shards)
+        counter.count(texts, min(math.ceil(filled / _PASS_SHARDS), _MAX_PASSES), mapped_shards)
         model = counter.summarize(spark)
         folder.publish_json(_MANIFEST, asdict(replace(model, path="")))
         return model
@@ -110,10 +122,12 @@ class NgramModel:
         Also added are `n_tokens`, with the end token, so 1 for a null or empty text; `n_known`, those seen in
         training; and `base_score`, the log10 probability under add-one word frequencies, to compare with.
 
-        Every worker maps a model of up to `mapped_shards` shards. A larger one is asked through shuffles, which
-        gives the same figures and keeps what a machine holds from growing with the model.
+        Every worker maps a model that is no larger than `mapped_shards` full shards. A larger one is asked through
+        shuffles, which gives the same figures and keeps what a machine holds from growing with the model.
         """
-        scored = self._score_mapped(docs) if 2**self.shard_bits <= mapped_shards else self._score_by_excerpts(docs)
+        tables = _Tables(self)
+        is_mapped = tables.can_map([tables.vocabulary, *tables.grams.values()], mapped_shards)
+        scored = self._score_mapped(docs) if is_mapped else self._score_by_excerpts(docs)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _score_mapped(self, docs: DataFrame) -> DataFrame:
@@ -129,11 +143,15 @@ class NgramModel:
         def log_probability(bundle: pa.RecordBatch, excerpts: Excerpts) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc": bundle["doc"], "figures": _Scorer(self, excerpts).score(bundle["text"])})
 
+        def score_slice(bundles: Bundles) -> DataFrame:
+            tables = _Tables(self)
+            bundles = tables.with_words(bundles)
+            bundles = bundles.fetch(tables.grams, lambda texts, excerpts: _Scorer(self, excerpts).gram_hashes(texts))
+            return bundles.apply(log_probability, f"doc long, figures {_FIGURES}")
+
         keyed, key = with_row_key(docs)
-        tables, figures = _Tables(self), spare_name(keyed, "figures")
-        bundles = tables.with_words(keyed.select(F.col(key).alias("doc"), whole_text().alias("text")))
-        bundles = bundles.fetch(tables.grams, lambda texts, excerpts: _Scorer(self, excerpts).gram_hashes(texts))
-        found = bundles.apply(log_probability, f"doc long, figures {_FIGURES}").toDF(key, figures)
+        texts, figures = keyed.select(F.col(key).alias("doc"), whole_text().alias("text")), spare_name(keyed, "figures")
+        found = Bundles.of(texts).in_slices(score_slice).toDF(key, figures)
         return add_fields(keyed.join(found.hint("merge"), key), F.col(figures)).drop(key, figures)
 
 
@@ -163,15 +181,22 @@ class _Tables:
         """The rows of some words, or of some n-grams of one length."""
         return (self.excerpts or {_WORDS: self.vocabulary} | self.grams)[table].get(hashes)
 
-    def with_words(self, texts: DataFrame) -> Bundles:
-        """The texts in bundles, each with its excerpt of the vocabulary."""
-        bundles = Bundles.of(texts)
-        return bundles.fetch({_WORDS: self.vocabulary}, lambda some, _: {_WORDS: self.read_tokens(some)[1]}).stored()
+    def can_map(self, tables: Sequence[HashArrays], mapped_shards: int) -> bool:
+        """Whether some of the tables together are no larger than `mapped_shards` full shards."""
+        shards = 2**self.model.shard_bits
+        return shards <= mapped_shards or (
+            shards * len(tables) <= _MAPPED_FILES
+            and sum(table.stored_bytes() for table in tables) <= mapped_shards * _FULL_SHARD_BYTES
+        )
+
+    def with_words(self, bundles: Bundles) -> Bundles:
+        """The bundles, each with its excerpt of the vocabulary."""
+        return bundles.fetch({_WORDS: self.vocabulary}, lambda some, _: {_WORDS: self.read_tokens(some)[1]})
 
-    def read_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The word ids of the texts with their start tokens, and where the other tokens are."""
+    def read_ids(self, texts: pa.Array) -> np.ndarray:
+        """The word ids of the texts, with their start tokens."""
         lengths, hashes, codes = self.read_tokens(texts)
-        return self.with_start_tokens(self.look_up(_WORDS, hashes)[:, 1].astype(np.uint64)[codes], lengths, _START)
+        return self.with_start_tokens(self.look_up(_WORDS, hashes)[:, 1].astype(np.uint64)[codes], lengths, _START)[0]
 
     def read_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of tokens of each text, the distinct token hashes, and each token's index among those."""
@@ -191,22 +216,17 @@ class _Tables:
 class _Counter(_Tables):
     """Training. A record is a word's hash or an n-gram's word ids, followed by the counts to be summed."""
 
-    def count(self, texts: DataFrame, is_mapped: bool) -> None:
-        """Write all hash arrays. The last step of each chain sends nothing on, and staging it runs the chain."""
-        stage(self._per_shard(texts.mapInArrow(self._send_words, PARCELS), 2, self._store_words))
-        bundles = None if is_mapped else self.with_words(texts)
-
-        def from_texts(send: Callable) -> DataFrame:
-            if is_mapped:
-                return texts.mapInArrow(partial(send, self), PARCELS)
-            return bundles.apply(lambda bundle, excerpts: send(replace(self, excerpts=excerpts), [bundle]), PARCELS)
-
-        parcels = from_texts(_Counter._send_grams)
-        for length in range(self.model.order, 0, -1):
-            if length == self.model.order - 1:
-                parcels = parcels.union(from_texts(_Counter._send_reports))
-            parcels = self._per_shard(parcels, length + self.grams[length].width, partial(self._store_grams, length))
-        stage(parcels)
+    def count(self, texts: DataFrame, passes: int, mapped_shards: int) -> None:
+        """Write all hash arrays. Even an empty shard gets its file, so a missing one is always an error."""
+        words = texts.mapInArrow(self._send_words, PARCELS)
+        stage(self._exchange.per_group(words, 2, self._store_words, PARCELS, even_empty=True))
+        order, ids, reports = self.model.order, self._word_ids(texts, mapped_shards), None
+        try:
+            for length in range(order, 0, -1):
+                steps = (_Pass(self.grams[length], order, length, number, passes) for number in range(passes))
+                reports = reduce(DataFrame.union, [step.run(ids, reports) for step in steps])
+        finally:
+            ids.unpersist()
 
     def summarize(self, spark: SparkSession) -> NgramModel:
         """Complete the model from the counts of counts, which are summed over all shards."""
@@ -228,10 +248,6 @@ class _Counter(_Tables):
     def _exchange(self) -> Exchange:
         return Exchange(2**self.model.shard_bits)
 
-    def _per_shard(self, parcels: DataFrame, width: int, store: Reduce) -> DataFrame:
-        """Even an empty shard gets its file, so a missing one is always an error."""
-        return self._exchange.per_group(parcels, width, store, PARCELS, even_empty=True)
-
     def _send_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             _, hashes, codes = self.read_tokens(block["text"])
@@ -245,52 +261,108 @@ class _Counter(_Tables):
         self.vocabulary.write(shard, hashes, np.stack([counts, ids]))
         return iter(())
 
-    def _send_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = self.model.order
+    def _word_ids(self, texts: DataFrame, mapped_shards: int) -> DataFrame:
+        """A parcel of word ids for each block of texts, kept on disk for all passes."""
+        if self.can_map([self.vocabulary], mapped_shards):
+            counter = per_worker(texts.sparkSession, lambda fields: _Counter(NgramModel(**fields)), asdict(self.model))
+            ids = texts.mapInArrow(lambda batches: counter()._wrap_ids(batches), PARCELS)
+            return ids.persist(StorageLevel.DISK_ONLY)
+
+        def wrap_ids(bundle: pa.RecordBatch, excerpts: Excerpts) -> Iterator[pa.RecordBatch]:
+            return _Counter(self.model, excerpts)._wrap_ids([bundle])
+
+        return Bundles.of(texts).in_slices(lambda bundles: self.with_words(bundles).apply(wrap_ids, PARCELS))
+
+    def _wrap_ids(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            ids, places = self.read_ids(block["text"])
-            columns = [ids[places - back] for back in reversed(range(order))]
-            yield from self._send(order, np.stack([*columns, np.ones_like(places, np.uint64)]))
+            ids = self.read_ids(block["text"])
+            yield from Exchange(1).scatter(np.zeros(len(ids), np.uint8), [ids])
+
+    def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per table (0 for the words) and count (5 for any above 4): the entries and the sum of their counts."""
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            for length, table in ({_WORDS: self.vocabulary} | self.grams).items():
+                rows, entries = table.in_passing().distinct_rows(shard)
+                columns = [np.full(len(rows), length), np.minimum(rows[:, 0], 5), entries, rows[:, 0] * entries]
+                yield pa.record_batch(columns, ["length", "count", "entries", "total"])
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """Counting the n-grams of one length for every `passes`-th shard of their table, from shard `number` on."""
+
+    table: HashArrays
+    order: int
+    length: int
+    number: int
+    passes: int
+
+    def run(self, ids: DataFrame, reports: DataFrame | None) -> DataFrame:
+        """Write the shards, given the reports of the longer n-grams. Return their own, which are grouped by pass."""
+        sent = []
+        if self.length >= self.order - 1:
+            sent.append(ids.mapInArrow(self._send_grams if self.length == self.order else self._send_reports, PARCELS))
+        if reports is not None:
+            sent.append(reports.where(F.col("group") == self.number).mapInArrow(self._forward, PARCELS))
+        parcels = reduce(DataFrame.union, sent)
+        return stage(self._exchange.per_group(parcels, self._width, self._store, PARCELS, even_empty=True))
+
+    @property
+    def _exchange(self) -> Exchange:
+        return Exchange(len(range(self.number, 2**self.table.shard_bits, self.passes)))
+
+    @property
+    def _width(self) -> int:
+        return self.length + self.table.width
+
+    def _send_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (ids,) in portions_of(batches, 1):
+            ends, columns = self._own_grams(ids, ids != _START)
+            yield from self._send(np.stack([*columns, np.ones_like(ends, np.uint64)]))
 
     def _send_reports(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the longest n-grams would report to their suffixes and prefixes if none of them occurred twice."""
-        length = self.model.order - 1
-        for block in in_blocks(batches):
-            ids, places = self.read_ids(block["text"])
-            is_suffix, is_prefix = np.zeros((2, len(ids)), bool)
-            is_suffix[places] = is_prefix[places - 1] = True
-            ends = np.flatnonzero(is_suffix | is_prefix)
-            columns = [ids[ends - back] for back in reversed(range(length))]
-            records = np.stack([*columns, is_suffix[ends], is_prefix[ends], is_prefix[ends]])
-            yield from self._send(length, records, zero_columns=2)
-
-    def _store_grams(self, length: int, shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Write a shard and send what `_send_reports` has not. Sums wrap around, so a correction may be negative."""
+        for (ids,) in portions_of(batches, 1):
+            is_suffix = ids != _START
+            is_prefix = np.append(is_suffix[1:], False)
+            ends, columns = self._own_grams(ids, is_suffix | is_prefix)
+            yield from self._send(np.stack([*columns, is_suffix[ends], is_prefix[ends], is_prefix[ends]]))
+
+    def _own_grams(self, ids: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Of the n-grams with the given ends, those of this pass: where they end, and their columns of word ids."""
+        first_end = self.length - 1
+        columns = [ids[first_end - back : len(ids) - back] for back in reversed(range(self.length))]
+        starts = np.flatnonzero(is_end[first_end:] & (self._pass_of(_gram_hashes(columns)) == self.number))
+        return starts + first_end, [column[starts] for column in columns]
+
+    def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in portions_of(batches, self._width):
+            yield from self._send(records)
+
+    def _send(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        hashes, columns = _sum_grams(records, self.length, self._width)
+        return self._exchange.scatter(self.table.shard_of(hashes) // self.passes, columns)
+
+    def _store(self, group: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Write a shard and report what `_send_reports` will not. Sums wrap around, so a correction may be negative."""
+        length = self.length
         hashes, records = _sum_portions(portions, length, _gram_hashes)
-        self.grams[length].write(shard, hashes, records[length:])
+        self.table.write(group * self.passes + self.number, hashes, records[length:])
         if length > 1:
-            is_longest = length == self.model.order
+            is_longest = length == self.order
             *words, counts = records[: length + 1].compress(records[length] > (1 if is_longest else 0), axis=1)
             zeros = np.zeros_like(counts)
             reported = counts if is_longest else zeros
-            yield from self._send(length - 1, np.stack([*words[1:], 1 - reported]), _CONTEXT_COLUMNS)
+            yield from self._report(np.stack([*words[1:], 1 - reported]))
             as_context = counts - reported, (counts == 1) - reported, counts == 2, counts > 2
-            yield from self._send(length - 1, np.stack([*words[:-1], zeros, *as_context]))
+            yield from self._report(np.stack([*words[:-1], zeros, *as_context]))
 
-    def _send(self, length: int, records: np.ndarray, zero_columns: int = 0) -> Iterator[pa.RecordBatch]:
-        """Sum equal n-grams and address them. They are ordered by their first word, which then takes few bits."""
-        hashes = _gram_hashes(records[:length])
-        hashes, records = _sum_runs(hashes, records, length, np.argsort(records[0] << 32 | hashes >> 32))
-        zeros = [np.zeros(len(hashes), np.uint8)] * zero_columns
-        return self._exchange.scatter(self.grams[length].shard_of(hashes), [*records, *zeros])
+    def _report(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        hashes, columns = _sum_grams(records, self.length - 1, self.length + _CONTEXT_COLUMNS)
+        return Exchange(self.passes).scatter(self._pass_of(hashes), columns)
 
-    def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per table (0 for the words) and count (5 for any above 4): the entries and the sum of their counts."""
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length, table in ({_WORDS: self.vocabulary} | self.grams).items():
-                rows, entries = table.in_passing().distinct_rows(shard)
-                columns = [np.full(len(rows), length), np.minimum(rows[:, 0], 5), entries, rows[:, 0] * entries]
-                yield pa.record_batch(columns, ["length", "count", "entries", "total"])
+    def _pass_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self.table.shard_of(hashes) % self.passes
 
 
 class _Scorer(_Tables):
@@ -310,7 +382,7 @@ class _Scorer(_Tables):
 
     def gram_hashes(self, texts: pa.Array) -> dict[int, np.ndarray]:
         """By length, the hashes of all n-grams that scoring the texts looks up."""
-        ids, _ = self.read_ids(texts)
+        ids = self.read_ids(texts)
         hashes = {1: mix(ids)}
         for length in range(2, self.model.order + 1):
             hashes[length] = mix_pair(np.roll(hashes[length - 1], 1), ids)
@@ -340,10 +412,20 @@ class _Scorer(_Tables):
         return np.where(totals > 0, (kept + freed * shorter) / np.maximum(totals, 1), shorter)
 
 
-def _gram_hashes(word_ids: np.ndarray) -> np.ndarray:
+def _gram_hashes(word_ids: Sequence[np.ndarray]) -> np.ndarray:
     return reduce(mix_pair, word_ids[1:], mix(word_ids[0]))
 
 
+def _sum_grams(records: np.ndarray, length: int, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The hashes and summed records of n-grams, filled up with zeros to `width` columns.
+
+    They are ordered by their first word, which then takes few bits in a parcel.
+    """
+    hashes = _gram_hashes(records[:length])
+    hashes, records = _sum_runs(hashes, records, length, np.argsort(records[0] << 32 | hashes >> 32))
+    return hashes, [*records, *[np.zeros(len(hashes), np.uint8)] * (width - len(records))]
+
+
 def _sum_portions(portions: Iterator[np.ndarray], keys: int, hash_of: Callable) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes and summed records of a shard. The first `keys` columns say what is counted."""
     hashes = records = None

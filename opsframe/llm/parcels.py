@@ -60,6 +60,11 @@ class Exchange:
         return [*(2**left for left in range(bits - _FAN_OUT_BITS, 0, -_FAN_OUT_BITS)), 1]
 
 
+def portions_of(parcels: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """In a task: the records of some parcels, in portions. Those of one parcel stay together and in their order."""
+    return (_unwrap(portion, width) for portion in _portions(parcels))
+
+
 def _send(groups: np.ndarray, columns: Sequence[np.ndarray], stride: int, sender: int) -> Iterator[pa.RecordBatch]:
     """A range has as many relays as groups, and senders take turns among them. Records carry their group along."""
     if stride == 1:
@@ -86,7 +91,7 @@ def _wrap(groups: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[pa.Reco
 
 def _per_address(parcels: DataFrame, width: int, reduce: Reduce, schema: str) -> DataFrame:
     def reduce_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from reduce(key[0].as_py(), (_unwrap(portion, width) for portion in _portions(batches)))
+        yield from reduce(key[0].as_py(), portions_of(batches, width))
 
     # Groups are few and of equal size, so dealing them out in turn loads the tasks more evenly than hashing them.
     partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,13 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from opsframe.llm import jobs, parcels, workers
+from opsframe.llm import excerpts, jobs, parcels, workers
 from opsframe.llm.hash_arrays import HashArrays
 from opsframe.llm.kneser_ney import NgramModel
+from opsframe.scratch import stage
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_rows, tuples
 
@@ -91,6 +94,48 @@ def test_a_model_too_large_to_map_gives_the_same_figures(spark, monkeypatch, tmp
     assert_same_rows(tuples(result, *FIGURES), PlainModel([text for _, text in training], order).figures(scored))
 
 
+@pytest.fixture
+def shuffled_by_step(spark, monkeypatch):
+    """The shuffle bytes that lead to each staged table. They are on disk together, and freed when it is written."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written, write, sizes = executor.METRIC_SHUFFLE_BYTES_WRITTEN(), DataFrameWriter.parquet, []
+
+    def measured(*arguments, **options):
+        before = written.getCount()
+        write(*arguments, **options)
+        sizes.append(written.getCount() - before)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return sizes
+
+
+def test_training_shuffles_a_share_of_the_n_grams_at_a_time(spark, shuffled_by_step, tmp_path):
+    rows = [(n, prose(n, 1500, vocabulary=300)) for n in range(100)]
+    docs, size = documents(spark, rows).coalesce(1), sum(len(text) for _, text in rows)
+    model = NgramModel.train(docs, str(tmp_path), shard_bytes=size // 120)
+    assert max(shuffled_by_step) < sum(shuffled_by_step) / 4
+    assert_same_rows(tuples(model.score(docs), *FIGURES), PlainModel([text for _, text in rows], 3).figures(rows))
+
+
+def test_a_small_model_in_many_shards_is_mapped(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(excerpts.Bundles, "of", lambda _: pytest.fail("the texts were copied to be shuffled"))
+    rows = [(n, prose(n, 50)) for n in range(10)]
+    model = NgramModel.train(documents(spark, rows), str(tmp_path), order=2, shard_bytes=500, mapped_shards=1)
+    result = model.score(documents(spark, rows), mapped_shards=1)
+    assert_same_rows(tuples(result, *FIGURES), PlainModel([text for _, text in rows], 2).figures(rows))
+
+
+def test_a_model_too_large_to_map_is_asked_in_slices(spark, monkeypatch, shuffled_by_step, tmp_path):
+    monkeypatch.setattr(excerpts, "_SLICE_BUNDLES", 1, raising=False)
+    rows = [(n, prose(n, 500)) for n in range(12)]
+    docs = documents(spark, rows).repartitionById(3, F.col("doc_id").cast("int"))
+    model = NgramModel.train(docs, str(tmp_path), order=2)
+    shuffled_by_step.clear()
+    result = stage(model.score(docs, mapped_shards=0).select(*FIGURES))
+    assert max(shuffled_by_step) < sum(shuffled_by_step) / 2
+    assert_same_rows(tuples(result), PlainModel([text for _, text in rows], 2).figures(rows))
+
+
 def test_the_job_learns_from_the_training_documents_alone(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
