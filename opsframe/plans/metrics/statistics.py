@@ -22,6 +22,9 @@ SERIES = ["metric_namespace", "metric_name", "dims_text"]
 STANDARD_PERIODS = (60, 120, 300)
 CALENDAR_PERIOD_S = 300
 
+# Merging a summary into the standard periods and filing those takes a task about 1.5 kB of memory.
+_SUMMARIES_PER_TASK = 200_000
+
 
 def summarize_points() -> list[Column]:
     """Aggregates that reduce points to a summary."""
@@ -73,12 +76,20 @@ def period_statistics(points: DataFrame, periods: Sequence[int] = STANDARD_PERIO
     # Partitioning by range also leaves each task with few days, and so with few files to write.
     finest = series_summaries(points, math.gcd(*periods))
     block = period_index("period_start", math.lcm(*periods))
-    blocks = finest.withColumn("block", block).repartitionByRange("block", *SERIES)
+    tasks = _merging_tasks(points, math.gcd(*periods))
+    blocks = finest.withColumn("block", block).repartitionByRange(tasks, "block", *SERIES)
     each_length = blocks.withColumn("period_s", F.explode(F.lit(sorted(set(periods)))))
     start = period_start("period_start", F.col("period_s")).alias("period_start")
     return merge_summaries(each_length, [*SERIES, "block", "period_s", start]).drop("block")
 
 
+def _merging_tasks(points: DataFrame, period_s: int) -> int:
+    """Enough tasks for the estimated number of summaries. Spark would go by their far smaller size in the shuffle."""
+    key = F.xxhash64("metric_namespace", "metric_name", "dims", period_index("ts", period_s))
+    summaries = points.agg(F.approx_count_distinct(key)).first()[0]
+    return max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(summaries / _SUMMARIES_PER_TASK))
+
+
 def period_calendar(points: DataFrame, period_s: int = CALENDAR_PERIOD_S) -> DataFrame:
     """Every period from a series' first to its last, empty ones with how long the gap has lasted."""
     sums = series_summaries(points, period_s).withColumn("period", period_index("period_start", period_s))

@@ -1,15 +1,17 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsframe.functions.times import moment
+from opsframe.functions.times import from_epoch_seconds, moment
+from opsframe.plans.metrics import statistics
 from opsframe.plans.metrics.band_model import login_band_model
 from opsframe.plans.metrics.percentiles import LATENCY_METRICS, daily_percentiles, metric_daily_percentiles_approx
 from opsframe.sinks.table import Table
+from opsframe.sources.tables import read_table
 from tests.support import at, frame, pairs, read_rows, tuples, write_tables
 
 
@@ -45,6 +47,17 @@ def test_a_large_series_keeps_the_error_when_many_sketches_merge(spark):
     assert_within_rank_error(row, range(200_000))
 
 
+def test_more_periods_make_more_tasks_and_not_larger_ones(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(statistics, "_SUMMARIES_PER_TASK", 500, raising=False)
+    count = 2000 * spark.sparkContext.defaultParallelism
+    point = {"metric_namespace": "App", "metric_name": "Load", "dims": pairs(Host="a"), "metric_value": 1.0}
+    folder = write_tables(tmp_path, metric_points=[point | {"ts": at(600 * number)} for number in range(count)])
+    result = statistics.period_statistics(read_table(spark, folder, "metric_points"))
+    rows = result.select(F.spark_partition_id().alias("task"), "period_s", "sample_count").collect()
+    assert Counter(row[1:] for row in rows) == {(60, 1): count, (120, 1): count, (300, 1): count}
+    assert max(Counter(row.task for row in rows if row.period_s == 60).values()) < 1000
+
+
 def test_the_band_is_accurate_on_held_out_hours(spark, sample_dir):
     training = defaultdict(lambda: defaultdict(float))
     for point in read_rows(sample_dir, "metric_points"):
