@@ -2,7 +2,8 @@
 
 The state at a period depends only on the N periods up to it and on when the alarm's data began. Periods are kept in
 pages longer than N, so a summary can alter the changes of its own page and the next, and of no other. Those pages are
-judged before and after, and the difference is the output. Nothing that was emitted has to be remembered.
+judged before and after, from the first period that is new or altered, and the difference is the output. Nothing that
+was emitted has to be remembered.
 """
 
 import math
@@ -10,7 +11,7 @@ import operator
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from decimal import ROUND_HALF_UP, Context, Decimal
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ _PROGRESS_SCHEMA = """
 _PAGE_SCHEMA = "periods array<bigint>, figures array<double>"
 _PAGE_PERIODS = 64
 _COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
+# Rounding to six places cannot carry a value to a threshold that is further away than this.
+_ROUNDING_REACH = 1e-5
 
 # The count, sum, minimum and maximum of each period with points.
 Page = dict[int, tuple[float, float, float, float]]
@@ -46,9 +49,14 @@ class Progress(NamedTuple):
     last: int
     judged: int
 
+    @property
+    def page_length(self) -> int:
+        """How many periods a page covers."""
+        return self.evaluation_periods + _PAGE_PERIODS
+
     def page_of(self, period: int) -> int:
         """The number of the page that holds a period."""
-        return period // (self.evaluation_periods + _PAGE_PERIODS)
+        return period // self.page_length
 
     def turning_points(self, periods: Iterable[int]) -> set[int]:
         """Where the state can change: at the first judgement, and as a period comes, is followed or drops out."""
@@ -59,14 +67,18 @@ class Progress(NamedTuple):
         """Whether a period's statistic, rounded as Spark rounds it, satisfies the comparison."""
         statistics = {"Sum": total, "Average": total / count, "Minimum": lowest, "Maximum": highest}
         value = statistics.get(self.statistic, count)
-        if math.isfinite(value):
+        if abs(value - self.threshold) <= _ROUNDING_REACH:
             value = float(Context(400, ROUND_HALF_UP).quantize(Decimal(repr(value)), Decimal("0.000001")))
         return _COMPARISONS[self.comparison](value, self.threshold)
 
-    def changes(self, page: int, read: Callable[[int], Page]) -> set[tuple[int, str, str]]:
-        """The period, old state and new state of the changes on a page, as far as it has been judged."""
-        summaries, span = read(page - 1) | read(page), self.evaluation_periods
-        periods = sorted(summaries)
+    def changes(self, since: int, through: int, read: Callable[[int], Page]) -> set[tuple[int, str, str]]:
+        """The period, old state and new state of the changes from one period through another."""
+        if since > through:
+            return set()
+        summaries, span = {}, self.evaluation_periods
+        for number in range(self.page_of(since - span), self.page_of(through) + 1):
+            summaries |= read(number)
+        periods = sorted(period for period in summaries if since - span <= period <= through)
         good_before = [0, *accumulate(not self.breaches(*summaries[period]) for period in periods)]
 
         def state(at: int) -> str:
@@ -76,8 +88,9 @@ class Progress(NamedTuple):
                 return INSUFFICIENT_DATA
             return ALARM if good_before[start] == good_before[stop] and stop - start >= needed else OK
 
-        judged = (at for at in self.turning_points(periods) if at <= self.judged and self.page_of(at) == page)
-        return {(at, state(at - 1), state(at)) for at in judged if state(at - 1) != state(at)}
+        turns = sorted(at for at in self.turning_points(periods) if since <= at <= through)
+        states = [state(at) for at in (since - 1, *turns)]
+        return {(at, old, new) for at, old, new in zip(turns, states, states[1:]) if old != new}
 
 
 SETTINGS = list(Progress._fields[:-3])
@@ -86,7 +99,7 @@ SETTINGS = list(Progress._fields[:-3])
 class AlarmProcessor(StatefulProcessor):
     """Takes rows of an alarm's name, its `SETTINGS`, a `period` and its four `figures`. The watermark is the clock.
 
-    While silence can still change the alarm, a timer waits for the next period at which it could. An alarm that has
+    While silence can still change the alarm, a timer waits for the next period at which it would. An alarm that has
     settled has no timer, and costs nothing until its next point.
     """
 
@@ -107,11 +120,13 @@ class AlarmProcessor(StatefulProcessor):
         return self._advance(key[0], (), timerValues.getCurrentWatermarkInMs())
 
     def _advance(self, alarm_name: str, rows: Iterable[Row], watermark_ms: int) -> Iterator[Row]:
-        stored_page, changed = cache(self._read_page), {}
         after = before = Progress(*fields) if (fields := self._progress.get()) else None
+        stored_page, changed = cache(partial(self._read_page, before)), {}
+        altered_from = before.judged + 1 if before else math.inf
         for _, *settings, period, figures in rows:
             after = after or Progress(*settings, period, period, period)
             after = after._replace(first=min(after.first, period), last=max(after.last, period))
+            altered_from = min(altered_from, period)
             if (number := after.page_of(period)) not in changed:
                 changed[number] = dict(stored_page(number))
             changed[number][period] = _merged(changed[number].get(period), figures)
@@ -128,20 +143,24 @@ class AlarmProcessor(StatefulProcessor):
             altered |= {before.page_of(before.first)} if after.first < before.first else set()
         output = []
         for number in altered | {number + 1 for number in altered}:
-            old, new = before.changes(number, stored_page) if before else set(), after.changes(number, current_page)
+            since, through = max(number * after.page_length, altered_from), (number + 1) * after.page_length - 1
+            old = before.changes(since, min(through, before.judged), stored_page) if before else set()
+            new = after.changes(since, min(through, after.judged), current_page)
             output += [(*change, change in new) for change in old ^ new]
 
         for number, page in changed.items():
             self._pages.updateValue((number,), (list(page), [value for figures in page.values() for value in figures]))
         self._progress.update(tuple(after))
-        last_page = after.page_of(after.last)
-        turns = after.turning_points([*current_page(last_page - 1), *current_page(last_page)])
-        if (turn := min((at for at in turns if at > after.judged), default=None)) is not None:
+        if in_silence := after.changes(after.judged + 1, after.last + after.evaluation_periods, current_page):
+            turn, _, _ = min(in_silence)
             self._handle.registerTimer(min(max(1000 * after.period_s * turn, 1), 2**63 - 1))
         as_row = Row("alarm_name", "changed_at_s", "old_state", "new_state", "holds")
         return (as_row(alarm_name, (period + 1) * after.period_s, *rest) for period, *rest in output)
 
-    def _read_page(self, number: int) -> Page:
+    def _read_page(self, stored: Progress | None, number: int) -> Page:
+        """Every read is a round trip to the JVM, so pages outside the stored periods are not asked for."""
+        if not stored or not stored.page_of(stored.first) <= number <= stored.page_of(stored.last):
+            return {}
         periods, figures = self._pages.getValue((number,)) or ((), ())
         return {period: tuple(figures[4 * place : 4 * place + 4]) for place, period in enumerate(periods)}
 
