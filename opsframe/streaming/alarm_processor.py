@@ -9,7 +9,7 @@ was emitted has to be remembered.
 import math
 import operator
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cache, partial
 from itertools import accumulate
@@ -97,7 +97,7 @@ SETTINGS = list(Progress._fields[:-3])
 
 
 class AlarmProcessor(StatefulProcessor):
-    """Takes rows of an alarm's name, its `SETTINGS`, a `period` and its four `figures`. The watermark is the clock.
+    """Takes rows of an alarm's name, its `SETTINGS`, `periods` and four `figures` each. The watermark is the clock.
 
     While silence can still change the alarm, a timer waits for the next period at which it would. An alarm that has
     settled has no timer, and costs nothing until its next point.
@@ -123,13 +123,15 @@ class AlarmProcessor(StatefulProcessor):
         after = before = Progress(*fields) if (fields := self._progress.get()) else None
         stored_page, changed = cache(partial(self._read_page, before)), {}
         altered_from = before.judged + 1 if before else math.inf
-        for _, *settings, period, figures in rows:
-            after = after or Progress(*settings, period, period, period)
-            after = after._replace(first=min(after.first, period), last=max(after.last, period))
-            altered_from = min(altered_from, period)
-            if (number := after.page_of(period)) not in changed:
-                changed[number] = dict(stored_page(number))
-            changed[number][period] = _merged(changed[number].get(period), figures)
+        for _, *settings, periods, figures in rows:
+            first, last = min(periods), max(periods)
+            after = after or Progress(*settings, first, last, last)
+            after = after._replace(first=min(after.first, first), last=max(after.last, last))
+            altered_from = min(altered_from, first)
+            for period, summary in _by_period(periods, figures).items():
+                if (number := after.page_of(period)) not in changed:
+                    changed[number] = dict(stored_page(number))
+                changed[number][period] = _merged(changed[number].get(period), summary)
 
         def current_page(number: int) -> Page:
             return changed.get(number) or stored_page(number)
@@ -162,7 +164,11 @@ class AlarmProcessor(StatefulProcessor):
         if not stored or not stored.page_of(stored.first) <= number <= stored.page_of(stored.last):
             return {}
         periods, figures = self._pages.getValue((number,)) or ((), ())
-        return {period: tuple(figures[4 * place : 4 * place + 4]) for place, period in enumerate(periods)}
+        return _by_period(periods, figures)
+
+
+def _by_period(periods: Sequence[int], figures: Sequence[float]) -> Page:
+    return {period: tuple(figures[4 * place : 4 * place + 4]) for place, period in enumerate(periods)}
 
 
 def _merged(old: tuple | None, new: Iterable[float]) -> tuple:

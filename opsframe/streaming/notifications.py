Hand a live alarm its period summaries in one row per feed

Symptom: stream_alarm_notifications still spends most of its CPU in Python, much of it before any alarm is judged.
Evidence: Spark converts the rows of a stateful processor value by value, and each of 375,594 summaries came as its own row with the alarm's name and six settings repeated.
Fix: The step that summarizes each Arrow batch now lists a feed's periods in one row, laid out like a stored page. A row holds no more than one Arrow batch, and the state keeps its format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 1014 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5163 -> 2750 s, shuffle 3.10 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1634 -> 971 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -29,6 +29,8 @@ _OUTBOX_SCHEMA = """
     batch_no bigint, action string, alarm_name string, changed_at timestamp_ntz, target string, old_state string,
     new_state string, severity string"""
 _FIGURES = ("count", "sum", "min", "max")
+_SUMMARIES_SCHEMA = """
+    feed string, periods array<bigint>, count array<bigint>, sum array<double>, min array<double>, max array<double>"""
 
 
 def outbox_table(spark: SparkSession, run: StreamRun) -> Table:
@@ -55,12 +57,12 @@ def follow_alarm_notifications(points: DataFrame, rules: DataFrame, run: StreamR
     clocked = points.withColumn("clock", instant("ts")).withWatermark("clock", "0 seconds").drop("clock")
     period = period_index("ts", F.col("period_s")).alias("period")
     fed = with_selectors(clocked, alarms, ["period_s"]).select(feed, period, "metric_value")
-    schema = "feed string, period bigint, count bigint, sum double, min double, max double"
-    summaries = fed.mapInArrow(_summarize, schema).withColumn("figures", F.array(*_FIGURES))
+    figures = F.transform(F.arrays_zip(*_FIGURES), lambda summary: F.array(*(summary[name] for name in _FIGURES)))
+    summaries = fed.mapInArrow(_summarize, _SUMMARIES_SCHEMA).withColumn("figures", F.flatten(figures))
     changes = (
         SideTable(alarms.select(feed, "alarm_name", *SETTINGS))
-        .join_to(summaries, ["feed"], "inner", salt_by=["period"])
-        .select("alarm_name", *SETTINGS, "period", "figures")
+        .join_to(summaries, ["feed"], "inner", salt_by=["periods"])
+        .select("alarm_name", *SETTINGS, "periods", "figures")
         .groupBy("alarm_name")
         .transformWithState(AlarmProcessor(), CHANGES_SCHEMA, "Update", "EventTime")
     )
@@ -78,12 +80,15 @@ def follow_alarm_notifications(points: DataFrame, rules: DataFrame, run: StreamR
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch of points where it was read, so that a busy series reaches its alarm as a few summaries.
 
-    A streaming aggregate would keep state of its own for every period, which this does not need.
+    A streaming aggregate would keep state of its own for every period, which this does not need. The summaries of a
+    feed share a row, because Spark hands rows to a stateful processor value by value, settings included.
     """
     for batch in batches:
         grouped = pa.table(batch).group_by(["feed", "period"], use_threads=False)
         summaries = grouped.aggregate([("metric_value", figure) for figure in _FIGURES])
-        yield from summaries.rename_columns(["feed", "period", *_FIGURES]).to_batches()
+        feeds = summaries.rename_columns(["feed", "periods", *_FIGURES]).group_by("feed", use_threads=False)
+        listed = feeds.aggregate([(name, "list") for name in ("periods", *_FIGURES)])
+        yield from listed.rename_columns(["feed", "periods", *_FIGURES]).to_batches()
 
 
 @job

@@ -22,7 +22,8 @@ class LiveAlarm:
         self.processor.init(self.handle)
 
     def receive(self, values, now=0):
-        rows = [("load", *self.settings, minute, [1.0, value, value, value]) for minute, value in values.items()]
+        figures = [figure for value in values.values() for figure in (1.0, value, value, value)]
+        rows = [("load", *self.settings, list(values), figures)]
         return self.by_minute(self.processor.handleInputRows(("load",), iter(rows), TimerValues(0, 60_000 * now)))
 
     def wake(self, now):

@@ -14,10 +14,11 @@ from opsframe.plans.invocations import expected_sql as invocations
 from opsframe.plans.metrics.percentiles import TAILS
 from opsframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from opsframe.streaming.invocation_pairs import follow_invocation_pairs, pairs_table
-from opsframe.streaming.notifications import follow_alarm_notifications, outbox_table, standing
+from opsframe.streaming.notifications import _summarize, follow_alarm_notifications, outbox_table, standing
 from opsframe.streaming.percentiles import percentiles_table, stream_tail_percentiles
 from opsframe.streaming.runner import StreamRun
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     at,
     pairs,
@@ -95,6 +96,32 @@ def test_after_every_batch_the_standing_notifications_are_those_of_the_points_so
     assert 0 in balances.values()
 
 
+def test_the_periods_of_a_feed_reach_its_alarms_in_one_row(spark):
+    points = [("a", 7, 1.0), ("b", 7, 4.0), ("a", -1, 2.0), ("a", 7, 1.0), ("a", 7, 3.0)]
+    (batch,) = arrow_table("feed string, period bigint, metric_value double", points).to_batches()
+    rows = [tuple(row.values()) for summaries in _summarize([batch[:0], batch]) for row in summaries.to_pylist()]
+    assert sorted(rows) == [
+        ("a", [7, -1], [3, 1], [5.0, 2.0], [1.0, 2.0], [3.0, 2.0]),
+        ("b", [7], [1], [4.0], [4.0], [4.0]),
+    ]
+
+
+def test_null_dimensions_equal_points_and_empty_files_notify_as_in_a_batch(spark, tmp_path, like_a_cluster):
+    summed = ALARM | {"statistic": "Sum", "evaluation_periods": 1}
+    rules = [
+        summed | {"alarm_name": "all hosts"},
+        summed | {"alarm_name": "one host", "dims": pairs(Host="a")},
+        summed | {"alarm_name": "no metric", "metric_name": None},
+        summed | {"alarm_name": "no period", "period_s": None},
+    ]
+    without_dimensions = "App", "Load", None, None, 1.0, at(minutes=1), at()
+    points = [load(minute, 1, Host="a") for minute in (0, 1, 200, 0, 65, 200)] + [without_dimensions]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        for outbox in outbox_after_each(spark, tmp_path, rules, [points, points[1:2]]):
+            write_tables(tmp_path, metric_points=[])
+            assert_matches_sql(standing(outbox), alarms.NOTIFICATIONS, tmp_path)
+
+
 def test_join_state_stays_flat_and_lines_behind_the_watermark_still_match(spark, tmp_path):
     def line(number, event, time):
         message = json.dumps({"event": event, "request_id": f"r{number // 2}"})
