Stitch the flows of quiet sockets after a single shuffle

Symptom: flow_connections shuffles 290 MB for 62 MB of input.
Evidence: After copies are dropped (98 MB), the flows were shuffled by sockets and slot (99 MB) and again by sockets (92 MB). Totalling in between only took 1.71 million rows to 1.68 million.
Fix: Shuffle by sockets once, for both the totals and the window. A sample finds sockets that would overload a task; only those are still totalled first, from a scratch table. Every flow counts, and no further table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1236 s, shuffle 3.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 7593 -> 6260 s, shuffle 19.58 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 6.00 GB, longest task 128 -> 124 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1672 -> 1354 s, shuffle 3.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 86 -> 79 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -8,23 +8,59 @@ from opsframe.functions.times import period_index, seconds
 from opsframe.jobs import job
 from opsframe.plans.network.attribution import flows, profiles_with, read_records_and_configs
 from opsframe.plans.network.topology import EGRESS, INGRESS
+from opsframe.scratch import materialize, stage
 
 IDLE_GAP_S = 600
 
 _SOCKETS = ["vpc_id", "interface_id", "peer_addr", "protocol", "local_port", "peer_port"]
+_FLOWS_PER_SAMPLE = 500
+# Fewer sampled flows than this say too little about a pair of sockets.
+_MIN_SAMPLES = 20
 
 
 def connections(records: DataFrame, configs: DataFrame, idle_gap_s: int = IDLE_GAP_S) -> DataFrame:
     """One row per run of flows between two sockets in which none starts more than `idle_gap_s` after the one before.
 
-    Flows within one slot of that length always belong together, so they are totalled first. The window that finds
-    the gaps then sees one row per slot, however busy two sockets are.
+    Sockets with few flows gain nothing from being totalled where they are read, so one shuffle brings their flows
+    together for all steps. Busy sockets would overload a task that way, and are totalled first.
     """
-    inbound, accepted = F.col("inbound"), F.col("action") == "ACCEPT"
+    inbound = F.col("inbound")
     ports = {
         "local_port": F.when(inbound, F.col("dst_port")).otherwise(F.col("src_port")),
         "peer_port": F.when(inbound, F.col("src_port")).otherwise(F.col("dst_port")),
     }
+    placed = (
+        flows(records.where(F.isnotnull("start_at")), profiles_with(configs, "vpc_id"))
+        .withColumns(ports)
+        .select(*_SOCKETS, "inbound", "action", "start_at", "event_id", "bytes")
+    )
+    busy = _busy_sockets(placed)
+    if not busy:
+        return _stitch(placed.repartition(*_SOCKETS), idle_gap_s)
+    placed, is_busy = stage(placed), F.hash(*_SOCKETS).isin(busy)
+    quiet = placed.where(~is_busy).repartition(*_SOCKETS)
+    return _stitch(quiet, idle_gap_s).union(_stitch(placed.where(is_busy), idle_gap_s))
+
+
+def _busy_sockets(placed: DataFrame) -> list[int]:
+    """The hashes of the sockets whose flows would fill a quarter of an average task, so at most four for each task.
+
+    The sample goes by `event_id`, which Spark can test before it parses a line. It decides only how flows are
+    shuffled, never which of them count.
+    """
+    is_sampled = F.pmod(F.xxhash64("event_id"), F.lit(_FLOWS_PER_SAMPLE)) == 0
+    sample = materialize(placed.where(is_sampled).select(F.hash(*_SOCKETS).alias("sockets")))
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(sample.count() / (4 * partitions), _MIN_SAMPLES)
+    return [row["sockets"] for row in sample.groupBy("sockets").count().where(F.col("count") >= least).collect()]
+
+
+def _stitch(placed: DataFrame, idle_gap_s: int) -> DataFrame:
+    """Flows within one slot of `idle_gap_s` always belong together, so they are totalled first.
+
+    The window that finds the gaps then sees one row per slot, however busy two sockets are.
+    """
+    inbound, accepted = F.col("inbound"), F.col("action") == "ACCEPT"
     totals = {
         "flows": F.count("*"),
         "bytes_in": zero_sum(F.when(inbound, F.col("bytes"))),
@@ -33,15 +69,10 @@ def connections(records: DataFrame, configs: DataFrame, idle_gap_s: int = IDLE_G
         "accepted_out": F.count_if(~inbound & accepted),
         "rejected": F.count_if(F.col("action") == "REJECT"),
     }
-    slots = (
-        flows(records.where(F.isnotnull("start_at")), profiles_with(configs, "vpc_id"))
-        .withColumns(ports)
-        .groupBy(*_SOCKETS, period_index("start_at", max(1, idle_gap_s)).alias("slot"))
-        .agg(
-            F.min(F.struct("start_at", "event_id", "inbound")).alias("first"),
-            F.max("start_at").alias("last_start_at"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
+    slots = placed.groupBy(*_SOCKETS, period_index("start_at", max(1, idle_gap_s)).alias("slot")).agg(
+        F.min(F.struct("start_at", "event_id", "inbound")).alias("first"),
+        F.max("start_at").alias("last_start_at"),
+        *(total.alias(name) for name, total in totals.items()),
     )
     ordered = Window.partitionBy(*_SOCKETS).orderBy("slot")
     follows_gap = F.col("first.start_at") > F.lag("last_start_at").over(ordered) + seconds(idle_gap_s)
