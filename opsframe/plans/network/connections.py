Shuffle the peer of a connection as a number

Symptom: The shuffle by sockets in flow_connections moves 91 MB, more than the 62 MB of input.
Evidence: Each of its 1.71 million rows carried the peer's address as text, although placing a flow has already turned that into a number.
Fix: Group by the number and spell the address out once per connection. A flow's peer has only one valid spelling, so the result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1236 s, shuffle 3.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 7593 -> 6260 s, shuffle 19.58 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 6.00 GB, longest task 128 -> 124 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1672 -> 1354 s, shuffle 3.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 86 -> 79 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsframe.functions import ipv4
 from opsframe.functions.columns import zero_sum
 from opsframe.functions.times import period_index, seconds
 from opsframe.jobs import job
@@ -12,7 +13,8 @@ from opsframe.scratch import materialize, stage
 
 IDLE_GAP_S = 600
 
-_SOCKETS = ["vpc_id", "interface_id", "peer_addr", "protocol", "local_port", "peer_port"]
+# A flow's peer has only one spelling as text, so its number stands for it in shuffles.
+_SOCKETS = ["vpc_id", "interface_id", "peer", "protocol", "local_port", "peer_port"]
 _FLOWS_PER_SAMPLE = 500
 # Fewer sampled flows than this say too little about a pair of sockets.
 _MIN_SAMPLES = 20
@@ -92,6 +94,8 @@ def _stitch(placed: DataFrame, idle_gap_s: int) -> DataFrame:
             outcome.alias("outcome"),
         )
         .drop("connection")
+        .withColumn("peer", ipv4.address_text(F.col("peer")))
+        .withColumnRenamed("peer", "peer_addr")
     )
 
 

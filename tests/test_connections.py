@@ -34,6 +34,14 @@ def test_copies_ties_and_missing_values(spark, tmp_path):
     ]
 
 
+def test_peers_are_shuffled_as_numbers_and_keep_their_spelling(spark, tmp_path):
+    peers, misspelt = ["0.0.0.0", "1.2.3.4", "128.0.0.1", "255.255.255.255"], ["01.2.3.4", "1.2.3.256", "::1"]
+    lines = [line(n, 0, peer) for n, peer in enumerate(peers + misspelt)]
+    found = flow_connections(spark, write_tables(tmp_path, flow_logs=lines, vpc_configs=[network()]))
+    assert not re.search("Exchange .*peer_addr", plan_of(found))
+    assert tuples(found, "peer_addr", "flows") == [(peer, 1) for peer in peers]
+
+
 def test_no_lines_give_no_connections(spark, tmp_path):
     assert flow_connections(spark, write_tables(tmp_path, flow_logs=[], vpc_configs=[network()])).isEmpty()
 
