@@ -46,6 +46,22 @@ def minute_counts(requests: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def as_counted(requests: DataFrame) -> DataFrame:
+    """Every request with only the detail that its minute's `COUNTS` depend on, so that it shuffles far smaller.
+
+    That is the minute, whether it failed, whether it has a latency, and the endpoint if it is a business one.
+    """
+    endpoint = F.col("endpoint")
+    return requests.withColumns(
+        {
+            "ts": period_start("ts", MINUTE),
+            "endpoint": F.when(endpoint.isin(ORDERS, LOGIN, SIGNUP), endpoint),
+            "http_status": F.when(is_error(), FIRST_ERROR_STATUS).when(~is_error(), 0),
+            "latency_ms": F.when(F.isnotnull("latency_ms"), 0.0),
+        }
+    )
+
+
 def error_rate_pct() -> Column:
     """Errors per hundred latency samples; null without samples."""
     return F.try_divide(F.col("errors") * 100, "samples")

@@ -11,7 +11,7 @@ from opsframe.jobs import job
 from opsframe.operators.joins import SideTable
 from opsframe.plans.services.episodes import BASELINE_MINUTES, HIGH_ERROR_RATE, all_episodes
 from opsframe.plans.services.points import points_table, request_points
-from opsframe.plans.services.requests import COUNTS, MINUTE_KEY, error_rate_pct, minute_counts
+from opsframe.plans.services.requests import COUNTS, MINUTE_KEY, as_counted, error_rate_pct, minute_counts
 from opsframe.scratch import materialize
 from opsframe.sinks.keyed import KeyedTable
 from opsframe.sinks.table import by_day
@@ -74,7 +74,7 @@ def follow_service_alarms(requests: DataFrame, run: StreamRun) -> StreamingQuery
         services = batch.rows.groupBy("service").agg(F.min("ts").alias("changed_from"))
         _refresh_episodes(episodes, minutes, SideTable(services))
 
-    return start_stream(_first_deliveries(requests), "service_alarms", run, apply, stateful=True)
+    return start_stream(_first_deliveries(as_counted(requests)), "service_alarms", run, apply, stateful=True)
 
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 import json
 import random
 from functools import partial
+from itertools import product
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from opsframe.jobs import all_jobs
 from opsframe.plans.services import expected_sql as services
+from opsframe.plans.services.requests import minute_counts, read_requests
+from opsframe.sinks.keyed import current_rows
 from opsframe.sinks.table import Table
 from opsframe.sources.tables import BATCH_BYTES_SETTING, stream_table
 from opsframe.streaming.alerts import stream_error_alerts
@@ -119,6 +123,21 @@ def test_an_episode_of_several_days_is_extended_batch_by_batch(spark, tmp_path):
     assert Table(spark, tmp_path / "out" / "service_episodes").version == 3
 
 
+def test_service_alarms_drop_the_detail_of_requests_and_keep_all_their_counts(spark, tmp_path):
+    times = [at(-0.001), at(), at(59.999), at(0.5, days=-30_000)]
+    endpoints = ["/orders", "/auth/login", "/auth/signup", "/Orders", "/orders/", "", None]
+    kinds = product(times, endpoints, [0, 200, 399, 400, 503, None], [0.0, 12.345, None])
+    requests = [(number, ts, ts, "shop", *rest) for number, (ts, *rest) in enumerate(kinds)]
+    with mock.patch("opsframe.streaming.services.minute_counts", wraps=minute_counts) as counting:
+        for delivery in (requests + requests[:50], [], requests[40:90]):
+            episodes = stream_service_alarms(spark, write_tables(tmp_path, app_requests=delivery), tmp_path / "out")
+    assert_matches_sql(episodes, services.ALL_EPISODES, tmp_path)
+    stored = current_rows(spark, tmp_path / "out" / "state" / "service_minutes")
+    assert tuples(stored) == tuples(minute_counts(read_requests(spark, tmp_path)))
+    shuffled = tuples(counting.call_args_list[0].args[0], "ts", "endpoint", "http_status", "latency_ms")
+    assert [len(set(values)) for values in zip(*shuffled)] == [3, 4, 3, 2]
+
+
 def test_an_alarm_remembers_its_state_through_days_of_silence(spark, tmp_path):
     metric = {"metric_namespace": "App", "metric_name": "Load", "statistic": "Sum", "period_s": 60}
     limit = {"comparison": ">", "threshold": 0.0, "evaluation_periods": 1, "treat_missing": "notBreaching"}
